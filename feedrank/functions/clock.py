@@ -19,8 +19,13 @@ def calendar_date(time: str = "ts") -> Column:
     return F.col(time).cast("date")
 
 
+def slot_start(seconds: int, time: str = "ts") -> Column:
+    """The beginning of the slot that holds the time, when the calendar is cut into slots of `seconds`."""
+    return F.window(time, f"{seconds} seconds").start
+
+
 def hour_start(time: str = "ts") -> Column:
-    return calendar_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return slot_start(3600, time)
 
 
 def week_start(time: str = "ts") -> Column:
@@ -35,8 +40,3 @@ def month_start(time: str = "ts") -> Column:
 def whole_seconds(start: Column, end: Column) -> Column:
     """Complete seconds from `start` to an `end` that is not earlier."""
     return (end - start).cast("long")
-
-
-def time_slot(seconds: int, time: str = "ts") -> Column:
-    """The number of the slot that holds the time, when the calendar is cut into slots of `seconds`."""
-    return F.call_function("div", whole_seconds(wall_clock(date.min), F.col(time)), F.lit(seconds))

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from feedrank.functions.events import label_counts, like_rate
+from feedrank.functions.events import like_rate
 from feedrank.functions.numbers import sums
 from feedrank.ml.stages import Stage, TableModel
-from feedrank.operators.profiling import levels
+from feedrank.operators.frames import levels
 from feedrank.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_ONE_HOT_SLOTS = 4_096
 
 _BYTES_PER_CODE = 32
+_LABEL_COUNTS = ("labelled_rows", "positives")
 
 
 def code_column(column: str) -> str:
@@ -58,6 +59,7 @@ class TargetEncoderModel(TableModel, HasInputCols):
 class TargetEncoder(Stage, Estimator, HasInputCols):
     """Learns each level's like rate, drawn towards the overall rate where the level is rare.
 
+    It is fitted on rows with the counts `labelled_rows` and `positives`, such as one per user.
     A level of n rows is trusted with the weight 1 / (1 + exp((midpoint - n) / smoothing)), after
     Micci-Barreca (2001), and not at all if seen once. Spark's own encoder smooths additively.
     """
@@ -70,10 +72,10 @@ class TargetEncoder(Stage, Estimator, HasInputCols):
         self._setDefault(midpoint=1.0, smoothing=1.0)
 
     def _fit(self, dataset: DataFrame) -> TargetEncoderModel:
-        cells = levels(dataset, self.getInputCols(), keep=["target"])
-        counts = materialize(cells.groupBy("column_name", "level").agg(*label_counts()))
+        cells = levels(dataset, self.getInputCols(), keep=_LABEL_COUNTS)
+        counts = materialize(cells.groupBy("column_name", "level").agg(*sums(*_LABEL_COUNTS)))
         size = F.sum(F.zeroifnull(F.octet_length("level")) + _BYTES_PER_CODE).alias("size")
-        totals = counts.groupBy("column_name").agg(*sums("labelled_rows", "positives"), size)
+        totals = counts.groupBy("column_name").agg(*sums(*_LABEL_COUNTS), size)
         columns = totals.select("column_name", "size", F.zeroifnull(like_rate()).alias("prior")).collect()
         prior = columns[0].prior if columns else 0.0
 

@@ -1,20 +1,25 @@
-"""Pipeline stages that turn widened log rows into complete model inputs."""
+"""The model's inputs: filled, encoded and joined by fitted behaviour statistics."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.sql import DataFrame
 
+from feedrank.concurrency import side_by_side
+from feedrank.ml.encoders import OneHotEncoder, TargetEncoder
 from feedrank.ml.stages import Stage, TableModel
-from feedrank.operators.activity import user_statistics
+from feedrank.operators.activity import with_statistics
+from feedrank.operators.training_rows import Views
 from feedrank.schemas import EMBEDDING_COLUMNS, USER_STATISTICS
 from feedrank.sources.scratch import materialize
 
 USER_INPUTS = ("age", "gender", "exp_group", "os", "source", "city", *USER_STATISTICS)
 POST_INPUTS = ("topic", "length", *EMBEDDING_COLUMNS)
 MODEL_INPUTS = (*USER_INPUTS, *POST_INPUTS)
-PLAIN_INPUTS = tuple(name for name in MODEL_INPUTS if name not in EMBEDDING_COLUMNS)
 
 
 class FillMissing(Stage, Transformer, HasInputCols):
@@ -33,29 +38,53 @@ class UserStatisticsModel(TableModel, HasOutputCols):
 
 
 class UserStatistics(Stage, Estimator, HasOutputCols):
-    """Learns the behaviour statistics named in `outputCols` from log rows."""
+    """Learns the behaviour statistics named in `outputCols` from users with their activity counts."""
 
     def _fit(self, dataset: DataFrame) -> UserStatisticsModel:
-        table = materialize(user_statistics(dataset).select("user_id", *self.getOutputCols()))
+        table = with_statistics(dataset).select("user_id", *self.getOutputCols())
         return UserStatisticsModel(table, outputCols=self.getOutputCols())
 
 
-def input_stages(inputs: Sequence[str], *encoders: Estimator) -> Pipeline:
-    """The stages that fill `inputs`, run `encoders` on them and add the statistics among them.
+class Features(NamedTuple):
+    """One fitted pipeline for users and one for posts."""
 
-    The statistics come last so that fitting the encoders does not pay for their join.
-    """
-    unknown = [name for name in inputs if name not in MODEL_INPUTS]
-    if unknown:
-        raise ValueError(f"Unknown model inputs: {', '.join(unknown)}")
-    statistics = [name for name in inputs if name in USER_STATISTICS]
-    stages = [FillMissing(inputCols=[name for name in inputs if name not in statistics]), *encoders]
-    return Pipeline(stages=[*stages, UserStatistics(outputCols=statistics)] if statistics else stages)
+    users: PipelineModel
+    posts: PipelineModel
+
+    @classmethod
+    def fit(
+        cls, train: Views, inputs: Sequence[str], target_encoded: Sequence[str] = (), one_hot: Sequence[str] = ()
+    ) -> Features:
+        """Fit the stages that fill `inputs`, encode the named categories and add the statistics."""
+        counted = {USER_INPUTS: train.per_user(), POST_INPUTS: train.per_post()}
+
+        def fit_side(side: tuple[str, ...]) -> PipelineModel:
+            def own(columns: Sequence[str]) -> list[str]:
+                return [name for name in columns if name in side and name in inputs]
+
+            stages = [FillMissing(inputCols=[name for name in own(inputs) if name not in USER_STATISTICS])]
+            if own(one_hot):
+                stages.append(OneHotEncoder(inputCols=own(one_hot)))
+            if own(target_encoded):
+                stages.append(TargetEncoder(inputCols=own(target_encoded)))
+            if own(USER_STATISTICS):
+                stages.append(UserStatistics(outputCols=own(USER_STATISTICS)))
+            return Pipeline(stages=stages).fit(materialize(counted[side]))
+
+        return cls(*side_by_side(train.log.sparkSession, fit_side, counted))
+
+    def encode(self, users: DataFrame, posts: DataFrame) -> list[DataFrame]:
+        """Both tables with their features, computed once."""
+        encoded = [self.users.transform(users), self.posts.transform(posts.drop("text"))]
+        return side_by_side(users.sparkSession, materialize, encoded)
+
+    def transform(self, views: Views) -> Views:
+        return Views(views.log, *self.encode(views.users, views.posts))
 
 
-def inputs_without(omitted: Sequence[str], inputs: Sequence[str] = MODEL_INPUTS) -> tuple[str, ...]:
-    """`inputs` with the `omitted` ones switched off."""
-    unknown = [name for name in omitted if name not in inputs]
+def inputs_without(*omitted: str) -> tuple[str, ...]:
+    """The model's inputs with the `omitted` ones switched off."""
+    unknown = [name for name in omitted if name not in MODEL_INPUTS]
     if unknown:
         raise ValueError(f"Cannot switch off unknown inputs: {', '.join(unknown)}")
-    return tuple(name for name in inputs if name not in omitted)
+    return tuple(name for name in MODEL_INPUTS if name not in omitted)

@@ -1,37 +1,45 @@
-"""The like classifier: fitted features and class-balanced boosted trees in one `PipelineModel`."""
+"""The like classifier: fitted features in front of class-balanced boosted trees."""
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank.concurrency import together
 from feedrank.functions.events import is_positive
-from feedrank.ml.encoders import TargetEncoder, code_column
-from feedrank.ml.features import MODEL_INPUTS, input_stages
+from feedrank.ml.encoders import code_column
+from feedrank.ml.features import MODEL_INPUTS, Features
+from feedrank.operators.training_rows import Views, class_balance
 from feedrank.schemas import ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS
-from feedrank.sources.scratch import materialize
+from feedrank.sources.scratch import checkpoint
 
 SEED = 42
 # Trees split a category best when its levels are ordered by like rate, and a code stays one column
 # however many spellings turn up. So the classifier target-encodes all categories.
 CATEGORIES = (*ONE_HOT_COLUMNS, *TARGET_ENCODED_COLUMNS)
-EXAMPLES_PER_PARTITION = 1_000_000
+DEPTH = 4
+TREES = 15
+LEARNING_RATE = 0.3
 
-_MIN_EXAMPLES_PER_PARTITION = 20_000
+_MIN_VIEWS_PER_PARTITION = 30_000
+_MAX_VIEWS_PER_PARTITION = 1_000_000
 _EXAMPLE_KEY = ("user_id", "post_id", "label")
 
+_log = logging.getLogger(__name__)
 
-def boosted_trees(depth: int = 4, trees: int = 20) -> GBTClassifier:
-    return GBTClassifier(maxDepth=depth, maxIter=trees, stepSize=0.2, weightCol="weight", seed=SEED)
+
+def boosted_trees(depth: int = DEPTH, trees: int = TREES) -> GBTClassifier:
+    return GBTClassifier(maxDepth=depth, maxIter=trees, stepSize=LEARNING_RATE, weightCol="weight", seed=SEED)
 
 
 def numeric_columns(inputs: Sequence[str]) -> list[str]:
@@ -40,65 +48,87 @@ def numeric_columns(inputs: Sequence[str]) -> list[str]:
 
 
 @dataclass(frozen=True)
-class Trainer:
-    """Features fitted and training rows encoded once, for any number of classifiers."""
-
-    features: PipelineModel
-    examples: DataFrame
-
-    @classmethod
-    def prepare(cls, train: DataFrame) -> Trainer:
-        features = input_stages(MODEL_INPUTS, TargetEncoder(inputCols=list(CATEGORIES))).fit(train)
-        return cls(features, balanced_examples(features.transform(train), numeric_columns(MODEL_INPUTS)))
-
-    def fit(self, classifier: Estimator, inputs: Sequence[str] = MODEL_INPUTS) -> PipelineModel:
-        """Fit a classifier that reads the column `weight`, and return it behind the features."""
-        head = fit_classifier(classifier, self.examples, numeric_columns(inputs))
-        return PipelineModel([*self.features.stages, *head])
-
+class LikeModel:
+    """Fitted features, and a `head` that takes their columns to a like probability."""
 
-def fit_like_model(train: DataFrame, classifier: Estimator | None = None) -> PipelineModel:
-    """Fit features and classifier on labelled rows. No other rows touch any fitted state."""
-    return Trainer.prepare(train).fit(classifier or boosted_trees())
+    features: Features
+    head: PipelineModel
 
+    def score(self, views: Views, name: str = "score") -> DataFrame:
+        """The log rows, which may be a stream, with their like probability."""
+        return self.score_encoded(self.features.transform(views).widened(), name).select(*views.log.columns, name)
 
-def fit_classifier(
-    classifier: Estimator, examples: DataFrame, columns: Sequence[str]
-) -> tuple[VectorAssembler, Model]:
-    """The last two stages of a model: `columns` as a vector, and the classifier fitted on it."""
-    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
-    fitted = classifier.fit(assembler.transform(examples))
-    if isinstance(fitted, HasTrainingSummary):
-        # The summary drags the session into every scoring task, which fails to serialize in
-        # Spark 4.1 once the session has used an `Observation`.
-        fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-    return assembler, fitted
+    def score_encoded(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the like probability to widened rows that have their features already."""
+        return self.head.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def with_score(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:
-    """Add the like probability. Missing inputs come back filled; working columns are left out."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+@dataclass(frozen=True)
+class Trainer:
+    """Features fitted and training rows encoded once, for any number of classifiers."""
 
+    features: Features
+    examples: Views
 
-def with_classifier(model: PipelineModel, classifier: Model) -> PipelineModel:
-    """The fitted features of `model` in front of another classifier trained on them."""
-    return PipelineModel([*model.stages[:-1], classifier])
+    @classmethod
+    def prepare(cls, train: Views, inputs: Sequence[str] = MODEL_INPUTS) -> Trainer:
+        features, examples = together(
+            train.log.sparkSession,
+            lambda: Features.fit(train, inputs, target_encoded=CATEGORIES),
+            lambda: balanced_examples(train.log),
+        )
+        return cls(features, features.transform(train).with_log(examples))
+
+    def encoded(self, log: DataFrame) -> DataFrame:
+        """Other rows of the same users and posts, widened with their features."""
+        return self.examples.with_log(log).widened()
+
+    def fit(self, classifier: Estimator, inputs: Sequence[str] = MODEL_INPUTS) -> LikeModel:
+        """Fit a classifier that reads the column `weight` on some or all of the inputs."""
+        return self.fit_columns(classifier, numeric_columns(inputs))
+
+    def fit_columns(self, classifier: Estimator, columns: Sequence[str], *stages: Transformer) -> LikeModel:
+        """Fit a classifier on numeric `columns`, which further `stages` may derive."""
+        stages = [*stages, VectorAssembler(inputCols=list(columns), outputCol="features")]
+        assembled = PipelineModel(stages).transform(self.examples.widened())
+        # Learners pass over their input many times. Neither that nor a lost executor repeats the joins.
+        examples = checkpoint(assembled.select("label", "weight", "features"))
+        if examples.isEmpty():
+            _log.warning("There are no labelled rows to learn from, so every pair will score alike")
+            examples = _even_odds(examples.sparkSession, len(columns))
+        fitted = classifier.fit(examples)
+        if isinstance(fitted, HasTrainingSummary):
+            # The summary drags the session into every scoring task, which fails to serialize in
+            # Spark 4.1 once the session has used an `Observation`.
+            fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        return LikeModel(self.features, PipelineModel([*stages, fitted]))
+
+
+def fit_like_model(train: Views, classifier: Estimator | None = None) -> LikeModel:
+    """Fit features and classifier as one unit. No rows but those of `train` touch any fitted state."""
+    return Trainer.prepare(train).fit(classifier or boosted_trees())
 
 
-def balanced_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fold repeated views into one example with `label`, `views` and a class-balancing `weight`.
+def balanced_examples(log: DataFrame) -> DataFrame:
+    """Fold repeated views into one example with a `label` and a `weight` that balances the classes.
 
-    Both classes weigh as much as the larger one. The layout of the examples depends on their
-    values alone, so a seeded learner fits the same model whatever the order of the log.
+    The layout of the examples depends on their values alone, so a seeded learner fits the same
+    model whatever the order of the log.
     """
-    labelled = rows.withColumn("label", is_positive().cast("double"))
-    folded = materialize(labelled.groupBy(*_EXAMPLE_KEY, *columns).agg(F.count("*").alias("views")))
-    classes = folded.groupBy("label").agg(F.sum("views").alias("views"), F.count("*").alias("size")).collect()
-    weights = {label: max(other.views for other in classes) / views for label, views, _ in classes}
+    log = log.withColumn("target", is_positive().cast("int"))
+    classes = class_balance(log).collect()
+    weights = {counted.target: counted.weight for counted in classes}
     class_weight = F.when(F.col("label") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
 
-    size = sum(counted.size for counted in classes)
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_EXAMPLES_PER_PARTITION)
-    partitions = max(1, busy_cores, math.ceil(size / EXAMPLES_PER_PARTITION))
-    weighted = folded.withColumn("weight", F.col("views") * class_weight)
-    return weighted.repartition(partitions, *_EXAMPLE_KEY).sortWithinPartitions(*_EXAMPLE_KEY)
+    views = sum(counted.row_count for counted in classes)
+    busy_cores = min(log.sparkSession.sparkContext.defaultParallelism, views // _MIN_VIEWS_PER_PARTITION)
+    partitions = max(1, busy_cores, math.ceil(views / _MAX_VIEWS_PER_PARTITION))
+    examples = log.withColumnRenamed("target", "label").groupBy(*_EXAMPLE_KEY).count()
+    examples = examples.select(*_EXAMPLE_KEY, (F.col("count") * class_weight).alias("weight"))
+    return checkpoint(examples.repartition(partitions, *_EXAMPLE_KEY).sortWithinPartitions(*_EXAMPLE_KEY))
+
+
+def _even_odds(spark: SparkSession, width: int) -> DataFrame:
+    """One blank example of each class, as Spark's learners refuse an empty input."""
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
+    return spark.range(2).select(F.col("id").alias("label"), F.lit(1.0).alias("weight"), blank.alias("features"))

@@ -1,13 +1,13 @@
 """A class-balanced logistic baseline on the numeric inputs."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.ml.features import input_stages
-from feedrank.ml.like_model import balanced_examples, fit_classifier
+from feedrank.functions.events import is_positive
+from feedrank.ml.like_model import LikeModel, Trainer
+from feedrank.operators.training_rows import Views
 from feedrank.schemas import EMBEDDING_COLUMNS
 
 LOGISTIC_INPUTS = ("age", "length", *EMBEDDING_COLUMNS, "user_like_ratio")
@@ -17,19 +17,15 @@ RIDGE_PENALTY = 0.01
 _SCALED = [f"{name}_scaled" for name in LOGISTIC_INPUTS]
 
 
-def fit_logistic(train: DataFrame) -> PipelineModel | None:
+def fit_logistic(train: Views) -> LikeModel | None:
     """Fit to convergence. Returns `None` if `train` lacks a class, as the loss then has no minimum."""
-    features = input_stages(LOGISTIC_INPUTS).fit(train)
-    filled = features.transform(train)
-    scaler = _standardizer(filled)
-    examples = balanced_examples(filled, LOGISTIC_INPUTS)
-    if examples.select("label").distinct().count() < 2:
+    if train.log.select(is_positive()).distinct().count() < 2:
         return None
+    trainer = Trainer.prepare(train, LOGISTIC_INPUTS)
     classifier = LogisticRegression(
         weightCol="weight", regParam=RIDGE_PENALTY, standardization=False, maxIter=500, tol=1e-14
     )
-    head = fit_classifier(classifier, scaler.transform(examples), _SCALED)
-    return PipelineModel([*features.stages, scaler, *head])
+    return trainer.fit_columns(classifier, _SCALED, _standardizer(trainer.encoded(train.log)))
 
 
 def _standardizer(rows: DataFrame) -> SQLTransformer:

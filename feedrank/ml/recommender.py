@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedrank.ml.features import POST_INPUTS, USER_INPUTS
-from feedrank.ml.like_model import numeric_columns
+from feedrank.ml.like_model import LikeModel, numeric_columns
 from feedrank.ml.trees import TreeScorer
 from feedrank.operators.ranking import LIST_SIZE, best_unliked
 from feedrank.operators.requests import answerable, answers, longest_lists
-from feedrank.schemas import EMBEDDED_POSTS, USER_FEATURES
-from feedrank.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -29,11 +24,12 @@ class Recommender:
     scorer: TreeScorer
 
     @classmethod
-    def prepare(cls, model: PipelineModel, users: DataFrame, posts: DataFrame, likes: DataFrame) -> Recommender:
+    def prepare(cls, model: LikeModel, users: DataFrame, posts: DataFrame, likes: DataFrame) -> Recommender:
         """Encode the serving tables. Users get the statistics saved in the model, as in training."""
+        users, posts = model.features.encode(users, posts)
         return cls(
-            _encode(model, users, "user_id", USER_INPUTS, other_side=EMBEDDED_POSTS),
-            _encode(model, posts, "post_id", POST_INPUTS, other_side=USER_FEATURES),
+            users.select("user_id", *numeric_columns(USER_INPUTS)),
+            posts.select("post_id", *numeric_columns(POST_INPUTS)),
             likes,
             TreeScorer.of(model, numeric_columns(USER_INPUTS)),
         )
@@ -48,11 +44,3 @@ class Recommender:
         asking = self.users.join(longest_lists(requests), "user_id")
         likes = self.likes.join(requests, "user_id", "left_semi")
         return answers(requests, best_unliked(asking, self.posts, likes, self.scorer, F.col("list_size")))
-
-
-def _encode(
-    model: PipelineModel, rows: DataFrame, key: str, inputs: Sequence[str], other_side: StructType
-) -> DataFrame:
-    """Run one side through the feature stages, with nulls standing in for the other side."""
-    padded = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in other_side})
-    return materialize(PipelineModel(model.stages[:-2]).transform(padded).select(key, *numeric_columns(inputs)))

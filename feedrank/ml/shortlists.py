@@ -8,11 +8,10 @@ segment only against the posts that the probes rank high. Scores are the model's
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.ml.recommender import Recommender
-from feedrank.ml.trees import TreeScorer
 from feedrank.operators.ordering import first_per_group
 from feedrank.operators.ranking import LIST_SIZE, best_unliked
 from feedrank.sources.scratch import materialize
@@ -30,8 +29,8 @@ def shortlisted_lists(recommender: Recommender, size: int = LIST_SIZE) -> DataFr
     Users who have liked so much of their shortlist that little choice is left get exact lists.
     """
     posts, likes, scorer = recommender.posts, recommender.likes, recommender.scorer
-    users = recommender.users.withColumn("segment", _segment(scorer, recommender.users.count()))
-    shortlists = materialize(segment_shortlists(users, recommender, size * PROBE_DEPTH))
+    users = materialize(with_segments(recommender))
+    shortlists = materialize(segment_shortlists(users, recommender, size))
 
     used = likes.join(users.select("user_id", "segment"), "user_id").join(shortlists, ["segment", "post_id"])
     left_over = F.zeroifnull("listed") - F.zeroifnull("count")
@@ -46,22 +45,25 @@ def shortlisted_lists(recommender: Recommender, size: int = LIST_SIZE) -> DataFr
     return near.unionByName(best_unliked(users.where(~F.col("has_choice")), posts, likes, scorer, size))
 
 
-def segment_shortlists(users: DataFrame, recommender: Recommender, depth: int) -> DataFrame:
-    """`segment` and `post_id` of the posts among the `depth` best of any of the segment's probes."""
+def segment_shortlists(users: DataFrame, recommender: Recommender, size: int = LIST_SIZE) -> DataFrame:
+    """`segment` and `post_id` of the posts that any of the segment's probes ranks high."""
     probes = first_per_group(users, ["segment"], [F.xxhash64("user_id"), "user_id"], PROBES_PER_SEGMENT)
     probes = materialize(probes.drop("rank"))
     no_likes = recommender.likes.limit(0)
-    lists = best_unliked(probes, recommender.posts, no_likes, recommender.scorer, depth)
+    lists = best_unliked(probes, recommender.posts, no_likes, recommender.scorer, size * PROBE_DEPTH)
     return lists.join(probes, "user_id").select("segment", "post_id").distinct()
 
 
-def _segment(scorer: TreeScorer, user_count: int) -> Column:
-    """One bit per telling threshold. Only leaves that also test the post can change a ranking."""
+def with_segments(recommender: Recommender) -> DataFrame:
+    """The users with their `segment`, which has one bit per telling threshold.
+
+    Only leaves that also test the post can change a ranking, so only they make a threshold telling.
+    """
     influence = Counter()
-    for user_tests, group in scorer.groups.items():
-        for test in user_tests:
-            influence[test.column, test.value] += sum(abs(margin) for post_tests, margin in group if post_tests)
-    bits = min(MAX_SEGMENT_BITS, int(math.log2(max(1, user_count / USERS_PER_SEGMENT))))
+    for user_tests, group in recommender.scorer.groups.items():
+        weight = sum(abs(margin) for post_tests, margin in group if post_tests)
+        influence.update({(test.column, test.value): weight for test in user_tests})
+    bits = min(MAX_SEGMENT_BITS, int(math.log2(max(1, recommender.users.count() / USERS_PER_SEGMENT))))
     telling = sorted(influence, key=lambda threshold: (-influence[threshold], threshold))[:bits]
     flags = [(F.col(column) > value).cast("int") * (1 << bit) for bit, (column, value) in enumerate(telling)]
-    return sum(flags, F.lit(0))
+    return recommender.users.withColumn("segment", sum(flags, F.lit(0)))

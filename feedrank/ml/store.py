@@ -6,10 +6,15 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.ml import PipelineModel
 
+from feedrank.concurrency import side_by_side
+from feedrank.ml.features import Features
+from feedrank.ml.like_model import LikeModel
 from feedrank.sources.folders import Folder
 
 STAMP_FORMAT = "%y%m%d%H%M%S"
 
+_PIPELINES = ("user_features", "post_features", "head")
+
 
 class UnknownModelError(LookupError):
     """No complete version is saved under the name."""
@@ -17,16 +22,17 @@ class UnknownModelError(LookupError):
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder of whole pipelines, fitted tables included. Earlier versions are always kept."""
+    """A folder of models in Spark ML's format, fitted tables included. Earlier versions are kept."""
 
     folder: Folder
 
-    def save(self, model: PipelineModel, name: str) -> str:
+    def save(self, model: LikeModel, name: str) -> str:
         """Save a new version and return its name, such as `likes240501120000` (UTC)."""
         moment = datetime.now(UTC)
         while (self.folder / (version := name + moment.strftime(STAMP_FORMAT))).exists():
             moment += timedelta(seconds=1)
-        model.save((self.folder / version).path)
+        pipelines = dict(zip(self._paths(version), (*model.features, model.head)))
+        side_by_side(self.folder.spark, lambda path: pipelines[path].save(path), pipelines)
         (self.folder / version).mark_complete()
         return version
 
@@ -36,9 +42,13 @@ class ModelStore:
         found = [version for version in self.folder.names() if stamped.fullmatch(version)]
         return [version for version in found if (self.folder / version).is_complete()]
 
-    def load(self, name: str) -> PipelineModel:
+    def load(self, name: str) -> LikeModel:
         """Restore the version with this stamped name, or the newest version of a plain name."""
         versions = self.versions(name)
         if not versions:
             raise UnknownModelError(f"There is no model {name!r} in {self.folder.path}")
-        return PipelineModel.load((self.folder / versions[-1]).path)
+        users, posts, head = side_by_side(self.folder.spark, PipelineModel.load, self._paths(versions[-1]))
+        return LikeModel(Features(users, posts), head)
+
+    def _paths(self, version: str) -> list[str]:
+        return [(self.folder / version / pipeline).path for pipeline in _PIPELINES]

@@ -15,7 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
+
+from feedrank.ml.like_model import LikeModel
 
 # Leaf values are rounded to multiples of this. Their sums are then exact in any order, so a score
 # does not depend on which other users and posts are scored with it.
@@ -42,9 +43,9 @@ class Leaf(NamedTuple):
     margin: float
 
 
-def leaves(model: PipelineModel) -> list[Leaf]:
-    """The leaves of a model that ends in a vector assembler and boosted trees."""
-    *_, assembler, classifier = model.stages
+def leaves(model: LikeModel) -> list[Leaf]:
+    """The leaves of a model whose classifier is boosted trees."""
+    *_, assembler, classifier = model.head.stages
     columns = assembler.getInputCols()
     found, path = [], []
     for line in classifier.toDebugString.splitlines()[1:]:
@@ -66,7 +67,7 @@ class TreeScorer:
     groups: dict[frozenset[Threshold], list[tuple[frozenset[Threshold], float]]]
 
     @classmethod
-    def of(cls, model: PipelineModel, user_columns: Sequence[str]) -> TreeScorer:
+    def of(cls, model: LikeModel, user_columns: Sequence[str]) -> TreeScorer:
         groups = defaultdict(list)
         for leaf in leaves(model):
             user_tests = frozenset(test for test in leaf.path if test.column in user_columns)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrank.concurrency import side_by_side
 from feedrank.functions.clock import week_start
 from feedrank.functions.events import is_labelled, label_counts
 from feedrank.operators.splitting import TimeSplit
@@ -17,11 +18,8 @@ _SIDES = ("user", "post")
 
 def score_test_rows(split: TimeSplit) -> DataFrame:
     """The test rows with a `score` from train, and whether train has seen their user and their post."""
-    scored = split.test
-    for side in _SIDES:
-        history = split.train.groupBy(f"{side}_id").agg(F.struct(*label_counts()).alias(side))
-        scored = scored.join(materialize(history), f"{side}_id", "left")
-    return _with_score(scored)
+    histories = [split.train.groupBy(f"{side}_id").agg(F.struct(*label_counts()).alias(side)) for side in _SIDES]
+    return _with_score(split.test, histories)
 
 
 def score_weeks(feed: DataFrame) -> DataFrame:
@@ -30,18 +28,21 @@ def score_weeks(feed: DataFrame) -> DataFrame:
     Running sums over weekly counts give the history of every week at once.
     """
     rows = feed.where(is_labelled()).withColumn("week_start", week_start())
-    scored = rows
+    histories = []
     for side in _SIDES:
         keys = [f"{side}_id", "week_start"]
         weeks = Window.partitionBy(f"{side}_id").orderBy("week_start")
         earlier = weeks.rowsBetween(Window.unboundedPreceding, -1)
         counts = F.struct(*[F.sum(name).over(earlier).alias(name) for name in ("labelled_rows", "positives")])
-        history = rows.groupBy(*keys).agg(*label_counts()).select(*keys, counts.alias(side))
-        scored = scored.join(materialize(history), keys, "left")
-    return _with_score(scored)
+        histories.append(rows.groupBy(*keys).agg(*label_counts()).select(*keys, counts.alias(side)))
+    return _with_score(rows, histories)
+
 
+def _with_score(rows: DataFrame, histories: list[DataFrame]) -> DataFrame:
+    """Score `rows` by the label counts that the histories hold under `user` and `post`."""
+    for history in side_by_side(rows.sparkSession, materialize, histories):
+        rows = rows.join(history, history.drop(*_SIDES).columns, "left")
 
-def _with_score(rows: DataFrame) -> DataFrame:
     def product(count: str, prior: int) -> Column:
         user, post = ((F.zeroifnull(f"{side}.{count}") + prior).cast("double") for side in _SIDES)
         return user * post

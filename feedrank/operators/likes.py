@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import time_slot, whole_seconds
+from feedrank.functions.clock import slot_start, whole_seconds
 from feedrank.functions.events import is_like, is_positive, is_view
 from feedrank.operators.ordering import with_previous
 from feedrank.sources.scratch import materialize
@@ -73,20 +73,21 @@ def with_liked_at_once(views: DataFrame, likes: DataFrame, seconds: int = AT_ONC
     Time is cut into slots of `seconds`. Only two likes can decide a view: the last of its own slot
     and the first of the next. So the range join is an equi-join with at most one partner per view.
     """
-    slots = F.array(time_slot(seconds), time_slot(seconds) - 1)
+    reach = F.lit(timedelta(seconds=seconds))
+    slots = F.array("own_slot", F.col("own_slot") - reach)
     is_own_slot = F.col("slots_back") == 0
     deciding = (
-        likes.select(*PAIR, "ts", F.posexplode(slots).alias("slots_back", "slot"))
+        likes.withColumn("own_slot", slot_start(seconds))
+        .select(*PAIR, "ts", F.posexplode(slots).alias("slots_back", "slot"))
         .groupBy(*PAIR, "slot")
         .agg(
             F.max(F.when(is_own_slot, F.col("ts"))).alias("last_in_slot"),
             F.min(F.when(~is_own_slot, F.col("ts"))).alias("first_in_next"),
         )
     )
-    deadline = F.col("ts") + F.lit(timedelta(seconds=seconds))
-    followed = (F.col("last_in_slot") >= F.col("ts")) | (F.col("first_in_next") <= deadline)
+    followed = (F.col("last_in_slot") >= F.col("ts")) | (F.col("first_in_next") <= F.col("ts") + reach)
     return (
-        views.withColumn("slot", time_slot(seconds))
+        views.withColumn("slot", slot_start(seconds))
         # With a shuffle between the aggregate and the join, Spark can split a hot slot.
         .join(deciding.hint("rebalance"), [*PAIR, "slot"], "left")
         .select(*views.drop("liked_at_once").columns, F.when(followed, 1).otherwise(0).alias("liked_at_once"))

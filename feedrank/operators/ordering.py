@@ -88,7 +88,8 @@ def cut(
     """
     lead = F.col(order[0])
     extent = [F.min(lead).cast("string").alias("low"), F.max(lead).cast("string").alias("high")]
-    buckets = sorted(rows.groupBy(bucket).agg(F.count("*").alias("size"), *extent).collect())
+    counts = rows.withColumn("_bucket", bucket).groupBy("_bucket").agg(F.count("*").alias("size"), *extent)
+    buckets = sorted(counts.collect())
     missing = head_size(sum(counted.size for counted in buckets))
     for edge in buckets:
         if missing < edge.size:

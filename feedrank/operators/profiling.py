@@ -1,7 +1,6 @@
 """What the tables hold: sizes, gaps, distinct values and distributions."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +8,12 @@ from pyspark.sql import functions as F
 from feedrank.functions.clock import calendar_date
 from feedrank.functions.events import is_labelled, is_like, is_positive, is_view, label_counts, like_rate
 from feedrank.functions.numbers import sums
+from feedrank.operators.frames import levels, literal_rows, per_column, stacked
 from feedrank.sources.scratch import materialize
 
 JOIN_OUTCOMES = ("unknown_user", "unknown_post", "no_vector", "kept")
 
 
-def per_column(rows: DataFrame, figures: Callable[[str], list[Column]]) -> DataFrame:
-    """One row per column, with `column_name` and the aggregates `figures(column)`, from one pass."""
-    reports = [F.struct(F.lit(name).alias("column_name"), *figures(name)) for name in rows.columns]
-    return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
-
-
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: the table's size, the column's nulls and exact distinct values, and all nulls."""
     all_nulls = sum(map(_null_count, rows.columns)).alias("table_null_count")
@@ -43,18 +37,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(counts, "table_name")
 
 
-def stacked(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """Append frames of one schema, with the key of each in a leading column `name`."""
-    tagged = [rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items()]
-    return reduce(DataFrame.unionByName, tagged)
-
-
-def levels(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Turn category columns into rows of `column_name` and `level`, the value as text."""
-    as_text = rows.select(*keep, *[F.col(name).cast("string") for name in columns])
-    return as_text.unpivot(list(keep), list(columns), "column_name", "level")
-
-
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `count` of each non-null level of each column."""
     return levels(rows, columns).dropna(subset="level").groupBy("column_name", "level").count()
@@ -141,7 +123,7 @@ def join_losses(feed: DataFrame, users: DataFrame, posts: DataFrame, vectors: Da
             F.count_distinct("post_id").alias("posts"),
         )
     )
-    outcomes = feed.sparkSession.range(1).select(F.explode(F.lit(list(JOIN_OUTCOMES))).alias("outcome"))
+    outcomes = literal_rows(feed.sparkSession, [{"outcome": name} for name in JOIN_OUTCOMES])
     return outcomes.join(counts, "outcome", "left").fillna(0)
 
 

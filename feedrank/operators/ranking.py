@@ -12,7 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.numbers import look_up
@@ -70,11 +70,13 @@ def best_unliked(
 
     tile_number = ((first_shard + F.col("_shard")) * blocks + F.col("_block")).cast("int")
     tasks = min(sum(shards.values()) * blocks, _max_tasks(users)) or 1
-    user_tiles, post_tiles = (
-        side.withColumn("_tile", tile_number).repartitionById(tasks, "_tile").groupBy("_tile")
-        for side in (user_side, post_side)
-    )
-    ranked = user_tiles.cogroup(post_tiles).applyInPandas(lambda u, p: _rank_tile(u, p, scorer), _RANKED)
+
+    def tiles(side: DataFrame) -> GroupedData:
+        # `toDF` gives the columns new identities, in case both sides derive from one frame.
+        tiled = side.toDF(*side.columns).withColumn("_tile", tile_number)
+        return tiled.repartitionById(tasks, "_tile").groupBy("_tile")
+
+    ranked = tiles(user_side).cogroup(tiles(post_side)).applyInPandas(lambda u, p: _rank_tile(u, p, scorer), _RANKED)
     if blocks > 1:
         across_blocks = Window.partitionBy("user_id").orderBy(F.desc("score"), "post_id")
         ranked = ranked.withColumn("rank", F.row_number().over(across_blocks))
@@ -116,9 +118,10 @@ def _rank_matrix(users: pd.DataFrame, posts: pd.DataFrame, scorer: PairScorer) -
     if scores.shape != (len(users), len(posts)) or not np.isfinite(scores).all():
         raise ValueError("A scorer must return one finite score per user and post")
     post_ids, sizes = posts["post_id"].to_numpy(), users["_size"].to_numpy()
-    for row, liked in enumerate(users["_liked"]):
-        if liked is not None:
-            scores[row, np.searchsorted(post_ids, liked)] = -np.inf
+    liked = users["_liked"].reset_index(drop=True).dropna().explode()
+    liked_columns = pd.Index(post_ids).get_indexer(liked.to_numpy(np.int64))
+    in_tile = liked_columns >= 0
+    scores[liked.index[in_tile], liked_columns[in_tile]] = -np.inf
 
     rows, columns = _best_cells(scores, np.minimum(sizes, len(posts)))
     return pd.DataFrame(

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from feedrank.functions.clock import week_start
 from feedrank.functions.events import is_positive, is_view
 from feedrank.functions.numbers import sums
+from feedrank.operators.frames import per_column
 from feedrank.operators.metrics import accumulate_scores, class_counts, curve_areas, ranking_quality
-from feedrank.operators.profiling import per_column
 from feedrank.sources.scratch import materialize
 
 # HyperLogLog sketches of 2**14 registers take 8 KiB and have a standard error of 0.8%.

@@ -1,13 +1,13 @@
 """Holding out the newest rows of the log for testing."""
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import time_slot
+from feedrank.functions.clock import hour_start
 from feedrank.functions.events import is_labelled
 from feedrank.operators.ordering import cut
 
@@ -17,8 +17,7 @@ LABELLED_ORDER = ("ts", "user_id", "post_id", "target")
 TEST_SHARE = 0.2
 
 
-@dataclass(frozen=True)
-class TimeSplit:
+class TimeSplit(NamedTuple):
     """Older rows to learn from and newer rows to test on."""
 
     train: DataFrame
@@ -40,7 +39,7 @@ def split_newest(
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share lies between 0 and 1, unlike {test_share}")
     share = Fraction(str(test_share))
-    return TimeSplit(*cut(rows, order, time_slot(3600), lambda size: size - math.floor(size * share)))
+    return TimeSplit(*cut(rows, order, hour_start(), lambda size: size - math.floor(size * share)))
 
 
 def split_labelled(rows: DataFrame, test_share: float = TEST_SHARE) -> TimeSplit:

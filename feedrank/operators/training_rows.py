@@ -1,14 +1,20 @@
-"""Log rows widened with what is known about their user and post.
+"""Log rows together with what is known about their user and post.
 
 The joins are inner: rows of deleted users and posts drop out. Each side is joined once and as a
 plain table, which lets Spark broadcast it when it is small and split hot keys when it is not.
 """
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrank.functions.events import is_labelled
+from feedrank.functions.events import is_labelled, label_counts
+from feedrank.operators.activity import user_counts
 from feedrank.operators.posts import with_embeddings, with_length
+from feedrank.operators.splitting import LABELLED_ORDER, split_labelled
 from feedrank.sources.scratch import materialize
 
 
@@ -18,26 +24,65 @@ def widen(feed: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
     return feed.join(users, "user_id").join(posts, "post_id").select(*columns)
 
 
-def labelled_rows(
-    feed: DataFrame, users: DataFrame, posts: DataFrame, vectors: DataFrame | None = None
-) -> DataFrame:
-    """Labelled rows with profile, topic and text length, and with embeddings if `vectors` is given.
+def post_inputs(posts: DataFrame, vectors: DataFrame | None = None) -> DataFrame:
+    """Topic and text length of each post. Texts are measured here and never copied onto log rows.
 
-    A post needs a row in `vectors`, though its vector may be null or short. Texts are measured
-    once per post and never copied onto log rows.
+    With `vectors`, posts also get their embeddings. A post then needs a row there, though its
+    vector may be null or short.
     """
-    post_inputs = with_length(posts).drop("text")
-    if vectors is not None:
-        post_inputs = materialize(with_embeddings(post_inputs, vectors, "inner"))
-    return widen(feed.where(is_labelled()), users, post_inputs)
+    inputs = with_length(posts).drop("text")
+    return inputs if vectors is None else materialize(with_embeddings(inputs, vectors, "inner"))
+
+
+@dataclass(frozen=True)
+class Views:
+    """Labelled log rows kept narrow, beside the tables of their users and posts.
+
+    Every model input belongs to a user or to a post. So features are fitted and applied on those
+    two tables, and the log, which is far larger, is widened only as the last step.
+    """
+
+    log: DataFrame
+    users: DataFrame
+    posts: DataFrame
+
+    @classmethod
+    def matching(cls, feed: DataFrame, users: DataFrame, posts: DataFrame) -> Views:
+        """The labelled rows of `feed` whose user and post are both known."""
+        log = feed.where(is_labelled()).join(users, "user_id", "left_semi").join(posts, "post_id", "left_semi")
+        return cls(materialize(log.select(*LABELLED_ORDER)), users, posts)
+
+    def with_log(self, log: DataFrame) -> Views:
+        return replace(self, log=log)
+
+    def split(self) -> tuple[Views, Views]:
+        """The older rows for training and the newest fifth for testing."""
+        train, test = split_labelled(self.log)
+        return self.with_log(train), self.with_log(test)
+
+    def pairs(self) -> Views:
+        """Each (user, post) pair once; its inputs do not depend on the view."""
+        return self.with_log(self.log.select("user_id", "post_id").distinct())
+
+    def per_user(self) -> DataFrame:
+        """The users who have rows, with their activity counts."""
+        return self.users.join(user_counts(self.log), "user_id")
+
+    def per_post(self) -> DataFrame:
+        """The posts that have rows, with their label counts."""
+        return self.posts.join(self.log.groupBy("post_id").agg(*label_counts()), "post_id")
+
+    def widened(self) -> DataFrame:
+        return widen(self.log, self.users, self.posts)
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
     """Per label: its `row_count`, its `share`, and the `weight` that makes it as heavy as the largest."""
-    classes = materialize(rows.where(is_labelled()).groupBy("target").agg(F.count("*").alias("row_count")))
+    classes = rows.where(is_labelled()).groupBy("target").agg(F.count("*").alias("row_count"))
+    all_classes = Window.partitionBy()
     return classes.withColumns(
         {
-            "share": F.col("row_count") / classes.agg(F.sum("row_count")).scalar(),
-            "weight": classes.agg(F.max("row_count")).scalar() / F.col("row_count"),
+            "share": F.col("row_count") / F.sum("row_count").over(all_classes),
+            "weight": F.max("row_count").over(all_classes) / F.col("row_count"),
         }
     )

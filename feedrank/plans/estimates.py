@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedrank.functions.events import is_labelled
 from feedrank.operators import sketches
 from feedrank.operators.activity import activity_values
-from feedrank.operators.profiling import stacked
+from feedrank.operators.frames import stacked
 from feedrank.operators.splitting import TEST_SHARE
 from feedrank.plans.evaluation import baseline_scores
 from feedrank.plans.features import current_words

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedrank.operators import activity, likes, posts, profiling, quantiles
+from feedrank.operators.frames import stacked
 from feedrank.operators.ordering import with_position
 from feedrank.operators.splitting import LOG_ORDER
 from feedrank.schemas import FEED, ONE_HOT_COLUMNS
@@ -16,7 +17,7 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, missing cells and distinct values of every column of users, posts and log."""
     raw = RawTables(spark, data_dir)
     names = ("user_data", "post_text", "feed_data")
-    return profiling.stacked({name: profiling.column_profile(raw.read(name)) for name in names}, "table_name")
+    return stacked({name: profiling.column_profile(raw.read(name)) for name in names}, "table_name")
 
 
 def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank.concurrency import side_by_side
 from feedrank.ml.encoders import OneHotEncoder, TargetEncoder, code_column, hot_column
-from feedrank.ml.features import PLAIN_INPUTS, input_stages, inputs_without
+from feedrank.ml.features import Features, inputs_without
 from feedrank.operators import profiling, words
 from feedrank.operators.posts import newest_versions
 from feedrank.operators.splitting import LABELLED_ORDER, TimeSplit, split_labelled
-from feedrank.operators.training_rows import class_balance, labelled_rows
-from feedrank.schemas import ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS, USER_STATISTICS
+from feedrank.operators.training_rows import Views, class_balance, post_inputs
+from feedrank.schemas import EMBEDDING_COLUMNS, ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS, USER_STATISTICS
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import materialize, output_folder
 from feedrank.sources.tables import save_table
@@ -25,35 +26,35 @@ def apply_user_features(spark: SparkSession, data_dir: str, without: Sequence[st
 
     `without` switches inputs off, for example `length` or `user_like_ratio`.
     """
-    inputs = inputs_without(without, PLAIN_INPUTS)
-    split = _split(RawTables(spark, data_dir))
-    rows = input_stages(inputs).fit(split.train).transform(split.tagged())
-    return rows.select(*LABELLED_ORDER, "split", *sorted(inputs))
+    inputs = inputs_without(*EMBEDDING_COLUMNS, *without)
+    train, test = _split(RawTables(spark, data_dir))
+    return _both_sides(Features.fit(train, inputs), train, test).select(*LABELLED_ORDER, "split", *sorted(inputs))
 
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a smoothed like rate on train for every city and topic of either side."""
-    split = _split(RawTables(spark, data_dir))
-    return TargetEncoder(inputCols=list(TARGET_ENCODED_COLUMNS)).fit(split.train).codes_with(split.test)
+    train, test = _split(RawTables(spark, data_dir))
+    sides = {"city": Views.per_user, "topic": Views.per_post}
+
+    def codes(column: str) -> DataFrame:
+        return TargetEncoder(inputCols=[column]).fit(sides[column](train)).codes_with(sides[column](test))
+
+    cities, topics = side_by_side(spark, codes, sides)
+    return cities.unionByName(topics)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the levels of the small profile categories on train, and encode every user with them."""
-    raw = RawTables(spark, data_dir)
-    encoder = OneHotEncoder(inputCols=list(ONE_HOT_COLUMNS)).fit(_split(raw).train)
-    return encoder.transform(raw.users).select("user_id", *map(hot_column, ONE_HOT_COLUMNS))
+    train, _ = _split(RawTables(spark, data_dir))
+    encoder = OneHotEncoder(inputCols=list(ONE_HOT_COLUMNS)).fit(train.per_user())
+    return encoder.transform(train.users).select("user_id", *map(hot_column, ONE_HOT_COLUMNS))
 
 
 def encode_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics, target codes and one-hot levels on train, and make both sides numeric."""
-    split = _split(RawTables(spark, data_dir))
-    stages = input_stages(
-        PLAIN_INPUTS,
-        OneHotEncoder(inputCols=list(ONE_HOT_COLUMNS)),
-        TargetEncoder(inputCols=list(TARGET_ENCODED_COLUMNS)),
-    )
-    encoded = stages.fit(split.train).transform(split.tagged())
-    return encoded.select(
+    train, test = _split(RawTables(spark, data_dir))
+    features = Features.fit(train, inputs_without(*EMBEDDING_COLUMNS), TARGET_ENCODED_COLUMNS, ONE_HOT_COLUMNS)
+    return _both_sides(features, train, test).select(
         *LABELLED_ORDER,
         "split",
         "age",
@@ -104,5 +105,9 @@ def current_words(raw: RawTables, sentences: int | None = words.OPENING_SENTENCE
     return words.post_words(newest_versions(raw.posts, raw.updates), sentences)
 
 
-def _split(raw: RawTables) -> TimeSplit:
-    return split_labelled(labelled_rows(raw.feed, raw.users, raw.posts))
+def _split(raw: RawTables) -> tuple[Views, Views]:
+    return Views.matching(raw.feed, raw.users, post_inputs(raw.posts)).split()
+
+
+def _both_sides(features: Features, train: Views, test: Views) -> DataFrame:
+    return features.transform(train.with_log(TimeSplit(train.log, test.log).tagged())).widened()

@@ -4,18 +4,18 @@ import logging
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from feedrank.ml.like_model import fit_like_model, with_score
+from feedrank.functions.events import is_labelled
+from feedrank.ml.like_model import LikeModel, fit_like_model
 from feedrank.ml.recommender import Recommender
 from feedrank.operators.activity import user_features
 from feedrank.operators.likes import liked_pairs
-from feedrank.operators.metrics import SCORED_COLUMNS, quality_report
+from feedrank.operators.metrics import quality_report
 from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.profiling import row_counts
-from feedrank.operators.splitting import split_labelled
-from feedrank.operators.training_rows import labelled_rows
+from feedrank.operators.splitting import LABELLED_ORDER
+from feedrank.operators.training_rows import Views, post_inputs, widen
 from feedrank.plans.training import MODEL_NAME, model_store
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import output_folder
@@ -48,14 +48,16 @@ def rebuild_recommender(
             table.replace(rows, run_id)
         tables[name] = table.read()
 
-    split = cache(lambda: split_labelled(tables["training_set"]))
+    @cache
+    def split() -> tuple[Views, Views]:
+        return Views(tables["training_set"].select(*LABELLED_ORDER), tables["users"], tables["posts"].drop("text")).split()
 
     def train() -> DataFrame:
-        version = store.save(fit_like_model(split().train), MODEL_NAME)
+        version = store.save(fit_like_model(split()[0]), MODEL_NAME)
         return spark.sql("SELECT :version AS version", {"version": version})
 
     @cache
-    def model() -> PipelineModel:
+    def model() -> LikeModel:
         return store.load(tables["model_version"].first().version)
 
     def recommend() -> DataFrame:
@@ -64,9 +66,9 @@ def rebuild_recommender(
     stage("users", lambda: user_features(raw.users, raw.feed))
     stage("posts", lambda: with_embeddings(with_length(raw.posts), raw.vectors))
     stage("likes", lambda: liked_pairs(raw.feed))
-    stage("training_set", lambda: labelled_rows(raw.feed, raw.users, raw.posts, raw.vectors))
+    stage("training_set", lambda: widen(raw.feed.where(is_labelled()), raw.users, post_inputs(raw.posts, raw.vectors)))
     stage("model_version", train)
-    stage("test_scores", lambda: with_score(model(), split().test).select(*SCORED_COLUMNS))
+    stage("test_scores", lambda: model().score(split()[1]))
     stage("metrics", lambda: quality_report(tables["test_scores"]))
     stage("recommendations", recommend)
     reported = ("users", "posts", "likes", "training_set", "test_scores", "recommendations")

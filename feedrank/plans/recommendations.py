@@ -1,20 +1,21 @@
 """Each user's best posts not yet liked: by the like model, by a custom scorer or by popularity."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank.concurrency import together
 from feedrank.ml.factors import latent_factor_lists
-from feedrank.ml.like_model import fit_like_model
+from feedrank.ml.like_model import LikeModel, fit_like_model
 from feedrank.ml.recommender import Recommender
 from feedrank.ml.shortlists import shortlisted_lists
 from feedrank.operators import popularity, requests
 from feedrank.operators.likes import first_likes, liked_pairs
-from feedrank.operators.posts import with_length
+from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.ranking import LIST_SIZE, PairScorer, best_unliked, stand_in_score
 from feedrank.operators.splitting import split_labelled
 from feedrank.plans.serving import ServingTables, TableNames
-from feedrank.plans.training import MODEL_NAME, model_store, training_rows
+from feedrank.plans.training import MODEL_NAME, model_store, model_views
+from feedrank.schemas import EMBEDDING_COLUMNS
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Warehouse
@@ -27,8 +28,8 @@ def recommend_all_users(
 ) -> DataFrame:
     """Store every user's best posts under the saved like model."""
     raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    tables = stored_serving_tables(raw, out)
-    lists = Recommender.prepare(saved_model(raw, out, name), *tables).for_all_users(size)
+    model, tables = load_for_serving(raw, out, name)
+    lists = Recommender.prepare(model, *tables).for_all_users(size)
     with_topics = lists.join(tables.posts, "post_id").select("user_id", "rank", "post_id", "topic", "score")
     return save_table(with_topics, out / "recommendations")
 
@@ -38,10 +39,10 @@ def recommend_requests(
 ) -> DataFrame:
     """Answer the valid requests with the saved like model, and set the others aside."""
     raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    tables = stored_serving_tables(raw, out)
+    model, tables = load_for_serving(raw, out, name)
     checked = materialize(requests.with_status(raw.requests, tables.users))
     save_table(requests.rejected(checked), out / "rejected_requests")
-    answers = Recommender.prepare(saved_model(raw, out, name), *tables).for_requests(checked)
+    answers = Recommender.prepare(model, *tables).for_requests(checked)
     return save_table(_as_response(answers, tables.posts), out / "responses")
 
 
@@ -49,8 +50,8 @@ def approx_recommend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MODEL_NAME, size: int = LIST_SIZE
 ) -> DataFrame:
     """Give every user nearly the like model's list, scoring only the shortlist of their segment."""
-    raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    return shortlisted_lists(Recommender.prepare(saved_model(raw, out, name), *stored_serving_tables(raw, out)), size)
+    model, tables = load_for_serving(RawTables(spark, data_dir), output_folder(spark, out_dir), name)
+    return shortlisted_lists(Recommender.prepare(model, *tables), size)
 
 
 def recommend_fixed_scorer(
@@ -96,20 +97,27 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_sizes(requests.with_status(raw.requests, raw.users), raw.posts, liked_pairs(raw.feed))
 
 
-def saved_model(raw: RawTables, out: Folder, name: str = MODEL_NAME) -> PipelineModel:
-    """The newest saved version of the model. If there is none, one is trained on the whole log."""
-    store = model_store(raw.spark, out.path)
-    if not store.versions(name):
-        store.save(fit_like_model(training_rows(raw)), name)
-    return store.load(name)
+def load_for_serving(raw: RawTables, out: Folder, name: str = MODEL_NAME) -> tuple[LikeModel, ServingTables]:
+    """The newest saved version of the model and the serving tables in `out`.
+
+    A missing model is first trained on the whole log, and missing tables are first built.
+    """
+    store, warehouse = model_store(raw.spark, out.path), Warehouse(out)
+
+    def model() -> LikeModel:
+        if not store.versions(name):
+            store.save(fit_like_model(model_views(raw)), name)
+        return store.load(name)
 
+    def tables() -> ServingTables:
+        if not all(map(warehouse.exists, TableNames())):
+            ServingTables.build(raw).publish(warehouse)
+        loaded = ServingTables.load(warehouse)
+        if set(EMBEDDING_COLUMNS) <= set(loaded.posts.columns):
+            return loaded
+        return loaded._replace(posts=with_embeddings(loaded.posts, raw.vectors))
 
-def stored_serving_tables(raw: RawTables, out: Folder) -> ServingTables:
-    """The serving tables in `out`. If one is missing, all three are built first."""
-    warehouse = Warehouse(out)
-    if not all(map(warehouse.exists, TableNames())):
-        ServingTables.build(raw).publish(warehouse)
-    return ServingTables.load(warehouse)
+    return tuple(together(raw.spark, model, tables))
 
 
 def _as_response(lists: DataFrame, posts: DataFrame) -> DataFrame:

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank import schemas
+from feedrank.concurrency import side_by_side
 from feedrank.ml.embedding import Encoder, stand_in_encoder, with_text_embeddings
 from feedrank.operators.activity import user_features
+from feedrank.operators.frames import literal_rows, stacked
 from feedrank.operators.likes import liked_pairs
 from feedrank.operators.posts import with_embeddings, with_length
-from feedrank.operators.profiling import column_totals, row_counts, stacked
+from feedrank.operators.profiling import column_totals, row_counts
 from feedrank.sources.csv_files import read_csv, read_feed_csv
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Catalog, TableExistsError, Target, Warehouse, publish
-from feedrank.sources.scratch import output_folder
+from feedrank.sources.scratch import materialize, output_folder
 from feedrank.sources.tables import save_csv, save_table
 
 
@@ -146,7 +148,8 @@ def rehearse_publishing(
     copy. The default target is a new namespace in the session's catalog.
     """
     target = target or Catalog.create(f"feedrank_{uuid.uuid4().hex}", output_folder(spark, None))
-    tables = ServingTables.build(RawTables(spark, data_dir), embeddings=False)
+    built = ServingTables.build(RawTables(spark, data_dir), embeddings=False)
+    tables = ServingTables(*side_by_side(spark, materialize, built))
     report = []
     for step, mode in enumerate(("fail", "append", "fail", "replace"), start=1):
         try:
@@ -154,6 +157,6 @@ def rehearse_publishing(
             outcome = "written"
         except TableExistsError:
             outcome = "refused"
-        counts = row_counts(ServingTables.load(target, names)._asdict()).collect()
-        report += [(step, table_name, mode, outcome, row_count) for table_name, row_count in counts]
-    return spark.createDataFrame(report, "step int, table_name string, mode string, outcome string, row_count bigint")
+        for name, size in row_counts(ServingTables.load(target, names)._asdict()).collect():
+            report.append({"step": step, "table_name": name, "mode": mode, "outcome": outcome, "row_count": size})
+    return literal_rows(spark, report).withColumn("row_count", F.col("row_count").cast("long"))

@@ -7,7 +7,7 @@ query that keeps running, call `start` on the job's class instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from feedrank.ml.recommender import Recommender
-from feedrank.plans.recommendations import saved_model, stored_serving_tables
+from feedrank.plans.recommendations import load_for_serving
 from feedrank.plans.training import MODEL_NAME
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import output_folder
@@ -54,8 +54,9 @@ def stream_recommend_requests(
 ) -> DataFrame:
     """Answer arriving requests once each, from the saved model and serving tables."""
     raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    recommender = Recommender.prepare(saved_model(raw, out, name), *stored_serving_tables(raw, out))
-    return RequestResponder(out / "live_responses", recommender).catch_up(raw.stream("rec_requests"))
+    model, tables = load_for_serving(raw, out, name)
+    job = RequestResponder(out / "live_responses", Recommender.prepare(model, *tables))
+    return job.catch_up(raw.stream("rec_requests"))
 
 
 def stream_score_monitor(
@@ -63,6 +64,6 @@ def stream_score_monitor(
 ) -> DataFrame:
     """Score arriving views with the saved model, and follow by day how well it tells them apart."""
     raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    tables = stored_serving_tables(raw, out)
-    job = ScoreMonitor(out / "live_scores", saved_model(raw, out, name), tables.users, tables.posts)
+    model, tables = load_for_serving(raw, out, name)
+    job = ScoreMonitor(out / "live_scores", model, tables.users, tables.posts)
     return job.catch_up(raw.stream("feed_data"))

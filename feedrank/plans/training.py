@@ -1,22 +1,24 @@
 """Training the like classifier on older rows and measuring it on the newest fifth."""
 
-from functools import partial
-
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedrank.concurrency import side_by_side
 from feedrank.functions.events import is_positive
 from feedrank.ml import experiments
 from feedrank.ml.features import inputs_without
-from feedrank.ml.like_model import SEED, Trainer, boosted_trees, fit_like_model, with_score
+from feedrank.ml.like_model import DEPTH, SEED, TREES, LikeModel, Trainer, boosted_trees, fit_like_model
 from feedrank.ml.logistic import fit_logistic
+from feedrank.ml.recommender import Recommender
 from feedrank.ml.store import ModelStore
 from feedrank.operators import metrics
-from feedrank.operators.likes import PAIR
-from feedrank.operators.profiling import stacked
-from feedrank.operators.splitting import TimeSplit, split_labelled
-from feedrank.operators.training_rows import labelled_rows
+from feedrank.operators.backtest import hits_by_list_size
+from feedrank.operators.frames import stacked
+from feedrank.operators.likes import liked_pairs
+from feedrank.operators.ranking import LIST_SIZE
+from feedrank.operators.splitting import TimeSplit
+from feedrank.operators.training_rows import Views, post_inputs
 from feedrank.schemas import EMBEDDING_COLUMNS
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import materialize, output_folder
@@ -34,20 +36,23 @@ ABLATIONS = {
 
 
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MODEL_NAME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = MODEL_NAME,
+    depth: int = DEPTH,
+    trees: int = TREES,
 ) -> DataFrame:
     """Train and save the like model, check that the saved copy scores alike, and report its quality."""
-    split = _split(spark, data_dir)
-    store = model_store(spark, out_dir)
-    model = fit_like_model(split.train)
-    reloaded = store.load(store.save(model, name))
-    scored = with_score(reloaded, with_score(model, split.test), "reloaded_score")
+    train, test = _split(spark, data_dir)
+    model = fit_like_model(train, boosted_trees(depth, trees))
+    scored = _scores_around_saving(model, model_store(spark, out_dir), name, test)
     # Equal scores on every held-out row give equal metrics.
     agrees = F.abs(F.col("score") - F.col("reloaded_score")) <= RELOAD_TOLERANCE
     score = F.when(agrees, F.col("score")).otherwise(F.raise_error("The saved model scores differently"))
-    return _report(split, scored.withColumn("score", score)).select(
-        "train_rows",
-        split.train.agg(F.count_if(is_positive())).scalar().alias("train_positives"),
+    return _report(scored.withColumn("score", score)).select(
+        _train_rows(train),
+        train.log.agg(F.count_if(is_positive())).scalar().alias("train_positives"),
         "test_rows",
         F.col("positives").alias("test_positives"),
         "roc_auc",
@@ -58,20 +63,16 @@ def train_and_evaluate(
 
 def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every held-out row its like probability."""
-    split = _split(spark, data_dir)
-    return with_score(fit_like_model(split.train), split.test).select(*metrics.SCORED_COLUMNS)
+    train, test = _split(spark, data_dir)
+    return fit_like_model(train).score(test)
 
 
 def reload_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MODEL_NAME
 ) -> DataFrame:
     """Save the like model under a stamped name, and score the held-out pairs before and after."""
-    split = _split(spark, data_dir)
-    store = model_store(spark, out_dir)
-    model = fit_like_model(split.train)
-    reloaded = store.load(store.save(model, name))
-    scored = with_score(reloaded, with_score(model, _pairs(split.test)), "reloaded_score")
-    return scored.select(*PAIR, "score", "reloaded_score")
+    train, test = _split(spark, data_dir)
+    return _scores_around_saving(fit_like_model(train), model_store(spark, out_dir), name, test.pairs())
 
 
 def tune_like_model(
@@ -86,22 +87,20 @@ def tune_like_model(
 
     One fit per depth serves all tree counts, since a shorter ensemble is the start of a longer one.
     """
-    split = _split(spark, data_dir)
-    trainer = Trainer.prepare(split.train)
-    fits = {depth: partial(trainer.fit, boosted_trees(depth, max(tree_counts))) for depth in depths}
-    models = experiments.fit_together(spark, fits)
-    test = materialize(trainer.features.transform(split.test))
-    staged = stacked({depth: experiments.staged_margins(models[depth], test, "target") for depth in depths}, "depth")
-    scored = staged.where(F.col("trees").isin(*tree_counts)).withColumn("score", experiments.probability())
+    train, test = _split(spark, data_dir)
+    trainer = Trainer.prepare(train)
+    longest = [boosted_trees(depth, max(tree_counts)) for depth in depths]
+    models = dict(zip(depths, side_by_side(spark, trainer.fit, longest)))
+    encoded = trainer.encoded(test.log)
+    staged = {depth: experiments.staged_margins(model, encoded, "target") for depth, model in models.items()}
+    candidates = stacked(staged, "depth").where(F.col("trees").isin(*tree_counts))
+    quality = experiments.for_every(
+        [{"depth": depth, "trees": trees} for depth in depths for trees in tree_counts],
+        metrics.ranking_quality(candidates.withColumn("score", experiments.probability()), ["depth", "trees"]),
+    )
+    is_best = experiments.is_first(F.desc_nulls_last("roc_auc"), "depth", "trees")
     grid = materialize(
-        metrics.ranking_quality(scored, ["depth", "trees"]).select(
-            "depth",
-            "trees",
-            _train_rows(split),
-            "test_rows",
-            "roc_auc",
-            experiments.is_first(F.desc_nulls_last("roc_auc"), "depth", "trees").alias("chosen"),
-        )
+        quality.select("depth", "trees", _train_rows(train), "test_rows", "roc_auc", is_best.alias("chosen"))
     )
     for depth, trees in grid.where("chosen").select("depth", "trees").collect():
         chosen = models[depth] if trees == max(tree_counts) else trainer.fit(boosted_trees(depth, trees))
@@ -116,49 +115,58 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         "random_forest": RandomForestClassifier(numTrees=30, maxDepth=7, weightCol="weight", seed=SEED),
         "logistic": LogisticRegression(maxIter=50, regParam=0.01, weightCol="weight"),
     }
-    split = _split(spark, data_dir)
-    trainer = Trainer.prepare(split.train)
-    fits = {name: partial(trainer.fit, classifier) for name, classifier in classifiers.items()}
-    test = trainer.features.transform(split.test)
-    scored = experiments.scores_by_model(experiments.fit_together(spark, fits), test, "model")
-    report = _report(split, scored, "model")
-    return report.select("model", "train_rows", "test_rows", "roc_auc", "average_precision", "hit_rate")
+    train, test = _split(spark, data_dir)
+    trainer = Trainer.prepare(train)
+    models = dict(zip(classifiers, side_by_side(spark, trainer.fit, classifiers.values())))
+    report = _report(experiments.scores_by_model(models, trainer.encoded(test.log), "model"), "model")
+    return experiments.for_every([{"model": name} for name in models], report).select(
+        "model", _train_rows(train), "test_rows", "roc_auc", "average_precision", "hit_rate"
+    )
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the classifier without each optional input, and show how much ROC-AUC that costs."""
-    split = _split(spark, data_dir)
-    trainer = Trainer.prepare(split.train)
-    inputs = {variant: inputs_without(omitted) for variant, omitted in ABLATIONS.items()}
-    fits = {variant: partial(trainer.fit, boosted_trees(), kept) for variant, kept in inputs.items()}
-    test = trainer.features.transform(split.test)
-    scored = experiments.scores_by_model(experiments.fit_together(spark, fits), test, "variant")
-    input_count = F.coalesce(*[F.when(F.col("variant") == variant, len(kept)) for variant, kept in inputs.items()])
-    full_auc = F.max(F.when(F.col("variant") == "all", F.col("roc_auc"))).over(Window.partitionBy())
-    return metrics.ranking_quality(scored, ["variant"]).select(
-        "variant",
-        input_count.alias("input_count"),
-        "test_rows",
-        "roc_auc",
-        (full_auc - F.col("roc_auc")).alias("auc_drop"),
+    train, test = _split(spark, data_dir)
+    trainer = Trainer.prepare(train)
+    inputs = {variant: inputs_without(*omitted) for variant, omitted in ABLATIONS.items()}
+    models = side_by_side(spark, lambda kept: trainer.fit(boosted_trees(), kept), inputs.values())
+    scored = experiments.scores_by_model(dict(zip(inputs, models)), trainer.encoded(test.log), "variant")
+    quality = experiments.for_every(
+        [{"variant": variant, "input_count": len(kept)} for variant, kept in inputs.items()],
+        metrics.ranking_quality(scored, ["variant"]),
     )
+    full_auc = F.max(F.when(F.col("variant") == "all", F.col("roc_auc"))).over(Window.partitionBy())
+    auc_drop = (full_auc - F.col("roc_auc")).alias("auc_drop")
+    return quality.select("variant", "input_count", "test_rows", "roc_auc", auc_drop)
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, trees: int = 30) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: str, depth: int = DEPTH, trees: int = 30) -> DataFrame:
     """Follow the training and held-out loss tree by tree, to see where boosting should stop."""
-    split = _split(spark, data_dir)
-    trainer = Trainer.prepare(split.train)
-    model = trainer.fit(boosted_trees(trees=trees))
-    return experiments.loss_curve(model, trainer.features.transform(split.tagged()))
+    train, test = _split(spark, data_dir)
+    trainer = Trainer.prepare(train)
+    both_sides = trainer.encoded(TimeSplit(train.log, test.log).tagged())
+    return experiments.loss_curve(trainer.fit(boosted_trees(depth, trees)), both_sides)
 
 
 def logistic_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out pairs with the logistic baseline; none if train lacks a class."""
-    split = _split(spark, data_dir)
-    model = fit_logistic(split.train)
+    train, test = _split(spark, data_dir)
+    model = fit_logistic(train)
     if model is None:
-        return split.test.select(*PAIR, F.lit(0.0).alias("score")).limit(0)
-    return with_score(model, _pairs(split.test)).select(*PAIR, "score")
+        return test.pairs().log.withColumn("score", F.lit(0.0)).limit(0)
+    return model.score(test.pairs())
+
+
+def model_backtest(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
+    """Test the lists that the model would have served against what users liked afterwards, by list size.
+
+    The hit rate of `train_and_evaluate` ranks only the posts that a user was shown. This ranks
+    every post that has a vector, as serving does.
+    """
+    train, test = _split(spark, data_dir)
+    audience = test.users.join(test.log.select("user_id").distinct(), "user_id")
+    recommender = Recommender.prepare(fit_like_model(train), audience, test.posts, liked_pairs(train.log))
+    return hits_by_list_size(materialize(recommender.for_all_users(size)), test.log, size)
 
 
 def model_store(spark: SparkSession, out_dir: str | None) -> ModelStore:
@@ -166,25 +174,26 @@ def model_store(spark: SparkSession, out_dir: str | None) -> ModelStore:
     return ModelStore(output_folder(spark, out_dir) / "models")
 
 
-def training_rows(raw: RawTables) -> DataFrame:
-    """The model-ready rows, joined once for the many passes that fitting makes over them."""
-    return materialize(labelled_rows(raw.feed, raw.users, raw.posts, raw.vectors).drop("action", "country"))
+def model_views(raw: RawTables) -> Views:
+    """The labelled rows whose user, post and vector are known: what the like model learns from."""
+    return Views.matching(raw.feed, raw.users, post_inputs(raw.posts, raw.vectors))
 
 
-def _split(spark: SparkSession, data_dir: str) -> TimeSplit:
-    return split_labelled(training_rows(RawTables(spark, data_dir)))
+def _split(spark: SparkSession, data_dir: str) -> tuple[Views, Views]:
+    return model_views(RawTables(spark, data_dir)).split()
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    """One row per user and post. Their inputs do not depend on the view."""
-    return rows.drop("ts", "target").distinct()
+def _scores_around_saving(model: LikeModel, store: ModelStore, name: str, views: Views) -> DataFrame:
+    """Save the model, and give the rows its `score` and the `reloaded_score` of the saved files."""
+    reloaded = store.load(store.save(model, name))
+    return reloaded.score(views.with_log(model.score(views)), "reloaded_score")
 
 
-def _train_rows(split: TimeSplit) -> Column:
-    return split.train.agg(F.count("*")).scalar().alias("train_rows")
+def _train_rows(train: Views) -> Column:
+    return train.log.agg(F.count("*")).scalar().alias("train_rows")
 
 
-def _report(split: TimeSplit, scored: DataFrame, *by: str) -> DataFrame:
-    """The quality report with `train_rows`. A test side of one class says nothing about precision."""
+def _report(scored: DataFrame, *by: str) -> DataFrame:
+    """The quality report. A test side of one class says nothing about precision."""
     precision = F.when(F.isnotnull("roc_auc"), F.col("average_precision"))
-    return metrics.quality_report(scored, by).withColumn("average_precision", precision).select("*", _train_rows(split))
+    return metrics.quality_report(scored, by).withColumn("average_precision", precision)

@@ -50,7 +50,6 @@ USER_FEATURES = schema_of(
     **dict.fromkeys(USER_STATISTICS, DOUBLE),
 )
 POST_FEATURES = schema_of(POSTS, length=INT)
-EMBEDDED_POSTS = schema_of(POST_FEATURES, **dict.fromkeys(EMBEDDING_COLUMNS, FLOAT))
 
 
 class SchemaError(ValueError):

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from feedrank.concurrency import side_by_side
 from feedrank.schemas import require_schema
 from feedrank.sources.folders import Folder
 from feedrank.sources.tables import Table
@@ -22,6 +24,8 @@ class TableExistsError(RuntimeError):
 class Target(Protocol):
     """Where tables are published: a `Database`, a `Catalog` or a `Warehouse`."""
 
+    spark: SparkSession
+
     def exists(self, table: str) -> bool: ...
 
     def read(self, table: str) -> DataFrame: ...
@@ -62,8 +66,12 @@ class Warehouse:
 
     folder: Folder
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.folder.spark
+
     def exists(self, table: str) -> bool:
-        return Table.at(self.folder / table) is not None
+        return Table(self.folder / table, StructType()).exists()
 
     def read(self, table: str) -> DataFrame:
         stored = Table.at(self.folder / table)
@@ -91,5 +99,4 @@ def publish(tables: Mapping[str, DataFrame], target: Target, mode: str = "replac
         raise TableExistsError(f"Already published: {', '.join(existing)}")
     for name in existing:
         require_schema(tables[name], target.read(name).schema, name)
-    for name, rows in tables.items():
-        target.write(name, rows, append=mode == "append")
+    side_by_side(target.spark, lambda name: target.write(name, tables[name], mode == "append"), tables)

@@ -15,7 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`, else the context's checkpoint folder.
 
-    Only a session on a single machine may fall back to a local temporary folder.
+    Where neither is set, a session on a single machine is given a temporary checkpoint folder.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -46,6 +46,12 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows whose partitions and order must stay exactly as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @cache
 def _scratch_folder(shared: Folder) -> Folder:
     scratch = shared / f"feedrank-scratch-{uuid.uuid4().hex}"

@@ -3,14 +3,13 @@
 Both are streaming aggregates whose state grows with the calendar, not with the log.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.functions.clock import calendar_date, hour_start
 from feedrank.functions.events import is_labelled, is_like, is_positive, is_view, label_counts, like_rate
-from feedrank.ml.like_model import with_score
-from feedrank.operators.training_rows import widen
+from feedrank.ml.like_model import LikeModel
+from feedrank.operators.training_rows import Views
 from feedrank.schemas import DATE, DOUBLE, LONG, STRING, WALL_CLOCK, schema_of
 from feedrank.sources.folders import Folder
 from feedrank.sources.tables import MergedTable, Table
@@ -54,13 +53,13 @@ class TopicEngagement(StreamJob):
 class ScoreMonitor(StreamJob):
     """The model's mean score per day for liked and for unliked views of known users and posts."""
 
-    def __init__(self, folder: Folder, model: PipelineModel, users: DataFrame, posts: DataFrame):
+    def __init__(self, folder: Folder, model: LikeModel, users: DataFrame, posts: DataFrame):
         super().__init__(folder)
-        self.model, self.users, self.posts = model, users, posts.drop("text")
+        self.model, self.users, self.posts = model, users, posts
         self.days = Table(folder / "daily_scores", DAILY_SCORES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = with_score(self.model, widen(stream.where(is_labelled()), self.users, self.posts))
+        scored = self.model.score(Views(stream.where(is_labelled()), self.users, self.posts))
         return scored.groupBy(calendar_date().alias("event_date")).agg(
             F.count("*").alias("scored_rows"),
             F.count_if(is_positive()).alias("positives"),
