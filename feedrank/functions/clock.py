@@ -4,17 +4,10 @@ Log times carry no zone. `date_trunc`, `timestamp_diff` and `unix_timestamp` fir
 the session's zone, which moves values around a daylight-saving change. These expressions do not.
 """
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def wall_clock(moment: date) -> Column:
-    """A literal without a zone; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
 def calendar_date(time: str = "ts") -> Column:
     return F.col(time).cast("date")
 

@@ -1,11 +1,9 @@
 """Running a text encoder over posts as a batch inference job."""
 
-import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,6 +20,9 @@ Encoder = Callable[[list[str]], np.ndarray]
 MAX_TOKENS = 512
 WIDTH = 768
 
+_HASH_BITS = 64
+_TOKEN = re.compile(r"\w+|\S")
+
 
 def with_text_embeddings(posts: DataFrame, encoder: Encoder, batch_size: int = 64) -> DataFrame:
     """Add the leading components of each text's vector, or nulls for a null text.
@@ -46,15 +47,17 @@ def with_text_embeddings(posts: DataFrame, encoder: Encoder, batch_size: int = 6
 def stand_in_encoder(texts: list[str]) -> np.ndarray:
     """A deterministic, uncased stand-in for a pretrained encoder. Its vectors carry no meaning.
 
-    Every token hashes to a vector, and a text is their mean with weights falling by position.
+    Every token hashes to 64 signs. A text is their mean, with weights falling by position, spread
+    over the output by a fixed matrix.
     """
+    spread = np.cos(np.outer(np.arange(1, _HASH_BITS + 1), np.arange(1, WIDTH + 1))) / np.sqrt(_HASH_BITS)
     vectors = np.zeros((len(texts), WIDTH), np.float32)
     for row, text in enumerate(texts):
-        tokens = [match[0] for match in islice(re.finditer(r"\w+|\S", text.lower()), MAX_TOKENS)]
-        if tokens:
-            hashed = b"".join(hashlib.shake_128(token.encode()).digest(WIDTH) for token in tokens)
+        tokens = np.array(_TOKEN.findall(text.lower())[:MAX_TOKENS], dtype=object)
+        if len(tokens):
+            bits = np.unpackbits(pd.util.hash_array(tokens, categorize=False).view(np.uint8))
             weights = 1 / np.arange(1, len(tokens) + 1)
-            vectors[row] = weights @ np.frombuffer(hashed, np.int8).reshape(-1, WIDTH) / (128 * weights.sum())
+            vectors[row] = (2 * weights @ bits.reshape(-1, _HASH_BITS) / weights.sum() - 1) @ spread
     return vectors
 
 

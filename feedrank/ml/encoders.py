@@ -3,7 +3,7 @@
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -11,12 +11,11 @@ from feedrank.functions.events import like_rate
 from feedrank.functions.numbers import sums
 from feedrank.ml.stages import Stage, TableModel
 from feedrank.operators.frames import levels
+from feedrank.operators.joins import lookup_join
 from feedrank.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 8 << 20
 MAX_ONE_HOT_SLOTS = 4_096
 
-_BYTES_PER_CODE = 32
 _LABEL_COUNTS = ("labelled_rows", "positives")
 
 
@@ -32,22 +31,17 @@ class TargetEncoderModel(TableModel, HasInputCols):
     """Adds `<column>_code` from a table of `column_name`, `level`, `train_rows` and `encoded`."""
 
     prior = Param(Params._dummy(), "prior", "the code of unseen levels", TypeConverters.toFloat)
-    smallCols = Param(
-        Params._dummy(), "smallCols", "columns whose codes fit a broadcast", TypeConverters.toListString
-    )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        # In a struct the null level equals itself and can be joined on.
+        keyed = dataset.withColumns({f"_{name}": _level_key(name) for name in self.getInputCols()})
+        encoded = keyed
         for name in self.getInputCols():
-            codes = self.table.where(F.col("column_name") == name).select("level", "encoded")
-            codes = codes.toDF("_level", "_encoded")
-            if name in self.getOrDefault(self.smallCols):
-                codes = F.broadcast(codes)
-            dataset = (
-                dataset.join(codes, F.col(name).cast("string").eqNullSafe(F.col("_level")), "left")
-                .withColumn(code_column(name), F.coalesce("_encoded", F.lit(self.getOrDefault(self.prior))))
-                .drop("_level", "_encoded")
-            )
-        return dataset
+            codes = self.table.where(F.col("column_name") == name)
+            codes = codes.select(_level_key("level").alias(f"_{name}"), F.col("encoded").alias(code_column(name)))
+            encoded = lookup_join(encoded, codes, [f"_{name}"], "left", probe=keyed)
+        added = [code_column(name) for name in self.getInputCols()]
+        return encoded.select(*dataset.columns, *added).fillna(self.getOrDefault(self.prior), added)
 
     def codes_with(self, dataset: DataFrame) -> DataFrame:
         """The fitted table plus the levels that only `dataset` has, which get the prior."""
@@ -74,20 +68,14 @@ class TargetEncoder(Stage, Estimator, HasInputCols):
     def _fit(self, dataset: DataFrame) -> TargetEncoderModel:
         cells = levels(dataset, self.getInputCols(), keep=_LABEL_COUNTS)
         counts = materialize(cells.groupBy("column_name", "level").agg(*sums(*_LABEL_COUNTS)))
-        size = F.sum(F.zeroifnull(F.octet_length("level")) + _BYTES_PER_CODE).alias("size")
-        totals = counts.groupBy("column_name").agg(*sums(*_LABEL_COUNTS), size)
-        columns = totals.select("column_name", "size", F.zeroifnull(like_rate()).alias("prior")).collect()
-        prior = columns[0].prior if columns else 0.0
+        # Every column accounts for every row once, so the rate over all columns is that of the rows.
+        (prior,) = counts.agg(*sums(*_LABEL_COUNTS)).select(F.zeroifnull(like_rate())).first()
 
         rows = F.col("labelled_rows")
         trust = 1 / (1 + F.exp((self.getOrDefault(self.midpoint) - rows) / self.getOrDefault(self.smoothing)))
         encoded = F.when(rows > 1, trust * like_rate() + (1 - trust) * prior).otherwise(prior)
-        return TargetEncoderModel(
-            counts.select("column_name", "level", rows.alias("train_rows"), encoded.alias("encoded")),
-            inputCols=self.getInputCols(),
-            prior=prior,
-            smallCols=[column.column_name for column in columns if column.size <= MAX_BROADCAST_BYTES],
-        )
+        table = counts.select("column_name", "level", rows.alias("train_rows"), encoded.alias("encoded"))
+        return TargetEncoderModel(table, inputCols=self.getInputCols(), prior=prior)
 
 
 class OneHotEncoderModel(Stage, Model):
@@ -118,3 +106,7 @@ class OneHotEncoder(Stage, Estimator, HasInputCols):
         for values in known.values():
             values.sort(key=lambda level: (level is not None, level))
         return OneHotEncoderModel(levels=known)
+
+
+def _level_key(column: str) -> Column:
+    return F.struct(F.col(column).cast("string").alias("level"))

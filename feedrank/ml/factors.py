@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedrank.ml.like_model import SEED
 from feedrank.operators.ordering import with_position
 from feedrank.operators.ranking import LIST_SIZE, best_unliked
+from feedrank.operators.training_rows import widen
 from feedrank.sources.scratch import materialize
 
 LIKES_PER_BLOCK = 5_000_000
@@ -35,7 +36,7 @@ def learn_factors(likes: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
     posts = with_position(likes.select("post_id").distinct(), ["post_id"], "item")
     blocks = max(2, math.ceil(like_count / LIKES_PER_BLOCK))
     learner = ALS(rank=rank, implicitPrefs=True, alpha=4.0, regParam=0.5, maxIter=8, seed=SEED)
-    ratings = likes.join(users, "user_id").join(posts, "post_id").withColumn("rating", F.lit(1.0))
+    ratings = widen(likes, users, posts).withColumn("rating", F.lit(1.0))
     model = learner.setNumBlocks(blocks).fit(ratings)
 
     def with_ids(factors: DataFrame, numbered: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ so the busiest user reaches the shuffle as a few rows per input partition.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import calendar_date
+from feedrank.functions.clock import calendar_date, month_start
 from feedrank.functions.events import label_counts, like_rate
 from feedrank.functions.numbers import sums
-from feedrank.operators.quantiles import box_fences, is_inside_fences
+from feedrank.operators.joins import lookup_join
+from feedrank.operators.quantiles import with_fences
 from feedrank.schemas import LONG, USER_FEATURES, USER_STATISTICS, schema_of
 from feedrank.sources.scratch import materialize
 
@@ -31,9 +32,15 @@ def user_counts(feed: DataFrame) -> DataFrame:
     return add_up(daily_counts(feed).withColumn("active_days", F.lit(1)))
 
 
-def add_up(counts: DataFrame) -> DataFrame:
+def monthly_counts(feed: DataFrame) -> DataFrame:
+    """The `COUNT_COLUMNS` per user and `month_start`."""
+    days = daily_counts(feed).withColumns({"active_days": F.lit(1), "month_start": month_start("event_date")})
+    return add_up(days, "month_start")
+
+
+def add_up(counts: DataFrame, *by: str) -> DataFrame:
     """Fold several rows of counts per user into one."""
-    return counts.groupBy("user_id").agg(*sums(*COUNT_COLUMNS))
+    return counts.groupBy("user_id", *by).agg(*sums(*COUNT_COLUMNS))
 
 
 def with_statistics(counts: DataFrame) -> DataFrame:
@@ -92,8 +99,8 @@ def weekend_averages(feed: DataFrame) -> DataFrame:
 def without_outliers(feed: DataFrame) -> DataFrame:
     """The log without the users whose rows per active day lie outside the box-plot fences."""
     values = activity_values(feed, ("avg_actions_per_day",))
-    outliers = values.join(box_fences(values), "measure").where(~is_inside_fences())
-    return feed.join(materialize(outliers.select("user_id")), "user_id", "left_anti").select(*feed.columns)
+    outliers = materialize(with_fences(values).where(~F.col("is_inside")).select("user_id"))
+    return lookup_join(feed, outliers, ["user_id"], "left_anti").select(*feed.columns)
 
 
 def statistic_gaps(train: DataFrame, feed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedrank.concurrency import side_by_side
 from feedrank.functions.clock import week_start
 from feedrank.functions.events import is_labelled, label_counts
+from feedrank.operators.joins import lookup_join
 from feedrank.operators.splitting import TimeSplit
 from feedrank.sources.scratch import materialize
 
@@ -40,8 +41,9 @@ def score_weeks(feed: DataFrame) -> DataFrame:
 
 def _with_score(rows: DataFrame, histories: list[DataFrame]) -> DataFrame:
     """Score `rows` by the label counts that the histories hold under `user` and `post`."""
+    joined = rows
     for history in side_by_side(rows.sparkSession, materialize, histories):
-        rows = rows.join(history, history.drop(*_SIDES).columns, "left")
+        joined = lookup_join(joined, history, history.drop(*_SIDES).columns, "left", probe=rows)
 
     def product(count: str, prior: int) -> Column:
         user, post = ((F.zeroifnull(f"{side}.{count}") + prior).cast("double") for side in _SIDES)
@@ -50,4 +52,4 @@ def _with_score(rows: DataFrame, histories: list[DataFrame]) -> DataFrame:
     # One division of two whole numbers, so that equal fractions tie exactly.
     score = product("positives", PRIOR_LIKES) / product("labelled_rows", PRIOR_VIEWS)
     seen = {f"{side}_seen": F.col(f"{side}.labelled_rows").isNotNull() for side in _SIDES}
-    return rows.withColumns({"score": score, **seen}).drop(*_SIDES)
+    return joined.withColumns({"score": score, **seen}).drop(*_SIDES)

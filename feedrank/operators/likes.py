@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.clock import slot_start, whole_seconds
 from feedrank.functions.events import is_like, is_positive, is_view
+from feedrank.operators.joins import broadcast_if_small, lookup_join
 from feedrank.operators.ordering import with_previous
 from feedrank.sources.scratch import materialize
 
@@ -19,6 +20,11 @@ def liked_pairs(feed: DataFrame, include_late: bool = False) -> DataFrame:
     return feed.where(is_positive() | is_like() if include_late else is_positive()).select(*PAIR).distinct()
 
 
+def of_posts(likes: DataFrame, posts: DataFrame) -> DataFrame:
+    """The likes whose post is among `posts`."""
+    return likes.join(broadcast_if_small(posts.select("post_id")), "post_id", "left_semi")
+
+
 def first_likes(feed: DataFrame) -> DataFrame:
     """The liked pairs with `first_liked_at`, the time of their earliest positive view."""
     return feed.where(is_positive()).groupBy(*PAIR).agg(F.min("ts").alias("first_liked_at"))
@@ -37,7 +43,7 @@ def liked_only_later(feed: DataFrame) -> DataFrame:
         .where(~F.col("at_once"))
         .drop("at_once")
     )
-    views = feed.where(is_view()).join(late, PAIR).where(F.col("ts") <= F.col("first_like_at"))
+    views = lookup_join(feed.where(is_view()), late, PAIR).where(F.col("ts") <= F.col("first_like_at"))
     counts = views.groupBy(*PAIR).agg(F.count("*").alias("views_before"))
     return late.join(counts, PAIR, "left").fillna(0, "views_before")
 
@@ -49,7 +55,8 @@ def likes_with_views(feed: DataFrame) -> DataFrame:
     of both is neither multiplied nor held by one task.
     """
     likes = materialize(feed.where(is_like()).select(*PAIR, "ts").distinct())
-    views = feed.where(is_view()).join(likes, PAIR, "left_semi").select(*PAIR, "ts", "target")
+    liked = materialize(likes.select(*PAIR).distinct())
+    views = lookup_join(feed.where(is_view()), liked, PAIR, "left_semi").select(*PAIR, "ts", "target")
     moments = views.withColumn("is_like", F.lit(False)).unionByName(
         likes.withColumn("is_like", F.lit(True)), allowMissingColumns=True
     )
@@ -86,9 +93,6 @@ def with_liked_at_once(views: DataFrame, likes: DataFrame, seconds: int = AT_ONC
         )
     )
     followed = (F.col("last_in_slot") >= F.col("ts")) | (F.col("first_in_next") <= F.col("ts") + reach)
-    return (
-        views.withColumn("slot", slot_start(seconds))
-        # With a shuffle between the aggregate and the join, Spark can split a hot slot.
-        .join(deciding.hint("rebalance"), [*PAIR, "slot"], "left")
-        .select(*views.drop("liked_at_once").columns, F.when(followed, 1).otherwise(0).alias("liked_at_once"))
-    )
+    matched = lookup_join(views.withColumn("slot", slot_start(seconds)), deciding, [*PAIR, "slot"], "left")
+    label = F.when(followed, 1).otherwise(0).alias("liked_at_once")
+    return matched.select(*views.drop("liked_at_once").columns, label)

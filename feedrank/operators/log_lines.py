@@ -25,7 +25,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     `field_count`, or the name of the first bad field. One trailing carriage return is dropped;
     nothing else is trimmed or unquoted. No content makes this fail.
     """
-    content = F.regexp_replace(F.coalesce("line", F.lit("")), r"\r\z", "")
+    line = F.coalesce("line", F.lit(""))
+    content = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     split = lines.withColumn("content", content).withColumn("fields", F.split("content", ","))
     time, user_id, post_id, action, target = (F.get("fields", i) for i in range(5))
     typed = split.withColumns(
@@ -48,7 +49,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("target") & (target != ""), "target")
         .otherwise("valid")
     )
-    return typed.withColumn("verdict", verdict).drop("content", "fields")
+    # A filter cannot be pushed through `explode`. Pushed down, it would split and cast the line
+    # again for every rule, which is many times slower.
+    return typed.withColumn("verdict", F.explode(F.array(verdict))).drop("content", "fields")
 
 
 def loaded(parsed: DataFrame) -> DataFrame:

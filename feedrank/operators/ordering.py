@@ -16,6 +16,9 @@ from feedrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The most rows that one task is asked to sort without trying to spread them.
+ROWS_PER_TASK = 250_000
+
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
@@ -77,34 +80,35 @@ def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> Da
     return by_range.join(F.broadcast(carried), "_range").select(*rows.columns, previous.alias(name))
 
 
-def cut(
-    rows: DataFrame, order: Sequence[str], bucket: Column, head_size: Callable[[int], int]
-) -> tuple[DataFrame, DataFrame]:
-    """Split the rows into exactly the first `head_size(row count)` along `order`, and the rest.
+def mark_first(
+    rows: DataFrame, order: Sequence[str], bucket: Column, how_many: Callable[[int], int], name: str
+) -> DataFrame:
+    """Add a flag that is true for exactly the first `how_many(row count)` rows along `order`.
 
     `bucket` coarsens the first order column, which is never null, into a bounded number of values
-    and keeps its order. Counts per bucket show which one the cut runs through, and only that
-    bucket is sorted. All other rows are told apart by a filter that reaches the scan.
+    and keeps its order. Counts per bucket show which one the boundary runs through, and only that
+    bucket is sorted. All other rows are told apart by a comparison and stay where they are.
     """
     lead = F.col(order[0])
     extent = [F.min(lead).cast("string").alias("low"), F.max(lead).cast("string").alias("high")]
     counts = rows.withColumn("_bucket", bucket).groupBy("_bucket").agg(F.count("*").alias("size"), *extent)
     buckets = sorted(counts.collect())
-    missing = head_size(sum(counted.size for counted in buckets))
+    missing = how_many(sum(counted.size for counted in buckets))
     for edge in buckets:
         if missing < edge.size:
             break
         missing -= edge.size
     else:
-        return rows, rows.limit(0)
+        return rows.withColumn(name, F.lit(True))
 
     low, high = (F.lit(text).cast(rows.schema[order[0]].dataType) for text in (edge.low, edge.high))
-    numbered = with_position(rows.where(lead.between(low, high)), order, "_position")
-    in_head = F.col("_position") <= missing
-    return (
-        rows.where(lead < low).unionByName(numbered.where(in_head).drop("_position")),
-        rows.where(lead > high).unionByName(numbered.where(~in_head).drop("_position")),
-    )
+    on_edge = rows.where(lead.between(low, high))
+    if edge.size <= ROWS_PER_TASK:
+        numbered = materialize(on_edge.withColumn("_position", F.row_number().over(Window.orderBy(*order))))
+    else:
+        numbered = with_position(materialize(on_edge), order, "_position")
+    marked = numbered.select(*rows.columns, (F.col("_position") <= missing).alias(name))
+    return rows.where(~lead.between(low, high)).withColumn(name, lead < low).unionByName(marked)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:

@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrank.concurrency import side_by_side
 from feedrank.functions.clock import calendar_date
+from feedrank.operators.joins import broadcast_if_small, lookup_join
+from feedrank.operators.likes import of_posts
 from feedrank.operators.ordering import with_position, with_running_totals
 from feedrank.operators.ranking import LIST_SIZE
 from feedrank.sources.scratch import materialize
@@ -32,6 +35,7 @@ def popular_lists(users: DataFrame, posts: DataFrame, likes: DataFrame, size: in
     """`user_id`, `rank`, `post_id` and `likers` of the most liked posts that each user has not liked."""
     likes = materialize(likes)
     chart = with_position(with_likers(posts.select("post_id"), likes), [F.desc("likers"), "post_id"], "place")
+    chart = broadcast_if_small(chart)
     wanted = users.select("user_id", F.lit(size).alias("list_size"))
     free = free_places(wanted, likes.join(chart, "post_id"), ["user_id"], chart.count())
     return free.join(chart, "place").select("user_id", "rank", "post_id", "likers")
@@ -44,11 +48,10 @@ def popular_as_of(requests: DataFrame, posts: DataFrame, first_likes: DataFrame)
     then only skips that date's own likes, so a busy user's requests never meet all their likes.
     """
     catalogue_size = posts.count()
-    requests = materialize(requests.withColumn("day", calendar_date("request_time")))
-    likes = materialize(
-        first_likes.join(posts, "post_id", "left_semi").withColumn("liked_on", calendar_date("first_liked_at"))
-    )
-    charts = materialize(_daily_charts(requests.select("day").distinct(), posts, likes))
+    requests = requests.withColumn("day", calendar_date("request_time"))
+    likes = of_posts(first_likes, posts).withColumn("liked_on", calendar_date("first_liked_at"))
+    requests, likes = side_by_side(posts.sparkSession, materialize, [requests, likes])
+    charts = broadcast_if_small(materialize(_daily_charts(requests.select("day").distinct(), posts, likes)))
 
     visit = ["user_id", "day"]
     visits = requests.groupBy(*visit).agg(F.max("list_size").alias("list_size"))
@@ -64,7 +67,7 @@ def popular_as_of(requests: DataFrame, posts: DataFrame, first_likes: DataFrame)
     )
 
     still_listed = shortlists.join(likes.withColumnRenamed("liked_on", "day"), [*visit, "post_id"])
-    liked_since = requests.join(still_listed, visit).where(F.col("first_liked_at") < F.col("request_time"))
+    liked_since = lookup_join(requests, still_listed, visit).where(F.col("first_liked_at") < F.col("request_time"))
     free = free_places(requests, liked_since, ["request_id", *visit], catalogue_size)
     return free.join(shortlists, [*visit, "place"]).select("request_id", "rank", "user_id", "post_id", "likers")
 

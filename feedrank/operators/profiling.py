@@ -9,26 +9,35 @@ from feedrank.functions.clock import calendar_date
 from feedrank.functions.events import is_labelled, is_like, is_positive, is_view, label_counts, like_rate
 from feedrank.functions.numbers import sums
 from feedrank.operators.frames import levels, literal_rows, per_column, stacked
-from feedrank.sources.scratch import materialize
+from feedrank.operators.joins import lookup_join, with_match_flag
 
 JOIN_OUTCOMES = ("unknown_user", "unknown_post", "no_vector", "kept")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: the table's size, the column's nulls and exact distinct values, and all nulls."""
-    all_nulls = sum(map(_null_count, rows.columns)).alias("table_null_count")
-    return per_column(
-        rows, lambda name: [*_size_and_nulls(name), F.count_distinct(name).alias("distinct_count"), all_nulls]
-    )
+    """Per column: the table's size, the column's nulls and its exact number of distinct values.
+
+    Each column is scanned and counted on its own. In one aggregate every row would be multiplied
+    by the number of columns.
+    """
+
+    def profile(name: str) -> DataFrame:
+        values = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("row_count"))
+        values = values.withColumn("null_count", F.when(F.isnull("value"), F.col("row_count")))
+        return values.agg(*sums("row_count", "null_count"), F.count("value").alias("distinct_count"))
+
+    return stacked({name: profile(name) for name in rows.columns}, "column_name")
 
 
 def column_totals(rows: DataFrame, summed: Sequence[str]) -> DataFrame:
     """Per column: the table's size, the column's nulls and, for those in `summed`, its `total`."""
 
-    def total(name: str) -> Column:
-        return (F.zeroifnull(F.sum(name)) if name in summed else F.lit(None)).cast("double").alias("total")
+    def figures(name: str) -> list[Column]:
+        total = F.zeroifnull(F.sum(name)) if name in summed else F.lit(None)
+        nulls = F.count_if(F.isnull(name)).alias("null_count")
+        return [F.count("*").alias("row_count"), nulls, total.cast("double").alias("total")]
 
-    return per_column(rows, lambda name: [*_size_and_nulls(name), total(name)])
+    return per_column(rows, figures)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,20 +111,17 @@ def log_summary(feed: DataFrame) -> DataFrame:
 
 def join_losses(feed: DataFrame, users: DataFrame, posts: DataFrame, vectors: DataFrame) -> DataFrame:
     """Count the log rows under the first of the `JOIN_OUTCOMES` that applies, zeros included."""
-    known_users = users.select("user_id", F.lit(True).alias("has_user"))
-    known_posts = posts.select("post_id", F.lit(True).alias("has_post")).join(
-        vectors.select("post_id", F.lit(True).alias("has_vector")), "post_id", "left"
-    )
+    flagged = with_match_flag(feed, users, "user_id", "has_user")
+    flagged = with_match_flag(flagged, posts, "post_id", "has_post")
+    flagged = with_match_flag(flagged, vectors, "post_id", "has_vector")
     outcome = (
-        F.when(F.isnull("has_user"), "unknown_user")
-        .when(F.isnull("has_post"), "unknown_post")
-        .when(F.isnull("has_vector"), "no_vector")
+        F.when(~F.col("has_user"), "unknown_user")
+        .when(~F.col("has_post"), "unknown_post")
+        .when(~F.col("has_vector"), "no_vector")
         .otherwise("kept")
     )
     counts = (
-        feed.join(known_users, "user_id", "left")
-        .join(materialize(known_posts), "post_id", "left")
-        .groupBy(outcome.alias("outcome"))
+        flagged.groupBy(outcome.alias("outcome"))
         .agg(
             F.count("*").alias("row_count"),
             *label_counts(),
@@ -129,7 +135,7 @@ def join_losses(feed: DataFrame, users: DataFrame, posts: DataFrame, vectors: Da
 
 def user_topic_counts(feed: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
     """Label counts per known user and topic, with the profile joined on after the reduction."""
-    views = feed.where(is_labelled()).join(posts.select("post_id", "topic"), "post_id")
+    views = lookup_join(feed.where(is_labelled()), posts.select("post_id", "topic"), ["post_id"])
     return views.groupBy("user_id", "topic").agg(*label_counts()).join(users, "user_id")
 
 
@@ -145,13 +151,6 @@ def segment_engagement(user_topics: DataFrame, columns: Sequence[str]) -> DataFr
 
 def encoder_choice(rows: DataFrame, columns: Sequence[str], one_hot_below: int) -> DataFrame:
     """Choose `one_hot` for columns with fewer than `one_hot_below` levels, `target` for the others."""
-    counted = column_profile(rows.select(*columns)).select("column_name", F.col("distinct_count").alias("levels"))
-    return counted.withColumn("encoder", F.when(F.col("levels") < one_hot_below, "one_hot").otherwise("target"))
-
-
-def _null_count(column: str) -> Column:
-    return F.count("*") - F.count(column)
-
-
-def _size_and_nulls(column: str) -> list[Column]:
-    return [F.count("*").alias("row_count"), _null_count(column).alias("null_count")]
+    counted = per_column(rows.select(*columns), lambda name: [F.count_distinct(name).alias("levels")])
+    encoder = F.when(F.col("levels") < one_hot_below, "one_hot").otherwise("target")
+    return counted.withColumn("encoder", encoder)

@@ -16,26 +16,23 @@ FENCE_DISTANCE = 1.5
 FENCE_TOLERANCE = 1e-9
 
 
-def box_fences(values: DataFrame) -> DataFrame:
-    """One row per measure with its linearly interpolated quartiles, `low_fence` and `high_fence`."""
+def with_fences(values: DataFrame) -> DataFrame:
+    """Add the measure's linearly interpolated quartiles, and whether the value `is_inside` its fences."""
     counts = values.groupBy("measure", "value").count()
     ranked = with_running_totals(counts, ["value"], ["count"], within=["measure"])
     quartiles = ranked.groupBy("measure").agg(*[_quantile(p).alias(name) for name, p in QUARTILES.items()])
     reach = (F.col("q3") - F.col("q1")) * FENCE_DISTANCE
-    return quartiles.withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
-
-
-def is_inside_fences() -> Column:
-    low, high = F.col("low_fence"), F.col("high_fence")
-    return F.col("value").between(low - F.abs(low) * FENCE_TOLERANCE, high + F.abs(high) * FENCE_TOLERANCE)
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    inside = F.col("value").between(low - F.abs(low) * FENCE_TOLERANCE, high + F.abs(high) * FENCE_TOLERANCE)
+    # The quartiles have one row per measure.
+    return values.join(F.broadcast(quartiles), "measure").withColumn("is_inside", inside)
 
 
 def box_stats(values: DataFrame) -> DataFrame:
     """Per measure: its `size`, quartiles, whiskers (the extremes inside the fences) and `outliers`."""
-    inside = F.when(is_inside_fences(), F.col("value"))
+    inside = F.when(F.col("is_inside"), F.col("value"))
     return (
-        # The fences have one row per measure.
-        values.join(F.broadcast(box_fences(values)), "measure")
+        with_fences(values)
         .groupBy("measure")
         .agg(
             F.count("*").alias("size"),

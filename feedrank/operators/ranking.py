@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.numbers import look_up
+from feedrank.operators.likes import of_posts
 
 PairScorer = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
 """Takes some users and some posts and returns their finite scores, a row per user and a column per post."""
@@ -57,7 +58,7 @@ def best_unliked(
     block = F.pmod(F.xxhash64("post_id"), blocks).cast("int")
 
     # Limited to the posts of one block, a user's set of likes is no larger than that block.
-    liked = likes.join(posts, "post_id", "left_semi").groupBy("user_id", block.alias("_block"))
+    liked = of_posts(likes, posts).groupBy("user_id", block.alias("_block"))
     user_side = (
         users.withColumn("_size", F.lit(size).cast("long"))
         .withColumn("_shard", F.pmod(F.xxhash64("user_id"), shard_count))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedrank.operators.joins import lookup_join
+from feedrank.operators.likes import of_posts
 from feedrank.operators.ranking import LIST_SIZE
 from feedrank.schemas import REQUESTS, STRING, schema_of
 from feedrank.sources.scratch import materialize
@@ -19,7 +21,8 @@ def with_status(requests: DataFrame, users: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     known = users.select("user_id", F.lit(True).alias("is_known"))
-    return requests.distinct().join(known, "user_id", "left").select(*REQUESTS.names, status.alias("status"))
+    looked_up = lookup_join(requests.distinct(), known, ["user_id"], "left", probe=requests)
+    return looked_up.select(*REQUESTS.names, status.alias("status"))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -42,15 +45,15 @@ def answers(requests: DataFrame, lists: DataFrame) -> DataFrame:
     ranks = F.explode(F.sequence(F.lit(1), "list_size")).alias("rank")
     slots = requests.select("request_id", ranks, "user_id")
     listed = lists.drop("user_id", "rank").columns
-    return slots.join(lists.hint("rebalance"), ["user_id", "rank"]).select(*slots.columns, *listed)
+    return lookup_join(slots, lists, ["user_id", "rank"]).select(*slots.columns, *listed)
 
 
 def answer_sizes(checked: DataFrame, posts: DataFrame, likes: DataFrame) -> DataFrame:
     """For valid requests: the user's liked catalogue posts, the other posts, and the answer's length."""
-    liked = materialize(likes.join(posts, "post_id", "left_semi").groupBy("user_id").count())
+    liked = materialize(of_posts(likes, posts).groupBy("user_id").count())
     is_ok = F.col("status") == "ok"
     candidates = posts.agg(F.count("*")).scalar() - F.zeroifnull("count")
-    return checked.join(liked, "user_id", "left").select(
+    return lookup_join(checked, liked, ["user_id"], "left").select(
         "request_id",
         "user_id",
         "status",

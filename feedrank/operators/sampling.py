@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.events import is_labelled
 from feedrank.functions.numbers import scaled_up, seeded_uniform, sums
-from feedrank.operators.ordering import cut
+from feedrank.operators.ordering import ROWS_PER_TASK, mark_first
 from feedrank.operators.splitting import LOG_ORDER
 from feedrank.sources.scratch import materialize
 
 STRATUM = ["user_id", "target"]
 # Without a wanted size, a sample takes one row in this many.
 DEFAULT_THINNING = 16
-ROWS_PER_TASK = 250_000
 
 _KEY_BUCKETS = 4096
+_MAX_LARGE_GROUPS = 500_000
 _DRAW_ORDER = ["_key", *LOG_ORDER, "_copy"]
 
 
@@ -39,8 +39,8 @@ def exact_sample(feed: DataFrame, size: int | None = None, seed: float = 42) ->
     """Exactly `size` rows without replacement, or all if there are fewer: those with the lowest keys."""
     keyed = feed.withColumn("_key", seeded_uniform(seed, *LOG_ORDER))
     bucket = F.floor(F.col("_key") * _KEY_BUCKETS)
-    drawn, _ = cut(keyed, ["_key", *LOG_ORDER], bucket, lambda total: _wanted(size, total))
-    return drawn.drop("_key")
+    marked = mark_first(keyed, ["_key", *LOG_ORDER], bucket, lambda total: _wanted(size, total), "_drawn")
+    return marked.where("_drawn").select(*feed.columns)
 
 
 def stratified_sample(feed: DataFrame, size: int | None = None, seed: float = 42) -> DataFrame:
@@ -70,8 +70,11 @@ def stratified_draws(
     Groups above `rows_per_task` take a route that spreads them over tasks and draws the same rows.
     """
     rows = feed.where(is_labelled())
-    quota = _quota(feed, size)
-    large = materialize(_group_sizes(rows).where(F.col("group_rows") > rows_per_task))
+    wanted, total = _wanted_and_total(feed, size)
+    quota = scaled_up(F.col("group_rows"), wanted, total)
+    # This bounds the number of large groups and of their slices, so that both can be broadcast.
+    rows_per_task = max(rows_per_task, total // _MAX_LARGE_GROUPS)
+    large = F.broadcast(materialize(_group_sizes(rows).where(F.col("group_rows") > rows_per_task)))
     if large.isEmpty():
         drawn = _shuffle_small_groups(rows, seed)
     else:
@@ -160,7 +163,7 @@ def _shuffle_large_groups(rows: DataFrame, quota: Column, seed: float, rows_per_
     slices = keyed.groupBy(*slice_key, "group_rows").count().withColumn("_before", rows_before)
     needed = materialize(slices.where(F.col("_before") < quota).select(*slice_key, "_before"))
     draw_no = F.col("_before") + F.row_number().over(Window.partitionBy(*slice_key).orderBy(*_DRAW_ORDER))
-    return keyed.join(needed, slice_key).select(*rows.columns, draw_no.alias("draw_no"))
+    return keyed.join(F.broadcast(needed), slice_key).select(*rows.columns, draw_no.alias("draw_no"))
 
 
 def _numbered_copies(rows: DataFrame, rows_per_task: int) -> DataFrame:

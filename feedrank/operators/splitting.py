@@ -1,15 +1,15 @@
 """Holding out the newest rows of the log for testing."""
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.functions.clock import hour_start
 from feedrank.functions.events import is_labelled
-from feedrank.operators.ordering import cut
+from feedrank.operators.ordering import mark_first
 
 # The log has no key, so its other columns break ties in time. Rows that still tie are copies.
 LOG_ORDER = ("ts", "user_id", "post_id", "action", "target")
@@ -17,16 +17,19 @@ LABELLED_ORDER = ("ts", "user_id", "post_id", "target")
 TEST_SHARE = 0.2
 
 
-class TimeSplit(NamedTuple):
-    """Older rows to learn from and newer rows to test on."""
+@dataclass(frozen=True)
+class TimeSplit:
+    """Older rows to learn from and newer rows to test on, told apart in `tagged` by the column `split`."""
 
-    train: DataFrame
-    test: DataFrame
+    tagged: DataFrame
 
-    def tagged(self) -> DataFrame:
-        """Both sides in one frame, told apart by the column `split`."""
-        train = self.train.withColumn("split", F.lit("train"))
-        return train.unionByName(self.test.withColumn("split", F.lit("test")))
+    @property
+    def train(self) -> DataFrame:
+        return self.tagged.where(F.col("split") == "train").drop("split")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.tagged.where(F.col("split") == "test").drop("split")
 
 
 def split_newest(
@@ -39,7 +42,8 @@ def split_newest(
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share lies between 0 and 1, unlike {test_share}")
     share = Fraction(str(test_share))
-    return TimeSplit(*cut(rows, order, hour_start(), lambda size: size - math.floor(size * share)))
+    marked = mark_first(rows, order, hour_start(), lambda size: size - math.floor(size * share), "split")
+    return TimeSplit(marked.withColumn("split", F.when(F.col("split"), "train").otherwise("test")))
 
 
 def split_labelled(rows: DataFrame, test_share: float = TEST_SHARE) -> TimeSplit:

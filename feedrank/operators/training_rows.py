@@ -1,18 +1,16 @@
-"""Log rows together with what is known about their user and post.
-
-The joins are inner: rows of deleted users and posts drop out. Each side is joined once and as a
-plain table, which lets Spark broadcast it when it is small and split hot keys when it is not.
-"""
+"""Log rows together with what is known about their user and post. Rows of deleted ones drop out."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.events import is_labelled, label_counts
 from feedrank.operators.activity import user_counts
+from feedrank.operators.joins import lookup_join, with_match_flag
 from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.splitting import LABELLED_ORDER, split_labelled
 from feedrank.sources.scratch import materialize
@@ -21,7 +19,8 @@ from feedrank.sources.scratch import materialize
 def widen(feed: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
     """The log columns, then the user's, then the post's. Posts come last as they may carry text."""
     columns = [*feed.columns, *users.drop("user_id").columns, *posts.drop("post_id").columns]
-    return feed.join(users, "user_id").join(posts, "post_id").select(*columns)
+    with_users = lookup_join(feed, users, ["user_id"])
+    return lookup_join(with_users, posts, ["post_id"], probe=feed).select(*columns)
 
 
 def post_inputs(posts: DataFrame, vectors: DataFrame | None = None) -> DataFrame:
@@ -49,16 +48,17 @@ class Views:
     @classmethod
     def matching(cls, feed: DataFrame, users: DataFrame, posts: DataFrame) -> Views:
         """The labelled rows of `feed` whose user and post are both known."""
-        log = feed.where(is_labelled()).join(users, "user_id", "left_semi").join(posts, "post_id", "left_semi")
-        return cls(materialize(log.select(*LABELLED_ORDER)), users, posts)
+        log = with_match_flag(feed.where(is_labelled()), users, "user_id", "has_user")
+        log = with_match_flag(log, posts, "post_id", "has_post").where("has_user AND has_post")
+        return cls(log.select(*LABELLED_ORDER), users, posts)
 
     def with_log(self, log: DataFrame) -> Views:
         return replace(self, log=log)
 
-    def split(self) -> tuple[Views, Views]:
+    def split(self) -> ViewSplit:
         """The older rows for training and the newest fifth for testing."""
-        train, test = split_labelled(self.log)
-        return self.with_log(train), self.with_log(test)
+        split = split_labelled(self.log)
+        return ViewSplit(*map(self.with_log, (split.train, split.test, split.tagged)))
 
     def pairs(self) -> Views:
         """Each (user, post) pair once; its inputs do not depend on the view."""
@@ -76,6 +76,14 @@ class Views:
         return widen(self.log, self.users, self.posts)
 
 
+class ViewSplit(NamedTuple):
+    """The two sides of a time split, and both together with the column `split`."""
+
+    train: Views
+    test: Views
+    tagged: Views
+
+
 def class_balance(rows: DataFrame) -> DataFrame:
     """Per label: its `row_count`, its `share`, and the `weight` that makes it as heavy as the largest."""
     classes = rows.where(is_labelled()).groupBy("target").agg(F.count("*").alias("row_count"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedrank.operators import baseline, metrics
 from feedrank.operators.activity import statistic_gaps
 from feedrank.operators.backtest import hits_by_list_size
+from feedrank.operators.joins import lookup_join
 from feedrank.operators.likes import liked_pairs
 from feedrank.operators.popularity import popular_lists
 from feedrank.operators.ranking import LIST_SIZE
@@ -33,7 +34,8 @@ def top_five_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_exp_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the baseline's quality between experiment groups; unknown users join the null group."""
     raw = RawTables(spark, data_dir)
-    scored = baseline_scores(raw).join(raw.users.select("user_id", "exp_group"), "user_id", "left")
+    split, groups = split_labelled(raw.feed), raw.users.select("user_id", "exp_group")
+    scored = lookup_join(baseline.score_test_rows(split), groups, ["user_id"], "left", probe=split.test)
     return metrics.quality_report(scored, ["exp_group"]).drop("test_users")
 
 

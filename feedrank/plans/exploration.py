@@ -17,7 +17,8 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, missing cells and distinct values of every column of users, posts and log."""
     raw = RawTables(spark, data_dir)
     names = ("user_data", "post_text", "feed_data")
-    return stacked({name: profiling.column_profile(raw.read(name)) for name in names}, "table_name")
+    columns = stacked({name: profiling.column_profile(raw.read(name)) for name in names}, "table_name")
+    return columns.withColumn("table_null_count", F.sum("null_count").over(Window.partitionBy("table_name")))
 
 
 def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from feedrank.ml.encoders import OneHotEncoder, TargetEncoder, code_column, hot_
 from feedrank.ml.features import Features, inputs_without
 from feedrank.operators import profiling, words
 from feedrank.operators.posts import newest_versions
-from feedrank.operators.splitting import LABELLED_ORDER, TimeSplit, split_labelled
-from feedrank.operators.training_rows import Views, class_balance, post_inputs
+from feedrank.operators.splitting import split_labelled
+from feedrank.operators.training_rows import Views, ViewSplit, class_balance, post_inputs
 from feedrank.schemas import EMBEDDING_COLUMNS, ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS, USER_STATISTICS
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import materialize, output_folder
@@ -27,13 +27,13 @@ def apply_user_features(spark: SparkSession, data_dir: str, without: Sequence[st
     `without` switches inputs off, for example `length` or `user_like_ratio`.
     """
     inputs = inputs_without(*EMBEDDING_COLUMNS, *without)
-    train, test = _split(RawTables(spark, data_dir))
-    return _both_sides(Features.fit(train, inputs), train, test).select(*LABELLED_ORDER, "split", *sorted(inputs))
+    train, _, tagged = _split(RawTables(spark, data_dir))
+    return Features.fit(train, inputs).transform(tagged).widened().select(*tagged.log.columns, *sorted(inputs))
 
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a smoothed like rate on train for every city and topic of either side."""
-    train, test = _split(RawTables(spark, data_dir))
+    train, test, _ = _split(RawTables(spark, data_dir))
     sides = {"city": Views.per_user, "topic": Views.per_post}
 
     def codes(column: str) -> DataFrame:
@@ -45,18 +45,18 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the levels of the small profile categories on train, and encode every user with them."""
-    train, _ = _split(RawTables(spark, data_dir))
+    train = _split(RawTables(spark, data_dir)).train
     encoder = OneHotEncoder(inputCols=list(ONE_HOT_COLUMNS)).fit(train.per_user())
     return encoder.transform(train.users).select("user_id", *map(hot_column, ONE_HOT_COLUMNS))
 
 
 def encode_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics, target codes and one-hot levels on train, and make both sides numeric."""
-    train, test = _split(RawTables(spark, data_dir))
+    train, _, tagged = _split(RawTables(spark, data_dir))
     features = Features.fit(train, inputs_without(*EMBEDDING_COLUMNS), TARGET_ENCODED_COLUMNS, ONE_HOT_COLUMNS)
-    return _both_sides(features, train, test).select(
-        *LABELLED_ORDER,
-        "split",
+    encoded = features.transform(tagged).widened()
+    return encoded.select(
+        *tagged.log.columns,
         "age",
         "length",
         *USER_STATISTICS,
@@ -105,9 +105,5 @@ def current_words(raw: RawTables, sentences: int | None = words.OPENING_SENTENCE
     return words.post_words(newest_versions(raw.posts, raw.updates), sentences)
 
 
-def _split(raw: RawTables) -> tuple[Views, Views]:
+def _split(raw: RawTables) -> ViewSplit:
     return Views.matching(raw.feed, raw.users, post_inputs(raw.posts)).split()
-
-
-def _both_sides(features: Features, train: Views, test: Views) -> DataFrame:
-    return features.transform(train.with_log(TimeSplit(train.log, test.log).tagged())).widened()

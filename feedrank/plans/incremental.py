@@ -4,12 +4,12 @@ Each batch is one labelled, all-or-nothing write. Running a job again on the sam
 the batches that are in and carries on with the first one that is not.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import month_start, wall_clock, week_start
+from feedrank.functions.clock import month_start, week_start
 from feedrank.functions.events import is_positive
 from feedrank.operators import activity
 from feedrank.operators.likes import PAIR
@@ -56,18 +56,19 @@ def refresh_user_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     feed, out = RawTables(spark, data_dir).feed, output_folder(spark, out_dir)
     counts = Table(out / "user_counts", activity.USER_COUNTS)
     snapshots = Table(out / "user_snapshots", USER_SNAPSHOTS)
-    for (month,) in sorted(feed.select(month_start()).distinct().collect()):
-        following = (month + timedelta(days=31)).replace(day=1)
-        in_month = (F.col("ts") >= wall_clock(month)) & (F.col("ts") < wall_clock(following))
-        apply_month(counts, snapshots, feed.where(in_month), month)
+    # One pass counts all months that are still to apply, each on its own.
+    pending = feed.where(~month_start().cast("string").isin(snapshots.labels()))
+    batches = materialize(activity.monthly_counts(pending), "month_start")
+    for (month,) in sorted(batches.select("month_start").distinct().collect()):
+        apply_month(counts, snapshots, batches.where(F.col("month_start") == month).drop("month_start"), month)
     return snapshots.read()
 
 
-def apply_month(counts: Table, snapshots: Table, rows: DataFrame, month: date) -> None:
+def apply_month(counts: Table, snapshots: Table, new_counts: DataFrame, month: date) -> None:
     """Add one finished month to the counts and store its snapshot. Months share no date, so days add up."""
     label = month.isoformat()
     if not counts.has(label):
-        counts.replace(activity.add_up(counts.read().unionByName(activity.user_counts(rows))), label)
+        counts.replace(activity.add_up(counts.read().unionByName(new_counts)), label)
     snapshots.append(activity.with_statistics(counts.read()).withColumn("month_start", F.lit(month)), label)
 
 

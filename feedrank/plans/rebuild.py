@@ -15,7 +15,7 @@ from feedrank.operators.metrics import quality_report
 from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.profiling import row_counts
 from feedrank.operators.splitting import LABELLED_ORDER
-from feedrank.operators.training_rows import Views, post_inputs, widen
+from feedrank.operators.training_rows import Views, ViewSplit, post_inputs, widen
 from feedrank.plans.training import MODEL_NAME, model_store
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import output_folder
@@ -49,11 +49,12 @@ def rebuild_recommender(
         tables[name] = table.read()
 
     @cache
-    def split() -> tuple[Views, Views]:
-        return Views(tables["training_set"].select(*LABELLED_ORDER), tables["users"], tables["posts"].drop("text")).split()
+    def split() -> ViewSplit:
+        log = tables["training_set"].select(*LABELLED_ORDER)
+        return Views(log, tables["users"], tables["posts"].drop("text")).split()
 
     def train() -> DataFrame:
-        version = store.save(fit_like_model(split()[0]), MODEL_NAME)
+        version = store.save(fit_like_model(split().train), MODEL_NAME)
         return spark.sql("SELECT :version AS version", {"version": version})
 
     @cache
@@ -68,7 +69,7 @@ def rebuild_recommender(
     stage("likes", lambda: liked_pairs(raw.feed))
     stage("training_set", lambda: widen(raw.feed.where(is_labelled()), raw.users, post_inputs(raw.posts, raw.vectors)))
     stage("model_version", train)
-    stage("test_scores", lambda: model().score(split()[1]))
+    stage("test_scores", lambda: model().score(split().test))
     stage("metrics", lambda: quality_report(tables["test_scores"]))
     stage("recommendations", recommend)
     reported = ("users", "posts", "likes", "training_set", "test_scores", "recommendations")

@@ -9,7 +9,8 @@ from feedrank.ml.like_model import LikeModel, fit_like_model
 from feedrank.ml.recommender import Recommender
 from feedrank.ml.shortlists import shortlisted_lists
 from feedrank.operators import popularity, requests
-from feedrank.operators.likes import first_likes, liked_pairs
+from feedrank.operators.joins import broadcast_if_small
+from feedrank.operators.likes import first_likes, liked_pairs, of_posts
 from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.ranking import LIST_SIZE, PairScorer, best_unliked, stand_in_score
 from feedrank.operators.splitting import split_labelled
@@ -30,8 +31,8 @@ def recommend_all_users(
     raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
     model, tables = load_for_serving(raw, out, name)
     lists = Recommender.prepare(model, *tables).for_all_users(size)
-    with_topics = lists.join(tables.posts, "post_id").select("user_id", "rank", "post_id", "topic", "score")
-    return save_table(with_topics, out / "recommendations")
+    with_topics = lists.join(broadcast_if_small(tables.posts.select("post_id", "topic")), "post_id")
+    return save_table(with_topics.select("user_id", "rank", "post_id", "topic", "score"), out / "recommendations")
 
 
 def recommend_requests(
@@ -67,7 +68,7 @@ def recommend_fixed_scorer(
 def recommend_latent_factors(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
     """Recommend from factors learned on the likes of the training side alone."""
     raw = RawTables(spark, data_dir)
-    likes = liked_pairs(split_labelled(raw.feed).train).join(raw.posts, "post_id", "left_semi")
+    likes = of_posts(liked_pairs(split_labelled(raw.feed).train), raw.posts)
     return latent_factor_lists(likes, size)
 
 
@@ -124,4 +125,5 @@ def _as_response(lists: DataFrame, posts: DataFrame) -> DataFrame:
     """Put the post's `id`, `text` and `topic` in place of `post_id`. Only listed posts carry text."""
     at = lists.columns.index("post_id")
     post = [F.col("post_id").alias("id"), "text", "topic"]
-    return lists.join(posts, "post_id").select(*lists.columns[:at], *post, *lists.columns[at + 1 :])
+    described = lists.join(broadcast_if_small(posts), "post_id")
+    return described.select(*lists.columns[:at], *post, *lists.columns[at + 1 :])

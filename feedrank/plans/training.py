@@ -17,8 +17,7 @@ from feedrank.operators.backtest import hits_by_list_size
 from feedrank.operators.frames import stacked
 from feedrank.operators.likes import liked_pairs
 from feedrank.operators.ranking import LIST_SIZE
-from feedrank.operators.splitting import TimeSplit
-from feedrank.operators.training_rows import Views, post_inputs
+from feedrank.operators.training_rows import Views, ViewSplit, post_inputs
 from feedrank.schemas import EMBEDDING_COLUMNS
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import materialize, output_folder
@@ -44,7 +43,7 @@ def train_and_evaluate(
     trees: int = TREES,
 ) -> DataFrame:
     """Train and save the like model, check that the saved copy scores alike, and report its quality."""
-    train, test = _split(spark, data_dir)
+    train, test, _ = _split(spark, data_dir)
     model = fit_like_model(train, boosted_trees(depth, trees))
     scored = _scores_around_saving(model, model_store(spark, out_dir), name, test)
     # Equal scores on every held-out row give equal metrics.
@@ -63,7 +62,7 @@ def train_and_evaluate(
 
 def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every held-out row its like probability."""
-    train, test = _split(spark, data_dir)
+    train, test, _ = _split(spark, data_dir)
     return fit_like_model(train).score(test)
 
 
@@ -71,7 +70,7 @@ def reload_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MODEL_NAME
 ) -> DataFrame:
     """Save the like model under a stamped name, and score the held-out pairs before and after."""
-    train, test = _split(spark, data_dir)
+    train, test, _ = _split(spark, data_dir)
     return _scores_around_saving(fit_like_model(train), model_store(spark, out_dir), name, test.pairs())
 
 
@@ -87,7 +86,7 @@ def tune_like_model(
 
     One fit per depth serves all tree counts, since a shorter ensemble is the start of a longer one.
     """
-    train, test = _split(spark, data_dir)
+    train, test, _ = _split(spark, data_dir)
     trainer = Trainer.prepare(train)
     longest = [boosted_trees(depth, max(tree_counts)) for depth in depths]
     models = dict(zip(depths, side_by_side(spark, trainer.fit, longest)))
@@ -115,7 +114,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         "random_forest": RandomForestClassifier(numTrees=30, maxDepth=7, weightCol="weight", seed=SEED),
         "logistic": LogisticRegression(maxIter=50, regParam=0.01, weightCol="weight"),
     }
-    train, test = _split(spark, data_dir)
+    train, test, _ = _split(spark, data_dir)
     trainer = Trainer.prepare(train)
     models = dict(zip(classifiers, side_by_side(spark, trainer.fit, classifiers.values())))
     report = _report(experiments.scores_by_model(models, trainer.encoded(test.log), "model"), "model")
@@ -126,7 +125,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the classifier without each optional input, and show how much ROC-AUC that costs."""
-    train, test = _split(spark, data_dir)
+    train, test, _ = _split(spark, data_dir)
     trainer = Trainer.prepare(train)
     inputs = {variant: inputs_without(*omitted) for variant, omitted in ABLATIONS.items()}
     models = side_by_side(spark, lambda kept: trainer.fit(boosted_trees(), kept), inputs.values())
@@ -142,15 +141,14 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_curve(spark: SparkSession, data_dir: str, depth: int = DEPTH, trees: int = 30) -> DataFrame:
     """Follow the training and held-out loss tree by tree, to see where boosting should stop."""
-    train, test = _split(spark, data_dir)
+    train, _, tagged = _split(spark, data_dir)
     trainer = Trainer.prepare(train)
-    both_sides = trainer.encoded(TimeSplit(train.log, test.log).tagged())
-    return experiments.loss_curve(trainer.fit(boosted_trees(depth, trees)), both_sides)
+    return experiments.loss_curve(trainer.fit(boosted_trees(depth, trees)), trainer.encoded(tagged.log))
 
 
 def logistic_like_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out pairs with the logistic baseline; none if train lacks a class."""
-    train, test = _split(spark, data_dir)
+    train, test, _ = _split(spark, data_dir)
     model = fit_logistic(train)
     if model is None:
         return test.pairs().log.withColumn("score", F.lit(0.0)).limit(0)
@@ -163,7 +161,7 @@ def model_backtest(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) ->
     The hit rate of `train_and_evaluate` ranks only the posts that a user was shown. This ranks
     every post that has a vector, as serving does.
     """
-    train, test = _split(spark, data_dir)
+    train, test, _ = _split(spark, data_dir)
     audience = test.users.join(test.log.select("user_id").distinct(), "user_id")
     recommender = Recommender.prepare(fit_like_model(train), audience, test.posts, liked_pairs(train.log))
     return hits_by_list_size(materialize(recommender.for_all_users(size)), test.log, size)
@@ -179,7 +177,7 @@ def model_views(raw: RawTables) -> Views:
     return Views.matching(raw.feed, raw.users, post_inputs(raw.posts, raw.vectors))
 
 
-def _split(spark: SparkSession, data_dir: str) -> tuple[Views, Views]:
+def _split(spark: SparkSession, data_dir: str) -> ViewSplit:
     return model_views(RawTables(spark, data_dir)).split()
 
 

@@ -3,7 +3,6 @@
 import re
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,8 @@ from feedrank.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_paths: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`, else the context's checkpoint folder.
@@ -37,11 +38,9 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write `rows` to the shared folder and return a frame that reads them back.
 
-    The rows are computed once and outlive any executor. It is also how an aggregate is prepared
-    for a join back to the log: Spark then knows its true size and broadcasts it only when small,
-    and otherwise can split a hot key, which it does not do for a join fed directly by an aggregate.
+    The rows are computed once, outlive any executor, and have a true size for joins to go by.
     """
-    path = (_scratch_folder(shared_folder(rows.sparkSession)) / uuid.uuid4().hex).path
+    path = (_scratch_folder(rows.sparkSession) / uuid.uuid4().hex).path
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -52,8 +51,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@cache
-def _scratch_folder(shared: Folder) -> Folder:
-    scratch = shared / f"feedrank-scratch-{uuid.uuid4().hex}"
-    scratch.create_temporary()
-    return scratch
+def _scratch_folder(spark: SparkSession) -> Folder:
+    """This application's own folder for intermediate results, which goes when the application ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_paths:
+        scratch = shared_folder(spark) / f"feedrank-scratch-{uuid.uuid4().hex}"
+        scratch.create_temporary()
+        _scratch_paths[application] = scratch.path
+    return Folder(spark, _scratch_paths[application])

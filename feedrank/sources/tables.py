@@ -59,6 +59,10 @@ class Table:
     def has(self, label: str) -> bool:
         return any(part.label == label and part.folder.is_complete() for part in self._parts())
 
+    def labels(self) -> list[str]:
+        """The labels of all completed writes, oldest first."""
+        return [part.label for part in self._parts() if part.folder.is_complete()]
+
     def exists(self) -> bool:
         return bool(self.paths())
 

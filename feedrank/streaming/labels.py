@@ -1,12 +1,15 @@
 """Labelling views on the live log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import wall_clock
+from feedrank.functions.clock import calendar_date
 from feedrank.functions.events import is_like, is_view
-from feedrank.operators.likes import AT_ONCE_SECONDS, PAIR, with_liked_at_once
-from feedrank.schemas import INT, LONG, WALL_CLOCK, schema_of
+from feedrank.operators.joins import lookup_join
+from feedrank.operators.likes import AT_ONCE_SECONDS, with_liked_at_once
+from feedrank.schemas import DATE, INT, LONG, WALL_CLOCK, schema_of
 from feedrank.sources.folders import Folder
 from feedrank.sources.tables import Table
 from feedrank.streaming.job import StreamJob
@@ -26,30 +29,32 @@ class ViewLabels(StreamJob):
     def __init__(self, folder: Folder, seconds: int = AT_ONCE_SECONDS):
         super().__init__(folder)
         self.seconds = seconds
-        self.likes = Table(folder / "likes", MOMENTS)
-        self.views = Table(folder / "labelled_views", LABELLED_VIEWS)
+        self.likes = Table(folder / "likes", schema_of(MOMENTS, event_date=DATE))
+        self.views = Table(folder / "labelled_views", schema_of(LABELLED_VIEWS, event_date=DATE))
         self.corrections = Table(folder / "corrections", MOMENTS)
 
     def write(self, batch: DataFrame, label: str) -> None:
+        batch = batch.withColumn("event_date", calendar_date())
         new_likes, new_views = batch.where(is_like()), batch.where(is_view())
         self.likes.append(new_likes, label)
         if self.views.exists():
             unliked = self._near(self.views, new_likes).where(F.col("liked_at_once") == 0)
-            waiting = unliked.join(new_likes, PAIR, "left_semi").select(*MOMENTS.names).distinct()
-            corrected = with_liked_at_once(waiting, new_likes, self.seconds)
-            self.corrections.append(corrected.where(F.col("liked_at_once") == 1), label)
+            corrected = with_liked_at_once(unliked, new_likes, self.seconds).where(F.col("liked_at_once") == 1)
+            self.corrections.append(corrected.select(*MOMENTS.names).distinct(), label)
         self.views.append(with_liked_at_once(new_views, self._near(self.likes, new_views), self.seconds), label)
 
     def result(self) -> DataFrame:
         corrections = self.corrections.read().distinct().withColumn("corrected", F.lit(1))
-        views = self.views.read().join(corrections.hint("rebalance"), MOMENTS.names, "left")
+        views = lookup_join(self.views.read(), corrections, MOMENTS.names, "left")
         label = F.coalesce("corrected", "liked_at_once")
         return views.withColumn("liked_at_once", label).select(*LABELLED_VIEWS.names)
 
     def _near(self, table: Table, arrivals: DataFrame) -> DataFrame:
-        """The stored rows within reach of the arrivals' time span. Parquet skips the other files."""
-        first, last = arrivals.agg(F.min("ts"), F.max("ts")).first()
-        if first is None:
-            return table.read().limit(0)
-        reach = F.make_dt_interval(secs=F.lit(self.seconds))
-        return table.read().where(F.col("ts").between(wall_clock(first) - reach, wall_clock(last) + reach))
+        """The stored rows on the dates within reach of the arrivals.
+
+        Parquet skips files by a date, which it does not do by a time without a zone.
+        """
+        reach = F.lit(timedelta(seconds=self.seconds))
+        first, last = (F.col("ts") - reach).cast("date"), (F.col("ts") + reach).cast("date")
+        dates = arrivals.select(F.explode(F.sequence(first, last))).distinct().collect()
+        return table.read().where(F.col("event_date").isin([day for (day,) in dates]))

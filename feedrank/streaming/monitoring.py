@@ -1,30 +1,34 @@
-"""Following engagement and model quality on the live log.
-
-Both are streaming aggregates whose state grows with the calendar, not with the log.
-"""
+"""Following engagement and model quality on the live log."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from feedrank.functions.clock import calendar_date, hour_start
 from feedrank.functions.events import is_labelled, is_like, is_positive, is_view, label_counts, like_rate
+from feedrank.functions.numbers import sums
 from feedrank.ml.like_model import LikeModel
-from feedrank.operators.training_rows import Views
-from feedrank.schemas import DATE, DOUBLE, LONG, STRING, WALL_CLOCK, schema_of
+from feedrank.operators.joins import lookup_join
+from feedrank.operators.training_rows import widen
+from feedrank.schemas import DATE, LONG, STRING, WALL_CLOCK, schema_of
 from feedrank.sources.folders import Folder
 from feedrank.sources.tables import MergedTable, Table
 from feedrank.streaming.job import StreamJob
 
 _HOURLY_COUNTS = ("view_rows", "like_rows", "labelled_rows", "positives")
+_SCORE_SUMS = ("positive_sum", "negative_sum")
+# Unlike doubles, decimals add up to the same value in any batches and order.
+_EXACT = DecimalType(38, 18)
 
 TOPIC_HOURS = schema_of(hour_start=WALL_CLOCK, topic=STRING, **dict.fromkeys(_HOURLY_COUNTS, LONG))
-DAILY_SCORES = schema_of(
-    event_date=DATE, scored_rows=LONG, positives=LONG, positive_mean=DOUBLE, negative_mean=DOUBLE
-)
+DAILY_SCORES = schema_of(event_date=DATE, scored_rows=LONG, positives=LONG, **dict.fromkeys(_SCORE_SUMS, _EXACT))
 
 
 class TopicEngagement(StreamJob):
-    """Views, likes and like rate per topic and wall-clock hour. Rows of unknown posts drop out."""
+    """Views, likes and like rate per topic and wall-clock hour. Rows of unknown posts drop out.
+
+    This is a streaming aggregate. Its state grows with the calendar, not with the log.
+    """
 
     def __init__(self, folder: Folder, posts: DataFrame):
         super().__init__(folder)
@@ -33,7 +37,7 @@ class TopicEngagement(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.join(self.topics, "post_id")
+            lookup_join(stream, self.topics, ["post_id"])
             .groupBy(hour_start().alias("hour_start"), "topic")
             .agg(F.count_if(is_view()).alias("view_rows"), F.count_if(is_like()).alias("like_rows"), *label_counts())
         )
@@ -51,25 +55,42 @@ class TopicEngagement(StreamJob):
 
 
 class ScoreMonitor(StreamJob):
-    """The model's mean score per day for liked and for unliked views of known users and posts."""
+    """The model's mean score per day for liked and for unliked views of known users and posts.
+
+    Each micro-batch is scored as a batch, where a hot user can be spread, and adds its sums to the
+    stored report.
+    """
 
     def __init__(self, folder: Folder, model: LikeModel, users: DataFrame, posts: DataFrame):
         super().__init__(folder)
-        self.model, self.users, self.posts = model, users, posts
-        self.days = Table(folder / "daily_scores", DAILY_SCORES)
+        self.model = model
+        self.users, self.posts = model.features.encode(users, posts)
+        self.days = MergedTable(Table(folder / "daily_scores", DAILY_SCORES), self._add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = self.model.score(Views(stream.where(is_labelled()), self.users, self.posts))
-        return scored.groupBy(calendar_date().alias("event_date")).agg(
-            F.count("*").alias("scored_rows"),
-            F.count_if(is_positive()).alias("positives"),
-            F.avg(F.when(is_positive(), F.col("score"))).alias("positive_mean"),
-            F.avg(F.when(~is_positive(), F.col("score"))).alias("negative_mean"),
-        )
+        return stream.where(is_labelled()).drop("action")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        if not self.days.has(label):
-            self.days.replace(batch.unionByName(self.days.read().join(batch, "event_date", "left_anti")), label)
+        scored = self.model.score_encoded(widen(batch, self.users, self.posts))
+        score = F.col("score").cast(_EXACT)
+        per_view = scored.select(
+            calendar_date().alias("event_date"),
+            F.lit(1).alias("scored_rows"),
+            is_positive().cast("int").alias("positives"),
+            F.when(is_positive(), score).alias("positive_sum"),
+            F.when(~is_positive(), score).alias("negative_sum"),
+        )
+        self.days.upsert(self._add_up(per_view), label)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.days.read().select(
+            "event_date",
+            "scored_rows",
+            "positives",
+            F.try_divide(F.col("positive_sum").cast("double"), "positives").alias("positive_mean"),
+            F.try_divide(F.col("negative_sum").cast("double"), F.expr("scored_rows - positives")).alias("negative_mean"),
+        )
+
+    @staticmethod
+    def _add_up(days: DataFrame) -> DataFrame:
+        return days.groupBy("event_date").agg(*sums("scored_rows", "positives", *_SCORE_SUMS))

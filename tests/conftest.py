@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from feedrank.operators.joins import BROADCAST_LIMIT_SETTING
 from feedrank.session import build_session
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RAW_SCHEMAS
@@ -27,6 +28,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def large_scale(spark):
+    """A session that treats every table as too large to broadcast and every shuffle as too large to merge."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def pool():
     """Threads for jobs that several tests look at. On small tables a job mostly waits for Spark."""

@@ -2,7 +2,6 @@ import math
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from feedrank.ml import encoders
 from feedrank.ml.encoders import OneHotEncoder, TargetEncoder
@@ -12,22 +11,17 @@ from feedrank.plans.training import model_views
 from feedrank.schemas import ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS, USER_STATISTICS
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Warehouse
-from tests.support import assert_same_rows, final_plan, frame, query, tuples
+from tests.support import assert_same_rows, frame, query, tuples
 
 COUNTS = "city string, labelled_rows long, positives long"
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_target_codes_are_smoothed_towards_the_prior(spark, configure, monkeypatch, broadcast):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    if not broadcast:
-        monkeypatch.setattr(encoders, "MAX_BROADCAST_BYTES", 10)
+def test_target_codes_are_smoothed_towards_the_prior(spark):
     train = frame(spark, [("x", 3, 1), ("x", 4, 3), ("once", 1, 1), (None, 2, 0)], COUNTS)
     cities = frame(spark, [("x",), ("once",), ("unseen",), (None,)], "city string")
     encoded = TargetEncoder(inputCols=["city"]).fit(train).transform(cities)
     expected = {"x": 0.571252, "once": 0.5, "unseen": 0.5, None: 0.5 / (1 + math.e)}
     assert dict(tuples(encoded)) == pytest.approx(expected, abs=1e-6)
-    assert ("BroadcastHashJoin" in final_plan(encoded)) == broadcast
 
 
 def test_level_at_the_midpoint_counts_half(spark):

@@ -4,7 +4,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from feedrank.operators.ordering import cut, first_per_group, with_position, with_previous, with_running_totals
+from feedrank.operators import ordering
+from feedrank.operators.ordering import (
+    first_per_group,
+    mark_first,
+    with_position,
+    with_previous,
+    with_running_totals,
+)
 from feedrank.operators.splitting import split_newest
 from feedrank.schemas import FEED
 from tests.support import at, final_plan, frame, tuples
@@ -47,10 +54,12 @@ def test_previous_value_is_carried_over_ranges_without_one(spark):
 
 
 @pytest.mark.parametrize("size", [0, 1, 30, 44, 90, 500])
-def test_cut_is_exact_wherever_it_falls(spark, size):
-    values = [(i // 3,) for i in range(90)]
-    head, rest = cut(frame(spark, values, "v int"), ["v"], F.floor(F.col("v") / 10), lambda _: size)
-    assert (tuples(head), tuples(rest)) == (values[:size], values[size:])
+@pytest.mark.parametrize("rows_per_task", [5, 1_000])
+def test_first_rows_are_marked_exactly_wherever_the_boundary_falls(spark, monkeypatch, size, rows_per_task):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", rows_per_task)
+    values = frame(spark, [(i // 3,) for i in range(90)], "v int")
+    marked = mark_first(values, ["v"], F.floor(F.col("v") / 10), lambda _: size, "first")
+    assert tuples(marked) == sorted((i // 3, i < size) for i in range(90))
 
 
 @pytest.mark.parametrize("rows, share, held_out", [(4, 0.2, 0), (100, 0.29, 29), (7, 1, 7)])
@@ -65,7 +74,7 @@ def test_split_refuses_an_impossible_share(spark):
 
 
 def test_split_does_not_shuffle_the_log(spark, small_dir):
-    plan = final_plan(split_newest(spark.read.parquet(f"{small_dir}/feed_data.parquet")).tagged())
+    plan = final_plan(split_newest(spark.read.parquet(f"{small_dir}/feed_data.parquet")).tagged)
     assert "Exchange" not in plan
 
 

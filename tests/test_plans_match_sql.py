@@ -17,25 +17,31 @@ STATEMENTS = {
     for name, sql in vars(importlib.import_module(module.name)).items()
     if name.lower() in JOBS
 }
+SESSIONS_AND_TABLES = {
+    "ordinary": ("spark", "small_dir"),
+    "odd": ("spark", "odd_dir"),
+    "odd without broadcasts": ("large_scale", "odd_dir"),
+    "empty": ("spark", "empty_dir"),
+}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, pool):
-    def run(name, data_dir):
-        result = JOBS[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+def outcomes(request, pool):
+    def run(name, session, data_dir):
+        result = JOBS[name](session, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), query(data_dir, STATEMENTS[name]), plan
+
+    def submit(name, case):
+        return (name, case), pool.submit(run, name, *map(request.getfixturevalue, SESSIONS_AND_TABLES[case]))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    return {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
+    return dict(submit(**item.callspec.params) for item in request.session.items if item.module is request.module)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("case", SESSIONS_AND_TABLES)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_sql_states(request, outcomes, name, tables):
-    rows, plan = outcomes[name, tables].result()
-    assert_same_rows(rows, query(request.getfixturevalue(tables), STATEMENTS[name]))
+def test_job_returns_what_its_sql_states(outcomes, name, case):
+    rows, expected, plan = outcomes[name, case].result()
+    assert_same_rows(rows, expected)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

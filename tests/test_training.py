@@ -10,7 +10,6 @@ from feedrank.ml import experiments
 from feedrank.ml.like_model import LikeModel, Trainer, balanced_examples, boosted_trees
 from feedrank.ml.store import ModelStore, UnknownModelError
 from feedrank.operators.metrics import quality_report
-from feedrank.operators.splitting import TimeSplit
 from feedrank.plans import datasets_sql, training
 from feedrank.schemas import EMBEDDING_COLUMNS
 from feedrank.sources.inputs import RawTables
@@ -46,7 +45,7 @@ def odd_split(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def trainer(odd_split):
-    return Trainer.prepare(odd_split[0])
+    return Trainer.prepare(odd_split.train)
 
 
 @pytest.fixture(scope="module")
@@ -120,18 +119,18 @@ def test_neither_test_labels_nor_row_order_affect_a_score(spark, odd_dir, tmp_pa
 
 def test_reloaded_model_scores_every_held_out_pair_alike(spark, odd_dir, odd_split):
     scores = tuples(training.reload_saved_model(spark, odd_dir))
-    assert [row[:2] for row in scores] == tuples(odd_split[1].pairs().log)
+    assert [row[:2] for row in scores] == tuples(odd_split.test.pairs().log)
     assert all(before == after for _, _, before, after in scores)
 
 
 def test_both_classes_weigh_as_much_as_the_larger(odd_split):
-    log = odd_split[0].log
+    log = odd_split.train.log
     weights = dict(tuples(balanced_examples(log).groupBy("label").sum("weight")))
     assert weights == pytest.approx(dict.fromkeys([0, 1], log.where("target != 1").count()))
 
 
 def test_store_keeps_versions_and_hides_unfinished_ones(small_models, odd_split, folder):
-    store, test = ModelStore(folder), odd_split[1]
+    store, test = ModelStore(folder), odd_split.test
     first, second = (store.save(model, "likes") for model in small_models.values())
     with stopping_before("likes"), pytest.raises(Stopped):
         store.save(small_models[2], "likes")
@@ -146,7 +145,7 @@ def test_store_keeps_versions_and_hides_unfinished_ones(small_models, odd_split,
 
 
 def test_cut_off_ensemble_equals_a_shorter_fit(trainer, small_models, odd_split):
-    test = odd_split[1]
+    test = odd_split.test
     staged = experiments.staged_margins(small_models[4], trainer.encoded(test.log), *test.log.columns)
     for trees, model in small_models.items():
         cut_off = staged.where(F.col("trees") == trees).withColumn("score", experiments.probability())
@@ -159,9 +158,10 @@ def test_loss_is_the_mean_of_the_class_means(trainer, small_models, odd_split):
         liked = scored.target == 1
         return (-np.log(scored.score[liked]).mean() - np.log(1 - scored.score[~liked]).mean()) / 2
 
-    both_sides = trainer.encoded(TimeSplit(*(side.log for side in odd_split)).tagged())
+    both_sides = trainer.encoded(odd_split.tagged.log)
     second = experiments.loss_curve(small_models[4], both_sides).where("iteration = 2").first()
-    assert [second.train_loss, second.test_loss] == pytest.approx([balanced_loss(side) for side in odd_split])
+    assert second.train_loss == pytest.approx(balanced_loss(odd_split.train))
+    assert second.test_loss == pytest.approx(balanced_loss(odd_split.test))
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
