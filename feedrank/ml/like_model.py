@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -54,9 +54,19 @@ class LikeModel:
     features: Features
     head: PipelineModel
 
+    @property
+    def classifier(self) -> Model:
+        return self.head.stages[-1]
+
+    @property
+    def columns(self) -> list[str]:
+        """The numeric columns that the classifier reads, in its order."""
+        return self.head.stages[-2].getInputCols()
+
     def score(self, views: Views, name: str = "score") -> DataFrame:
         """The log rows, which may be a stream, with their like probability."""
-        return self.score_encoded(self.features.transform(views).widened(), name).select(*views.log.columns, name)
+        encoded = self.features.transform(views).widened()
+        return self.score_encoded(encoded, name).select(*views.log.columns, name)
 
     def score_encoded(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the like probability to widened rows that have their features already."""

@@ -61,7 +61,7 @@ def with_segments(recommender: Recommender) -> DataFrame:
     """
     influence = Counter()
     for user_tests, group in recommender.scorer.groups.items():
-        weight = sum(abs(margin) for post_tests, margin in group if post_tests)
+        weight = sum(abs(leaf.log_odds) for leaf in group if leaf.tests)
         influence.update({(test.column, test.value): weight for test in user_tests})
     bits = min(MAX_SEGMENT_BITS, int(math.log2(max(1, recommender.users.count() / USERS_PER_SEGMENT))))
     telling = sorted(influence, key=lambda threshold: (-influence[threshold], threshold))[:bits]

@@ -1,5 +1,7 @@
 """Saved models, each version under its name and a time stamp."""
 
+from __future__ import annotations
+
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -11,6 +13,7 @@ from feedrank.ml.features import Features
 from feedrank.ml.like_model import LikeModel
 from feedrank.sources.folders import Folder
 
+MODEL_NAME = "like_model"
 STAMP_FORMAT = "%y%m%d%H%M%S"
 
 _PIPELINES = ("user_features", "post_features", "head")
@@ -26,6 +29,11 @@ class ModelStore:
 
     folder: Folder
 
+    @classmethod
+    def within(cls, out: Folder) -> ModelStore:
+        """Where the jobs that share the output folder `out` keep their models."""
+        return cls(out / "models")
+
     def save(self, model: LikeModel, name: str) -> str:
         """Save a new version and return its name, such as `likes240501120000` (UTC)."""
         moment = datetime.now(UTC)

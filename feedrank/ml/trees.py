@@ -1,27 +1,35 @@
-"""Scoring many users against many posts with trees that Spark ML has fitted.
+"""Evaluating boosted trees that Spark ML has fitted in two ways that it does not offer.
 
-Every input belongs to the user or to the post. A pair reaches a leaf when the user passes the
-leaf's user tests and the post its post tests, so the margins of all pairs are one matrix product:
-(users x leaves) @ (leaves x posts). That is exact, and far cheaper than walking each pair's trees.
+`TreeScorer` scores many users against many posts. Every input belongs to the user or to the post,
+so a pair reaches a leaf when the user passes the leaf's user tests and the post its post tests.
+The log-odds of all pairs are then one matrix product, (users x leaves) @ (leaves x posts), which is
+exact and far cheaper than walking the trees for each pair.
+
+`staged_log_odds` scores rows with only the first few trees.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from feedrank.ml.like_model import LikeModel
 
 # Leaf values are rounded to multiples of this. Their sums are then exact in any order, so a score
 # does not depend on which other users and posts are scored with it.
-_QUANTUM = 2.0**-44
+_QUANTUM = 2.0**-43
 
+# The lines of `toDebugString`, Spark's only public view of the nodes. Indentation gives the depth.
 _TREE = re.compile(r"  Tree (\d+) \(weight (\S+)\):")
 _TEST = re.compile(r"    ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 _LEAF = re.compile(r"    ( *)Predict: (\S+)")
@@ -36,66 +44,88 @@ class Threshold(NamedTuple):
 
 
 class Leaf(NamedTuple):
-    """What the tree numbered `tree`, from 0, adds to the margin of rows that pass all of `path`."""
+    """What the tree numbered `tree`, from 0, adds to the log-odds of rows that pass all of `tests`."""
 
     tree: int
-    path: tuple[Threshold, ...]
-    margin: float
+    tests: frozenset[Threshold]
+    log_odds: float
 
 
 def leaves(model: LikeModel) -> list[Leaf]:
     """The leaves of a model whose classifier is boosted trees."""
-    *_, assembler, classifier = model.head.stages
-    columns = assembler.getInputCols()
+    if not isinstance(model.classifier, GBTClassificationModel):
+        raise TypeError(f"Expected boosted trees, not {type(model.classifier).__name__}")
+    columns = model.columns
     found, path = [], []
-    for line in classifier.toDebugString.splitlines()[1:]:
+    for line in model.classifier.toDebugString.splitlines()[1:]:
         if match := _TREE.fullmatch(line):
             tree, weight = int(match[1]), float(match[2])
         elif match := _TEST.fullmatch(line):
-            path[len(match[1]) :] = [Threshold(columns[int(match[2])], float(match[4]), match[3] == ">")]
+            indent, feature, comparison, value = match.groups()
+            path[len(indent) :] = [Threshold(columns[int(feature)], float(value), comparison == ">")]
         elif match := _LEAF.fullmatch(line):
-            found.append(Leaf(tree, tuple(path[: len(match[1])]), weight * float(match[2])))
+            indent, prediction = match.groups()
+            # Spark's boosted trees predict half the log-odds.
+            log_odds = round(2 * weight * float(prediction) / _QUANTUM) * _QUANTUM
+            found.append(Leaf(tree, frozenset(path[: len(indent)]), log_odds))
         else:
-            raise ValueError(f"Expected boosted trees over numeric inputs, found {line.strip()!r}")
+            raise ValueError(f"Expected trees over numeric inputs, found {line.strip()!r}")
     return found
 
 
 @dataclass(frozen=True)
 class TreeScorer:
-    """A `PairScorer` that gives the model's like probability. Leaves are grouped by their user tests."""
+    """A `PairScorer` that gives the model's like probability.
+
+    `groups` maps each set of user tests to the leaves that have it, with only their post tests left.
+    """
 
-    groups: dict[frozenset[Threshold], list[tuple[frozenset[Threshold], float]]]
+    groups: dict[frozenset[Threshold], list[Leaf]]
 
     @classmethod
     def of(cls, model: LikeModel, user_columns: Sequence[str]) -> TreeScorer:
         groups = defaultdict(list)
         for leaf in leaves(model):
-            user_tests = frozenset(test for test in leaf.path if test.column in user_columns)
-            margin = round(leaf.margin / _QUANTUM) * _QUANTUM
-            groups[user_tests].append((frozenset(leaf.path) - user_tests, margin))
+            user_tests = frozenset(test for test in leaf.tests if test.column in user_columns)
+            groups[user_tests].append(leaf._replace(tests=leaf.tests - user_tests))
         return cls(dict(groups))
 
     def __call__(self, users: pd.DataFrame, posts: pd.DataFrame) -> np.ndarray:
-        user_passes, post_passes = _Passes(users), _Passes(posts)
+        user_passes, post_passes = _tester(users), _tester(posts)
         membership = np.array([user_passes(tests) for tests in self.groups], dtype=np.float64)
-        margins = np.array(
-            [sum(post_passes(tests) * margin for tests, margin in group) for group in self.groups.values()]
-        )
-        # Spark's boosted trees predict half the log-odds.
-        return 1 / (1 + np.exp(-2 * (membership.T @ margins)))
+        gains = [sum(post_passes(leaf.tests) * leaf.log_odds for leaf in group) for group in self.groups.values()]
+        return 1 / (1 + np.exp(-(membership.T @ np.array(gains))))
+
+
+def staged_log_odds(model: LikeModel, tree_counts: Sequence[int]) -> Column:
+    """For encoded rows, an array with the log-odds of the model cut off after each number of trees.
 
+    Boosting never revisits a tree, so these are the odds that shorter fits would give.
+    """
+    needed = [leaf for leaf in leaves(model) if leaf.tree < max(tree_counts)]
 
-class _Passes:
-    """Tells which rows pass a set of thresholds, evaluating each threshold once."""
+    @F.pandas_udf("array<double>")
+    def staged(rows: pd.DataFrame) -> pd.Series:
+        passes = _tester(rows)
+        per_tree = np.zeros((max(tree_counts), len(rows)))
+        for leaf in needed:
+            per_tree[leaf.tree, passes(leaf.tests)] = leaf.log_odds
+        return pd.Series(list(per_tree.cumsum(axis=0)[np.array(tree_counts) - 1].T.copy()))
 
-    def __init__(self, rows: pd.DataFrame):
-        self._rows = rows
-        self._outcomes: dict[Threshold, np.ndarray] = {}
+    return staged(F.struct(*model.columns))
 
-    def __call__(self, tests: frozenset[Threshold]) -> np.ndarray:
-        passed = np.ones(len(self._rows), dtype=bool)
+
+def _tester(rows: pd.DataFrame) -> Callable[[Iterable[Threshold]], np.ndarray]:
+    """A function that tells which of `rows` pass some thresholds, evaluating each threshold once."""
+
+    @cache
+    def passes_one(test: Threshold) -> np.ndarray:
+        return (rows[test.column].to_numpy(np.float64) > test.value) == test.above
+
+    def passes_all(tests: Iterable[Threshold]) -> np.ndarray:
+        passed = np.ones(len(rows), dtype=bool)
         for test in tests:
-            if test not in self._outcomes:
-                self._outcomes[test] = (self._rows[test.column].to_numpy(np.float64) > test.value) == test.above
-            passed &= self._outcomes[test]
+            passed &= passes_one(test)
         return passed
+
+    return passes_all

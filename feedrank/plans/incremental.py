@@ -25,39 +25,47 @@ VERSIONED_POSTS = schema_of(POST_FEATURES, update_id=LONG, updated_at=WALL_CLOCK
 
 
 def merge_likes_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each week's liked pairs into the stored likes table, and report what every week added."""
-    log = RawTables(spark, data_dir).feed.withColumn("week_start", week_start())
-    likes = Table(output_folder(spark, out_dir) / "merged_likes", MERGED_LIKES)
-    # One pass lays the pairs out by week, so that no merge has to scan the log.
-    batches = materialize(log.where(is_positive()).select(*PAIR, "week_start").distinct(), "week_start")
-    weeks = materialize(log.select("week_start").distinct())
-    for (week,) in sorted(weeks.collect()):
-        merge_week(likes, batches.where(F.col("week_start") == week), week)
+    """Merge each week's liked pairs into the stored likes table, and report what every week added.
 
-    def per_week(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("week_start").agg(F.count("*").alias(name))
+    A batch is known by its week and its content, so a week that has gained likes is merged again.
+    """
+    log = RawTables(spark, data_dir).feed
+    likes = Table(output_folder(spark, out_dir) / "merged_likes", MERGED_LIKES)
+    # One pass lays the pairs out by week, so that no merge has to scan the log. All other rows of
+    # a week shrink to one without a pair, which keeps weeks without likes in the report.
+    liked_pair = [F.when(is_positive(), F.col(name)).alias(name) for name in PAIR]
+    batches = materialize(log.select(*liked_pair, week_start().alias("week_start")).distinct(), "week_start")
+    weeks = batches.groupBy("week_start").agg(
+        F.count("user_id").alias("offered"), F.hex(F.bit_xor(F.xxhash64(*PAIR))).alias("content")
+    )
+    for week in sorted(weeks.collect()):
+        offered = batches.where(F.col("week_start") == week.week_start).dropna()
+        likes.append(offered.join(likes.read(), PAIR, "left_anti"), f"{week.week_start}.{week.content}")
 
+    inserted = likes.read().groupBy("week_start").agg(F.count("*").alias("inserted"))
     return (
-        weeks.join(per_week(batches, "offered"), "week_start", "left")
-        .join(per_week(likes.read(), "inserted"), "week_start", "left")
+        weeks.drop("content")
+        .join(inserted, "week_start", "left")
         .fillna(0)
         .withColumn("table_rows", F.sum("inserted").over(Window.orderBy("week_start")))
     )
 
 
-def merge_week(likes: Table, pairs: DataFrame, week: date) -> None:
-    """Insert those of a week's distinct pairs that are not stored yet."""
-    new_pairs = pairs.join(likes.read(), PAIR, "left_anti")
-    likes.append(new_pairs.withColumn("week_start", F.lit(week)), week.isoformat())
-
+def refresh_user_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, today: str | None = None
+) -> DataFrame:
+    """Add each month of the log to the stored counts per user, and return a snapshot after each.
 
-def refresh_user_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add each month of the log to the stored counts per user, and return a snapshot after each."""
+    A month is applied once and for all. On a log that still grows, pass `today` (yyyy-MM-dd) to
+    hold back the unfinished month.
+    """
     feed, out = RawTables(spark, data_dir).feed, output_folder(spark, out_dir)
     counts = Table(out / "user_counts", activity.USER_COUNTS)
     snapshots = Table(out / "user_snapshots", USER_SNAPSHOTS)
     # One pass counts all months that are still to apply, each on its own.
     pending = feed.where(~month_start().cast("string").isin(snapshots.labels()))
+    if today is not None:
+        pending = pending.where(month_start() < date.fromisoformat(today).replace(day=1))
     batches = materialize(activity.monthly_counts(pending), "month_start")
     for (month,) in sorted(batches.select("month_start").distinct().collect()):
         apply_month(counts, snapshots, batches.where(F.col("month_start") == month).drop("month_start"), month)

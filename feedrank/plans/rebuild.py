@@ -1,31 +1,48 @@
 """The whole chain from raw tables to published recommendations."""
 
 import logging
-from collections.abc import Callable
-from functools import cache
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedrank.concurrency import side_by_side
 from feedrank.functions.events import is_labelled
-from feedrank.ml.like_model import LikeModel, fit_like_model
-from feedrank.ml.recommender import Recommender
+from feedrank.ml.like_model import DEPTH, TREES, LikeModel, boosted_trees, fit_like_model
+from feedrank.ml.store import MODEL_NAME, ModelStore
 from feedrank.operators.activity import user_features
+from feedrank.operators.frames import literal_rows
 from feedrank.operators.likes import liked_pairs
 from feedrank.operators.metrics import quality_report
 from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.profiling import row_counts
 from feedrank.operators.splitting import LABELLED_ORDER
 from feedrank.operators.training_rows import Views, ViewSplit, post_inputs, widen
-from feedrank.plans.training import MODEL_NAME, model_store
+from feedrank.plans.recommendations import lists_for_all_users
+from feedrank.plans.serving import ServingTables
 from feedrank.sources.inputs import RawTables
+from feedrank.sources.publishing import Warehouse
 from feedrank.sources.scratch import output_folder
-from feedrank.sources.tables import Table
+
+# Each stage writes the table of its name. The stages of one line need only those of earlier lines.
+STAGES = (
+    ("users", "posts", "likes", "training_set"),
+    ("model_version",),
+    ("test_scores",),
+    ("metrics", "recommendations"),
+)
+REPORTED_TABLES = ("users", "posts", "likes", "training_set", "test_scores", "recommendations")
 
 _log = logging.getLogger(__name__)
 
 
 def rebuild_recommender(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str = "initial"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_id: str = "initial",
+    depth: int = DEPTH,
+    trees: int = TREES,
 ) -> DataFrame:
     """Build the serving tables, train and measure the model, and publish every user's list.
 
@@ -33,44 +50,63 @@ def rebuild_recommender(
     `run_id` and `out_dir` skips the finished stages; a new `run_id` rebuilds them all. Returns the
     row count of each table.
     """
-    raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(output_folder(spark, out_dir))
     raw.validate("feed_data", "user_data", "post_text", "post_vectors")
-    store = model_store(spark, out.path)
-    tables = {}
+    stages = _Stages(raw, warehouse, depth, trees)
 
-    def stage(name: str, build: Callable[[], DataFrame]) -> None:
-        table = Table.at(out / name)
-        if table is not None and table.has(run_id):
+    def run(name: str) -> None:
+        table = warehouse.table(name)
+        if table.has(run_id):
             _log.info("Run %s has already written %s", run_id, name)
         else:
-            rows = build()
-            table = Table(out / name, rows.schema)
-            table.replace(rows, run_id)
-        tables[name] = table.read()
-
-    @cache
-    def split() -> ViewSplit:
-        log = tables["training_set"].select(*LABELLED_ORDER)
-        return Views(log, tables["users"], tables["posts"].drop("text")).split()
-
-    def train() -> DataFrame:
-        version = store.save(fit_like_model(split().train), MODEL_NAME)
-        return spark.sql("SELECT :version AS version", {"version": version})
-
-    @cache
-    def model() -> LikeModel:
-        return store.load(tables["model_version"].first().version)
-
-    def recommend() -> DataFrame:
-        return Recommender.prepare(model(), tables["users"], tables["posts"], tables["likes"]).for_all_users()
-
-    stage("users", lambda: user_features(raw.users, raw.feed))
-    stage("posts", lambda: with_embeddings(with_length(raw.posts), raw.vectors))
-    stage("likes", lambda: liked_pairs(raw.feed))
-    stage("training_set", lambda: widen(raw.feed.where(is_labelled()), raw.users, post_inputs(raw.posts, raw.vectors)))
-    stage("model_version", train)
-    stage("test_scores", lambda: model().score(split().test))
-    stage("metrics", lambda: quality_report(tables["test_scores"]))
-    stage("recommendations", recommend)
-    reported = ("users", "posts", "likes", "training_set", "test_scores", "recommendations")
-    return row_counts({name: tables[name] for name in reported})
+            table.replace(getattr(stages, name)(), run_id)
+
+    for independent in STAGES:
+        side_by_side(spark, run, independent)
+    return row_counts({name: warehouse.read(name) for name in REPORTED_TABLES})
+
+
+@dataclass
+class _Stages:
+    """The rows of each stage. Stages meet only through stored tables, so any can follow a restart."""
+
+    raw: RawTables
+    warehouse: Warehouse
+    depth: int
+    trees: int
+
+    def users(self) -> DataFrame:
+        return user_features(self.raw.users, self.raw.feed)
+
+    def posts(self) -> DataFrame:
+        return with_embeddings(with_length(self.raw.posts), self.raw.vectors)
+
+    def likes(self) -> DataFrame:
+        return liked_pairs(self.raw.feed)
+
+    def training_set(self) -> DataFrame:
+        posts = post_inputs(self.raw.posts, self.raw.vectors)
+        return widen(self.raw.feed.where(is_labelled()), self.raw.users, posts)
+
+    def model_version(self) -> DataFrame:
+        model = fit_like_model(self._split.train, boosted_trees(self.depth, self.trees))
+        version = ModelStore.within(self.warehouse.folder).save(model, MODEL_NAME)
+        return literal_rows(self.raw.spark, [{"version": version}])
+
+    def test_scores(self) -> DataFrame:
+        return self._model.score(self._split.test)
+
+    def metrics(self) -> DataFrame:
+        return quality_report(self.warehouse.read("test_scores"))
+
+    def recommendations(self) -> DataFrame:
+        return lists_for_all_users(self._model, ServingTables.load(self.warehouse))
+
+    @cached_property
+    def _split(self) -> ViewSplit:
+        log, users, posts = map(self.warehouse.read, ("training_set", "users", "posts"))
+        return Views(log.select(*LABELLED_ORDER), users, posts.drop("text")).split()
+
+    @cached_property
+    def _model(self) -> LikeModel:
+        return ModelStore.within(self.warehouse.folder).load(self.warehouse.read("model_version").first().version)

@@ -8,6 +8,7 @@ from feedrank.ml.factors import latent_factor_lists
 from feedrank.ml.like_model import LikeModel, fit_like_model
 from feedrank.ml.recommender import Recommender
 from feedrank.ml.shortlists import shortlisted_lists
+from feedrank.ml.store import MODEL_NAME, ModelStore
 from feedrank.operators import popularity, requests
 from feedrank.operators.joins import broadcast_if_small
 from feedrank.operators.likes import first_likes, liked_pairs, of_posts
@@ -15,7 +16,7 @@ from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.ranking import LIST_SIZE, PairScorer, best_unliked, stand_in_score
 from feedrank.operators.splitting import split_labelled
 from feedrank.plans.serving import ServingTables, TableNames
-from feedrank.plans.training import MODEL_NAME, model_store, model_views
+from feedrank.plans.training import model_views
 from feedrank.schemas import EMBEDDING_COLUMNS
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
@@ -28,11 +29,9 @@ def recommend_all_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MODEL_NAME, size: int = LIST_SIZE
 ) -> DataFrame:
     """Store every user's best posts under the saved like model."""
-    raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    model, tables = load_for_serving(raw, out, name)
-    lists = Recommender.prepare(model, *tables).for_all_users(size)
-    with_topics = lists.join(broadcast_if_small(tables.posts.select("post_id", "topic")), "post_id")
-    return save_table(with_topics.select("user_id", "rank", "post_id", "topic", "score"), out / "recommendations")
+    out = output_folder(spark, out_dir)
+    model, tables = load_for_serving(RawTables(spark, data_dir), out, name)
+    return save_table(lists_for_all_users(model, tables, size), out / "recommendations")
 
 
 def recommend_requests(
@@ -103,7 +102,7 @@ def load_for_serving(raw: RawTables, out: Folder, name: str = MODEL_NAME) -> tup
 
     A missing model is first trained on the whole log, and missing tables are first built.
     """
-    store, warehouse = model_store(raw.spark, out.path), Warehouse(out)
+    store, warehouse = ModelStore.within(out), Warehouse(out)
 
     def model() -> LikeModel:
         if not store.versions(name):
@@ -121,6 +120,13 @@ def load_for_serving(raw: RawTables, out: Folder, name: str = MODEL_NAME) -> tup
     return tuple(together(raw.spark, model, tables))
 
 
+def lists_for_all_users(model: LikeModel, tables: ServingTables, size: int = LIST_SIZE) -> DataFrame:
+    """The rows of the recommendations table."""
+    lists = Recommender.prepare(model, *tables).for_all_users(size)
+    topics = broadcast_if_small(tables.posts.select("post_id", "topic"))
+    return lists.join(topics, "post_id").select("user_id", "rank", "post_id", "topic", "score")
+
+
 def _as_response(lists: DataFrame, posts: DataFrame) -> DataFrame:
     """Put the post's `id`, `text` and `topic` in place of `post_id`. Only listed posts carry text."""
     at = lists.columns.index("post_id")

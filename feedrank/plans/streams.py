@@ -7,10 +7,11 @@ query that keeps running, call `start` on the job's class instead.
 from pyspark.sql import DataFrame, SparkSession
 
 from feedrank.ml.recommender import Recommender
+from feedrank.ml.store import MODEL_NAME
 from feedrank.plans.recommendations import load_for_serving
-from feedrank.plans.training import MODEL_NAME
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import output_folder
+from feedrank.sources.tables import save_table
 from feedrank.streaming.ingest import LineIngest
 from feedrank.streaming.labels import ViewLabels
 from feedrank.streaming.monitoring import ScoreMonitor, TopicEngagement
@@ -33,7 +34,7 @@ def stream_likes_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_user_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every user's behaviour statistics current from the live log."""
     job = LiveUserStatistics(output_folder(spark, out_dir) / "live_user_statistics")
-    return job.catch_up(RawTables(spark, data_dir).stream("feed_data"))
+    return save_table(job.catch_up(RawTables(spark, data_dir).stream("feed_data")), job.folder / "statistics")
 
 
 def stream_topic_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

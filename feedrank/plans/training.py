@@ -11,7 +11,7 @@ from feedrank.ml.features import inputs_without
 from feedrank.ml.like_model import DEPTH, SEED, TREES, LikeModel, Trainer, boosted_trees, fit_like_model
 from feedrank.ml.logistic import fit_logistic
 from feedrank.ml.recommender import Recommender
-from feedrank.ml.store import ModelStore
+from feedrank.ml.store import MODEL_NAME, ModelStore
 from feedrank.operators import metrics
 from feedrank.operators.backtest import hits_by_list_size
 from feedrank.operators.frames import stacked
@@ -19,10 +19,10 @@ from feedrank.operators.likes import liked_pairs
 from feedrank.operators.ranking import LIST_SIZE
 from feedrank.operators.training_rows import Views, ViewSplit, post_inputs
 from feedrank.schemas import EMBEDDING_COLUMNS
+from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import materialize, output_folder
 
-MODEL_NAME = "like_model"
 RELOAD_TOLERANCE = 1e-9
 ABLATIONS = {
     "all": (),
@@ -45,7 +45,7 @@ def train_and_evaluate(
     """Train and save the like model, check that the saved copy scores alike, and report its quality."""
     train, test, _ = _split(spark, data_dir)
     model = fit_like_model(train, boosted_trees(depth, trees))
-    scored = _scores_around_saving(model, model_store(spark, out_dir), name, test)
+    scored = _scores_around_saving(model, output_folder(spark, out_dir), name, test)
     # Equal scores on every held-out row give equal metrics.
     agrees = F.abs(F.col("score") - F.col("reloaded_score")) <= RELOAD_TOLERANCE
     score = F.when(agrees, F.col("score")).otherwise(F.raise_error("The saved model scores differently"))
@@ -71,7 +71,7 @@ def reload_saved_model(
 ) -> DataFrame:
     """Save the like model under a stamped name, and score the held-out pairs before and after."""
     train, test, _ = _split(spark, data_dir)
-    return _scores_around_saving(fit_like_model(train), model_store(spark, out_dir), name, test.pairs())
+    return _scores_around_saving(fit_like_model(train), output_folder(spark, out_dir), name, test.pairs())
 
 
 def tune_like_model(
@@ -91,19 +91,19 @@ def tune_like_model(
     longest = [boosted_trees(depth, max(tree_counts)) for depth in depths]
     models = dict(zip(depths, side_by_side(spark, trainer.fit, longest)))
     encoded = trainer.encoded(test.log)
-    staged = {depth: experiments.staged_margins(model, encoded, "target") for depth, model in models.items()}
-    candidates = stacked(staged, "depth").where(F.col("trees").isin(*tree_counts))
+    scored = {depth: experiments.scores_by_tree_count(model, encoded, tree_counts) for depth, model in models.items()}
     quality = experiments.for_every(
         [{"depth": depth, "trees": trees} for depth in depths for trees in tree_counts],
-        metrics.ranking_quality(candidates.withColumn("score", experiments.probability()), ["depth", "trees"]),
+        metrics.ranking_quality(stacked(scored, "depth"), ["depth", "trees"]),
     )
     is_best = experiments.is_first(F.desc_nulls_last("roc_auc"), "depth", "trees")
     grid = materialize(
         quality.select("depth", "trees", _train_rows(train), "test_rows", "roc_auc", is_best.alias("chosen"))
     )
-    for depth, trees in grid.where("chosen").select("depth", "trees").collect():
-        chosen = models[depth] if trees == max(tree_counts) else trainer.fit(boosted_trees(depth, trees))
-        model_store(spark, out_dir).save(chosen, name)
+    best = grid.where("chosen").first()
+    is_whole_fit = best.trees == max(tree_counts)
+    chosen = models[best.depth] if is_whole_fit else trainer.fit(boosted_trees(best.depth, best.trees))
+    ModelStore.within(output_folder(spark, out_dir)).save(chosen, name)
     return grid
 
 
@@ -167,11 +167,6 @@ def model_backtest(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) ->
     return hits_by_list_size(materialize(recommender.for_all_users(size)), test.log, size)
 
 
-def model_store(spark: SparkSession, out_dir: str | None) -> ModelStore:
-    """Where the jobs that share `out_dir` keep their models."""
-    return ModelStore(output_folder(spark, out_dir) / "models")
-
-
 def model_views(raw: RawTables) -> Views:
     """The labelled rows whose user, post and vector are known: what the like model learns from."""
     return Views.matching(raw.feed, raw.users, post_inputs(raw.posts, raw.vectors))
@@ -181,8 +176,9 @@ def _split(spark: SparkSession, data_dir: str) -> ViewSplit:
     return model_views(RawTables(spark, data_dir)).split()
 
 
-def _scores_around_saving(model: LikeModel, store: ModelStore, name: str, views: Views) -> DataFrame:
+def _scores_around_saving(model: LikeModel, out: Folder, name: str, views: Views) -> DataFrame:
     """Save the model, and give the rows its `score` and the `reloaded_score` of the saved files."""
+    store = ModelStore.within(out)
     reloaded = store.load(store.save(model, name))
     return reloaded.score(views.with_log(model.score(views)), "reloaded_score")
 

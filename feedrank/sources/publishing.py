@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from feedrank.concurrency import side_by_side
-from feedrank.schemas import require_schema
+from feedrank.schemas import SchemaError
 from feedrank.sources.folders import Folder
 from feedrank.sources.tables import Table
 
@@ -70,21 +69,20 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.folder.spark
 
+    def table(self, name: str) -> Table:
+        return Table(self.folder / name)
+
     def exists(self, table: str) -> bool:
-        return Table(self.folder / table, StructType()).exists()
+        return self.table(table).exists()
 
     def read(self, table: str) -> DataFrame:
-        stored = Table.at(self.folder / table)
-        if stored is None:
-            raise FileNotFoundError(f"There is no table {table!r} in {self.folder.path}")
-        return stored.read()
+        return self.table(table).read()
 
     def write(self, table: str, rows: DataFrame, append: bool = False) -> None:
-        stored = Table(self.folder / table, rows.schema)
         if append:
-            stored.append(rows)
+            self.table(table).append(rows)
         else:
-            stored.replace(rows)
+            self.table(table).replace(rows)
 
 
 def publish(tables: Mapping[str, DataFrame], target: Target, mode: str = "replace") -> None:
@@ -98,5 +96,7 @@ def publish(tables: Mapping[str, DataFrame], target: Target, mode: str = "replac
     if existing and mode == "fail":
         raise TableExistsError(f"Already published: {', '.join(existing)}")
     for name in existing:
-        require_schema(tables[name], target.read(name).schema, name)
+        published, new = dict(target.read(name).dtypes), dict(tables[name].dtypes)
+        if new != published:
+            raise SchemaError(f"Table {name}: cannot append {new} to {published}")
     side_by_side(target.spark, lambda name: target.write(name, tables[name], mode == "append"), tables)

@@ -36,16 +36,13 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table in `folder`. Each write carries a label, such as the batch it came from."""
+    """A Parquet table in `folder`. Each write carries a label, such as the batch it came from.
 
-    folder: Folder
-    schema: StructType
+    With a `schema`, writes are checked against it and the table reads as empty before the first.
+    """
 
-    @staticmethod
-    def at(folder: Folder) -> Table | None:
-        """The Parquet table in `folder` with the schema it was written with, if there is one."""
-        paths = Table(folder, StructType()).paths()
-        return Table(folder, folder.spark.read.parquet(paths[0]).schema) if paths else None
+    folder: Folder
+    schema: StructType | None = None
 
     def replace(self, rows: DataFrame, label: str = "all") -> None:
         """Make `rows` the whole table."""
@@ -67,10 +64,12 @@ class Table:
         return bool(self.paths())
 
     def read(self) -> DataFrame:
-        """The rows as of this call; none before the first write."""
+        """The rows as of this call."""
         paths = self.paths()
         if paths:
             return self._read(paths)
+        if self.schema is None:
+            raise FileNotFoundError(f"There is no table in {self.folder.path}")
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.folder.spark.range(1).select(*nulls).limit(0)
 
@@ -89,23 +88,25 @@ class Table:
         return [_Part(int(m[1]), m[2] == "replace", m[3], self.folder / m[0]) for m in matches]
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        require_schema(rows, self.schema, self.folder.path)
+        if self.schema is not None:
+            require_schema(rows, self.schema, self.folder.path)
+            rows = rows.select(*self.schema.names)
         number = max((part.number for part in self._parts()), default=0) + 1
         name = f"{number:08d}-{kind}-{label}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-', unlike {label!r}")
-        self._write(rows.select(*self.schema.names), (self.folder / name).path)
+        self._write(rows, (self.folder / name).path)
         (self.folder / name).mark_complete()
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return self.folder.spark.read.load(paths, "parquet", self.schema)
 
 
 class CsvTable(Table):
-    """A table stored as CSV files with headers."""
+    """A table stored as CSV files with headers. It needs a `schema`."""
 
     def _write(self, rows: DataFrame, path: str) -> None:
         write_csv(rows, path)

@@ -83,12 +83,13 @@ class ScoreMonitor(StreamJob):
         self.days.upsert(self._add_up(per_view), label)
 
     def result(self) -> DataFrame:
+        negatives = F.col("scored_rows") - F.col("positives")
         return self.days.read().select(
             "event_date",
             "scored_rows",
             "positives",
             F.try_divide(F.col("positive_sum").cast("double"), "positives").alias("positive_mean"),
-            F.try_divide(F.col("negative_sum").cast("double"), F.expr("scored_rows - positives")).alias("negative_mean"),
+            F.try_divide(F.col("negative_sum").cast("double"), negatives).alias("negative_mean"),
         )
 
     @staticmethod

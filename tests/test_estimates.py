@@ -3,11 +3,10 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedrank.operators import metrics, sketches
 from feedrank.plans import estimates, evaluation_sql, exploration_sql, features_sql
-from tests.support import query, records, tuples
+from tests.support import frame, query, records, tuples
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -54,7 +53,7 @@ def test_model_quality(spark, data_dir):
 
 
 def test_scores_too_close_for_the_bins_are_measured_exactly(spark):
-    scored = spark.range(100).select((0.5 + F.col("id") * 1e-9).alias("score"), F.floor(F.col("id") / 50).alias("target"))
+    scored = frame(spark, [(0.5 + i * 1e-9, i // 50) for i in range(100)], "score double, target int")
     assert tuples(sketches.binned_quality(scored, 0.002, 0.005)) == tuples(metrics.ranking_quality(scored))
 
 

@@ -5,8 +5,9 @@ import pytest
 from feedrank.plans import incremental, incremental_sql, ingestion, ingestion_sql, rebuild_sql
 from feedrank.plans.rebuild import rebuild_recommender
 from feedrank.schemas import SchemaError
+from feedrank.sources.publishing import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import Stopped, assert_same_rows, query, stopping_before, write_tables
+from tests.support import Stopped, assert_same_rows, at, query, stopping_before, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -37,6 +38,22 @@ def test_later_delivery_appends_only_its_new_files(spark, tmp_path, folder):
         assert_same_rows(report, query(data_dir, ingestion_sql.APPEND_FEED_BATCHES))
 
 
+def test_likes_that_arrive_late_for_a_merged_week_are_not_lost(spark, tmp_path, folder):
+    for likes in ([(at(), 1, 1), (at(days=7), 1, 2)], [(at(60), 1, 3), (at(60), 1, 2)]):
+        data_dir = write_tables(tmp_path / "raw", {"feed_data": [(*like, "view", 1) for like in likes]})
+        incremental.merge_likes_batches(spark, data_dir, folder.path)
+    assert tuples(Warehouse(folder).read("merged_likes").drop("week_start")) == [(1, 1), (1, 2), (1, 3)]
+
+
+def test_unfinished_month_is_held_back_until_it_is_whole(spark, tmp_path, folder):
+    feed = odd_tables()["feed_data"]
+    data_dir = write_tables(tmp_path / "raw", {"feed_data": [row for row in feed if row[0] < at()]})
+    incremental.refresh_user_features(spark, data_dir, folder.path, today=at().date().isoformat())
+    write_tables(data_dir, {"feed_data": [row for row in feed if row[0] >= at()]})
+    snapshots = incremental.refresh_user_features(spark, data_dir, folder.path)
+    assert_same_rows(snapshots, query(data_dir, incremental_sql.REFRESH_USER_FEATURES))
+
+
 def test_old_version_that_arrives_late_does_not_displace_a_newer_one(spark, odd_dir, tmp_path, folder):
     tables = odd_tables()
     old = [update for update in tables["post_updates"] if update[0] in (3, 9)]

@@ -12,6 +12,7 @@ from feedrank.ml.store import ModelStore, UnknownModelError
 from feedrank.operators.metrics import quality_report
 from feedrank.plans import datasets_sql, training
 from feedrank.schemas import EMBEDDING_COLUMNS
+from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
 from tests.odd_tables import odd_tables
 from tests.support import Stopped, assert_same_rows, at, query, records, stopping_before, tuples, write_tables
@@ -34,7 +35,11 @@ def results(spark, medium_dir, out_dir, pool):
         training.boosting_curve: (),
         training.model_backtest: (),
     }
-    running = {job: pool.submit(lambda job: records(job(spark, medium_dir, *arguments[job])), job) for job in arguments}
+
+    def run(job):
+        return records(job(spark, medium_dir, *arguments[job]))
+
+    running = {job: pool.submit(run, job) for job in arguments}
     return lambda job: running[job].result()
 
 
@@ -60,8 +65,8 @@ def test_model_learns_and_its_saved_copy_has_the_reported_quality(spark, medium_
     assert list(report.values())[:4] == [len(train), train.sum(), len(test), test.sum()]
     assert report["roc_auc"] >= 0.65 and report["average_precision"] > 1.5 * test.mean()
 
-    _, held_out = training.model_views(RawTables(spark, medium_dir)).split()
-    scored = training.model_store(spark, out_dir).load("evaluated").score(held_out)
+    held_out = training.model_views(RawTables(spark, medium_dir)).split().test
+    scored = ModelStore.within(Folder(spark, out_dir)).load("evaluated").score(held_out)
     assert list(quality_report(scored).first())[-3:] == pytest.approx(list(report.values())[-3:])
     class_means = [mean for _, mean in tuples(scored.groupBy("target").avg("score"))]
     assert 0.4 < np.mean(class_means) < 0.6
@@ -72,7 +77,7 @@ def test_tuning_saves_the_one_best_combination(spark, out_dir, results):
     assert sorted((row["depth"], row["trees"]) for row in grid) == [(3, 10), (3, 30), (6, 10), (6, 30)]
     (chosen,) = [row for row in grid if row["chosen"]]
     assert chosen["roc_auc"] == max(row["roc_auc"] for row in grid) >= 0.65
-    saved = training.model_store(spark, out_dir).load("tuned").head.stages[-1]
+    saved = ModelStore.within(Folder(spark, out_dir)).load("tuned").classifier
     assert (saved.getMaxDepth(), saved.getNumTrees) == (chosen["depth"], chosen["trees"])
 
 
@@ -137,7 +142,7 @@ def test_store_keeps_versions_and_hides_unfinished_ones(small_models, odd_split,
     assert store.versions("likes") == [first, second] and len(list(Path(folder.path).iterdir())) == 3
     assert first.removeprefix("likes").isdigit() and len(first) == len("likes") + 12
 
-    assert store.load("likes").head.stages[-1].getNumTrees == 4
+    assert store.load("likes").classifier.getNumTrees == 4
     behind_live_features = LikeModel(small_models[4].features, store.load(first).head)
     assert_same_rows(behind_live_features.score(test), small_models[2].score(test))
     with pytest.raises(UnknownModelError, match="'like'"):
@@ -146,10 +151,9 @@ def test_store_keeps_versions_and_hides_unfinished_ones(small_models, odd_split,
 
 def test_cut_off_ensemble_equals_a_shorter_fit(trainer, small_models, odd_split):
     test = odd_split.test
-    staged = experiments.staged_margins(small_models[4], trainer.encoded(test.log), *test.log.columns)
+    staged = experiments.scores_by_tree_count(small_models[4], trainer.encoded(test.log), list(small_models))
     for trees, model in small_models.items():
-        cut_off = staged.where(F.col("trees") == trees).withColumn("score", experiments.probability())
-        assert_same_rows(cut_off.drop("trees", "margin"), model.score(test))
+        assert_same_rows(staged.where(F.col("trees") == trees).drop("trees"), model.score(test))
 
 
 def test_loss_is_the_mean_of_the_class_means(trainer, small_models, odd_split):
