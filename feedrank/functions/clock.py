@@ -33,3 +33,8 @@ def month_start(time: str = "ts") -> Column:
 def whole_seconds(start: Column, end: Column) -> Column:
     """Complete seconds from `start` to an `end` that is not earlier."""
     return (end - start).cast("long")
+
+
+def epoch_seconds(time: str = "ts") -> Column:
+    """Seconds since the wall clock showed 1970-01-01, with their fraction."""
+    return (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)").cast("double")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedrank.ml.features import POST_INPUTS, USER_INPUTS
 from feedrank.ml.like_model import LikeModel, numeric_columns
-from feedrank.ml.trees import TreeScorer
+from feedrank.ml.trees import TreeScorer, tree_scorer
 from feedrank.operators.ranking import LIST_SIZE, best_unliked
 from feedrank.operators.requests import answerable, answers, longest_lists
 
@@ -31,7 +31,7 @@ class Recommender:
             users.select("user_id", *numeric_columns(USER_INPUTS)),
             posts.select("post_id", *numeric_columns(POST_INPUTS)),
             likes,
-            TreeScorer.of(model, numeric_columns(USER_INPUTS)),
+            tree_scorer(model, numeric_columns(USER_INPUTS)),
         )
 
     def for_all_users(self, size: int = LIST_SIZE) -> DataFrame:

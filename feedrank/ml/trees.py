@@ -82,14 +82,6 @@ class TreeScorer:
 
     groups: dict[frozenset[Threshold], list[Leaf]]
 
-    @classmethod
-    def of(cls, model: LikeModel, user_columns: Sequence[str]) -> TreeScorer:
-        groups = defaultdict(list)
-        for leaf in leaves(model):
-            user_tests = frozenset(test for test in leaf.tests if test.column in user_columns)
-            groups[user_tests].append(leaf._replace(tests=leaf.tests - user_tests))
-        return cls(dict(groups))
-
     def __call__(self, users: pd.DataFrame, posts: pd.DataFrame) -> np.ndarray:
         user_passes, post_passes = _tester(users), _tester(posts)
         membership = np.array([user_passes(tests) for tests in self.groups], dtype=np.float64)
@@ -97,6 +89,15 @@ class TreeScorer:
         return 1 / (1 + np.exp(-(membership.T @ np.array(gains))))
 
 
+def tree_scorer(model: LikeModel, user_columns: Sequence[str]) -> TreeScorer:
+    """The scorer of a model whose inputs are `user_columns` and columns of the post."""
+    groups = defaultdict(list)
+    for leaf in leaves(model):
+        user_tests = frozenset(test for test in leaf.tests if test.column in user_columns)
+        groups[user_tests].append(leaf._replace(tests=leaf.tests - user_tests))
+    return TreeScorer(dict(groups))
+
+
 def staged_log_odds(model: LikeModel, tree_counts: Sequence[int]) -> Column:
     """For encoded rows, an array with the log-odds of the model cut off after each number of trees.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.functions.numbers import look_up
+from feedrank.session import shuffle_partitions
 from feedrank.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.feedrank.maxBroadcastBytes"
@@ -69,7 +70,7 @@ def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     Rows are counted per hash bucket of keys, so the count shuffles and collects a bounded number
     of rows. The few cold keys in a hot key's bucket are merely salted along with it.
     """
-    parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), parts * _BUCKETS_PER_PART).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
     total = sum(sizes.values())

@@ -2,9 +2,11 @@
 
 Users are hashed into shards and posts into blocks. Spark brings one shard and one block together
 as a tile of bounded size, where the scorer fills a matrix and only each user's best cells become
-rows. Nothing is broadcast or collected, so both the audience and the catalogue may grow freely.
+rows. No task holds a whole table, so both the audience and the catalogue may grow freely.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.numbers import look_up
 from feedrank.operators.likes import of_posts
+from feedrank.session import shuffle_partitions
 
 PairScorer = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
 """Takes some users and some posts and returns their finite scores, a row per user and a column per post."""
@@ -25,6 +28,7 @@ LIST_SIZE = 10
 
 _RANKED = "user_id bigint, rank int, post_id bigint, score double, _size bigint"
 _USERS_PER_MATRIX = 1024
+_MIN_USERS_PER_SHARD = 512
 
 
 @dataclass(frozen=True)
@@ -50,38 +54,15 @@ def best_unliked(
     may be a column of `users`. With `segment`, a column of small non-negative numbers on both
     sides, a user only meets the posts of their own segment.
     """
-    group = F.col(segment) if segment else F.lit(0)
-    blocks = max(1, math.ceil(posts.select("post_id").distinct().count() / tile.posts))
-    shards = _shard_counts(users, group, tile.users)
-    shard_count = look_up(shards, group)
-    first_shard = look_up(dict(zip(shards, accumulate(shards.values(), initial=0))), group)
-    block = F.pmod(F.xxhash64("post_id"), blocks).cast("int")
-
-    # Limited to the posts of one block, a user's set of likes is no larger than that block.
-    liked = of_posts(likes, posts).groupBy("user_id", block.alias("_block"))
-    user_side = (
-        users.withColumn("_size", F.lit(size).cast("long"))
-        .withColumn("_shard", F.pmod(F.xxhash64("user_id"), shard_count))
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .join(liked.agg(F.collect_set("post_id").alias("_liked")), ["user_id", "_block"], "left")
-    )
-    post_side = posts.withColumn("_block", block).withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), shard_count - 1))
+    grid = _Grid.covering(users, posts, F.col(segment) if segment else F.lit(0), tile)
+    user_tiles = grid.user_tiles(users.withColumn("_size", F.lit(size).cast("long")), of_posts(likes, posts))
+    ranked = user_tiles.cogroup(grid.post_tiles(posts)).applyInPandas(
+        lambda some_users, some_posts: _rank_tile(some_users, some_posts, scorer), _RANKED
     )
-
-    tile_number = ((first_shard + F.col("_shard")) * blocks + F.col("_block")).cast("int")
-    tasks = min(sum(shards.values()) * blocks, _max_tasks(users)) or 1
-
-    def tiles(side: DataFrame) -> GroupedData:
-        # `toDF` gives the columns new identities, in case both sides derive from one frame.
-        tiled = side.toDF(*side.columns).withColumn("_tile", tile_number)
-        return tiled.repartitionById(tasks, "_tile").groupBy("_tile")
-
-    ranked = tiles(user_side).cogroup(tiles(post_side)).applyInPandas(lambda u, p: _rank_tile(u, p, scorer), _RANKED)
-    if blocks > 1:
+    if grid.blocks > 1:
         across_blocks = Window.partitionBy("user_id").orderBy(F.desc("score"), "post_id")
-        ranked = ranked.withColumn("rank", F.row_number().over(across_blocks))
-    return ranked.where(F.col("rank") <= F.col("_size")).drop("_size")
+        ranked = ranked.withColumn("rank", F.row_number().over(across_blocks)).where(F.col("rank") <= F.col("_size"))
+    return ranked.drop("_size")
 
 
 def stand_in_score(users: pd.DataFrame, posts: pd.DataFrame) -> np.ndarray:
@@ -92,17 +73,49 @@ def stand_in_score(users: pd.DataFrame, posts: pd.DataFrame) -> np.ndarray:
     return (age * 37 + length + (user_id + 1) * post_id) % modulus / modulus
 
 
-def _shard_counts(users: DataFrame, group: Column, users_per_tile: int) -> dict[int, int]:
-    """Shards per segment: enough to bound a tile, and more where that keeps idle cores busy."""
-    sizes = dict(users.groupBy(group.alias("_segment")).count().collect())
-    per_core = math.ceil(sum(sizes.values()) / users.sparkSession.sparkContext.defaultParallelism)
-    per_shard = min(users_per_tile, max(per_core, _USERS_PER_MATRIX // 2))
-    return {segment: math.ceil(size / per_shard) for segment, size in sizes.items()}
-
-
-def _max_tasks(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+@dataclass(frozen=True)
+class _Grid:
+    """The tiles: for each segment, its number of user shards times the number of post blocks."""
+
+    segment: Column
+    shards: dict[int, int]
+    blocks: int
+
+    @classmethod
+    def covering(cls, users: DataFrame, posts: DataFrame, segment: Column, tile: TileSize) -> _Grid:
+        """Enough tiles to keep each within `tile`, and more where that keeps idle cores busy."""
+        sizes = dict(users.groupBy(segment.alias("_segment")).count().collect())
+        per_core = math.ceil(sum(sizes.values()) / users.sparkSession.sparkContext.defaultParallelism)
+        per_shard = min(tile.users, max(per_core, _MIN_USERS_PER_SHARD))
+        shards = {number: math.ceil(size / per_shard) for number, size in sizes.items()}
+        blocks = math.ceil(posts.select("post_id").distinct().count() / tile.posts)
+        return cls(segment, shards, max(blocks, 1))
+
+    def user_tiles(self, users: DataFrame, likes: DataFrame) -> GroupedData:
+        """Each user once per block, with their likes in that block, which so cannot outgrow it."""
+        liked = likes.groupBy("user_id", self._block().alias("_block")).agg(F.collect_set("post_id").alias("_liked"))
+        in_blocks = users.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
+        shard = F.pmod(F.xxhash64("user_id"), look_up(self.shards, self.segment))
+        return self._by_tile(in_blocks.join(liked, ["user_id", "_block"], "left").withColumn("_shard", shard))
+
+    def post_tiles(self, posts: DataFrame) -> GroupedData:
+        """Each post once per shard."""
+        shard = F.explode(F.sequence(F.lit(0), look_up(self.shards, self.segment) - 1))
+        return self._by_tile(posts.withColumn("_block", self._block()).withColumn("_shard", shard))
+
+    def _block(self) -> Column:
+        return F.pmod(F.xxhash64("post_id"), self.blocks).cast("int")
+
+    def _by_tile(self, side: DataFrame) -> GroupedData:
+        """Number the tiles and deal them out to tasks in turn; hashing so few would pile some up."""
+        spark = side.sparkSession
+        first_shards = dict(zip(self.shards, accumulate(self.shards.values(), initial=0)))
+        number = (look_up(first_shards, self.segment) + F.col("_shard")) * self.blocks + F.col("_block")
+        most_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        tasks = max(1, min(sum(self.shards.values()) * self.blocks, most_tasks))
+        # `toDF` gives the columns new identities, in case both sides derive from one frame.
+        tiled = side.toDF(*side.columns).withColumn("_tile", number.cast("int"))
+        return tiled.repartitionById(tasks, "_tile").groupBy("_tile")
 
 
 def _rank_tile(users: pd.DataFrame, posts: pd.DataFrame, scorer: PairScorer) -> pd.DataFrame:
@@ -119,11 +132,7 @@ def _rank_matrix(users: pd.DataFrame, posts: pd.DataFrame, scorer: PairScorer) -
     if scores.shape != (len(users), len(posts)) or not np.isfinite(scores).all():
         raise ValueError("A scorer must return one finite score per user and post")
     post_ids, sizes = posts["post_id"].to_numpy(), users["_size"].to_numpy()
-    liked = users["_liked"].reset_index(drop=True).dropna().explode()
-    liked_columns = pd.Index(post_ids).get_indexer(liked.to_numpy(np.int64))
-    in_tile = liked_columns >= 0
-    scores[liked.index[in_tile], liked_columns[in_tile]] = -np.inf
-
+    scores[_liked_cells(users["_liked"], post_ids)] = -np.inf
     rows, columns = _best_cells(scores, np.minimum(sizes, len(posts)))
     return pd.DataFrame(
         {
@@ -136,12 +145,20 @@ def _rank_matrix(users: pd.DataFrame, posts: pd.DataFrame, scorer: PairScorer) -
     )
 
 
+def _liked_cells(liked: pd.Series, post_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the liked posts, given an array of post ids or none for each row."""
+    pairs = liked.reset_index(drop=True).dropna().explode()
+    columns = pd.Index(post_ids).get_indexer(pairs.to_numpy(np.int64))
+    in_tile = columns >= 0
+    return pairs.index.to_numpy()[in_tile], columns[in_tile]
+
+
 def _best_cells(scores: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The `sizes[row]` highest finite cells of each row, best first, with ties to the lower column."""
     lowest_kept = np.sort(scores, axis=1)[np.arange(len(scores)), -sizes][:, None]
     above = scores > lowest_kept
     tied = (scores == lowest_kept) & np.isfinite(lowest_kept)
     room = (sizes - above.sum(axis=1))[:, None]
-    rows, columns = np.nonzero(above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= room))
+    rows, columns = np.nonzero(above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
     order = np.lexsort((columns, -scores[rows, columns], rows))
     return rows[order], columns[order]

@@ -36,7 +36,11 @@ def random_sample(feed: DataFrame, size: int | None = None, seed: float = 0.42)
 
 
 def exact_sample(feed: DataFrame, size: int | None = None, seed: float = 42) -> DataFrame:
-    """Exactly `size` rows without replacement, or all if there are fewer: those with the lowest keys."""
+    """Exactly `size` rows without replacement, or all if there are fewer.
+
+    They are the rows with the lowest random keys, so only those near the last key are shuffled.
+    Exact copies have one key and share their fate, except at that boundary.
+    """
     keyed = feed.withColumn("_key", seeded_uniform(seed, *LOG_ORDER))
     bucket = F.floor(F.col("_key") * _KEY_BUCKETS)
     marked = mark_first(keyed, ["_key", *LOG_ORDER], bucket, lambda total: _wanted(size, total), "_drawn")

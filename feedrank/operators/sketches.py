@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import week_start
+from feedrank.functions.clock import epoch_seconds, week_start
 from feedrank.functions.events import is_positive, is_view
 from feedrank.functions.numbers import sums
 from feedrank.operators.frames import per_column
@@ -24,15 +24,25 @@ QUANTILE_ACCURACY = 10_000
 # Neighbouring score bins differ by this much on a logarithmic scale.
 SCORE_BIN_WIDTH = 1e-3
 
+_MERGE_BRANCHES = 512
+
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
-    """Per column: the exact number of non-null cells and an estimate of the distinct values."""
+    """Per column: the exact number of non-null cells and an estimate of the distinct values.
+
+    The sketches are merged in two steps, so that no task receives one from every input partition.
+    """
+
+    def summary(name: str) -> Column:
+        sketch = _sketch(F.isnotnull(name), F.xxhash64(name))
+        return F.struct(F.count(name).alias("cells"), sketch.alias("sketch")).alias(name)
 
     def figures(name: str) -> list[Column]:
-        estimate = F.hll_sketch_estimate(_sketch(F.isnotnull(name), F.xxhash64(name)))
-        return [F.count(name).alias("non_null_rows"), estimate.alias("distinct_estimate")]
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch"))
+        return [F.zeroifnull(F.sum(f"{name}.cells")).alias("non_null_rows"), estimate.alias("distinct_estimate")]
 
-    return per_column(rows, figures)
+    branches = rows.withColumn("_branch", F.spark_partition_id() % _MERGE_BRANCHES).groupBy("_branch")
+    return per_column(branches.agg(*map(summary, rows.columns)).drop("_branch"), figures)
 
 
 def percentile_estimates(values: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -46,12 +56,16 @@ def percentile_estimates(values: DataFrame, percents: Sequence[int]) -> DataFram
 
 def time_cutoff(rows: DataFrame, test_share: float) -> DataFrame:
     """A time after which about `test_share` of the rows lie, and the exact counts on both sides."""
-    cutoff = rows.agg(F.percentile_approx("ts", 1 - test_share, QUANTILE_ACCURACY).alias("cutoff"))
-    # A sketch depends on the order in which its parts are merged, so it is evaluated only once.
-    cutoff = materialize(cutoff).scalar()
-    counts = rows.agg(F.count("*").alias("labelled_rows"), F.count_if(F.col("ts") > cutoff).alias("test_rows"))
-    train_rows = F.col("labelled_rows") - F.col("test_rows")
-    return counts.select("labelled_rows", cutoff.alias("cutoff"), train_rows.alias("train_rows"), "test_rows")
+    seconds = epoch_seconds()
+    # Unlike `percentile_approx`, this merges the partitions' sketches as a tree.
+    found = rows.select(seconds.alias("seconds")).approxQuantile("seconds", [1 - test_share], 1 / QUANTILE_ACCURACY)
+    in_train = seconds <= max(found, default=0)
+    return rows.agg(
+        F.count("*").alias("labelled_rows"),
+        F.max(F.when(in_train, F.col("ts"))).alias("cutoff"),
+        F.count_if(in_train).alias("train_rows"),
+        F.count_if(~in_train).alias("test_rows"),
+    )
 
 
 def binned_quality(scored: DataFrame, auc_error: float, precision_error: float) -> DataFrame:

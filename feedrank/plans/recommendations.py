@@ -14,6 +14,7 @@ from feedrank.operators.joins import broadcast_if_small
 from feedrank.operators.likes import first_likes, liked_pairs, of_posts
 from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.ranking import LIST_SIZE, PairScorer, best_unliked, stand_in_score
+from feedrank.operators.replay import popular_as_of
 from feedrank.operators.splitting import split_labelled
 from feedrank.plans.serving import ServingTables, TableNames
 from feedrank.plans.training import model_views
@@ -88,7 +89,7 @@ def recommend_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay past requests with popularity lists that use only what was known at their time."""
     raw = RawTables(spark, data_dir)
     valid = requests.answerable(requests.with_status(raw.requests, raw.users), raw.posts.count())
-    return popularity.popular_as_of(valid, raw.posts, first_likes(raw.feed))
+    return popular_as_of(valid, raw.posts, first_likes(raw.feed))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

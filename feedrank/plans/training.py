@@ -17,6 +17,7 @@ from feedrank.operators.backtest import hits_by_list_size
 from feedrank.operators.frames import stacked
 from feedrank.operators.likes import liked_pairs
 from feedrank.operators.ranking import LIST_SIZE
+from feedrank.operators.sampling import stratified_sample
 from feedrank.operators.training_rows import Views, ViewSplit, post_inputs
 from feedrank.schemas import EMBEDDING_COLUMNS
 from feedrank.sources.folders import Folder
@@ -41,9 +42,13 @@ def train_and_evaluate(
     name: str = MODEL_NAME,
     depth: int = DEPTH,
     trees: int = TREES,
+    sample_size: int | None = None,
 ) -> DataFrame:
-    """Train and save the like model, check that the saved copy scores alike, and report its quality."""
-    train, test, _ = _split(spark, data_dir)
+    """Train and save the like model, check that the saved copy scores alike, and report its quality.
+
+    With `sample_size`, a stratified sample of about that many rows stands in for the whole log.
+    """
+    train, test, _ = model_views(RawTables(spark, data_dir), sample_size).split()
     model = fit_like_model(train, boosted_trees(depth, trees))
     scored = _scores_around_saving(model, output_folder(spark, out_dir), name, test)
     # Equal scores on every held-out row give equal metrics.
@@ -167,9 +172,10 @@ def model_backtest(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) ->
     return hits_by_list_size(materialize(recommender.for_all_users(size)), test.log, size)
 
 
-def model_views(raw: RawTables) -> Views:
+def model_views(raw: RawTables, sample_size: int | None = None) -> Views:
     """The labelled rows whose user, post and vector are known: what the like model learns from."""
-    return Views.matching(raw.feed, raw.users, post_inputs(raw.posts, raw.vectors))
+    feed = raw.feed if sample_size is None else materialize(stratified_sample(raw.feed, sample_size))
+    return Views.matching(feed, raw.users, post_inputs(raw.posts, raw.vectors))
 
 
 def _split(spark: SparkSession, data_dir: str) -> ViewSplit:

@@ -15,6 +15,9 @@ class StreamJob(ABC):
     labelled with that number and skipped if it has completed, so a replay loses and doubles nothing.
     """
 
+    # May be switched off by a job that keeps no streaming state and passes over each batch once.
+    caches_batches = True
+
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -47,10 +50,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        if self.caches_batches:
             # Streaming state is saved only by running the batch, even if all its writes are skipped.
-            batch.count()
+            batch.persist().count()
+        try:
             self.write(batch, f"batch-{number}")
         finally:
             batch.unpersist()

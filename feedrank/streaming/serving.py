@@ -26,12 +26,14 @@ USER_MONTHS = schema_of(
 class LiveLikes(StreamJob):
     """The liked pairs, each with the time of its earliest positive view."""
 
+    caches_batches = False
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.likes = MergedTable(Table(folder / "likes", FIRST_LIKES), self._earliest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_positive())
+        return stream.where(is_positive()).drop("action")
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.likes.upsert(first_likes(batch), label)
@@ -51,6 +53,8 @@ class LiveUserStatistics(StreamJob):
     once across batches. Ratios are taken on reading, as each row shifts every user's share.
     """
 
+    caches_batches = False
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.months = MergedTable(Table(folder / "user_months", USER_MONTHS), self._merge_months)

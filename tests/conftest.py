@@ -41,7 +41,7 @@ def large_scale(spark):
 @pytest.fixture(scope="session")
 def pool():
     """Threads for jobs that several tests look at. On small tables a job mostly waits for Spark."""
-    with ThreadPoolExecutor(4) as threads:
+    with ThreadPoolExecutor(6) as threads:
         yield threads
         threads.shutdown(cancel_futures=True)
 

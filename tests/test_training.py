@@ -10,6 +10,7 @@ from feedrank.ml import experiments
 from feedrank.ml.like_model import LikeModel, Trainer, balanced_examples, boosted_trees
 from feedrank.ml.store import ModelStore, UnknownModelError
 from feedrank.operators.metrics import quality_report
+from feedrank.operators.sampling import stratified_sample
 from feedrank.plans import datasets_sql, training
 from feedrank.schemas import EMBEDDING_COLUMNS
 from feedrank.sources.folders import Folder
@@ -122,6 +123,13 @@ def test_neither_test_labels_nor_row_order_affect_a_score(spark, odd_dir, tmp_pa
     assert all(0 <= row["score"] <= 1 for row in records(original))
 
 
+def test_training_can_be_limited_to_a_stratified_sample(spark, odd_dir):
+    report = training.train_and_evaluate(spark, odd_dir, depth=2, trees=1, sample_size=200).first()
+    drawn = stratified_sample(RawTables(spark, odd_dir).feed, 200)
+    known = "FROM drawn JOIN user_data USING (user_id) JOIN post_text USING (post_id) JOIN post_vectors USING (post_id)"
+    assert report.train_rows + report.test_rows == query(odd_dir, known, drawn=drawn).num_rows
+
+
 def test_reloaded_model_scores_every_held_out_pair_alike(spark, odd_dir, odd_split):
     scores = tuples(training.reload_saved_model(spark, odd_dir))
     assert [row[:2] for row in scores] == tuples(odd_split.test.pairs().log)
