@@ -4,10 +4,17 @@ Log times carry no zone. `date_trunc`, `timestamp_diff` and `unix_timestamp` fir
 the session's zone, which moves values around a daylight-saving change. These expressions do not.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> Column:
+    """Unlike `lit`, this is right for every year, also for a placeholder such as 0001-01-01."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def calendar_date(time: str = "ts") -> Column:
     return F.col(time).cast("date")
 

@@ -40,27 +40,17 @@ def with_running_totals(
 
     Both start anew in each group of `within`, and a group may span any number of ranges.
     """
-    # A struct is equal to itself even when it holds nulls, so null groups survive the join below.
-    ranged = _sorted_ranges(rows, [*within, *order]).withColumn("_piece", F.struct(*within, "_range"))
+    ranged = _sorted_ranges(rows, [*within, *order])
     group = Window.partitionBy(*within)
-    earlier_ranges = group.orderBy("_piece").rowsBetween(*_EARLIER)
-    carried = (
-        ranged.groupBy(*within, "_piece")
-        .agg(*sums(*amounts))
-        .select(
-            "_piece",
-            *[F.sum(name).over(earlier_ranges).alias(f"_carried_{name}") for name in amounts],
-            *[F.sum(name).over(group).alias(f"total_{name}") for name in amounts],
-        )
-    )
-    in_range = Window.partitionBy("_range", *within).orderBy("_row").rowsBetween(*_SO_FAR)
-    running = [
-        (F.sum(name).over(in_range) + F.zeroifnull(f"_carried_{name}")).alias(f"running_{name}")
-        for name in amounts
-    ]
-    totals = [f"total_{name}" for name in amounts]
-    by_range = ranged.join(carried, "_piece").repartitionById(_range_count(ranged), "_range")
-    return by_range.select(*rows.columns, *running, *totals)
+    earlier_ranges = group.orderBy("_range").rowsBetween(*_EARLIER)
+    carried = [F.sum(name).over(earlier_ranges).alias(name) for name in amounts]
+    totals = [F.sum(name).over(group).alias(f"total_{name}") for name in amounts]
+    openers = ranged.groupBy("_range", *within).agg(*sums(*amounts)).select("_range", *within, *carried, *totals)
+
+    so_far = Window.partitionBy("_range", *within).orderBy("_row").rowsBetween(*_SO_FAR)
+    added = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
+    added |= {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
+    return _after_openers(ranged, openers, added).select(*rows.columns, *added)
 
 
 def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
@@ -68,16 +58,14 @@ def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> Da
     ranged = _sorted_ranges(rows, order).withColumn("_value", value)
     closing_value = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_row")))
     earlier_ranges = Window.orderBy("_range").rowsBetween(*_EARLIER)
-    carried = (
+    openers = (
         ranged.groupBy("_range")
         .agg(closing_value.alias("_value"))
-        .select("_range", F.last("_value", ignorenulls=True).over(earlier_ranges).alias("_carried"))
+        .withColumn("_value", F.last("_value", ignorenulls=True).over(earlier_ranges))
     )
-    in_range = Window.partitionBy("_range").orderBy("_row").rowsBetween(*_EARLIER)
-    previous = F.coalesce(F.last("_value", ignorenulls=True).over(in_range), "_carried")
-    by_range = ranged.repartitionById(_range_count(ranged), "_range")
-    # `carried` has one row per shuffle partition.
-    return by_range.join(F.broadcast(carried), "_range").select(*rows.columns, previous.alias(name))
+    earlier_rows = Window.partitionBy("_range").orderBy("_row").rowsBetween(*_EARLIER)
+    previous = F.last("_value", ignorenulls=True).over(earlier_rows)
+    return _after_openers(ranged, openers, {name: previous}).select(*rows.columns, name)
 
 
 def mark_first(
@@ -136,5 +124,11 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ranged.select(*rows.columns, *places))
 
 
-def _range_count(ranged: DataFrame) -> int:
-    return max(1, len(ranged.inputFiles()))
+def _after_openers(ranged: DataFrame, openers: DataFrame, windowed: dict[str, Column]) -> DataFrame:
+    """Evaluate windows over single ranges, each led by a row that sums up the ranges before it.
+
+    An opener has no `_row`, so it sorts first. Each range was written as one file and gets one task.
+    """
+    both = ranged.unionByName(openers, allowMissingColumns=True)
+    by_range = both.repartitionById(max(1, len(ranged.inputFiles())), "_range")
+    return by_range.withColumns(windowed).where(F.isnotnull("_row"))

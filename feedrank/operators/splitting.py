@@ -47,5 +47,5 @@ def split_newest(
 
 
 def split_labelled(rows: DataFrame, test_share: float = TEST_SHARE) -> TimeSplit:
-    """Split the rows that a model can learn from or be judged on."""
+    """Split the rows that a model can learn from or be measured on."""
     return split_newest(rows.where(is_labelled()), test_share, LABELLED_ORDER)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import month_start, week_start
+from feedrank.functions.clock import date_literal, month_start, week_start
 from feedrank.functions.events import is_positive
 from feedrank.operators import activity
 from feedrank.operators.likes import PAIR
@@ -39,7 +39,7 @@ def merge_likes_batches(spark: SparkSession, data_dir: str, out_dir: str | None
         F.count("user_id").alias("offered"), F.hex(F.bit_xor(F.xxhash64(*PAIR))).alias("content")
     )
     for week in sorted(weeks.collect()):
-        offered = batches.where(F.col("week_start") == week.week_start).dropna()
+        offered = batches.where(F.col("week_start") == date_literal(week.week_start)).dropna()
         likes.append(offered.join(likes.read(), PAIR, "left_anti"), f"{week.week_start}.{week.content}")
 
     inserted = likes.read().groupBy("week_start").agg(F.count("*").alias("inserted"))
@@ -68,7 +68,8 @@ def refresh_user_features(
         pending = pending.where(month_start() < date.fromisoformat(today).replace(day=1))
     batches = materialize(activity.monthly_counts(pending), "month_start")
     for (month,) in sorted(batches.select("month_start").distinct().collect()):
-        apply_month(counts, snapshots, batches.where(F.col("month_start") == month).drop("month_start"), month)
+        new_counts = batches.where(F.col("month_start") == date_literal(month)).drop("month_start")
+        apply_month(counts, snapshots, new_counts, month)
     return snapshots.read()
 
 
@@ -77,7 +78,7 @@ def apply_month(counts: Table, snapshots: Table, new_counts: DataFrame, month: d
     label = month.isoformat()
     if not counts.has(label):
         counts.replace(activity.add_up(counts.read().unionByName(new_counts)), label)
-    snapshots.append(activity.with_statistics(counts.read()).withColumn("month_start", F.lit(month)), label)
+    snapshots.append(activity.with_statistics(counts.read()).withColumn("month_start", date_literal(month)), label)
 
 
 def upsert_post_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

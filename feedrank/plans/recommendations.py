@@ -21,26 +21,43 @@ from feedrank.plans.training import model_views
 from feedrank.schemas import EMBEDDING_COLUMNS
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
-from feedrank.sources.publishing import Warehouse
+from feedrank.sources.publishing import Target, Warehouse, publish
 from feedrank.sources.scratch import materialize, output_folder
 from feedrank.sources.tables import save_table
 
 
 def recommend_all_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MODEL_NAME, size: int = LIST_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = MODEL_NAME,
+    size: int = LIST_SIZE,
+    target: Target | None = None,
+    names: TableNames = TableNames(),
 ) -> DataFrame:
-    """Store every user's best posts under the saved like model."""
+    """Store every user's best posts under the saved like model.
+
+    The serving tables are those published to `target` under `names`, by default those in `out_dir`.
+    """
     out = output_folder(spark, out_dir)
-    model, tables = load_for_serving(RawTables(spark, data_dir), out, name)
+    model, tables = load_for_serving(RawTables(spark, data_dir), out, name, target, names)
     return save_table(lists_for_all_users(model, tables, size), out / "recommendations")
 
 
 def recommend_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MODEL_NAME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = MODEL_NAME,
+    target: Target | None = None,
+    names: TableNames = TableNames(),
 ) -> DataFrame:
-    """Answer the valid requests with the saved like model, and set the others aside."""
+    """Answer the valid requests with the saved like model, and set the others aside.
+
+    The serving tables are those published to `target` under `names`, by default those in `out_dir`.
+    """
     raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    model, tables = load_for_serving(raw, out, name)
+    model, tables = load_for_serving(raw, out, name, target, names)
     checked = materialize(requests.with_status(raw.requests, tables.users))
     save_table(requests.rejected(checked), out / "rejected_requests")
     answers = Recommender.prepare(model, *tables).for_requests(checked)
@@ -98,12 +115,14 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_sizes(requests.with_status(raw.requests, raw.users), raw.posts, liked_pairs(raw.feed))
 
 
-def load_for_serving(raw: RawTables, out: Folder, name: str = MODEL_NAME) -> tuple[LikeModel, ServingTables]:
-    """The newest saved version of the model and the serving tables in `out`.
+def load_for_serving(
+    raw: RawTables, out: Folder, name: str = MODEL_NAME, target: Target | None = None, names: TableNames = TableNames()
+) -> tuple[LikeModel, ServingTables]:
+    """The newest version of the model saved in `out`, and the serving tables of `target` or of `out`.
 
     A missing model is first trained on the whole log, and missing tables are first built.
     """
-    store, warehouse = ModelStore.within(out), Warehouse(out)
+    store, target = ModelStore.within(out), target or Warehouse(out)
 
     def model() -> LikeModel:
         if not store.versions(name):
@@ -111,9 +130,11 @@ def load_for_serving(raw: RawTables, out: Folder, name: str = MODEL_NAME) -> tup
         return store.load(name)
 
     def tables() -> ServingTables:
-        if not all(map(warehouse.exists, TableNames())):
-            ServingTables.build(raw).publish(warehouse)
-        loaded = ServingTables.load(warehouse)
+        missing = [table for table in names if not target.exists(table)]
+        if missing:
+            built = dict(zip(names, ServingTables.build(raw)))
+            publish({table: built[table] for table in missing}, target)
+        loaded = ServingTables.load(target, names)
         if set(EMBEDDING_COLUMNS) <= set(loaded.posts.columns):
             return loaded
         return loaded._replace(posts=with_embeddings(loaded.posts, raw.vectors))

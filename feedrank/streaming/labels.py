@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import calendar_date
+from feedrank.functions.clock import calendar_date, date_literal
 from feedrank.functions.events import is_like, is_view
 from feedrank.operators.joins import lookup_join
 from feedrank.operators.likes import AT_ONCE_SECONDS, with_liked_at_once
@@ -57,4 +57,4 @@ class ViewLabels(StreamJob):
         reach = F.lit(timedelta(seconds=self.seconds))
         first, last = (F.col("ts") - reach).cast("date"), (F.col("ts") + reach).cast("date")
         dates = arrivals.select(F.explode(F.sequence(first, last))).distinct().collect()
-        return table.read().where(F.col("event_date").isin([day for (day,) in dates]))
+        return table.read().where(F.col("event_date").isin([date_literal(day) for (day,) in dates]))

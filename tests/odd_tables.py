@@ -4,6 +4,7 @@ All content, the corrupted lines included, is made up for the tests.
 """
 
 import random
+from datetime import datetime, timedelta
 
 from feedrank.operators.log_lines import HEADER
 from tests.support import at
@@ -119,6 +120,7 @@ def _feed(draw, user_ids, post_ids):
     rows += [(at(i, -9), LIKED_EVERYTHING, post, "view", 1) for i, post in enumerate(post_ids)]
     rows += [(at(7_200, day), ONLY_LIKES, 100, "like", None) for day in (0, 0, 6, 60)]
     rows += [(at(i, 30), LATE_USER, 100 + i, "view", i % 2) for i in range(4)]
+    rows += [(datetime.min + timedelta(hours=1), 11, 101, "view", 1)]
     rows += [(at(5), 10, 101, "share", 2), (at(5), 10, 101, "View", 1)]
     # Enough copies of one row for the boundary between train and test to run through them.
     rows += [(at(20_000, 22), BUSY_USER, 100, "view", 0)] * 250

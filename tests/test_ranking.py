@@ -2,11 +2,14 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from feedrank.operators.popularity import free_places
-from feedrank.operators.ranking import TileSize, best_unliked
+from feedrank.operators.ranking import TileSize, _best_cells, best_unliked
 from feedrank.plans import recommendations
 from feedrank.schemas import LIKES
 from tests.support import frame, lists_by, query, tuples
@@ -64,6 +67,18 @@ def test_users_meet_only_the_posts_of_their_segment(spark, world, tile):
     assert lists_by(lists, "user_id") == by_brute_force(users, listed.get, likes)
 
 
+@settings(deadline=None, database=None)
+@given(arrays(np.float64, (4, 9), elements=st.sampled_from([-np.inf, -1.0, 0.0, 0.5])), st.integers(1, 9))
+def test_best_cells_equal_a_stable_sort(scores, size):
+    rows, columns = _best_cells(scores, np.full(len(scores), size))
+    assert list(zip(rows, columns)) == [
+        (row, column)
+        for row in range(len(scores))
+        for column in np.argsort(-scores[row], kind="stable")[:size]
+        if np.isfinite(scores[row, column])
+    ]
+
+
 def test_job_takes_the_callers_scorer_and_size(spark, odd_dir):
     def longest_first(users, posts):
         return np.tile(posts["length"].fillna(0), (len(users), 1))

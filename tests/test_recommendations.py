@@ -11,7 +11,9 @@ from feedrank.ml.shortlists import segment_shortlists, with_segments
 from feedrank.operators.training_rows import Views
 from feedrank.plans import recommendations, recommendations_sql, streams
 from feedrank.plans.common_sql import LABELLED_SPLIT
+from feedrank.plans.serving import ServingTables, TableNames
 from feedrank.schemas import LIKES
+from feedrank.sources.database import Database
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Warehouse
@@ -64,6 +66,14 @@ def test_lists_equal_those_from_scoring_every_pair(spark, odd_dir, served):
     assert len((served.out / "models").names()) == 1
 
 
+def test_tables_published_to_a_database_give_the_same_lists(spark, odd_dir, served):
+    database = Database(spark, "jdbc:derby:memory:served;create=true", max_connections=3, chunk_rows=10)
+    names = TableNames("app_users", "app_posts", "app_likes")
+    ServingTables.build(RawTables(spark, odd_dir), embeddings=False).publish(database, names)
+    lists = recommendations.recommend_all_users(spark, odd_dir, served.out.path, target=database, names=names)
+    assert_same_rows(lists, served.expected(f"SELECT * EXCLUDE text FROM ({RANKED}) WHERE rank <= 10"))
+
+
 def test_valid_requests_are_answered_and_the_others_set_aside(spark, odd_dir, served):
     responses = recommendations.recommend_requests(spark, odd_dir, served.out.path)
     assert_same_rows(responses.withColumnRenamed("id", "post_id"), served.expected(ANSWERS))
