@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from feedrank.concurrency import together
 from feedrank.functions.events import is_positive
+from feedrank.functions.numbers import seeded_uniform
 from feedrank.ml.encoders import code_column
 from feedrank.ml.features import MODEL_INPUTS, Features
 from feedrank.operators.training_rows import Views, class_balance
-from feedrank.schemas import ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS
+from feedrank.schemas import ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS, USER_STATISTICS
 from feedrank.sources.scratch import checkpoint
 
 SEED = 42
@@ -30,6 +31,9 @@ CATEGORIES = (*ONE_HOT_COLUMNS, *TARGET_ENCODED_COLUMNS)
 DEPTH = 4
 TREES = 15
 LEARNING_RATE = 0.3
+# In training a like rate of 0 marks a user who never likes, but in serving it also marks every new
+# user. So this share of the examples is shown without statistics, as a new user's would be.
+NEWCOMER_SHARE = 0.1
 
 _MIN_VIEWS_PER_PARTITION = 30_000
 _MAX_VIEWS_PER_PARTITION = 1_000_000
@@ -79,15 +83,18 @@ class Trainer:
 
     features: Features
     examples: Views
+    newcomer_share: float
 
     @classmethod
-    def prepare(cls, train: Views, inputs: Sequence[str] = MODEL_INPUTS) -> Trainer:
+    def prepare(
+        cls, train: Views, inputs: Sequence[str] = MODEL_INPUTS, newcomer_share: float = NEWCOMER_SHARE
+    ) -> Trainer:
         features, examples = together(
             train.log.sparkSession,
             lambda: Features.fit(train, inputs, target_encoded=CATEGORIES),
             lambda: balanced_examples(train.log),
         )
-        return cls(features, features.transform(train).with_log(examples))
+        return cls(features, features.transform(train).with_log(examples), newcomer_share)
 
     def encoded(self, log: DataFrame) -> DataFrame:
         """Other rows of the same users and posts, widened with their features."""
@@ -100,7 +107,7 @@ class Trainer:
     def fit_columns(self, classifier: Estimator, columns: Sequence[str], *stages: Transformer) -> LikeModel:
         """Fit a classifier on numeric `columns`, which further `stages` may derive."""
         stages = [*stages, VectorAssembler(inputCols=list(columns), outputCol="features")]
-        assembled = PipelineModel(stages).transform(self.examples.widened())
+        assembled = PipelineModel(stages).transform(_with_newcomers(self.examples.widened(), self.newcomer_share))
         # Learners pass over their input many times. Neither that nor a lost executor repeats the joins.
         examples = checkpoint(assembled.select("label", "weight", "features"))
         if examples.isEmpty():
@@ -138,6 +145,13 @@ def balanced_examples(log: DataFrame) -> DataFrame:
     return checkpoint(examples.repartition(partitions, *_EXAMPLE_KEY).sortWithinPartitions(*_EXAMPLE_KEY))
 
 
+def _with_newcomers(examples: DataFrame, share: float) -> DataFrame:
+    """Blank the user statistics of a random `share` of the pairs."""
+    is_newcomer = seeded_uniform(SEED, "user_id", "post_id") < share
+    statistics = [name for name in USER_STATISTICS if name in examples.columns]
+    return examples.withColumns({name: F.when(is_newcomer, 0.0).otherwise(F.col(name)) for name in statistics})
+
+
 def _even_odds(spark: SparkSession, width: int) -> DataFrame:
     """One blank example of each class, as Spark's learners refuse an empty input."""
     blank = array_to_vector(F.array_repeat(F.lit(0.0), width))

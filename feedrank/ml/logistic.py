@@ -21,7 +21,7 @@ def fit_logistic(train: Views) -> LikeModel | None:
     """Fit to convergence. Returns `None` if `train` lacks a class, as the loss then has no minimum."""
     if train.log.select(is_positive()).distinct().count() < 2:
         return None
-    trainer = Trainer.prepare(train, LOGISTIC_INPUTS)
+    trainer = Trainer.prepare(train, LOGISTIC_INPUTS, newcomer_share=0)
     classifier = LogisticRegression(
         weightCol="weight", regParam=RIDGE_PENALTY, standardization=False, maxIter=500, tol=1e-14
     )

@@ -7,6 +7,7 @@ so the busiest user reaches the shuffle as a few rows per input partition.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedrank.concurrency import side_by_side
 from feedrank.functions.clock import calendar_date, month_start
 from feedrank.functions.events import label_counts, like_rate
 from feedrank.functions.numbers import sums
@@ -105,7 +106,8 @@ def without_outliers(feed: DataFrame) -> DataFrame:
 
 def statistic_gaps(train: DataFrame, feed: DataFrame) -> DataFrame:
     """Compare, per statistic, the users' values over `train` with their values over the whole log."""
-    both = user_statistics(train).alias("train").join(user_statistics(feed).alias("serve"), "user_id")
+    trained, served = side_by_side(feed.sparkSession, user_statistics, [train, feed])
+    both = trained.alias("train").join(served.alias("serve"), "user_id")
     pairs = [
         F.struct(
             F.lit(name).alias("statistic"),

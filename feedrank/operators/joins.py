@@ -16,7 +16,7 @@ from feedrank.session import shuffle_partitions
 from feedrank.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.feedrank.maxBroadcastBytes"
-BROADCAST_LIMIT = 16 << 20
+BROADCAST_LIMIT = 10 << 20
 
 _BUCKETS_PER_PART = 8
 _STREAM_SALTS = 16

@@ -125,10 +125,10 @@ def build_serving_tables(
         tables["likes"] = liked_pairs(read_feed_csv(spark, feed_path))
     if not tables:
         raise ValueError("All three serving tables are switched off")
-    out = output_folder(spark, out_dir)
+    warehouse = Warehouse(output_folder(spark, out_dir))
+    publish(tables, warehouse)
     derived = ("length", *schemas.USER_STATISTICS)
-    reports = {name: column_totals(save_table(rows, out / name), derived) for name, rows in tables.items()}
-    return stacked(reports, "table_name")
+    return stacked({name: column_totals(warehouse.read(name), derived) for name in tables}, "table_name")
 
 
 def publish_serving_tables(

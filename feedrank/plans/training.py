@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedrank.concurrency import side_by_side
+from feedrank.concurrency import side_by_side, together
 from feedrank.functions.events import is_positive
 from feedrank.ml import experiments
 from feedrank.ml.features import inputs_without
@@ -185,8 +185,10 @@ def _split(spark: SparkSession, data_dir: str) -> ViewSplit:
 def _scores_around_saving(model: LikeModel, out: Folder, name: str, views: Views) -> DataFrame:
     """Save the model, and give the rows its `score` and the `reloaded_score` of the saved files."""
     store = ModelStore.within(out)
-    reloaded = store.load(store.save(model, name))
-    return reloaded.score(views.with_log(model.score(views)), "reloaded_score")
+    scored, reloaded = together(
+        out.spark, lambda: materialize(model.score(views)), lambda: store.load(store.save(model, name))
+    )
+    return reloaded.score(views.with_log(scored), "reloaded_score")
 
 
 def _train_rows(train: Views) -> Column:

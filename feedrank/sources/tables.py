@@ -74,7 +74,7 @@ class Table:
         return self.folder.spark.range(1).select(*nulls).limit(0)
 
     def paths(self) -> list[str]:
-        """The sub-folders that make up the table. A retention policy may expire all others."""
+        """The sub-folders that make up the table. A retention policy may expire all older ones."""
         current = []
         for part in reversed(self._parts()):
             if part.folder.is_complete():
@@ -117,7 +117,7 @@ class CsvTable(Table):
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A keyed table for frequent upserts, which cost the size of the change and not of the table.
+    """A keyed table for frequent upserts, most of which write only their changes.
 
     Changes are appended, and `merge` folds the rows of each key into one on reading. Once
     `max_parts` writes have piled up, the next one stores the folded table in their place.

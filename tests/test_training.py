@@ -73,6 +73,14 @@ def test_model_learns_and_its_saved_copy_has_the_reported_quality(spark, medium_
     assert 0.4 < np.mean(class_means) < 0.6
 
 
+def test_new_users_are_not_taken_for_users_who_never_like(spark, medium_dir, out_dir, results):
+    results(training.train_and_evaluate)
+    train, test, _ = training.model_views(RawTables(spark, medium_dir)).split()
+    newcomers = test.with_log(test.log.join(train.log, "user_id", "left_anti"))
+    scored = ModelStore.within(Folder(spark, out_dir)).load("evaluated").score(newcomers)
+    assert 0.3 < scored.agg(F.avg("score")).first()[0] < 0.7
+
+
 def test_tuning_saves_the_one_best_combination(spark, out_dir, results):
     grid = results(training.tune_like_model)
     assert sorted((row["depth"], row["trees"]) for row in grid) == [(3, 10), (3, 30), (6, 10), (6, 30)]
