@@ -82,9 +82,7 @@ def activity_measures(feed: DataFrame) -> DataFrame:
     )
 
 
-def activity_values(
-    feed: DataFrame, measures: tuple[str, ...] = ("avg_actions_per_day", "row_share")
-) -> DataFrame:
+def activity_values(feed: DataFrame, measures: tuple[str, ...] = ("avg_actions_per_day", "row_share")) -> DataFrame:
     """Activity in long form: one row of `user_id`, `measure` and `value` per user and measure."""
     return activity_measures(feed).unpivot("user_id", list(measures), "measure", "value")
 

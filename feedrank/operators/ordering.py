@@ -33,9 +33,7 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     return ranged.select(*rows.columns, (F.col("_row") + look_up(shifts, F.col("_range"))).alias(name))
 
 
-def with_running_totals(
-    rows: DataFrame, order: Order, amounts: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
+def with_running_totals(rows: DataFrame, order: Order, amounts: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add `running_<amount>`, summed along `order` up to and including the row, and `total_<amount>`.
 
     Both start anew in each group of `within`, and a group may span any number of ranges.

@@ -89,9 +89,7 @@ def stratified_draws(
     return drawn.where(F.col("draw_no") <= F.col("quota"))
 
 
-def coverage(
-    feed: DataFrame, users: DataFrame, size: int | None, probability: float, seed: float
-) -> DataFrame:
+def coverage(feed: DataFrame, users: DataFrame, size: int | None, probability: float, seed: float) -> DataFrame:
     """Count each user's rows in the log, in a stratified sample and in a random one.
 
     The quotas fix the stratified counts, so neither sample has to be drawn.
@@ -140,17 +138,15 @@ def _group_sizes(rows: DataFrame) -> DataFrame:
 
 
 def _shuffle_small_groups(rows: DataFrame, seed: float) -> DataFrame:
-    """Number each group's rows in random order. All three windows share one exchange."""
+    """Number each group's rows in random order. Both sorts share one exchange."""
     group = Window.partitionBy(*STRATUM)
     by_value = group.orderBy(*LOG_ORDER)
+    copy = F.row_number().over(by_value) - F.rank().over(by_value)
+    size = F.count("*").over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        rows.withColumn("_copy", (F.row_number().over(by_value) - F.rank().over(by_value)).cast("long"))
+        rows.withColumns({"_copy": copy.cast("long"), "group_rows": size})
         .withColumn("_key", seeded_uniform(seed, *LOG_ORDER, "_copy"))
-        .select(
-            *rows.columns,
-            F.count("*").over(group).alias("group_rows"),
-            F.row_number().over(group.orderBy(*_DRAW_ORDER)).alias("draw_no"),
-        )
+        .select(*rows.columns, "group_rows", F.row_number().over(group.orderBy(*_DRAW_ORDER)).alias("draw_no"))
     )
 
 

@@ -32,9 +32,7 @@ class TimeSplit:
         return self.tagged.where(F.col("split") == "test").drop("split")
 
 
-def split_newest(
-    rows: DataFrame, test_share: float = TEST_SHARE, order: tuple[str, ...] = LOG_ORDER
-) -> TimeSplit:
+def split_newest(rows: DataFrame, test_share: float = TEST_SHARE, order: tuple[str, ...] = LOG_ORDER) -> TimeSplit:
     """Hold out exactly the newest `test_share` of the rows, rounded down.
 
     Only the hour in which the boundary lies is shuffled.

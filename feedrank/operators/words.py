@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.text import distinct_words, opening
+from feedrank.operators.posts import newest_versions
 
 OPENING_SENTENCES = 3
 
 
-def post_words(posts: DataFrame, sentences: int | None = OPENING_SENTENCES) -> DataFrame:
-    """`post_id` and the distinct `words` of its first `sentences` sentences, or of all with `None`."""
-    text = F.col("text") if sentences is None else opening(F.col("text"), sentences)
-    return posts.select("post_id", distinct_words(text).alias("words"))
+def current_words(posts: DataFrame, updates: DataFrame, sentences: int | None = OPENING_SENTENCES) -> DataFrame:
+    """`post_id` and the distinct `words` in the first `sentences` sentences of its newest version.
+
+    With `None` the whole text counts. Sentences that do not count stay out of the shuffle.
+    """
+    if sentences is not None:
+        posts, updates = (rows.withColumn("text", opening(F.col("text"), sentences)) for rows in (posts, updates))
+    return newest_versions(posts, updates).select("post_id", distinct_words(F.col("text")).alias("words"))
 
 
 def document_frequency(words: DataFrame) -> DataFrame:
@@ -23,9 +28,9 @@ def document_frequency(words: DataFrame) -> DataFrame:
 
 def most_popular(words: DataFrame, size: int) -> DataFrame:
     """The `size` words found in the most posts, with their `slot` from 0. Ties go by code point."""
-    best = document_frequency(words).orderBy(F.desc("posts"), "word").limit(size)
-    ranked = best.agg(F.sort_array(F.collect_list(F.struct(-F.col("posts"), "word", "posts"))).alias("ranked"))
-    return ranked.select(F.posexplode("ranked").alias("slot", "entry")).select("slot", "entry.word", "entry.posts")
+    order = [F.desc("posts"), "word"]
+    best = document_frequency(words).orderBy(*order).limit(size)
+    return best.select((F.row_number().over(Window.orderBy(*order)) - 1).alias("slot"), "*")
 
 
 def word_flags(words: DataFrame, chosen: Sequence[str]) -> DataFrame:

@@ -8,8 +8,8 @@ from feedrank.operators import sketches
 from feedrank.operators.activity import activity_values
 from feedrank.operators.frames import stacked
 from feedrank.operators.splitting import TEST_SHARE
+from feedrank.operators.words import current_words
 from feedrank.plans.evaluation import baseline_scores
-from feedrank.plans.features import current_words
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import output_folder
 from feedrank.sources.tables import save_table
@@ -46,8 +46,7 @@ def approx_post_reach(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sketches.total_reach(save_table(weeks, output_folder(spark, out_dir) / "weekly_reach"))
 
 
-def approx_popular_words(
-    spark: SparkSession, data_dir: str, support: float = 0.01, error: float = 0.004
-) -> DataFrame:
+def approx_popular_words(spark: SparkSession, data_dir: str, support: float = 0.01, error: float = 0.004) -> DataFrame:
     """Find the words that at least the share `support` of posts open with, ignoring the long tail."""
-    return sketches.frequent_words(current_words(RawTables(spark, data_dir)), support, error)
+    raw = RawTables(spark, data_dir)
+    return sketches.frequent_words(current_words(raw.posts, raw.updates), support, error)

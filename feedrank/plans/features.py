@@ -10,7 +10,6 @@ from feedrank.concurrency import side_by_side
 from feedrank.ml.encoders import OneHotEncoder, TargetEncoder, code_column, hot_column
 from feedrank.ml.features import Features, inputs_without
 from feedrank.operators import profiling, words
-from feedrank.operators.posts import newest_versions
 from feedrank.operators.splitting import split_labelled
 from feedrank.operators.training_rows import Views, ViewSplit, class_balance, post_inputs
 from feedrank.schemas import EMBEDDING_COLUMNS, ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS, USER_STATISTICS
@@ -83,7 +82,8 @@ def word_document_frequency(
     spark: SparkSession, data_dir: str, sentences: int | None = words.OPENING_SENTENCES
 ) -> DataFrame:
     """Count in how many posts each word occurs within the opening sentences."""
-    return words.document_frequency(current_words(RawTables(spark, data_dir), sentences))
+    raw = RawTables(spark, data_dir)
+    return words.document_frequency(words.current_words(raw.posts, raw.updates, sentences))
 
 
 def full_text_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,17 +93,13 @@ def full_text_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_word_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 10) -> DataFrame:
     """Flag which of the most popular words each post opens with, and store the words by slot."""
-    post_words = materialize(current_words(RawTables(spark, data_dir)))
+    raw = RawTables(spark, data_dir)
+    post_words = materialize(words.current_words(raw.posts, raw.updates))
     stored = save_table(words.most_popular(post_words, size), output_folder(spark, out_dir) / "popular_words")
     chosen = [row.word for row in sorted(stored.collect())]
     _log.info("Popular words by slot: %s", chosen)
     return words.word_flags(post_words, chosen)
 
 
-def current_words(raw: RawTables, sentences: int | None = words.OPENING_SENTENCES) -> DataFrame:
-    """The words of every post in its newest version."""
-    return words.post_words(newest_versions(raw.posts, raw.updates), sentences)
-
-
 def _split(raw: RawTables) -> ViewSplit:
     return Views.matching(raw.feed, raw.users, post_inputs(raw.posts)).split()

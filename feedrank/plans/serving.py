@@ -145,7 +145,8 @@ def rehearse_publishing(
     """Try every publishing mode on a target without these tables, and count the rows after each step.
 
     The steps create the tables, append to them, are refused, and replace them, which leaves one
-    copy. The default target is a new namespace in the session's catalog.
+    copy. If a table is already there, the job stops without touching it. The default target is a
+    new namespace in the session's catalog.
     """
     target = target or Catalog.create(f"feedrank_{uuid.uuid4().hex}", output_folder(spark, None))
     built = ServingTables.build(RawTables(spark, data_dir), embeddings=False)
@@ -156,6 +157,8 @@ def rehearse_publishing(
             tables.publish(target, names, mode)
             outcome = "written"
         except TableExistsError:
+            if step == 1:
+                raise
             outcome = "refused"
         for name, size in row_counts(ServingTables.load(target, names)._asdict()).collect():
             report.append({"step": step, "table_name": name, "mode": mode, "outcome": outcome, "row_count": size})

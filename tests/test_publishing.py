@@ -81,6 +81,14 @@ def test_every_mode_works_on_every_target(spark, odd_dir, target):
         assert_same_rows(loaded, query(odd_dir, sql))
 
 
+def test_rehearsal_leaves_tables_in_use_alone(spark, odd_dir, tables, folder):
+    target = Warehouse(folder)
+    tables.publish(target)
+    with pytest.raises(TableExistsError):
+        serving.rehearse_publishing(spark, odd_dir, target)
+    assert all(len((folder / name).names()) == 1 for name in TableNames())
+
+
 def test_publishing_replaces_by_default(spark, odd_dir, folder):
     for _ in range(2):
         sizes = serving.publish_serving_tables(spark, odd_dir, Warehouse(folder))

@@ -174,7 +174,7 @@ def test_cut_off_ensemble_equals_a_shorter_fit(trainer, small_models, odd_split)
 
 def test_loss_is_the_mean_of_the_class_means(trainer, small_models, odd_split):
     def balanced_loss(views):
-        scored = small_models[2].score(views).toPandas()
+        scored = small_models[2].score(views).select("target", "score").toPandas()
         liked = scored.target == 1
         return (-np.log(scored.score[liked]).mean() - np.log(1 - scored.score[~liked]).mean()) / 2
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from feedrank.functions.numbers import scaled_up
 from feedrank.operators import activity, likes, log_lines, metrics, profiling, quantiles, words
 from feedrank.plans import ingestion_sql
-from feedrank.schemas import FEED, LOG_LINES
+from feedrank.schemas import FEED, LOG_LINES, POST_UPDATES, POSTS
 from feedrank.sources.inputs import RawTables
 from tests.odd_tables import BROKEN_LINES
 from tests.support import assert_same_rows, at, frame, query, tuples
@@ -100,7 +100,8 @@ def test_quota_arithmetic_does_not_overflow(spark):
     ],
 )
 def test_opening_words(spark, text, expected):
-    assert words.post_words(frame(spark, [(1, text)], "post_id long, text string")).first().words == expected
+    posts, updates = frame(spark, [(1, text, None)], POSTS), frame(spark, [], POST_UPDATES)
+    assert words.current_words(posts, updates).first().words == expected
 
 
 def test_each_broken_line_gets_its_first_reason(spark):
