@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.sql import DataFrame
 
-from feedrank.concurrency import side_by_side
+from feedrank.concurrency import side_by_side, together
 from feedrank.ml.encoders import OneHotEncoder, TargetEncoder
 from feedrank.ml.stages import Stage, TableModel
 from feedrank.operators.activity import with_statistics
@@ -56,22 +56,17 @@ class Features(NamedTuple):
         cls, train: Views, inputs: Sequence[str], target_encoded: Sequence[str] = (), one_hot: Sequence[str] = ()
     ) -> Features:
         """Fit the stages that fill `inputs`, encode the named categories and add the statistics."""
-        counted = {USER_INPUTS: train.per_user(), POST_INPUTS: train.per_post()}
 
-        def fit_side(side: tuple[str, ...]) -> PipelineModel:
-            def own(columns: Sequence[str]) -> list[str]:
-                return [name for name in columns if name in side and name in inputs]
+        def fit_side(counted: DataFrame, side: Sequence[str]) -> PipelineModel:
+            own_inputs = [name for name in inputs if name in side]
+            return _pipeline(own_inputs, target_encoded, one_hot).fit(materialize(counted))
 
-            stages = [FillMissing(inputCols=[name for name in own(inputs) if name not in USER_STATISTICS])]
-            if own(one_hot):
-                stages.append(OneHotEncoder(inputCols=own(one_hot)))
-            if own(target_encoded):
-                stages.append(TargetEncoder(inputCols=own(target_encoded)))
-            if own(USER_STATISTICS):
-                stages.append(UserStatistics(outputCols=own(USER_STATISTICS)))
-            return Pipeline(stages=stages).fit(materialize(counted[side]))
-
-        return cls(*side_by_side(train.log.sparkSession, fit_side, counted))
+        users, posts = together(
+            train.log.sparkSession,
+            lambda: fit_side(train.per_user(), USER_INPUTS),
+            lambda: fit_side(train.per_post(), POST_INPUTS),
+        )
+        return cls(users, posts)
 
     def encode(self, users: DataFrame, posts: DataFrame) -> list[DataFrame]:
         """Both tables with their features, computed once."""
@@ -88,3 +83,15 @@ def inputs_without(*omitted: str) -> tuple[str, ...]:
     if unknown:
         raise ValueError(f"Cannot switch off unknown inputs: {', '.join(unknown)}")
     return tuple(name for name in MODEL_INPUTS if name not in omitted)
+
+
+def _pipeline(inputs: Sequence[str], target_encoded: Sequence[str], one_hot: Sequence[str]) -> Pipeline:
+    """The stages for the inputs of one side. A stage without a column to work on is left out."""
+    stages = [FillMissing(inputCols=[name for name in inputs if name not in USER_STATISTICS])]
+    if columns := [name for name in one_hot if name in inputs]:
+        stages.append(OneHotEncoder(inputCols=columns))
+    if columns := [name for name in target_encoded if name in inputs]:
+        stages.append(TargetEncoder(inputCols=columns))
+    if columns := [name for name in USER_STATISTICS if name in inputs]:
+        stages.append(UserStatistics(outputCols=columns))
+    return Pipeline(stages=stages)

@@ -43,6 +43,7 @@ _log = logging.getLogger(__name__)
 
 
 def boosted_trees(depth: int = DEPTH, trees: int = TREES) -> GBTClassifier:
+    """The seeded default classifier, which weighs examples by the column `weight`."""
     return GBTClassifier(maxDepth=depth, maxIter=trees, stepSize=LEARNING_RATE, weightCol="weight", seed=SEED)
 
 

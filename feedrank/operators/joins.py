@@ -29,6 +29,7 @@ def is_small(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For joins whose other side is too costly to probe for hot keys. A large table is left to Spark."""
     return F.broadcast(table) if is_small(table) else table
 
 

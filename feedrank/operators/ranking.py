@@ -66,7 +66,11 @@ def best_unliked(
 
 
 def stand_in_score(users: pd.DataFrame, posts: pd.DataFrame) -> np.ndarray:
-    """A fixed formula of ids, `age` and `length`, for trying out ranking without a model."""
+    """A `PairScorer` for trying out ranking without a model. It differs by user and produces ties.
+
+    The score is (age * 37 + length + (user_id + 1) * post_id) mod 1009, divided by 1009. Each
+    term is reduced first, so 64-bit ids cannot overflow.
+    """
     modulus = 1009
     user_id, age = (users[name].fillna(0).to_numpy(np.int64)[:, None] % modulus for name in ("user_id", "age"))
     post_id, length = (posts[name].fillna(0).to_numpy(np.int64) % modulus for name in ("post_id", "length"))

@@ -26,6 +26,7 @@ def with_status(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The requests that cannot be answered, each with its `status`."""
     return checked.where(F.col("status") != "ok")
 
 

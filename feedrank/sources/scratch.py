@@ -47,6 +47,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for rows whose partitions and order must stay exactly as they are."""
+    # Makes sure that the context has a checkpoint folder, and that it is a shared one.
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

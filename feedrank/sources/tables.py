@@ -54,6 +54,7 @@ class Table:
             self._commit(rows, "append", label or "rows")
 
     def has(self, label: str) -> bool:
+        """Whether a write with this label has completed."""
         return any(part.label == label and part.folder.is_complete() for part in self._parts())
 
     def labels(self) -> list[str]:
