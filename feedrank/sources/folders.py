@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -34,9 +35,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def write_file(self, name: str, content: bytes) -> None:
+        file_system, path = (self / name)._hadoop()
+        with closing(file_system.create(path)) as stream:
+            stream.write(content)
+
     def mark_complete(self) -> None:
-        file_system, marker = (self / _COMPLETE_MARKER)._hadoop()
-        file_system.create(marker).close()
+        self.write_file(_COMPLETE_MARKER, b"")
 
     def is_complete(self) -> bool:
         return (self / _COMPLETE_MARKER).exists()

@@ -52,6 +52,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def distribute(spark: SparkSession, content: bytes) -> str:
+    """Give every executor, present or future, a local file with `content`; returns its `SparkFiles` name."""
+    name = uuid.uuid4().hex
+    folder = _scratch_folder(spark)
+    folder.write_file(name, content)
+    spark.sparkContext.addFile((folder / name).path)
+    return name
+
+
 def _scratch_folder(spark: SparkSession) -> Folder:
     """This application's own folder for intermediate results, which goes when the application ends."""
     application = spark.sparkContext.applicationId
