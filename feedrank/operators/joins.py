@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.functions.numbers import look_up
+from feedrank.schemas import SchemaError
 from feedrank.session import shuffle_partitions
 from feedrank.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def is_small(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """For joins whose other side is too costly to probe for hot keys. A large table is left to Spark."""
+    """For joins whose other side has no hot key. A large table is left to Spark."""
     return F.broadcast(table) if is_small(table) else table
 
 
@@ -44,6 +45,13 @@ def lookup_join(
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides to hash alike")
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, probe)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """`lookup_join` by shuffle whatever the size of the table, for one that must not pass through one machine."""
     salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salt_count(rows if probe is None else probe, keys)
     # Salting by input partition also parts identical rows, and is the same on a retried task.
     rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
@@ -51,6 +59,25 @@ def lookup_join(
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join_once(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup_join` for rows too costly to compute twice. They are written down if hot keys must be counted."""
+    return lookup_join(rows if is_small(table) else materialize(rows), table, keys, how)
+
+
+def one_row_per(table: DataFrame, key: str) -> DataFrame:
+    """The table without exact copies of rows. Different rows with one key are refused, as neither can win."""
+
+    def repeated_keys(rows: DataFrame) -> list:
+        return [row[key] for row in rows.groupBy(key).count().where(F.col("count") > 1).take(3)]
+
+    if not repeated_keys(table):
+        return table
+    table = materialize(table.distinct())
+    if conflicts := repeated_keys(table):
+        raise SchemaError(f"Different rows share a {key}, for example {', '.join(map(str, conflicts))}")
+    return table
+
+
 def with_match_flag(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Add whether `table` has the row's key.
 
