@@ -6,20 +6,24 @@ that sum surges from nothing and ends where it dives back, and the text of the h
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 
 from feedrank.llm.batches import readable, sliced_udf
-from feedrank.llm.markup import Line, strip_markup
+from feedrank.llm.markup import Box, Line, strip_markup
+
+WINDOW = 3
+SURGE = 100
 
 # How many times its length a region weighs if it lies in an article element, and if the headline leads it.
 _ARTICLE_WEIGHT = 100
 _HEADLINE_WEIGHT = 4
 
 
-def main_text(html: Column | str, window: int = 2, surge: int = 100) -> Column:
+def main_text(html: Column | str, window: int = WINDOW, surge: int = SURGE) -> Column:
     """The article of a whole page: its blocks in order, joined by line feeds.
 
     Character references are decoded, and white space within a block becomes one space. Scripts, styles,
@@ -37,45 +41,55 @@ def main_text(html: Column | str, window: int = 2, surge: int = 100) -> Column:
     return sliced_udf(extract, "string")(readable(html))
 
 
-def article_of(html: str, window: int, surge: int) -> str:
-    regions = list(_regions(strip_markup(html, window), window))
+def article_of(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
+    """`main_text` of one page."""
+    regions = list(_regions(strip_markup(html), window))
     if not regions:
         return ""
-    headlines = [_headline_before(regions, number) for number in range(len(regions))]
-    main = max(range(len(regions)), key=lambda number: _weight(headlines[number] + regions[number][1]))
-    body = max(regions[main][1], key=lambda line: line.plain_length)
-    kept = [
-        number
-        for number, (peak, lines) in enumerate(regions)
-        if number == main or peak >= surge and max(lines, key=lambda line: line.plain_length).box == body.box
-    ]
-    lines = [*headlines[kept[0]], *(line for number in kept for line in regions[number][1])]
-    return "\n".join(line.text for line in lines)
-
-
-def _regions(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]]]:
-    """The highest sum and the lines between each surge and the dive after it."""
-    page: list[Line | None] = [None] * (window - 1)
-    for line in lines:
-        page += [None] * min(line.blanks, window) + [line] * (not line.is_furniture)
-    totals = [*accumulate((line.plain_length if line else 0 for line in [*page, *[None] * window]), initial=0)]
+    headlines = [[], *(_headline_above(above, region) for above, region in pairwise(regions))]
+    main = max(range(len(regions)), key=lambda number: _weight(headlines[number] + regions[number].lines))
+    box = regions[main].box
+    alike = [main, *(number for number, region in enumerate(regions) if region.box == box and region.surges(surge))]
+    between = regions[min(alike) : max(alike) + 1]
+    kept = [line for region in between if region.box == box or region.box.depth > box.depth for line in region.lines]
+    return "\n".join(line.text for line in headlines[min(alike)] + kept)
+
+
+class _Region(NamedTuple):
+    """The lines between a surge and the dive after it, and the highest sum over them."""
+
+    lines: list[Line]
+    peak: int
+
+    @property
+    def box(self) -> Box:
+        return self.lines[0].box
+
+    def surges(self, least_sum: int) -> bool:
+        return self.peak >= least_sum or self.lines[0].is_title or self.lines[0].in_article
+
+
+def _regions(lines: list[Line], window: int) -> Iterator[_Region]:
+    # As in a page's source, the stripped tags at the border of a box leave blank lines.
+    blanks: list[Line | None] = [None] * window
+    page = blanks + [row for line in lines for row in blanks * line.after_border + [line]]
+    totals = [*accumulate((line.length if line else 0 for line in page + blanks), initial=0)]
     sums = [totals[start + window] - totals[start] for start in range(len(page))]
     for is_dense, run in groupby(range(len(page)), lambda start: sums[start] > 0):
         if is_dense:
             starts = list(run)
             # The first window has its text in its last line, and the last window in its first.
             surge_point, dive_point = starts[0] + window - 1, starts[-1] + 1
-            yield max(sums[start] for start in starts), [line for line in page[surge_point:dive_point] if line]
+            yield _Region(page[surge_point:dive_point], max(sums[start] for start in starts))
 
 
-def _headline_before(regions: list[tuple[int, list[Line]]], number: int) -> list[Line]:
+def _headline_above(above: _Region, region: _Region) -> list[Line]:
     """The headline that stands in a box of its own just above a region that has none."""
-    above, lines = regions[number - 1][1] if number else [], regions[number][1]
-    if any(line.is_title for line in lines):
+    if any(line.is_title for line in region.lines):
         return []
-    return [line for line in above[-1:] if line.is_title and line.in_article == lines[0].in_article]
+    return [line for line in above.lines[-1:] if line.is_title and line.in_article == region.lines[0].in_article]
 
 
 def _weight(lines: list[Line]) -> int:
-    length = sum(line.plain_length * (_ARTICLE_WEIGHT if line.in_article else 1) for line in lines)
+    length = sum(line.length * (_ARTICLE_WEIGHT if line.in_article else 1) for line in lines)
     return length * (_HEADLINE_WEIGHT if any(line.is_title for line in lines) else 1)

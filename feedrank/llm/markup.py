@@ -9,12 +9,15 @@ from typing import NamedTuple
 
 # HTML elements by what they do to the text around and inside them.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_LAYOUT = frozenset("body center div section table".split())
+_LAYOUT = frozenset("body center div section td".split())
 _ARTICLE = frozenset("article main".split())
-_FURNITURE = frozenset("aside dialog fieldset footer form header menu nav".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_FURNITURE = frozenset("aside dialog fieldset footer header menu nav".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
+)
 _TEXT_BLOCKS = frozenset(
-    "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary td th tr ul".split()
+    """address blockquote br caption dd details dl dt figcaption figure form h1 h2 h3 h4 h5 h6 hr li ol p pre summary
+    table th tr ul""".split()
 )
 _BLOCKS = _LAYOUT | _ARTICLE | _FURNITURE | _TEXT_BLOCKS
 _ENDED_BY_SIBLING = frozenset("dd dt li p td th tr".split())
@@ -30,113 +33,135 @@ _FURNITURE_NAMES = frozenset(
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read very long ones.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
+_LINK_SHARE = 0.6
+
+
+class Box(NamedTuple):
+    """A layout element that holds blocks. Siblings of one class, or sections, have the same `kind`."""
+
+    kind: int
+    depth: int
 
 
 class Line(NamedTuple):
     """The text of one block."""
 
     text: str
-    # How much of the text is outside links.
-    plain_length: int
-    # The blank lines that tags of the layout have left since the previous line.
-    blanks: int
-    # A hash of the names and classes of the layout elements around it, the same for boxes that are alike.
-    box: int
+    # How much of it is prose: none of a line that consists mostly of links.
+    length: int
+    box: Box
+    # Whether the border of a box lies between this line and the one before.
+    after_border: bool
     is_title: bool
     in_article: bool
-    is_furniture: bool
+    in_form: bool
 
 
 class _Element(NamedTuple):
     """An open element, with what it passes on to its content."""
 
     tag: str = ""
-    box: int = 0
+    classes: str | None = None
     is_unseen: bool = False
     is_furniture: bool = False
     is_article_header: bool = False
     in_article: bool = False
+    in_form: bool = False
     is_link: bool = False
     is_title: bool = False
 
 
-def strip_markup(html: str, article_blanks: int) -> list[Line]:
-    """The visible lines of a page in order. The border of an article leaves `article_blanks` blank lines."""
-    stripper = _Stripper(article_blanks)
+def strip_markup(html: str) -> list[Line]:
+    """The lines of a page in order, without those that are hidden or marked as its furniture."""
+    stripper = _Stripper()
     # Marked sections are no part of HTML, and some versions of the parser fail on them.
-    stripper.feed(html.replace("<![", "<! ["))
+    stripper.feed(_ENDLESS_REFERENCE.sub("&#xFFFD", html.replace("<![", "<! [")))
     stripper.close()
     stripper.end_line()
-    return stripper.lines
+    # Some frameworks wrap the whole page in a form, which then holds the headline.
+    is_wrapped = any(line.in_form and line.is_title for line in stripper.lines)
+    return [line for line in stripper.lines if is_wrapped or not line.in_form]
 
 
 class _Stripper(HTMLParser):
-    def __init__(self, article_blanks: int):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._article_blanks = article_blanks
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
+        self._boxes = [Box(0, 0)]
         self._runs: list[tuple[str, _Element]] = []
-        self._blanks = 0
+        self._after_border = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
+            self._begin_box()
             self.end_line()
             innermost = self._open[-1].tag
             if innermost == "p" and tag != "br" or innermost == tag and tag in _ENDED_BY_SIBLING:
                 self.handle_endtag(innermost)
         if tag not in _VOID:
-            self._cross_border(tag)
             self._open.append(_inside(self._open[-1], tag, dict(attrs)))
             self._open_tags[tag] += 1
+        if tag in _ARTICLE:
+            self._begin_box()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         closed = None
         while closed != tag and self._open_tags[tag]:
+            if self._boxes[-1].depth == len(self._open):
+                self._boxes.pop()
+                self._after_border = True
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
-            self._cross_border(closed)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
-            self._runs.append((data, self._open[-1]))
+        element = self._open[-1]
+        if not element.is_unseen and not element.is_furniture:
+            self._runs.append((data, element))
 
     def end_line(self) -> None:
         runs, self._runs = self._runs, []
-        is_furniture = all(element.is_furniture for text, element in runs if not text.isspace())
-        runs = [(text, element) for text, element in runs if is_furniture or not element.is_furniture]
         if line := " ".join("".join(text for text, _ in runs).split()):
-            linked = sum(len(" ".join(text.split())) + 1 for text, element in runs if element.is_link)
             first = next(element for text, element in runs if text.strip())
-            place = (first.box, first.is_title, first.in_article, is_furniture)
-            self.lines.append(Line(line, max(0, len(line) - linked), self._blanks, *place))
-            self._blanks = 0
+            linked = sum(len(" ".join(text.split())) for text, element in runs if element.is_link)
+            length = len(line) if first.is_title or linked < _LINK_SHARE * len(line) else 0
+            place = (self._boxes[-1], self._after_border, first.is_title, first.in_article, first.in_form)
+            self.lines.append(Line(line, length, *place))
+            self._after_border = False
 
-    def _cross_border(self, tag: str) -> None:
-        """Count the blank lines that a tag leaves. Inside an article, boxes only style the text."""
-        if tag in _ARTICLE:
-            self._blanks += self._article_blanks
-        elif tag in _LAYOUT and not self._open_tags["article"]:
-            self._blanks += 1
+    def _begin_box(self) -> None:
+        """Take the innermost element for a box, now that it is known to be more than a paragraph.
+
+        Layout elements inside an article only style its text.
+        """
+        element, outer = self._open[-1], self._boxes[-1]
+        is_box = element.tag in _ARTICLE or element.tag in _LAYOUT and not self._open_tags["article"]
+        if is_box and outer.depth < len(self._open) and not element.is_unseen and not element.is_furniture:
+            name = element.classes or element.tag == "section" or self.getpos()
+            self._boxes.append(Box(hash((outer.kind, element.tag, name)), len(self._open)))
+            self._after_border = True
 
 
 def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))}
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    is_named_furniture = tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_NAMES)
+    is_named_furniture = tag not in ("html", "body") and not words.isdisjoint(_FURNITURE_NAMES)
     # Of an article's own header, only the headline belongs to its text.
-    is_headline = tag == "h1" and parent.is_article_header
+    is_content = tag == "main" or tag == "h1" and parent.is_article_header
     return _Element(
-        tag,
-        hash((parent.box, tag, attributes.get("class"))) if tag in _LAYOUT or tag in _ARTICLE else parent.box,
-        parent.is_unseen or tag in _UNSEEN or is_hidden,
-        (parent.is_furniture or tag in _FURNITURE or is_named_furniture) and not is_headline,
-        parent.is_article_header or tag == "header" and parent.in_article and not parent.is_furniture,
-        parent.in_article or tag in _ARTICLE or attributes.get("role") in _ARTICLE,
-        parent.is_link or tag == "a" and "href" in attributes,
-        parent.is_title or tag == "h1",
+        tag=tag,
+        classes=attributes.get("class"),
+        is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden,
+        is_furniture=(parent.is_furniture or tag in _FURNITURE or is_named_furniture) and not is_content,
+        is_article_header=parent.is_article_header or tag == "header" and parent.in_article and not parent.is_furniture,
+        in_article=parent.in_article or tag in _ARTICLE or attributes.get("role") in _ARTICLE,
+        in_form=parent.in_form or tag == "form",
+        is_link=parent.is_link or tag == "a" and "href" in attributes,
+        is_title=parent.is_title or tag == "h1",
     )
