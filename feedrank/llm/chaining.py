@@ -13,7 +13,7 @@ GAP_COST = 0.25
 LONGEST_EDIT = 8
 
 # Matches on either side of an insertion can overlap, where the inserted words echo their neighbours.
-_OVERLAP = 3
+OVERLAP = 3
 
 
 class Match(NamedTuple):
@@ -74,7 +74,7 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     later. A sweep along the document offers each ended match to a Fenwick tree over source positions, where
     a later match finds its best predecessor with one query.
     """
-    ends = [(match.start + match.length - _OVERLAP, match.source_start + match.length - _OVERLAP) for match in matches]
+    ends = [(match.start + match.length - OVERLAP, match.source_start + match.length - OVERLAP) for match in matches]
     source_ends = sorted({source_end for _, source_end in ends})
     waiting = sorted(range(len(matches)), key=ends.__getitem__, reverse=True)
     tree = PrefixMaxima(len(source_ends), (float("-inf"), -1))

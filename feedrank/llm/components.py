@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.operators.joins import lookup_join
+from feedrank.operators.joins import salted_join
 from feedrank.sources.scratch import materialize
 
 LINKS = "doc_id long, linked_id long"
@@ -63,13 +63,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each document's larger neighbours to its least one."""
     least = _least_neighbours(links).withColumnRenamed("doc_id", "linked_id")
-    moved = lookup_join(links, least, ["linked_id"], "left")
+    moved = salted_join(links, least, ["linked_id"], "left")
     return materialize(moved.select("doc_id", F.coalesce("least", "linked_id").alias("linked_id")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each document and its smaller neighbours to the least of them."""
-    joined = lookup_join(links, _least_neighbours(links), ["doc_id"])
+    joined = salted_join(links, _least_neighbours(links), ["doc_id"])
     ends = joined.select(F.explode(F.array("doc_id", "linked_id")).alias("end"), "least")
     return materialize(_downward(ends, "end", "least"))
 

@@ -18,12 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.llm.batches import binaries, buffers, id_and_text, lists, offsets_of, sliced_udf, text_slices
+from feedrank.llm.batches import binaries, buffers, id_and_text, lists, offsets_of, readable, sliced_udf, text_slices
 from feedrank.llm.components import LINKS, connected_components, star_links
 from feedrank.llm.hashing import rolling_hashes, without_repeats, word_hashes
 from feedrank.llm.holders import HOLDINGS, holdings, with_first_holder
 from feedrank.llm.partenum import SLOT_BITS, PartEnum, slots
-from feedrank.operators.joins import broadcast_if_small, lookup_join
+from feedrank.operators.joins import broadcast_if_small, salted_join
 from feedrank.sources.scratch import materialize
 
 # A shingle counts towards being common wherever so many documents of one slice of text hold it.
@@ -66,35 +66,38 @@ def jaccard_classes(
     summaries = materialize(texts.mapInArrow(join.summarize, _SUMMARIES))
     linkable = summaries.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     originals = materialize(linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("linked_id")))
-    copies = lookup_join(linkable, originals, ["digest", "n_shingles"]).select("doc_id", "linked_id")
+    copies = salted_join(linkable, originals, ["digest", "n_shingles"]).select("doc_id", "linked_id")
 
     members = join.members(texts, _common_slots(summaries), originals.withColumnRenamed("linked_id", "doc_id"))
     sets = join.sets(texts, members)
     blocks = materialize(members.groupBy("pivot").agg(block.count(F.sum("load")).alias("blocks")))
-    members = lookup_join(members, blocks, ["pivot"])
+    members = salted_join(members, blocks, ["pivot"])
     stars = connected_components(copies.union(join.links(members.withColumn("tile", _block_among("blocks")), sets)))
     if not blocks.where(F.col("blocks") > 1).isEmpty():
         tiles = join.open_tiles(members.where(F.col("blocks") > 1), stars)
         stars = connected_components(stars.union(join.links(tiles, sets)))
-    classes = summaries.join(broadcast_if_small(stars), "doc_id", "left")
+    classes = summaries.join(stars, "doc_id", "left")
     return classes.select("doc_id", "n_shingles", F.coalesce("linked_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each class of `jaccard_classes`, with the least id, and all rows without an id."""
+    """Keep one row of each class of `jaccard_classes`, with the least id, and all rows without an id.
+
+    Of rows that share that id, the one with the greatest text stays. All columns are kept.
+    """
     classes = jaccard_classes(docs, shingle_words, threshold).dropna()
     verdicts = materialize(
         classes.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays"))
         .count()
         .where(~F.col("stays") | (F.col("count") > 1))
     )
-    kept = docs.join(broadcast_if_small(verdicts.select("doc_id")), "doc_id", "left_anti")
-    repeated_ids = verdicts.where("stays").select("doc_id")
-    if not repeated_ids.isEmpty():
-        repeated = docs.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi")
-        one_each = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row"))
-        kept = kept.unionByName(one_each.select("row.*"))
-    return kept.to(docs.schema)
+    kept = docs.join(broadcast_if_small(verdicts), docs["doc_id"] == verdicts["doc_id"], "left_anti")
+    repeated_ids = verdicts.where("stays")
+    if repeated_ids.isEmpty():
+        return kept
+    repeated = docs.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi")
+    one_each = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), readable("text")).alias("row"))
+    return kept.unionByName(one_each.select("row.*"))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -156,12 +159,12 @@ class _Join:
             sets = shingle_sets(column, self.shingle_words)
             return binaries(np.concatenate(sets), offsets_of([len(found) for found in sets]))
 
-        wanted = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+        wanted = texts.join(broadcast_if_small(materialize(members.select("doc_id").distinct())), "doc_id", "left_semi")
         return materialize(wanted.distinct().select("doc_id", sliced_udf(shingles, "binary")("text").alias("shingles")))
 
     def open_tiles(self, members: DataFrame, stars: DataFrame) -> DataFrame:
         """Deal the members into a `tile` for each pair of blocks between which a link could still be new."""
-        known = members.join(broadcast_if_small(stars), "doc_id", "left")
+        known = members.join(stars, "doc_id", "left")
         known = materialize(known.select("doc_id", "pivot", "load", F.coalesce("linked_id", "doc_id").alias("component")))
         layout = materialize(
             known.groupBy("pivot", "component")
@@ -177,7 +180,7 @@ class _Join:
         is_main, open_blocks = F.col("component") == F.col("main"), F.col("open_blocks")
         own = F.when(is_main, open_blocks + _block_among("main_blocks")).otherwise(_block_among("open_blocks"))
         partners = F.when(is_main, open_blocks).otherwise(open_blocks + F.col("main_blocks"))
-        paired = lookup_join(known, layout, ["pivot"]).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        paired = salted_join(known, layout, ["pivot"]).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         return paired.withColumn("tile", F.shiftleft(F.least(own, "other"), 32) + F.greatest(own, "other"))
 
     def links(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:

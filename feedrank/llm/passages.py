@@ -22,7 +22,7 @@ from feedrank.llm.batches import binaries, id_and_text, offsets_of, readable, sl
 from feedrank.llm.chaining import Alignment, Match, align_chain, chains, merged_matches
 from feedrank.llm.hashing import rolling_hashes, window_minima, word_hashes
 from feedrank.llm.holders import HOLDINGS, holdings, with_first_holder
-from feedrank.operators.joins import broadcast_if_small, lookup_join
+from feedrank.operators.joins import broadcast_if_small, salted_join
 from feedrank.sources.scratch import materialize
 
 _WORD = re.compile(r"[^ \t-\r]+")
@@ -86,7 +86,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     margin = 2 * rule.min_words
     own = chained.join(words, "doc_id").withColumns(_around_chain("words", "start", margin))
     sources = words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source"))
-    both = lookup_join(own, sources, ["source_id"], probe=chained)
+    both = salted_join(own, sources, ["source_id"], probe=chained)
     return _aligned(both.withColumns(_around_chain("source", "source_start", margin)), rule)
 
 
