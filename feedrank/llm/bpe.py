@@ -8,7 +8,7 @@ Ids are kept packed, as a binary of little-endian unsigned 32-bit integers.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -20,14 +20,11 @@ from pyspark.sql import functions as F
 
 from feedrank.llm.batches import binaries, buffers, readable, sliced_udf, text_slices
 from feedrank.llm.transducer import Transducer, compile_transducer
-from feedrank.llm.vocabulary import Vocabulary
+from feedrank.llm.vocabulary import ID_TYPE, Vocabulary
 from feedrank.sources.scratch import distribute, materialize
 
-ID_TYPE = np.dtype("<u4")
 LONGEST_LEXICON_WORD = 48
 
-_REMEMBERED_WORDS = 100_000
-
 
 @dataclass(frozen=True)
 class Encoder:
@@ -35,7 +32,6 @@ class Encoder:
 
     vocabulary: Vocabulary
     lexicon_file: str
-    _merged: dict[bytes, bytes] = field(default_factory=dict, repr=False)
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of the whole text; none for a null or empty one.
@@ -49,18 +45,12 @@ class Encoder:
         words = words.dictionary_encode()
         known, ids = self._lexicon.look_up(words.dictionary)
         unseen = np.flatnonzero(~known)
-        merged = pa.array([self._merge(word) for word in words.dictionary.take(unseen).to_pylist()], pa.binary())
+        merged = self.vocabulary.merge(words.dictionary.take(unseen))
         places = np.arange(len(ids))
         places[unseen] = len(ids) + np.arange(len(unseen))
         data, offsets = buffers(pa.concat_arrays([ids, merged]).take(places[words.indices.to_numpy()]))
         return binaries(data, offsets[text_offsets])
 
-    def _merge(self, word: bytes) -> bytes:
-        ids = self._merged.get(word) or np.array(self.vocabulary.merge(word), ID_TYPE).tobytes()
-        if len(self._merged) < _REMEMBERED_WORDS and len(word) <= LONGEST_LEXICON_WORD:
-            self._merged[word] = ids
-        return ids
-
     @cached_property
     def _lexicon(self) -> Transducer:
         return Transducer.open(SparkFiles.get(self.lexicon_file))
@@ -77,9 +67,6 @@ def build_encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int =
             words, _ = vocabulary.split(batch["text"])
             yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "uses"])
 
-    def merge(words: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.merge(word) for word in words.to_pylist()], pa.list_(pa.int32()))
-
     counts = materialize(
         docs.select(readable("text").alias("text"))
         .mapInArrow(count, "word binary, uses long")
@@ -89,8 +76,9 @@ def build_encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int =
         .where(F.col("uses") > 1)
     )
     frequent = counts.where(F.col("uses") > _most_uses_left_out(counts, lexicon_words))
-    lexicon = frequent.select("word", sliced_udf(merge, "array<int>")("word").alias("ids")).toArrow()
-    image = compile_transducer(zip(lexicon["word"].to_pylist(), (tuple(ids.as_py()) for ids in lexicon["ids"])))
+    lexicon = frequent.select("word", sliced_udf(vocabulary.merge, "binary")("word").alias("ids")).toArrow()
+    outputs = (tuple(np.frombuffer(ids, ID_TYPE).tolist()) for ids in lexicon["ids"].to_pylist())
+    image = compile_transducer(zip(lexicon["word"].to_pylist(), outputs))
     return Encoder(vocabulary, distribute(docs.sparkSession, image))
 
 

@@ -19,7 +19,7 @@ from feedrank.llm.passages import cut_repeated_passages
 from feedrank.llm.quality import fit_quality_model
 from feedrank.llm.search import quantized, top_k
 from feedrank.llm.toxicity import fit_toxicity_model
-from feedrank.llm.vocabulary import Vocabulary
+from feedrank.llm.vocabulary import ID_TYPE, Vocabulary
 
 SEPARATOR_ID = 0
 DECISION_SCORE = 0.5
@@ -52,7 +52,7 @@ def load_vocabulary(tokenizer_file: str | None = None) -> Vocabulary:
 def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 1024) -> DataFrame:
     """Encode every text, close it with `SEPARATOR_ID` and pack it. A null text is that id alone."""
     encoder = bpe.build_encoder(docs, load_vocabulary(tokenizer_file))
-    ids = F.concat(encoder.encode("text"), F.lit(SEPARATOR_ID.to_bytes(bpe.ID_TYPE.itemsize, "little")))
+    ids = F.concat(encoder.encode("text"), F.lit(SEPARATOR_ID.to_bytes(ID_TYPE.itemsize, "little")))
     pieces = pack_sequences(docs.select("doc_id", ids.alias("ids")), capacity)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedrank.llm.bpe import ID_TYPE
 from feedrank.llm.differencing import fit
+from feedrank.llm.vocabulary import ID_TYPE
 
 PIECES = pa.schema(
     [(name, pa.int64()) for name in ("sequence_id", "offset", "doc_id", "doc_tokens", "start", "length")]

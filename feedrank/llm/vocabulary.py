@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary: how it cuts a text into words, and how it merges one word into ids."""
+"""A byte-level BPE vocabulary: how it cuts a text into words, and how it merges words into ids."""
 
 from __future__ import annotations
 
@@ -11,12 +11,17 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from feedrank.llm.batches import binaries, buffers
+from feedrank.llm.batches import binaries, buffers, offsets_of
 from feedrank.llm.hashing import code_points
 
+ID_TYPE = np.dtype("<u4")
+
+_LONGEST_MATRIX_WORD = 48
 _LETTER, _NUMBER, _SYMBOL, _SPACE = range(4)
 # The English endings that byte-level tokenizers keep as words of their own.
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
@@ -78,8 +83,44 @@ class Vocabulary:
         cuts = np.flatnonzero(starts)
         return binaries(data, cuts), np.searchsorted(cuts, offsets)
 
-    def merge(self, word: bytes) -> list[int]:
-        """The ids of one word: its bytes, merged pair by pair, lowest rank and then leftmost first."""
+    def merge(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word: its bytes, merged pair by pair, lowest rank and then leftmost first."""
+        data, offsets = buffers(words)
+        lengths = np.diff(offsets)
+        is_special = pc.is_in(words, pa.array(self.special, pa.binary())).to_numpy(zero_copy_only=False)
+        is_single = is_special | (lengths > _LONGEST_MATRIX_WORD)
+        ids = self._merge_together(data, offsets, np.where(is_single, 0, lengths))
+        for word in np.flatnonzero(is_single).tolist():
+            merged = self._merge_one(words[word].as_py())
+            ids[offsets[word] : offsets[word] + len(merged)] = merged
+        return binaries(ids[ids >= 0].astype(ID_TYPE), offsets_of(ids >= 0)[offsets])
+
+    def _merge_together(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The ids of short words in place of their first bytes, and -1 in place of the others.
+
+        Words with equally many symbols are the rows of a matrix. Each makes its best merge, or is finished,
+        and then joins the words that were one symbol shorter from the start.
+        """
+        ids, byte_ids = np.full(len(data), -1), np.array(self.byte_ids)
+        words, symbols = np.empty(0, np.int64), np.empty(0, np.int64)
+        for width in range(lengths.max(initial=0), 0, -1):
+            columns, joining = np.arange(width), np.flatnonzero(lengths == width)
+            words = np.append(words, joining)
+            symbols = np.append(symbols, byte_ids[data[starts[joining, None] + columns]]).reshape(-1, width)
+            pairs = symbols[:, :-1] * len(self.tokens) + symbols[:, 1:]
+            ranks = np.full(symbols.shape, -1)
+            ranks[:, :-1] = self._pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
+            # Read as unsigned, the -1 of a pair that never merges is the highest rank.
+            places = ranks.view(np.uint64).argmin(axis=1, keepdims=True)
+            best = np.take_along_axis(ranks, places, axis=1)
+            finished = best[:, 0] < 0
+            ids[starts[words[finished], None] + columns] = symbols[finished]
+            np.put_along_axis(symbols, places, self.merges[best, 2], axis=1)
+            words, symbols = words[~finished], symbols[(columns != places + 1) & (best >= 0)]
+        return ids
+
+    def _merge_one(self, word: bytes) -> list[int]:
+        """The ids of a word of any length, by a heap of its pairs."""
         if word in self.special:
             return [self.special[word]]
         ranks = self._ranks
@@ -117,6 +158,10 @@ class Vocabulary:
         kinds[:0x80] = [_kind_of(chr(point)) for point in range(0x80)]
         return kinds
 
+    @cached_property
+    def _pairs(self) -> pd.Index:
+        return pd.Index(self.merges[:, 0].astype(np.int64) * len(self.tokens) + self.merges[:, 1])
+
     @cached_property
     def _ranks(self) -> dict[tuple[int, int], tuple[int, int]]:
         return {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(self.merges.tolist())}

@@ -17,7 +17,7 @@ from feedrank.llm.vocabulary import Vocabulary
 from tests.llm.corpus import documents, prose, stored
 from tests.support import frame, tuples
 
-FRAGMENTS = [*"'strevmld S1!é中🙂\n\t\x1c\x85\xa0　́²", "  ", "'ll", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = [*"'strevmld S1!é中🙂\n\t\x1c\x85\xa0　́²", "  ", "'ll", "<|endoftext|>", "<|endof", "text|>", "the" * 9]
 ODD_TEXTS = [None, "", " ", "a  b \n c\t\td ", "it's  's '''ll", "x<|endoftext|> y ", "\0﻿🙂", "a" * 50_000]
 
 
@@ -35,7 +35,7 @@ def opened(tmp_path, entries):
 def test_splitting_and_merging_give_the_ids_of_the_library(vocabulary, library_ids, texts):
     found, offsets = vocabulary.split(pa.array(texts))
     for text, (start, stop) in zip(texts, pairwise(offsets), strict=True):
-        assert [i for word in found[start:stop].to_pylist() for i in vocabulary.merge(word)] == library_ids(text)
+        assert unpacked(b"".join(vocabulary.merge(found[start:stop]).to_pylist())) == library_ids(text)
 
 
 @settings(deadline=None)
