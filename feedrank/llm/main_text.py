@@ -48,6 +48,8 @@ def article_of(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
         return ""
     headlines = [[], *(_headline_above(above, region) for above, region in pairwise(regions))]
     main = max(range(len(regions)), key=lambda number: _weight(headlines[number] + regions[number].lines))
+    if headlines[main] and _resumes_after(regions, main, surge):
+        main -= 1
     box = regions[main].box
     alike = [main, *(number for number, region in enumerate(regions) if region.box == box and region.surges(surge))]
     between = regions[min(alike) : max(alike) + 1]
@@ -72,7 +74,7 @@ class _Region(NamedTuple):
 def _regions(lines: list[Line], window: int) -> Iterator[_Region]:
     # As in a page's source, the stripped tags at the border of a box leave blank lines.
     blanks: list[Line | None] = [None] * window
-    page = blanks + [row for line in lines for row in blanks * line.after_border + [line]]
+    page = [row for _, boxed in groupby(lines, lambda line: line.box) for row in [*blanks, *boxed]]
     totals = [*accumulate((line.length if line else 0 for line in page + blanks), initial=0)]
     sums = [totals[start + window] - totals[start] for start in range(len(page))]
     for is_dense, run in groupby(range(len(page)), lambda start: sums[start] > 0):
@@ -87,7 +89,12 @@ def _headline_above(above: _Region, region: _Region) -> list[Line]:
     """The headline that stands in a box of its own just above a region that has none."""
     if any(line.is_title for line in region.lines):
         return []
-    return [line for line in above.lines[-1:] if line.is_title and line.in_article == region.lines[0].in_article]
+    return [line for line in above.lines if line.is_title and line.in_article == region.lines[0].in_article]
+
+
+def _resumes_after(regions: list[_Region], number: int, surge: int) -> bool:
+    """Whether the text of the box above a region surges again below it, which makes the region a part of that."""
+    return any(below.box == regions[number - 1].box and below.peak >= surge for below in regions[number + 1 :][:1])
 
 
 def _weight(lines: list[Line]) -> int:

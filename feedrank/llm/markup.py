@@ -25,10 +25,11 @@ _ENDED_BY_SIBLING = frozenset("dd dt li p td th tr".split())
 # Words by which pages name, in a class, an id or a role, what is not their article.
 _FURNITURE_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar widget""".split()
+    complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 # A class such as `has-sidebar` or `tag-social` describes a wrapper and does not name furniture.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -39,7 +40,7 @@ _LINK_SHARE = 0.6
 
 
 class Box(NamedTuple):
-    """A layout element that holds blocks. Siblings of one class, or sections, have the same `kind`."""
+    """A layout element that has a name or holds blocks. Siblings of one class, or sections, have the same `kind`."""
 
     kind: int
     depth: int
@@ -52,8 +53,6 @@ class Line(NamedTuple):
     # How much of it is prose: none of a line that consists mostly of links.
     length: int
     box: Box
-    # Whether the border of a box lies between this line and the one before.
-    after_border: bool
     is_title: bool
     in_article: bool
     in_form: bool
@@ -63,7 +62,7 @@ class _Element(NamedTuple):
     """An open element, with what it passes on to its content."""
 
     tag: str = ""
-    classes: str | None = None
+    name: str | None = None
     is_unseen: bool = False
     is_furniture: bool = False
     is_article_header: bool = False
@@ -93,7 +92,6 @@ class _Stripper(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._boxes = [Box(0, 0)]
         self._runs: list[tuple[str, _Element]] = []
-        self._after_border = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -105,8 +103,8 @@ class _Stripper(HTMLParser):
         if tag not in _VOID:
             self._open.append(_inside(self._open[-1], tag, dict(attrs)))
             self._open_tags[tag] += 1
-        if tag in _ARTICLE:
-            self._begin_box()
+            if tag in _ARTICLE or self._open[-1].name:
+                self._begin_box()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -115,7 +113,6 @@ class _Stripper(HTMLParser):
         while closed != tag and self._open_tags[tag]:
             if self._boxes[-1].depth == len(self._open):
                 self._boxes.pop()
-                self._after_border = True
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
@@ -130,9 +127,7 @@ class _Stripper(HTMLParser):
             first = next(element for text, element in runs if text.strip())
             linked = sum(len(" ".join(text.split())) for text, element in runs if element.is_link)
             length = len(line) if first.is_title or linked < _LINK_SHARE * len(line) else 0
-            place = (self._boxes[-1], self._after_border, first.is_title, first.in_article, first.in_form)
-            self.lines.append(Line(line, length, *place))
-            self._after_border = False
+            self.lines.append(Line(line, length, self._boxes[-1], first.is_title, first.in_article, first.in_form))
 
     def _begin_box(self) -> None:
         """Take the innermost element for a box, now that it is known to be more than a paragraph.
@@ -142,9 +137,8 @@ class _Stripper(HTMLParser):
         element, outer = self._open[-1], self._boxes[-1]
         is_box = element.tag in _ARTICLE or element.tag in _LAYOUT and not self._open_tags["article"]
         if is_box and outer.depth < len(self._open) and not element.is_unseen and not element.is_furniture:
-            name = element.classes or element.tag == "section" or self.getpos()
+            name = element.name or element.tag == "section" or self.getpos()
             self._boxes.append(Box(hash((outer.kind, element.tag, name)), len(self._open)))
-            self._after_border = True
 
 
 def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
@@ -153,13 +147,15 @@ def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _E
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     is_named_furniture = tag not in ("html", "body") and not words.isdisjoint(_FURNITURE_NAMES)
     # Of an article's own header, only the headline belongs to its text.
+    is_header = (tag == "header" or "header" in words) and not parent.is_furniture
+    is_article_header = is_header and (parent.in_article or not words.isdisjoint(_ARTICLE_NAMES))
     is_content = tag == "main" or tag == "h1" and parent.is_article_header
     return _Element(
         tag=tag,
-        classes=attributes.get("class"),
+        name=attributes.get("class") or attributes.get("id"),
         is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden,
         is_furniture=(parent.is_furniture or tag in _FURNITURE or is_named_furniture) and not is_content,
-        is_article_header=parent.is_article_header or tag == "header" and parent.in_article and not parent.is_furniture,
+        is_article_header=parent.is_article_header or is_article_header,
         in_article=parent.in_article or tag in _ARTICLE or attributes.get("role") in _ARTICLE,
         in_form=parent.in_form or tag == "form",
         is_link=parent.is_link or tag == "a" and "href" in attributes,

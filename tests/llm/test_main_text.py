@@ -16,23 +16,31 @@ FIRST, SECOND, OTHER = prose(60, 1), prose(50, 2), prose(25, 3)
 BODY = f"<p>{FIRST}</p><p>So.</p><p>{SECOND}</p>"
 ARTICLE = f"Headline\n{FIRST}\nSo.\n{SECOND}"
 MENU = '<ul><li><a href="/a">Home</a><li><a href="/b">About us</a></ul>'
+FRAGMENTS = '< > </ <![ <!-- &# &#x ; <p> </p> <div> </div> <td> <article> <nav> <a href=" x 9'.split()
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><h1>Headline</h1>{BODY}</article>
         <aside><p>{OTHER * 9}</p></aside></main><footer>{OTHER}</footer>""",
-    "named boxes": f"""<div id="cookieNotice">{OTHER}</div><div class="page has-sidebar"><div class="post"><h1>Headline</h1>
-        {BODY}</div><div class="side-bar sidebar">{OTHER}</div><div id="comments"><p>{OTHER * 30}</p></div></div>""",
+    "named boxes": f"""<div id="header"><h1>Site</h1></div><div id="cookieNotice">{OTHER}</div>
+        <div class="page has-sidebar"><div class="post-header"><h1>Headline</h1>By Ann</div>
+        <div class="post">{BODY}</div><div class="sidebar">{OTHER}</div><div id="comments"><p>{OTHER * 30}</div>""",
+    "meaningless names": f"""<div class="x1">{OTHER}</div><h1>Headline</h1><div class="x2">{FIRST}</div><p>So.</p>
+        <p>{SECOND}</p><div class="x3">{OTHER}</div><div class="x4"><p>{OTHER}</div><div class="x4"><p>{OTHER}</div>""",
     "nameless boxes": f"""<div>{MENU}</div><div><h1>Headline</h1>{BODY}</div><div><div><b>Ann</b><p>{OTHER}</p></div>
         <div><b>Bo</b><p>{OTHER}</p></div></div><div>{OTHER}</div>""",
     "table": f"<table><tr><td>{MENU}</td><td><h1>Headline</h1>{BODY}</td><td><p>{OTHER}</p></td></tr></table>",
     "no boxes": f'{MENU}<h1>Headline</h1>{BODY}<p><a href="/n">Next</a> | <a href="/p">Previous</a></p>',
-    "boxes as paragraphs": f"<div>{MENU}</div><div><h1>Headline</h1><div>{FIRST}</div><div>So.</div><div>{SECOND}</div></div>",
+    "boxes as paragraphs": f"""<div>{MENU}</div>
+        <div><h1>Headline</h1><div>{FIRST}</div><div>So.</div><div>{SECOND}</div></div>""",
+    "named paragraphs": "<h1>Headline</h1>" + BODY.replace("<p>", '<div class="para">').replace("</p>", "</div>"),
     "line breaks": f"<div>{MENU}</div><div><h1>Headline</h1>{FIRST}<br><br>So.<br>{SECOND}</div><div>Imprint</div>",
-    "interrupted": f"""<article><header><h1>Headline</h1><p>By Ann</p></header><p>{FIRST}</p><div class="ad">{OTHER}</div>
+    "interrupted": f"""<article><header><h1>Headline</h1><p>By Ann</p></header><p>{FIRST}</p>
+        <div class="ad">{OTHER}</div>
         <section><p>So.</p></section><form><p>{OTHER}</p><input></form><p hidden>{OTHER}</p><p>{SECOND}</p>
         <section class="comments"><article><p>{OTHER}</p></article></section></article>""",
     "boxes alike": f"""<div><h1>Headline</h1><div class="text"><p>{FIRST}</p><p>So.</p></div><div><p>Buy now</p></div>
         <div class="text"><p>{SECOND}</p></div></div>""",
-    "unclosed": f'<title>T</title><script>a = "</p><p>"</script><!-- <p>x --><article><h1>Headline</h1><p><b>{FIRST}<br><p>So.<p>{SECOND}',
+    "unclosed": f"""<title>T</title><script>a = "</p><p>"</script><!-- <p>x -->
+        <article><h1>Headline</h1><p><b>{FIRST}<br><p>So.<p>{SECOND}""",
     "inside a form": f"<form><div>{MENU}</div><article><h1>Headline</h1>{BODY}</article></form>",
 }
 
@@ -43,19 +51,20 @@ def test_article_is_found_in_any_layout(layout):
 
 
 def test_references_are_decoded_once_and_white_space_is_folded():
-    page = '<article><p> a&amp;lt; &#233;&nbsp;\n<i>b</i>c <a href="/">link</a> 1 < 2 &lt;p&gt;</p><ul><li>x<li>y</ul></article>'
+    page = '<p> a&amp;lt; &#233;&nbsp;\n<i>b</i>c <a href="/">link</a> 1 < 2 &lt;p&gt;</p><ul><li>x<li>y</ul>'
     assert article_of(page) == "a&lt; é bc link 1 < 2 <p>\nx\ny"
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- &# &#x ; <p> </p> <div> </div> <td> <article> <nav> <a href=\" x 9".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_extraction_fail(fragments):
     text = article_of("".join(fragments))
     assert text == text.strip() and "\n\n" not in text
 
 
 def test_odd_pages(spark):
-    pages = [None, "", MENU, "plain", "plain", "<div>" * 50_000 + "deep", f"<p>{FIRST}" * 5_000, "<p>&#" + "9" * 5_000 + ";"]
+    pages = [None, "", MENU, "plain", "plain", "<div>" * 50_000 + "deep"]
+    pages += [f"<p>{FIRST}" * 5_000, "<p>&#" + "9" * 5_000 + ";"]
     found = [text for _, text in tuples(documents(spark, enumerate(pages)).select("doc_id", main_text("text")))]
     assert found == ["", "", "", "plain", "plain", "deep", "\n".join([FIRST] * 5_000), "�"]
 
