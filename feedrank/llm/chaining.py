@@ -58,7 +58,8 @@ class PrefixMaxima:
 def merged_matches(seeds: Iterable[tuple[int, int, int]]) -> list[Match]:
     """Fuse seeds that touch on one diagonal into longer matches, in order of their starts."""
     matches: list[Match] = []
-    for diagonal, start, length in sorted((source_start - start, start, length) for start, source_start, length in seeds):
+    by_diagonal = sorted((source_start - start, start, length) for start, source_start, length in seeds)
+    for diagonal, start, length in by_diagonal:
         last = matches[-1] if matches else None
         if last and last.source_start - last.start == diagonal and start <= last.start + last.length:
             matches[-1] = Match(last.start, last.source_start, max(last.length, start + length - last.start))
@@ -128,7 +129,9 @@ def align_chain(chain: Iterable[Match], words: list[int], source: list[int], edi
     return found
 
 
-def _extend(words: list[int], source: list[int], start: int, source_start: int, edit_cost: float) -> tuple[int, int, int]:
+def _extend(
+    words: list[int], source: list[int], start: int, source_start: int, edit_cost: float
+) -> tuple[int, int, int]:
     """The ends and the edits of the best alignment from these starts on (Zhang et al., 2000).
 
     An alignment scores its length less `edit_cost` per edit. For each number of edits, only the furthest

@@ -68,8 +68,8 @@ def format_chats(
         role.alias("role"),
         text.alias("text"),
     )
-    numbered = F.expr(f"turn div {int(turns_per_part)}")
-    turns = turns.withColumn("part", F.when(F.isnull("conv_id"), F.xxhash64("turn", "role", "text")).otherwise(numbered))
+    numbered, alone = F.expr(f"turn div {int(turns_per_part)}"), F.xxhash64("turn", "role", "text")
+    turns = turns.withColumn("part", F.when(F.isnull("conv_id"), alone).otherwise(numbered))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,7 +27,8 @@ def holdings(doc_ids: pa.Array, keys: Sequence[np.ndarray], details: Mapping[str
     leaders = least[slots]
     alone = np.ones(len(slots), bool)
     alone[slots[leaders != holders]] = False
-    return pa.record_batch({"key": all_keys, "doc_id": holders, "leader": pa.array(leaders, mask=alone[slots]), **details})
+    columns = {"key": all_keys, "doc_id": holders, "leader": pa.array(leaders, mask=alone[slots])}
+    return pa.record_batch({**columns, **details})
 
 
 def with_first_holder(held: DataFrame) -> DataFrame:

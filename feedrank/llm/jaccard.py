@@ -26,6 +26,7 @@ from feedrank.llm.partenum import SLOT_BITS, PartEnum, slots
 from feedrank.operators.joins import broadcast_if_small, salted_join
 from feedrank.sources.scratch import materialize
 
+_SUMMARIES = "doc_id long, n_shingles long, digest binary, common_slots array<int>"
 # A shingle counts towards being common wherever so many documents of one slice of text hold it.
 _COMMON_IN_SLICE = 3
 _MOST_COMMON_SLOTS = 1 << (SLOT_BITS - 5)
@@ -108,9 +109,6 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     ]
 
 
-_SUMMARIES = "doc_id long, n_shingles long, digest binary, common_slots array<int>"
-
-
 @dataclass(frozen=True)
 class _Join:
     """The steps of the join that depend on its parameters."""
@@ -164,8 +162,8 @@ class _Join:
 
     def open_tiles(self, members: DataFrame, stars: DataFrame) -> DataFrame:
         """Deal the members into a `tile` for each pair of blocks between which a link could still be new."""
-        known = members.join(stars, "doc_id", "left")
-        known = materialize(known.select("doc_id", "pivot", "load", F.coalesce("linked_id", "doc_id").alias("component")))
+        component = F.coalesce("linked_id", "doc_id").alias("component")
+        known = materialize(members.join(stars, "doc_id", "left").select("doc_id", "pivot", "load", component))
         layout = materialize(
             known.groupBy("pivot", "component")
             .agg(F.sum("load").alias("load"))
@@ -180,7 +178,8 @@ class _Join:
         is_main, open_blocks = F.col("component") == F.col("main"), F.col("open_blocks")
         own = F.when(is_main, open_blocks + _block_among("main_blocks")).otherwise(_block_among("open_blocks"))
         partners = F.when(is_main, open_blocks).otherwise(open_blocks + F.col("main_blocks"))
-        paired = salted_join(known, layout, ["pivot"]).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        other = F.explode(F.sequence(F.lit(0), partners - 1))
+        paired = salted_join(known, layout, ["pivot"]).withColumn("other", other)
         return paired.withColumn("tile", F.shiftleft(F.least(own, "other"), 32) + F.greatest(own, "other"))
 
     def links(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:

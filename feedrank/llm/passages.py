@@ -78,11 +78,9 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     texts = id_and_text(docs).dropna(subset="doc_id")
     chained = materialize(_chains(with_first_holder(_seeds(texts, rule)), rule))
     involved = materialize(chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
-    words = materialize(
-        texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), sliced_udf(_packed_words, "binary")("text").alias("words"))
-        .distinct()
-    )
+    wanted = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
+    packed = sliced_udf(_packed_words, "binary")("text")
+    words = materialize(wanted.select("doc_id", _text_hash(), packed.alias("words")).distinct())
     margin = 2 * rule.min_words
     own = chained.join(words, "doc_id").withColumns(_around_chain("words", "start", margin))
     sources = words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source"))
@@ -96,9 +94,8 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), sp
     A passage goes with the white space after it. Texts without one, null ones included, are unchanged. If
     `spans` names a column, it lists the `start` and `end` of what was cut, in code points of the old text.
     """
-    found = materialize(
-        repeated_passages(docs, rule).groupBy("doc_id", "text_hash").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
-    )
+    by_text = repeated_passages(docs, rule).groupBy("doc_id", "text_hash")
+    found = materialize(by_text.agg(F.collect_set(F.array("start", "end")).alias("cuts")))
 
     @F.arrow_udf("struct<text: string, spans: array<struct<start: long, end: long>>>")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -107,19 +104,23 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), sp
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), span_lists], ["text", "spans"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), readable("text").alias("text"))
-    joined = rows.withColumn("text_hash", F.xxhash64("text")).join(broadcast_if_small(found), ["doc_id", "text_hash"], "left")
+    joined = rows.select("*", _text_hash()).join(broadcast_if_small(found), ["doc_id", "text_hash"], "left")
     outcome = joined.select("row", cut(F.when(F.isnotnull("cuts"), F.col("text")), "cuts").alias("cut"))
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     return outcome.select((row.withField(spans, F.col("cut.spans")) if spans else row).alias("row")).select("row.*")
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             per_text = (map(np.concatenate, zip(*rule.seeds(words))) for words in word_hashes(batch["text"]))
-            keys, starts, lengths = zip(*per_text)
-            details = {"start": np.concatenate(starts, dtype=np.int32), "length": np.concatenate(lengths, dtype=np.int32)}
-            yield holdings(batch["doc_id"], keys, details)
+            keys, *places = zip(*per_text)
+            starts, lengths = (np.concatenate(column, dtype=np.int32) for column in places)
+            yield holdings(batch["doc_id"], keys, {"start": starts, "length": lengths})
 
     return texts.mapInArrow(seed, f"{HOLDINGS}, start int, length int")
 
@@ -171,7 +172,8 @@ def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _as_batch([found for row in batch.to_struct_array() for found in passages(row.as_py())], _PASSAGES)
+            rows = [found for row in batch.to_struct_array() for found in passages(row.as_py())]
+            yield from _as_batch(rows, _PASSAGES)
 
     return windows.mapInArrow(align, from_arrow_schema(_PASSAGES))
 

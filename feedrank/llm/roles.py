@@ -60,10 +60,9 @@ class Costs:
         roles = dict.fromkeys((USER, ASSISTANT, given or USER))
         for state in LEGAL_NEXT:
             for role in roles:
-                inserted = _roles_between(state, role)
-                options = [(self.insertion * len(inserted), Repair(inserted, role, False))] if inserted is not None else []
-                if role == state:
-                    options.append((self.merge, Repair((), role, True)))
+                options = [(self.merge, Repair((), role, True))] if role == state else []
+                if (inserted := _roles_between(state, role)) is not None:
+                    options.append((self.insertion * len(inserted), Repair(inserted, role, False)))
                 if options:
                     cost, repair = min(options)
                     yield (state, role), (cost + self.relabel * (given not in (role, None)), repair)

@@ -34,7 +34,8 @@ def classes_by_all_pairs(rows, size, percent):
 
 
 def odd_rows():
-    rows = [None, "", " \t\n", "one", "ONE ", "one two", "one\x0btwo", "É", "é", "one\xa0two", "same " * 40, "same " * 9]
+    rows = [None, "", " \t\n", "one", "ONE ", "one two", "one\x0btwo", "É", "é", "one\xa0two"]
+    rows += ["same " * 40, "same " * 9]
     for seed, size in enumerate([8, 15, 40, 40, 90, 300]):
         rows += [" ".join(edited(words(size, seed), copy % 5, copy)) for copy in range(25)]
     long = words(100_000, "long")

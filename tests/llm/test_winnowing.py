@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from feedrank.llm.hashing import code_points, rolling_hashes, window_minima
 from feedrank.llm.winnowing import digest, fingerprints, resemblance, winnow
 from tests.llm.corpus import documents, prose, words
-from tests.support import records, tuples
+from tests.support import frame, records, tuples
 
 SIZES = st.integers(1, 6)
 
@@ -53,7 +53,7 @@ def test_only_equal_texts_have_equal_digests(spark):
 
 def test_resemblance_follows_the_shared_part(spark):
     a, b, c = (" ".join(words(500, seed)) for seed in "abc")
-    pairs = spark.createDataFrame([(0, a, a), (1, a + b, a + c), (2, a, b), (3, a, None), (4, "", None)], ["n", "x", "y"])
-    prints = fingerprints(pairs, {"x": "x", "y": "y"}, ["n"])
+    pairs = [(0, a, a), (1, a + b, a + c), (2, a, b), (3, a, None), (4, "", None)]
+    prints = fingerprints(frame(spark, pairs, "n int, x string, y string"), {"x": "x", "y": "y"}, ["n"])
     same, third, *others = (found for _, found in tuples(prints.select("n", resemblance(prints.x, prints.y))))
     assert same == 1 and 0.28 < third < 0.38 and others == [0, 0, 1]
