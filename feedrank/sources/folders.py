@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -35,6 +36,20 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time of last change of every file at or below this path."""
+        file_system, path = self._hadoop()
+        found = file_system.listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+    def first_bytes(self, count: int) -> bytes:
+        """The beginning of the file at this path."""
+        file_system, path = self._hadoop()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readNBytes(count))
+
     def write_file(self, name: str, content: bytes) -> None:
         file_system, path = (self / name)._hadoop()
         with closing(file_system.create(path)) as stream:

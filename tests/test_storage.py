@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from feedrank.functions.numbers import sums
+from feedrank.operators.log_lines import HEADER
 from feedrank.schemas import FEED, LIKES, LONG, POSTS, SchemaError, schema_of
 from feedrank.sources.csv_files import read_csv, read_feed_csv, write_csv
 from feedrank.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
@@ -48,13 +49,32 @@ def test_log_with_float_labels_and_windows_line_ends_is_read(spark, tmp_path):
     assert tuples(read_feed_csv(spark, str(file))) == [(at(), 1, 2, "view", 1)]
 
 
-@pytest.mark.parametrize("content", ["post_id,user_id\n1,2\n", "user_id,post_id\n1,two\n"])
-def test_wrong_header_or_value_fails_the_read(spark, tmp_path, content):
+def test_files_of_other_tools_keep_the_line_breaks_inside_their_quotes(spark, tmp_path):
+    windows = b'post_id,text,topic\r\n20.0,"a\r\nb\nc","d\r"\r\n2,,e \r\n3,"",\r\n'
+    (tmp_path / "from windows [1].csv").write_bytes(windows)
+    (tmp_path / "unix.csv").write_bytes(b'post_id,text,topic\n9007199254740993.00,"a\r\nb",c\n')
+    assert tuples(read_csv(spark, str(tmp_path), POSTS)) == [
+        (2, None, "e "),
+        (3, "", None),
+        (20, "a\r\nb\nc", "d\r"),
+        (2**53 + 1, "a\r\nb", "c"),
+    ]
+
+
+@pytest.mark.parametrize("content", ["post_id,user_id\n1,2\n", "user_id,post_id\n1,2,3\n"])
+def test_wrong_header_or_row_fails_the_read(spark, tmp_path, content):
     (tmp_path / "likes.csv").write_text(content)
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path / "likes.csv"), LIKES).collect()
 
 
+@pytest.mark.parametrize("label", ["0.9", "1.7", "two", "1e10"])
+def test_label_that_is_no_whole_number_fails_the_read(spark, tmp_path, label):
+    (tmp_path / "feed.csv").write_text(f"{HEADER}\n2024-03-10 00:30:00,1,2,view,{label}\n")
+    with pytest.raises(SparkRuntimeException, match=f"target takes whole numbers, unlike {label}"):
+        read_feed_csv(spark, str(tmp_path / "feed.csv")).collect()
+
+
 @pytest.mark.parametrize("kind", [Table, CsvTable])
 def test_appends_count_once_and_a_replace_starts_anew(spark, folder, kind):
     table = kind(folder, IDS)
