@@ -14,7 +14,7 @@ from feedrank.functions.clock import epoch_seconds, week_start
 from feedrank.functions.events import is_positive, is_view
 from feedrank.functions.numbers import sums
 from feedrank.operators.frames import per_column
-from feedrank.operators.metrics import accumulate_scores, class_counts, curve_areas, ranking_quality
+from feedrank.operators.metrics import accumulate_scores, class_counts, curve_areas
 from feedrank.sources.scratch import materialize
 
 # HyperLogLog sketches of 2**14 registers take 8 KiB and have a standard error of 0.8%.
@@ -71,17 +71,24 @@ def time_cutoff(rows: DataFrame, test_share: float) -> DataFrame:
 def binned_quality(scored: DataFrame, auc_error: float, precision_error: float) -> DataFrame:
     """`ranking_quality` within the given absolute errors, from counts per narrow bin of positive scores.
 
-    Scores in one bin are treated as tied. The bins also bound the error that this causes, and if
-    the bound is too wide, as for very few or tightly packed scores, the exact measure is returned.
+    Scores in one bin are treated as tied, and each bin bounds the error that it causes. If the bounds add up
+    to more than is allowed, the bins above an equal share of the allowance are split into their distinct scores.
     """
-    bins = scored.groupBy(F.floor(F.ln("score") / SCORE_BIN_WIDTH).alias("bin")).agg(
-        *class_counts(), F.max("score").alias("score"), (F.min("score") < F.max("score")).alias("is_mixed")
-    )
-    estimate = materialize(accumulate_scores(bins).agg(*curve_areas(), *_binning_errors()))
-    bounds = estimate.fillna(0).first()
-    if bounds.auc_error > auc_error or bounds.precision_error > precision_error:
-        return ranking_quality(scored)
-    return estimate.drop("auc_error", "precision_error")
+    scored = scored.withColumn("bin", F.floor(F.ln("score") / SCORE_BIN_WIDTH))
+    is_mixed = (F.min("score") < F.max("score")).alias("is_mixed")
+    counts = scored.groupBy("bin").agg(*class_counts(), F.max("score").alias("score"), is_mixed)
+    bins = materialize(accumulate_scores(counts).withColumns(_binning_errors()))
+
+    def exceeds(error: str, allowed: float) -> Column:
+        return (bins.agg(F.sum(error)).scalar() > allowed) & (F.col(error) * F.col("total_points") > allowed)
+
+    # Doubles span a bounded number of bins, whatever the number of rows.
+    coarse = materialize(bins.where(exceeds("auc_error", auc_error) | exceeds("precision_error", precision_error)))
+    if coarse.isEmpty():
+        return bins.agg(*curve_areas())
+    split = scored.join(F.broadcast(coarse), "bin", "left_semi").groupBy("score").agg(*class_counts())
+    kept = bins.join(F.broadcast(coarse), "bin", "left_anti").select(*split.columns)
+    return accumulate_scores(kept.union(split)).agg(*curve_areas())
 
 
 def weekly_reach(feed: DataFrame) -> DataFrame:
@@ -121,19 +128,14 @@ def _sketch(condition: Column, value: Column) -> Column:
     return F.hll_sketch_agg(F.when(condition, value), REGISTER_BITS)
 
 
-def _binning_errors() -> list[Column]:
-    """How far each area can move, at most, when the rows inside every mixed bin are put in order."""
+def _binning_errors() -> dict[str, Column]:
+    """How far each area can move, at most, when the rows inside an accumulated bin are put in order."""
     positives, negatives = F.col("positives").cast("double"), F.col("negatives")
     found, passed = F.col("running_positives"), F.col("running_negatives")
     best_precision = F.try_divide(found, found + passed - negatives)
     worst_precision = (found - positives + 1) / (found - positives + 1 + passed)
-
-    def over_mixed_bins(amount: Column) -> Column:
-        return F.sum(F.when(F.col("is_mixed"), amount))
-
-    undecided_pairs = over_mixed_bins(positives * negatives)
-    precision_spread = over_mixed_bins(positives * (best_precision - worst_precision))
-    return [
-        F.try_divide(undecided_pairs / 2, F.sum(positives) * F.sum(negatives)).alias("auc_error"),
-        F.try_divide(precision_spread, F.sum(positives)).alias("precision_error"),
-    ]
+    undecided = F.when(F.col("is_mixed"), F.try_divide(positives, "total_positives"))
+    return {
+        "auc_error": undecided * F.try_divide(negatives, "total_negatives") / 2,
+        "precision_error": undecided * (best_precision - worst_precision),
+    }
