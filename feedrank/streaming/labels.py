@@ -1,60 +1,75 @@
 """Labelling views on the live log."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import calendar_date, date_literal
+from feedrank.functions.clock import calendar_date
 from feedrank.functions.events import is_like, is_view
 from feedrank.operators.joins import lookup_join
 from feedrank.operators.likes import AT_ONCE_SECONDS, with_liked_at_once
 from feedrank.schemas import DATE, INT, LONG, WALL_CLOCK, schema_of
 from feedrank.sources.folders import Folder
-from feedrank.sources.tables import Table
+from feedrank.sources.tables import MergedTable, Table
 from feedrank.streaming.job import StreamJob
 
 MOMENTS = schema_of(ts=WALL_CLOCK, user_id=LONG, post_id=LONG)
 LABELLED_VIEWS = schema_of(MOMENTS, target=INT, liked_at_once=INT)
 
 
+class DatedTable(Table):
+    """A table whose writes have a sub-folder per `event_date`, so that some dates can be read without the rest."""
+
+    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+        wanted = {f"day={day.isoformat()}" for day in dates}
+        writes = (Folder(self.folder.spark, path) for path in self.paths())
+        return self._read([(write / name).path for write in writes for name in wanted.intersection(write.names())])
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.withColumn("day", F.col("event_date")).hint("rebalance", "day").write.parquet(path, partitionBy="day")
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.folder.spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
+
+
 class ViewLabels(StreamJob):
     """Tells for every view whether a like followed within `seconds`, whichever of them arrives first.
 
     A stream-stream outer join would need a watermark to release unliked views, and would then drop
     late likes. Here a view is stored at once with the label that the likes so far give it, and a
-    like that arrives later stores a correction. Stored rows are never rewritten.
+    like that arrives later stores a correction. A batch opens only the dates within its reach, and
+    a table is compacted whenever it has `max_parts` writes, so the files per batch do not pile up.
     """
 
-    def __init__(self, folder: Folder, seconds: int = AT_ONCE_SECONDS):
+    def __init__(self, folder: Folder, seconds: int = AT_ONCE_SECONDS, max_parts: int = 32):
         super().__init__(folder)
         self.seconds = seconds
-        self.likes = Table(folder / "likes", schema_of(MOMENTS, event_date=DATE))
-        self.views = Table(folder / "labelled_views", schema_of(LABELLED_VIEWS, event_date=DATE))
-        self.corrections = Table(folder / "corrections", MOMENTS)
+        likes = DatedTable(folder / "likes", schema_of(MOMENTS, event_date=DATE))
+        views = DatedTable(folder / "labelled_views", schema_of(LABELLED_VIEWS, event_date=DATE))
+        self.likes, self.views = (MergedTable(table, lambda rows: rows, max_parts) for table in (likes, views))
+        self.corrections = MergedTable(Table(folder / "corrections", MOMENTS), DataFrame.distinct, max_parts)
 
     def write(self, batch: DataFrame, label: str) -> None:
         batch = batch.withColumn("event_date", calendar_date())
-        new_likes, new_views = batch.where(is_like()), batch.where(is_view())
-        self.likes.append(new_likes, label)
-        if self.views.exists():
-            unliked = self._near(self.views, new_likes).where(F.col("liked_at_once") == 0)
+        new_likes, new_views = batch.where(is_like()).drop("action", "target"), batch.where(is_view()).drop("action")
+        self.likes.upsert(new_likes, label)
+        if self.views.table.exists():
+            unliked = self.near(self.views.table, new_likes).where(F.col("liked_at_once") == 0)
             corrected = with_liked_at_once(unliked, new_likes, self.seconds).where(F.col("liked_at_once") == 1)
-            self.corrections.append(corrected.select(*MOMENTS.names).distinct(), label)
-        self.views.append(with_liked_at_once(new_views, self._near(self.likes, new_views), self.seconds), label)
+            self.corrections.upsert(corrected.select(*MOMENTS.names).distinct(), label)
+        self.views.upsert(with_liked_at_once(new_views, self.near(self.likes.table, new_views), self.seconds), label)
 
     def result(self) -> DataFrame:
-        corrections = self.corrections.read().distinct().withColumn("corrected", F.lit(1))
+        corrections = self.corrections.read().withColumn("corrected", F.lit(1))
         views = lookup_join(self.views.read(), corrections, MOMENTS.names, "left")
         label = F.coalesce("corrected", "liked_at_once")
         return views.withColumn("liked_at_once", label).select(*LABELLED_VIEWS.names)
 
-    def _near(self, table: Table, arrivals: DataFrame) -> DataFrame:
-        """The stored rows on the dates within reach of the arrivals.
-
-        Parquet skips files by a date, which it does not do by a time without a zone.
-        """
+    def near(self, table: DatedTable, arrivals: DataFrame) -> DataFrame:
+        """The stored rows on the dates within reach of the arrivals."""
         reach = F.lit(timedelta(seconds=self.seconds))
         first, last = (F.col("ts") - reach).cast("date"), (F.col("ts") + reach).cast("date")
         dates = arrivals.select(F.explode(F.sequence(first, last))).distinct().collect()
-        return table.read().where(F.col("event_date").isin([date_literal(day) for (day,) in dates]))
+        return table.read_dates(day for (day,) in dates)
