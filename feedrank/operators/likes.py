@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.clock import slot_start, whole_seconds
 from feedrank.functions.events import is_like, is_positive, is_view
-from feedrank.operators.joins import broadcast_if_small, lookup_join
+from feedrank.operators.joins import lookup_join, lookup_join_once
 from feedrank.operators.ordering import with_previous
 from feedrank.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def liked_pairs(feed: DataFrame, include_late: bool = False) -> DataFrame:
 
 def of_posts(likes: DataFrame, posts: DataFrame) -> DataFrame:
     """The likes whose post is among `posts`."""
-    return likes.join(broadcast_if_small(posts.select("post_id")), "post_id", "left_semi")
+    return lookup_join_once(likes, posts.select("post_id"), ["post_id"], "left_semi")
 
 
 def first_likes(feed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrank.operators.joins import broadcast_if_small
+from feedrank.operators.joins import lookup_join, lookup_join_once
 from feedrank.operators.ordering import with_position
 from feedrank.operators.ranking import LIST_SIZE
 from feedrank.sources.scratch import materialize
@@ -32,10 +32,10 @@ def popular_lists(users: DataFrame, posts: DataFrame, likes: DataFrame, size: in
     """`user_id`, `rank`, `post_id` and `likers` of the most liked posts that each user has not liked."""
     likes = materialize(likes)
     chart = with_position(with_likers(posts.select("post_id"), likes), [F.desc("likers"), "post_id"], "place")
-    chart = broadcast_if_small(chart)
     wanted = users.select("user_id", F.lit(size).alias("list_size"))
-    free = free_places(wanted, likes.join(chart, "post_id"), ["user_id"], chart.count())
-    return free.join(chart, "place").select("user_id", "rank", "post_id", "likers")
+    free = free_places(wanted, lookup_join(likes, chart, ["post_id"]), ["user_id"], chart.count())
+    listed = lookup_join_once(free.withColumn("place", F.col("place").cast("long")), chart, ["place"])
+    return listed.select("user_id", "rank", "post_id", "likers")
 
 
 def free_places(wanted: DataFrame, taken: DataFrame, keys: Sequence[str], places: int) -> DataFrame:

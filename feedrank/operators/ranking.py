@@ -159,7 +159,9 @@ def _liked_cells(liked: pd.Series, post_ids: np.ndarray) -> tuple[np.ndarray, np
 
 def _best_cells(scores: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The `sizes[row]` highest finite cells of each row, best first, with ties to the lower column."""
-    lowest_kept = np.sort(scores, axis=1)[np.arange(len(scores)), -sizes][:, None]
+    longest = sizes.max()
+    highest = np.sort(np.partition(scores, -longest, axis=1)[:, -longest:], axis=1)
+    lowest_kept = highest[np.arange(len(scores)), -sizes][:, None]
     above = scores > lowest_kept
     tied = (scores == lowest_kept) & np.isfinite(lowest_kept)
     room = (sizes - above.sum(axis=1))[:, None]
