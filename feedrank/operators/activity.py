@@ -4,20 +4,26 @@ All measures come from four additive counts per user. The log is reduced to days
 so the busiest user reaches the shuffle as a few rows per input partition.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.concurrency import side_by_side
+from feedrank.concurrency import side_by_side, together
 from feedrank.functions.clock import calendar_date, month_start
-from feedrank.functions.events import label_counts, like_rate
+from feedrank.functions.events import is_labelled, label_counts, like_rate
 from feedrank.functions.numbers import sums
 from feedrank.operators.joins import lookup_join
+from feedrank.operators.ordering import with_running_totals
 from feedrank.operators.quantiles import with_fences
-from feedrank.schemas import LONG, USER_FEATURES, USER_STATISTICS, schema_of
+from feedrank.operators.splitting import LABELLED_ORDER
+from feedrank.schemas import DATE, LONG, USER_FEATURES, USER_STATISTICS, schema_of
 from feedrank.sources.scratch import materialize
 
 COUNT_COLUMNS = ("all_rows", "labelled_rows", "positives", "active_days")
-USER_COUNTS = schema_of(user_id=LONG, **dict.fromkeys(COUNT_COLUMNS, LONG))
+USER_MONTHS = schema_of(
+    user_id=LONG, month_start=DATE, all_rows=LONG, labelled_rows=LONG, positives=LONG, day_bits=LONG
+)
 
 _SATURDAY, _SUNDAY = 5, 6
 
@@ -34,9 +40,21 @@ def user_counts(feed: DataFrame) -> DataFrame:
 
 
 def monthly_counts(feed: DataFrame) -> DataFrame:
-    """The `COUNT_COLUMNS` per user and `month_start`."""
-    days = daily_counts(feed).withColumns({"active_days": F.lit(1), "month_start": month_start("event_date")})
-    return add_up(days, "month_start")
+    """Rows of `USER_MONTHS`. With a bit for each active date, the counts of any parts of the log can be merged."""
+    day_bits = F.bit_or(F.expr("shiftleft(1L, day(CAST(ts AS DATE)))")).alias("day_bits")
+    months = feed.groupBy("user_id", month_start().alias("month_start"))
+    return months.agg(F.count("*").alias("all_rows"), *label_counts(), day_bits)
+
+
+def merge_months(months: DataFrame) -> DataFrame:
+    """Fold several rows of `USER_MONTHS` per user and month into one."""
+    counts = sums("all_rows", "labelled_rows", "positives")
+    return months.groupBy("user_id", "month_start").agg(*counts, F.bit_or("day_bits").alias("day_bits"))
+
+
+def statistics_over(months: DataFrame) -> DataFrame:
+    """The counts and the behaviour statistics per user over these merged months."""
+    return with_statistics(materialize(add_up(months.withColumn("active_days", F.bit_count("day_bits")))))
 
 
 def add_up(counts: DataFrame, *by: str) -> DataFrame:
@@ -50,14 +68,7 @@ def with_statistics(counts: DataFrame) -> DataFrame:
     Only labelled rows are actions, but any row makes its date an active day and counts towards the
     size of the log. `user_target_ratio` is the user's share of the log, not a like rate.
     """
-    log_rows = counts.agg(F.sum("all_rows")).scalar()
-    return counts.withColumns(
-        {
-            "user_avg_actions_per_day": F.col("labelled_rows") / F.col("active_days"),
-            "user_target_ratio": F.col("labelled_rows") / log_rows,
-            "user_like_ratio": like_rate(),
-        }
-    )
+    return counts.withColumns(_statistics(counts.agg(F.sum("all_rows")).scalar()))
 
 
 def user_statistics(feed: DataFrame) -> DataFrame:
@@ -70,6 +81,32 @@ def user_features(users: DataFrame, feed: DataFrame) -> DataFrame:
     return users.join(user_statistics(feed), "user_id", "left").select(*USER_FEATURES.names)
 
 
+def point_in_time_statistics(feed: DataFrame) -> DataFrame:
+    """Every labelled row with its user's statistics over the rows strictly before it; 0 without a labelled one.
+
+    The log is reduced to moments, one per user and time, and the counts are summed along ranges of the
+    sort order. So the busiest user's history is spread over as many tasks as it needs.
+    """
+    moments = materialize(feed.groupBy("user_id", "ts").agg(F.count("*").alias("all_rows"), *label_counts()))
+    first_of_day = moments.groupBy("user_id", calendar_date().alias("event_date")).agg(F.min("ts").alias("ts"))
+    new_days = first_of_day.select("user_id", "ts", F.lit(1).alias("active_days"))
+
+    def before(counts: DataFrame, amounts: Sequence[str], *within: str) -> DataFrame:
+        earlier = [(F.col(f"running_{name}") - F.col(name)).alias(name) for name in amounts]
+        return materialize(with_running_totals(counts, ["ts"], amounts, within).select(*within, "ts", *earlier))
+
+    own_counts = add_up(moments.unionByName(new_days, allowMissingColumns=True), "ts")
+    own, everyones = together(
+        feed.sparkSession,
+        lambda: before(own_counts, ("labelled_rows", "positives", "active_days"), "user_id"),
+        lambda: before(moments.groupBy("ts").agg(*sums("all_rows")), ["all_rows"]),
+    )
+    rows = feed.where(is_labelled())
+    counted = lookup_join(lookup_join(rows, own, ["user_id", "ts"]), everyones, ["ts"], probe=rows)
+    ratios = _statistics(F.col("all_rows"))
+    return counted.select(*LABELLED_ORDER, *[F.zeroifnull(ratio).alias(name) for name, ratio in ratios.items()])
+
+
 def activity_measures(feed: DataFrame) -> DataFrame:
     """The exploratory counterparts of the statistics, in which likes count as actions too."""
     counts = materialize(user_counts(feed))
@@ -126,3 +163,11 @@ def statistic_gaps(train: DataFrame, feed: DataFrame) -> DataFrame:
             F.max(gap).alias("max_gap"),
         )
     )
+
+
+def _statistics(log_rows: Column) -> dict[str, Column]:
+    return {
+        "user_avg_actions_per_day": F.try_divide("labelled_rows", "active_days"),
+        "user_target_ratio": F.try_divide("labelled_rows", log_rows),
+        "user_like_ratio": like_rate(),
+    }

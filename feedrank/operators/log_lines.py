@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedrank.functions.numbers import sums
 from feedrank.operators.ordering import with_previous
 from feedrank.schemas import LOADED_LINES, LOG_LINES, QUARANTINED_LINES
+from feedrank.sources.scratch import materialize
 
 HEADER = "timestamp,user_id,post_id,action,target"
 ACTIONS = ("view", "like")
@@ -54,6 +55,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("verdict", F.explode(F.array(verdict))).drop("content", "fields")
 
 
+def parsed_by_verdict(lines: DataFrame) -> DataFrame:
+    """`parse_lines`, written down by verdict so that no reader parses again. Only broken lines keep their text."""
+    return materialize(parse_lines(lines).withColumn("line", F.when(_is_broken(), F.col("line"))), "verdict")
+
+
 def loaded(parsed: DataFrame) -> DataFrame:
     """The valid lines as typed log rows, each with its file and line number."""
     return parsed.where(_is_valid()).select(*LOADED_LINES.names)

@@ -9,28 +9,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import date_literal, month_start, week_start
+from feedrank.functions.clock import date_literal, week_start
 from feedrank.functions.events import is_positive
-from feedrank.operators import activity
 from feedrank.operators.likes import PAIR
 from feedrank.operators.posts import newest_versions, with_length
-from feedrank.schemas import DATE, DOUBLE, LIKES, LONG, POST_FEATURES, USER_STATISTICS, WALL_CLOCK, schema_of
+from feedrank.schemas import DATE, LIKES, LONG, POST_FEATURES, WALL_CLOCK, schema_of
+from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import materialize, output_folder
 from feedrank.sources.tables import Table
+from feedrank.streaming.serving import MonthlySnapshots
 
 MERGED_LIKES = schema_of(LIKES, week_start=DATE)
-USER_SNAPSHOTS = schema_of(month_start=DATE, user_id=LONG, **dict.fromkeys(USER_STATISTICS, DOUBLE))
 VERSIONED_POSTS = schema_of(POST_FEATURES, update_id=LONG, updated_at=WALL_CLOCK)
 
 
+def merged_likes(out: Folder) -> Table:
+    """The likes that `merge_likes_batches` keeps in `out`."""
+    return Table(out / "merged_likes", MERGED_LIKES)
+
+
 def merge_likes_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each week's liked pairs into the stored likes table, and report what every week added.
 
     A batch is known by its week and its content, so a week that has gained likes is merged again.
     """
     log = RawTables(spark, data_dir).feed
-    likes = Table(output_folder(spark, out_dir) / "merged_likes", MERGED_LIKES)
+    likes = merged_likes(output_folder(spark, out_dir))
     # One pass lays the pairs out by week, so that no merge has to scan the log. All other rows of
     # a week shrink to one without a pair, which keeps weeks without likes in the report.
     liked_pair = [F.when(is_positive(), F.col(name)).alias(name) for name in PAIR]
@@ -54,31 +59,16 @@ def merge_likes_batches(spark: SparkSession, data_dir: str, out_dir: str | None
 def refresh_user_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, today: str | None = None
 ) -> DataFrame:
-    """Add each month of the log to the stored counts per user, and return a snapshot after each.
+    """Add the log files that are new to the stored counts, and return the snapshot of every month.
 
-    A month is applied once and for all. On a log that still grows, pass `today` (yyyy-MM-dd) to
-    hold back the unfinished month.
+    No file is read twice, so new rows must come in new files. Late rows correct the snapshots from their
+    month onwards. With `today` (yyyy-MM-dd), the unfinished month is left out of the result.
     """
-    feed, out = RawTables(spark, data_dir).feed, output_folder(spark, out_dir)
-    counts = Table(out / "user_counts", activity.USER_COUNTS)
-    snapshots = Table(out / "user_snapshots", USER_SNAPSHOTS)
-    # One pass counts all months that are still to apply, each on its own.
-    pending = feed.where(~month_start().cast("string").isin(snapshots.labels()))
-    if today is not None:
-        pending = pending.where(month_start() < date.fromisoformat(today).replace(day=1))
-    batches = materialize(activity.monthly_counts(pending), "month_start")
-    for (month,) in sorted(batches.select("month_start").distinct().collect()):
-        new_counts = batches.where(F.col("month_start") == date_literal(month)).drop("month_start")
-        apply_month(counts, snapshots, new_counts, month)
-    return snapshots.read()
-
-
-def apply_month(counts: Table, snapshots: Table, new_counts: DataFrame, month: date) -> None:
-    """Add one finished month to the counts and store its snapshot. Months share no date, so days add up."""
-    label = month.isoformat()
-    if not counts.has(label):
-        counts.replace(activity.add_up(counts.read().unionByName(new_counts)), label)
-    snapshots.append(activity.with_statistics(counts.read()).withColumn("month_start", date_literal(month)), label)
+    job = MonthlySnapshots(output_folder(spark, out_dir) / "monthly_statistics")
+    snapshots = job.catch_up(RawTables(spark, data_dir).stream("feed_data"))
+    if today is None:
+        return snapshots
+    return snapshots.where(F.col("month_start") < date_literal(date.fromisoformat(today).replace(day=1)))
 
 
 def upsert_post_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Warehouse
 from feedrank.sources.scratch import output_folder
 
+INPUTS = ("feed_data", "user_data", "post_text", "post_vectors")
 # Each stage writes the table of its name. The stages of one line need only those of earlier lines.
 STAGES = (
     ("users", "posts", "likes", "training_set"),
@@ -40,18 +41,19 @@ def rebuild_recommender(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_id: str = "initial",
+    run_id: str | None = None,
     depth: int = DEPTH,
     trees: int = TREES,
 ) -> DataFrame:
     """Build the serving tables, train and measure the model, and publish every user's list.
 
     Each stage ends in one all-or-nothing write labelled `run_id`. Starting again with the same
-    `run_id` and `out_dir` skips the finished stages; a new `run_id` rebuilds them all. Returns the
-    row count of each table.
+    `run_id` and `out_dir` skips the finished stages; a new `run_id` rebuilds them all. By default it
+    is derived from the input files and the model's size. Returns the row count of each table.
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(output_folder(spark, out_dir))
-    raw.validate("feed_data", "user_data", "post_text", "post_vectors")
+    raw.validate(*INPUTS)
+    run_id = run_id or f"{raw.version(*INPUTS)}-{trees}x{depth}"
     stages = _Stages(raw, warehouse, depth, trees)
 
     def run(name: str) -> None:

@@ -1,10 +1,12 @@
 """The raw input tables, stored as `<name>.parquet` files or folders side by side."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedrank import schemas
+from feedrank.sources.folders import Folder
 
 RAW_SCHEMAS = {
     "feed_data": schemas.FEED,
@@ -58,7 +60,15 @@ class RawTables:
         return self.read("feed_export")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def version(self, *names: str) -> str:
+        """A short digest that changes whenever a file of these tables is added, removed or written again."""
+        files = [file for name in names for file in Folder(self.spark, self.path(name)).files()]
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:16]
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Read a table as a stream that also picks up files added later."""
@@ -69,5 +79,5 @@ class RawTables:
     def validate(self, *names: str) -> None:
         """Compare the stored schemas with the declared ones; a missing column would read as null."""
         for name in names:
-            stored = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            stored = self.spark.read.parquet(self.path(name))
             schemas.require_schema(stored, RAW_SCHEMAS[name], name)

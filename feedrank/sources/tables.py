@@ -57,10 +57,6 @@ class Table:
         """Whether a write with this label has completed."""
         return any(part.label == label and part.folder.is_complete() for part in self._parts())
 
-    def labels(self) -> list[str]:
-        """The labels of all completed writes, oldest first."""
-        return [part.label for part in self._parts() if part.folder.is_complete()]
-
     def exists(self) -> bool:
         return bool(self.paths())
 
@@ -113,7 +109,7 @@ class CsvTable(Table):
         write_csv(rows, path)
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return read_csv(self.folder.spark, paths, self.schema)
+        return read_csv(self.folder.spark, paths, self.schema, lineSep="\n")
 
 
 @dataclass(frozen=True)

@@ -4,23 +4,28 @@ Both tables grow with the audience, so neither is held as streaming state. Each
 reduced to a summary that can be merged in any order, and the stored table is the only state.
 """
 
+from datetime import date
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.clock import month_start
-from feedrank.functions.events import is_positive, label_counts
-from feedrank.functions.numbers import sums
+from feedrank.concurrency import side_by_side
+from feedrank.functions.clock import date_literal
+from feedrank.functions.events import is_positive
 from feedrank.operators import activity
 from feedrank.operators.likes import PAIR, first_likes
-from feedrank.schemas import DATE, LIKES, LONG, USER_STATISTICS, WALL_CLOCK, schema_of
+from feedrank.schemas import DATE, DOUBLE, LIKES, LONG, USER_STATISTICS, WALL_CLOCK, schema_of
 from feedrank.sources.folders import Folder
+from feedrank.sources.scratch import materialize
 from feedrank.sources.tables import MergedTable, Table
 from feedrank.streaming.job import StreamJob
 
 FIRST_LIKES = schema_of(LIKES, first_liked_at=WALL_CLOCK)
-USER_MONTHS = schema_of(
-    user_id=LONG, month_start=DATE, all_rows=LONG, labelled_rows=LONG, positives=LONG, day_bits=LONG
+LIVE_STATISTICS = schema_of(
+    user_id=LONG, labelled_rows=LONG, active_days=LONG, **dict.fromkeys(USER_STATISTICS, DOUBLE)
 )
+USER_SNAPSHOTS = schema_of(month_start=DATE, user_id=LONG, **dict.fromkeys(USER_STATISTICS, DOUBLE))
 
 
 class LiveLikes(StreamJob):
@@ -32,6 +37,11 @@ class LiveLikes(StreamJob):
         super().__init__(folder)
         self.likes = MergedTable(Table(folder / "likes", FIRST_LIKES), self._earliest)
 
+    @classmethod
+    def within(cls, out: Folder) -> Self:
+        """The job of all that share the output folder `out`."""
+        return cls(out / "live_likes")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_positive()).drop("action")
 
@@ -46,32 +56,55 @@ class LiveLikes(StreamJob):
         return likes.groupBy(*PAIR).agg(F.min("first_liked_at").alias("first_liked_at"))
 
 
-class LiveUserStatistics(StreamJob):
-    """Every user's behaviour statistics.
-
-    Counts are stored per user and month, with a bit for each active date so that a date counts
-    once across batches. Ratios are taken on reading, as each row shifts every user's share.
-    """
+class _UserMonths(StreamJob):
+    """A job that keeps counts per user and month, from which statistics follow without the log."""
 
     caches_batches = False
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.months = MergedTable(Table(folder / "user_months", USER_MONTHS), self._merge_months)
+        self.months = MergedTable(Table(folder / "user_months", activity.USER_MONTHS), activity.merge_months)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("ts", "user_id", "target")
 
+
+class LiveUserStatistics(_UserMonths):
+    """Every user's behaviour statistics. Each row shifts every user's share, so each batch replaces the table."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self.statistics = Table(folder / "statistics", LIVE_STATISTICS)
+
     def write(self, batch: DataFrame, label: str) -> None:
-        day_bits = F.bit_or(F.expr("shiftleft(1L, day(CAST(ts AS DATE)))")).alias("day_bits")
-        months = batch.groupBy("user_id", month_start().alias("month_start"))
-        self.months.upsert(months.agg(F.count("*").alias("all_rows"), *label_counts(), day_bits), label)
+        self.months.upsert(activity.monthly_counts(batch), label)
+        self.statistics.replace(activity.statistics_over(self.months.read()), label)
 
     def result(self) -> DataFrame:
-        counts = activity.add_up(self.months.read().withColumn("active_days", F.bit_count("day_bits")))
-        return activity.with_statistics(counts).select("user_id", "labelled_rows", "active_days", *USER_STATISTICS)
+        return self.statistics.read()
 
-    @staticmethod
-    def _merge_months(months: DataFrame) -> DataFrame:
-        counts = sums("all_rows", "labelled_rows", "positives")
-        return months.groupBy("user_id", "month_start").agg(*counts, F.bit_or("day_bits").alias("day_bits"))
+
+class MonthlySnapshots(_UserMonths):
+    """The statistics as of the end of each month that has rows, in one table per month.
+
+    A batch replaces the snapshots from its earliest month onwards, so a row counts however late it comes.
+    """
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        changes = materialize(activity.monthly_counts(batch))
+        self.months.upsert(changes, label)
+        months = materialize(self.months.read(), "month_start")
+        changed = months.where(F.col("month_start") >= changes.agg(F.min("month_start")).scalar())
+
+        def replace(month: date) -> None:
+            statistics = activity.statistics_over(months.where(F.col("month_start") <= date_literal(month)))
+            self._snapshot(month.isoformat()).replace(statistics.withColumn("month_start", date_literal(month)), label)
+
+        side_by_side(self.folder.spark, replace, [row[0] for row in changed.select("month_start").distinct().collect()])
+
+    def result(self) -> DataFrame:
+        paths = [path for month in (self.folder / "user_snapshots").names() for path in self._snapshot(month).paths()]
+        return self.folder.spark.read.load(paths, "parquet", USER_SNAPSHOTS)
+
+    def _snapshot(self, month: str) -> Table:
+        return Table(self.folder / "user_snapshots" / month, USER_SNAPSHOTS)

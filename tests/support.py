@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -10,6 +11,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,7 +40,9 @@ def write_tables(folder, tables):
     for name, rows in tables.items():
         table = Path(folder) / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, RAW_SCHEMAS[name]), table / f"{uuid.uuid4().hex}.parquet")
+        # Spark passes over names with an underscore, so a running stream never sees half a file.
+        pq.write_table(arrow_table(rows, RAW_SCHEMAS[name]), table / "_unfinished")
+        (table / "_unfinished").rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -90,6 +94,35 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans():
+    """A context that gathers the physical plan of every frame that is written or checkpointed in it."""
+    plans = []
+
+    def recording(original):
+        def record(rows, *arguments):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return original(rows, *arguments)
+
+        return record
+
+    write, checkpoint = property(recording(DataFrame.write.fget)), recording(DataFrame.checkpoint)
+    with mock.patch.multiple(DataFrame, write=write, checkpoint=checkpoint):
+        yield plans
+
+
+def counting_rows(rows):
+    """The same rows, and an accumulator that counts how many of them any job reads."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

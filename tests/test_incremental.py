@@ -1,6 +1,9 @@
 """Jobs that add to stored tables: reruns, further deliveries and stops at awkward moments."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedrank.plans import incremental, incremental_sql, ingestion, ingestion_sql, rebuild_sql
 from feedrank.plans.rebuild import rebuild_recommender
@@ -14,8 +17,8 @@ from tests.support import Stopped, assert_same_rows, at, query, stopping_before,
     "job, sql, unfinished",
     [
         (incremental.merge_likes_batches, incremental_sql.MERGE_LIKES_BATCHES, "merged_likes/00000003"),
-        (incremental.refresh_user_features, incremental_sql.REFRESH_USER_FEATURES, "user_counts/00000002"),
-        (incremental.refresh_user_features, incremental_sql.REFRESH_USER_FEATURES, "user_snapshots/00000002"),
+        (incremental.refresh_user_features, incremental_sql.REFRESH_USER_FEATURES, "user_months/00000001"),
+        (incremental.refresh_user_features, incremental_sql.REFRESH_USER_FEATURES, "user_snapshots/2024-03-01"),
         (incremental.upsert_post_table, incremental_sql.UPSERT_POST_TABLE, "current_posts/00000001"),
         (ingestion.append_feed_batches, ingestion_sql.APPEND_FEED_BATCHES, "log/00000002"),
         (ingestion.ingest_feed_csv, ingestion_sql.INGEST_FEED_CSV, "loaded_lines/00000001"),
@@ -23,7 +26,7 @@ from tests.support import Stopped, assert_same_rows, at, query, stopping_before,
     ids=["likes", "user counts", "user snapshots", "posts", "log", "lines"],
 )
 def test_stopped_and_repeated_runs_end_like_an_unbroken_one(spark, odd_dir, folder, job, sql, unfinished):
-    with stopping_before(unfinished), pytest.raises(Stopped):
+    with stopping_before(unfinished), pytest.raises((Stopped, StreamingQueryException), match=unfinished):
         job(spark, odd_dir, folder.path)
     for _ in range(2):
         assert_same_rows(job(spark, odd_dir, folder.path), query(odd_dir, sql))
@@ -38,6 +41,36 @@ def test_later_delivery_appends_only_its_new_files(spark, tmp_path, folder):
         assert_same_rows(report, query(data_dir, ingestion_sql.APPEND_FEED_BATCHES))
 
 
+def test_file_in_two_deliveries_with_a_stop_between_is_stored_once(spark, tmp_path, folder):
+    lines = odd_tables()["feed_export"]
+    data_dir = write_tables(tmp_path / "raw", {"feed_data": [], "feed_export": lines[::2]})
+    ingestion.append_feed_batches(spark, data_dir, folder.path)
+    write_tables(data_dir, {"feed_export": lines[1::2]})
+    with stopping_before("log/00000003"), pytest.raises(Stopped):
+        ingestion.append_feed_batches(spark, data_dir, folder.path)
+    ingestion.append_feed_batches(spark, data_dir, folder.path)
+    expected = query(data_dir, ingestion_sql.INGEST_FEED_CSV)
+    assert_same_rows(Warehouse(folder).read("log").select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    "comes_later",
+    [lambda row: row[2] % 3 == 0, lambda row: row[0] >= at(), lambda row: row[0].month < 3],
+    ids=["late rows of applied months", "a month in halves", "an earlier month last"],
+)
+def test_snapshots_equal_a_rebuild_without_reading_a_file_twice(spark, odd_dir, tmp_path, folder, comes_later):
+    feed = odd_tables()["feed_data"]
+    assert 0 < sum(map(comes_later, feed)) < len(feed)
+    data_dir = write_tables(tmp_path / "raw", {"feed_data": [row for row in feed if not comes_later(row)]})
+    incremental.refresh_user_features(spark, data_dir, folder.path)
+    for file in Path(data_dir).glob("feed_data.parquet/*"):
+        # Corrupted on purpose, so that opening it again would fail.
+        file.write_bytes(b"no longer Parquet")
+    write_tables(data_dir, {"feed_data": list(filter(comes_later, feed))})
+    snapshots = incremental.refresh_user_features(spark, data_dir, folder.path)
+    assert_same_rows(snapshots, query(odd_dir, incremental_sql.REFRESH_USER_FEATURES))
+
+
 def test_likes_that_arrive_late_for_a_merged_week_are_not_lost(spark, tmp_path, folder):
     for likes in ([(at(), 1, 1), (at(days=7), 1, 2)], [(at(60), 1, 3), (at(60), 1, 2)]):
         data_dir = write_tables(tmp_path / "raw", {"feed_data": [(*like, "view", 1) for like in likes]})
@@ -73,6 +106,14 @@ def test_rebuild_resumes_at_its_first_unfinished_stage(spark, odd_dir, folder):
     assert "models" in writes and set(writes.values()) == {1}
 
 
+def test_rebuild_starts_anew_when_its_inputs_change(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path / "raw", odd_tables())
+    rebuild_recommender(spark, data_dir, folder.path, depth=1, trees=1)
+    write_tables(data_dir, {"feed_data": [(at(), 987_654, 1, "view", 1)]})
+    counts = rebuild_recommender(spark, data_dir, folder.path, depth=1, trees=1)
+    assert_same_rows(counts, query(data_dir, rebuild_sql.REBUILD_RECOMMENDER))
+
+
 def test_rebuild_checks_its_inputs_before_writing(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path / "raw", dict.fromkeys(["feed_data", "user_data", "post_text"], ()))
     spark.range(1).toDF("post_id").write.parquet(f"{data_dir}/post_vectors.parquet")

@@ -6,10 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedrank.plans import ingestion_sql, streams, streams_sql
+from feedrank.schemas import FEED
 from feedrank.sources.inputs import RawTables
+from feedrank.sources.tables import Table
 from feedrank.streaming.ingest import LineIngest
+from feedrank.streaming.labels import ViewLabels
+from feedrank.streaming.serving import LiveUserStatistics
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, at, query, stopping_before, tuples, write_tables
+from tests.support import assert_same_rows, at, frame, query, stopping_before, tuples, write_tables
 
 
 def deliveries(rows, count=3):
@@ -59,3 +63,28 @@ def test_like_labels_the_views_of_the_minute_before_it(spark, tmp_path, folder,
     for batch in (likes, views) if likes_first else (views, likes):
         labelled = streams.stream_label_views(spark, write_tables(tmp_path / "raw", {"feed_data": batch}), folder.path)
     assert [row[-1] for row in tuples(labelled.select("post_id", "ts", "liked_at_once"))] == [0, 1, 1, 1, 1, 0, 0]
+
+
+def test_files_opened_per_batch_stay_bounded_over_many_batches(spark, tmp_path, folder):
+    job, opened = ViewLabels(folder, max_parts=2), []
+    for number in range(6):
+        times, events = [at(number), at(days=3 * number + 3)], [(number, "like"), (number + 1, "view")]
+        batch = [(time, 1, post, action, None) for time in times for post, action in events]
+        data_dir = write_tables(tmp_path / "raw", {"feed_data": batch})
+        job.write(frame(spark, batch, FEED), f"batch-{number}")
+        opened.append(len(job.near(job.views.table, frame(spark, batch[:1], FEED)).inputFiles()))
+    assert set(opened) == {1, 2}
+    assert_same_rows(job.result(), query(data_dir, streams_sql.STREAM_LABEL_VIEWS))
+
+
+def test_running_query_keeps_the_stored_statistics_current(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path / "raw", {"feed_data": []})
+    stream = RawTables(spark, data_dir).stream("feed_data")
+    running = LiveUserStatistics(folder).start(stream, processingTime="1 second")
+    try:
+        for rows in deliveries(odd_tables()["feed_data"], 2):
+            write_tables(data_dir, {"feed_data": rows})
+            running.processAllAvailable()
+            assert_same_rows(Table(folder / "statistics").read(), query(data_dir, streams_sql.STREAM_USER_FEATURES))
+    finally:
+        running.stop()
