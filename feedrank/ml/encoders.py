@@ -14,7 +14,7 @@ from feedrank.operators.frames import levels
 from feedrank.operators.joins import lookup_join
 from feedrank.sources.scratch import materialize
 
-MAX_ONE_HOT_SLOTS = 4_096
+ONE_HOT_SLOTS = 4_096
 
 _LABEL_COUNTS = ("labelled_rows", "positives")
 
@@ -93,12 +93,22 @@ class OneHotEncoderModel(Stage, Model):
 
 
 class OneHotEncoder(Stage, Estimator, HasInputCols):
-    """Learns the levels of small integer or text columns: ascending, null first, none dropped."""
+    """Learns the levels of small integer or text columns: ascending, null first, none dropped.
+
+    Every row gets a slot per level, so fitting fails if the columns have more than `maxSlots` together.
+    """
+
+    maxSlots = Param(Params._dummy(), "maxSlots", "the most levels of all columns", TypeConverters.toInt)
+
+    def __init__(self, **params):
+        super().__init__(**params)
+        self._setDefault(maxSlots=ONE_HOT_SLOTS)
 
     def _fit(self, dataset: DataFrame) -> OneHotEncoderModel:
-        found = levels(dataset, self.getInputCols()).distinct().take(MAX_ONE_HOT_SLOTS + 1)
-        if len(found) > MAX_ONE_HOT_SLOTS:
-            raise ValueError(f"More than {MAX_ONE_HOT_SLOTS} levels; use TargetEncoder for such columns")
+        max_slots = self.getOrDefault(self.maxSlots)
+        found = levels(dataset, self.getInputCols()).distinct().take(max_slots + 1)
+        if len(found) > max_slots:
+            raise ValueError(f"More than {max_slots} levels; raise maxSlots or use TargetEncoder for such columns")
         known = {name: [] for name in self.getInputCols()}
         for name, level in found:
             is_number = level is not None and isinstance(dataset.schema[name].dataType, IntegralType)

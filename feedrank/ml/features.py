@@ -10,7 +10,7 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.sql import DataFrame
 
 from feedrank.concurrency import side_by_side, together
-from feedrank.ml.encoders import OneHotEncoder, TargetEncoder
+from feedrank.ml.encoders import ONE_HOT_SLOTS, OneHotEncoder, TargetEncoder
 from feedrank.ml.stages import Stage, TableModel
 from feedrank.operators.activity import with_statistics
 from feedrank.operators.training_rows import Views
@@ -53,13 +53,18 @@ class Features(NamedTuple):
 
     @classmethod
     def fit(
-        cls, train: Views, inputs: Sequence[str], target_encoded: Sequence[str] = (), one_hot: Sequence[str] = ()
+        cls,
+        train: Views,
+        inputs: Sequence[str],
+        target_encoded: Sequence[str] = (),
+        one_hot: Sequence[str] = (),
+        max_slots: int = ONE_HOT_SLOTS,
     ) -> Features:
         """Fit the stages that fill `inputs`, encode the named categories and add the statistics."""
 
         def fit_side(counted: DataFrame, side: Sequence[str]) -> PipelineModel:
             own_inputs = [name for name in inputs if name in side]
-            return _pipeline(own_inputs, target_encoded, one_hot).fit(materialize(counted))
+            return _pipeline(own_inputs, target_encoded, one_hot, max_slots).fit(materialize(counted))
 
         users, posts = together(
             train.log.sparkSession,
@@ -68,6 +73,17 @@ class Features(NamedTuple):
         )
         return cls(users, posts)
 
+    def with_statistics_of(self, users: DataFrame) -> Features:
+        """The same stages, with the behaviour statistics in `users` in place of the fitted ones."""
+
+        def swapped(stage: Transformer) -> Transformer:
+            if not isinstance(stage, UserStatisticsModel):
+                return stage
+            statistics = stage.getOutputCols()
+            return UserStatisticsModel(users.select("user_id", *statistics), outputCols=statistics)
+
+        return self._replace(users=PipelineModel([swapped(stage) for stage in self.users.stages]))
+
     def encode(self, users: DataFrame, posts: DataFrame) -> list[DataFrame]:
         """Both tables with their features, computed once."""
         encoded = [self.users.transform(users), self.posts.transform(posts.drop("text"))]
@@ -85,11 +101,11 @@ def inputs_without(*omitted: str) -> tuple[str, ...]:
     return tuple(name for name in MODEL_INPUTS if name not in omitted)
 
 
-def _pipeline(inputs: Sequence[str], target_encoded: Sequence[str], one_hot: Sequence[str]) -> Pipeline:
+def _pipeline(inputs: Sequence[str], target_encoded: Sequence[str], one_hot: Sequence[str], max_slots: int) -> Pipeline:
     """The stages for the inputs of one side. A stage without a column to work on is left out."""
     stages = [FillMissing(inputCols=[name for name in inputs if name not in USER_STATISTICS])]
     if columns := [name for name in one_hot if name in inputs]:
-        stages.append(OneHotEncoder(inputCols=columns))
+        stages.append(OneHotEncoder(inputCols=columns, maxSlots=max_slots))
     if columns := [name for name in target_encoded if name in inputs]:
         stages.append(TargetEncoder(inputCols=columns))
     if columns := [name for name in USER_STATISTICS if name in inputs]:

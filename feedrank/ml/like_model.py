@@ -12,7 +12,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.concurrency import together
@@ -20,9 +20,10 @@ from feedrank.functions.events import is_positive
 from feedrank.functions.numbers import seeded_uniform
 from feedrank.ml.encoders import code_column
 from feedrank.ml.features import MODEL_INPUTS, Features
-from feedrank.operators.training_rows import Views, class_balance
+from feedrank.operators.sampling import stratified_sample
+from feedrank.operators.training_rows import Views
 from feedrank.schemas import ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS, USER_STATISTICS
-from feedrank.sources.scratch import checkpoint
+from feedrank.sources.scratch import checkpoint, materialize
 
 SEED = 42
 # Trees split a category best when its levels are ordered by like rate, and a code stays one column
@@ -31,12 +32,12 @@ CATEGORIES = (*ONE_HOT_COLUMNS, *TARGET_ENCODED_COLUMNS)
 DEPTH = 4
 TREES = 15
 LEARNING_RATE = 0.3
-# In training a like rate of 0 marks a user who never likes, but in serving it also marks every new
-# user. So this share of the examples is shown without statistics, as a new user's would be.
-NEWCOMER_SHARE = 0.1
 
-_MIN_VIEWS_PER_PARTITION = 30_000
-_MAX_VIEWS_PER_PARTITION = 1_000_000
+# Spark's learners draw their split candidates per partition, so the layout of the examples is part of
+# the model. It follows from these two numbers and the data, never from the size of the cluster.
+LEAST_PARTITIONS = 8
+VIEWS_PER_PARTITION = 1_000_000
+
 _EXAMPLE_KEY = ("user_id", "post_id", "label")
 
 _log = logging.getLogger(__name__)
@@ -68,6 +69,10 @@ class LikeModel:
         """The numeric columns that the classifier reads, in its order."""
         return self.head.stages[-2].getInputCols()
 
+    def with_statistics_of(self, users: DataFrame) -> LikeModel:
+        """The same model, scoring with the behaviour statistics in `users` in place of those it was fitted with."""
+        return LikeModel(self.features.with_statistics_of(users), self.head)
+
     def score(self, views: Views, name: str = "score") -> DataFrame:
         """The log rows, which may be a stream, with their like probability."""
         encoded = self.features.transform(views).widened()
@@ -83,23 +88,44 @@ class Trainer:
     """Features fitted and training rows encoded once, for any number of classifiers."""
 
     features: Features
-    examples: Views
+    train: Views
+    class_rows: dict[int, int]
     newcomer_share: float
 
     @classmethod
     def prepare(
-        cls, train: Views, inputs: Sequence[str] = MODEL_INPUTS, newcomer_share: float = NEWCOMER_SHARE
+        cls,
+        train: Views,
+        inputs: Sequence[str] = MODEL_INPUTS,
+        sample_size: int | None = None,
+        newcomer_share: float = 0.0,
     ) -> Trainer:
-        features, examples = together(
-            train.log.sparkSession,
+        """Fit the features on all of `train`.
+
+        With `sample_size`, classifiers learn from a stratified sample of about that many of its rows. With
+        `newcomer_share`, so many of their examples are shown without user statistics: in training a like rate
+        of 0 otherwise marks only users who never like, while in serving it also marks every new user.
+        """
+        log = train.log
+        if sample_size is not None:
+            log = materialize(stratified_sample(log.withColumn("action", F.lit("view")), sample_size).drop("action"))
+        features, class_rows = together(
+            log.sparkSession,
             lambda: Features.fit(train, inputs, target_encoded=CATEGORIES),
-            lambda: balanced_examples(train.log),
+            lambda: dict(log.groupBy(_label()).count().collect()),
         )
-        return cls(features, features.transform(train).with_log(examples), newcomer_share)
+        return cls(features, features.transform(train).with_log(log), class_rows, newcomer_share)
+
+    def examples(self) -> DataFrame:
+        """Repeated views folded into one example, with a `label` and a `weight` that balances the classes."""
+        weights = {label: max(self.class_rows.values()) / rows for label, rows in self.class_rows.items()}
+        class_weight = F.when(F.col("label") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
+        counted = self.train.log.groupBy("user_id", "post_id", _label()).count()
+        return counted.select(*_EXAMPLE_KEY, (F.col("count") * class_weight).alias("weight"))
 
     def encoded(self, log: DataFrame) -> DataFrame:
         """Other rows of the same users and posts, widened with their features."""
-        return self.examples.with_log(log).widened()
+        return self.train.with_log(log).widened()
 
     def fit(self, classifier: Estimator, inputs: Sequence[str] = MODEL_INPUTS) -> LikeModel:
         """Fit a classifier that reads the column `weight` on some or all of the inputs."""
@@ -108,9 +134,11 @@ class Trainer:
     def fit_columns(self, classifier: Estimator, columns: Sequence[str], *stages: Transformer) -> LikeModel:
         """Fit a classifier on numeric `columns`, which further `stages` may derive."""
         stages = [*stages, VectorAssembler(inputCols=list(columns), outputCol="features")]
-        assembled = PipelineModel(stages).transform(_with_newcomers(self.examples.widened(), self.newcomer_share))
+        assembled = PipelineModel(stages).transform(_with_newcomers(self.encoded(self.examples()), self.newcomer_share))
+        partitions = max(LEAST_PARTITIONS, math.ceil(sum(self.class_rows.values()) / VIEWS_PER_PARTITION))
+        laid_out = assembled.repartition(partitions, F.xxhash64(*_EXAMPLE_KEY)).sortWithinPartitions(*_EXAMPLE_KEY)
         # Learners pass over their input many times. Neither that nor a lost executor repeats the joins.
-        examples = checkpoint(assembled.select("label", "weight", "features"))
+        examples = checkpoint(laid_out.select("label", "weight", "features"))
         if examples.isEmpty():
             _log.warning("There are no labelled rows to learn from, so every pair will score alike")
             examples = _even_odds(examples.sparkSession, len(columns))
@@ -127,23 +155,8 @@ def fit_like_model(train: Views, classifier: Estimator | None = None) -> LikeMod
     return Trainer.prepare(train).fit(classifier or boosted_trees())
 
 
-def balanced_examples(log: DataFrame) -> DataFrame:
-    """Fold repeated views into one example with a `label` and a `weight` that balances the classes.
-
-    The layout of the examples depends on their values alone, so a seeded learner fits the same
-    model whatever the order of the log.
-    """
-    log = log.withColumn("target", is_positive().cast("int"))
-    classes = class_balance(log).collect()
-    weights = {counted.target: counted.weight for counted in classes}
-    class_weight = F.when(F.col("label") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
-
-    views = sum(counted.row_count for counted in classes)
-    busy_cores = min(log.sparkSession.sparkContext.defaultParallelism, views // _MIN_VIEWS_PER_PARTITION)
-    partitions = max(1, busy_cores, math.ceil(views / _MAX_VIEWS_PER_PARTITION))
-    examples = log.withColumnRenamed("target", "label").groupBy(*_EXAMPLE_KEY).count()
-    examples = examples.select(*_EXAMPLE_KEY, (F.col("count") * class_weight).alias("weight"))
-    return checkpoint(examples.repartition(partitions, *_EXAMPLE_KEY).sortWithinPartitions(*_EXAMPLE_KEY))
+def _label() -> Column:
+    return is_positive().cast("int").alias("label")
 
 
 def _with_newcomers(examples: DataFrame, share: float) -> DataFrame:

@@ -10,9 +10,8 @@ exact and far cheaper than walking the trees for each pair.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -20,20 +19,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column
+from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.ml.like_model import LikeModel
+from feedrank.sources.scratch import scratch_path
 
 # Leaf values are rounded to multiples of this. Their sums are then exact in any order, so a score
 # does not depend on which other users and posts are scored with it.
 _QUANTUM = 2.0**-43
 
-# The lines of `toDebugString`, Spark's only public view of the nodes. Indentation gives the depth.
-_TREE = re.compile(r"  Tree (\d+) \(weight (\S+)\):")
-_TEST = re.compile(r"    ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
-_LEAF = re.compile(r"    ( *)Predict: (\S+)")
-
 
 class Threshold(NamedTuple):
     """One step on the way to a leaf: `column` is above `value`, or is not."""
@@ -55,22 +50,23 @@ def leaves(model: LikeModel) -> list[Leaf]:
     """The leaves of a model whose classifier is boosted trees."""
     if not isinstance(model.classifier, GBTClassificationModel):
         raise TypeError(f"Expected boosted trees, not {type(model.classifier).__name__}")
-    columns = model.columns
-    found, path = [], []
-    for line in model.classifier.toDebugString.splitlines()[1:]:
-        if match := _TREE.fullmatch(line):
-            tree, weight = int(match[1]), float(match[2])
-        elif match := _TEST.fullmatch(line):
-            indent, feature, comparison, value = match.groups()
-            path[len(indent) :] = [Threshold(columns[int(feature)], float(value), comparison == ">")]
-        elif match := _LEAF.fullmatch(line):
-            indent, prediction = match.groups()
-            # Spark's boosted trees predict half the log-odds.
-            log_odds = round(2 * weight * float(prediction) / _QUANTUM) * _QUANTUM
-            found.append(Leaf(tree, frozenset(path[: len(indent)]), log_odds))
-        else:
-            raise ValueError(f"Expected trees over numeric inputs, found {line.strip()!r}")
-    return found
+    columns, nodes = model.columns, _saved_nodes(model.classifier)
+
+    def below(tree: int, number: int, tests: frozenset[Threshold]) -> Iterator[tuple[frozenset[Threshold], float]]:
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            yield tests, node.prediction
+            return
+        (value,) = node.split.leftCategoriesOrThreshold
+        for child, above in ((node.leftChild, False), (node.rightChild, True)):
+            yield from below(tree, child, tests | {Threshold(columns[node.split.featureIndex], value, above)})
+
+    # Spark's boosted trees predict half the log-odds.
+    return [
+        Leaf(tree, tests, round(2 * weight * prediction / _QUANTUM) * _QUANTUM)
+        for tree, weight in enumerate(model.classifier.treeWeights)
+        for tests, prediction in below(tree, 0, frozenset())
+    ]
 
 
 @dataclass(frozen=True)
@@ -116,6 +112,14 @@ def staged_log_odds(model: LikeModel, tree_counts: Sequence[int]) -> Column:
     return staged(F.struct(*model.columns))
 
 
+def _saved_nodes(classifier: GBTClassificationModel) -> dict[tuple[int, int], Row]:
+    """The nodes by tree and number, from the table that Spark ML saves them in and keeps readable across versions."""
+    spark = SparkSession.active()
+    path = scratch_path(spark)
+    classifier.save(path)
+    return {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
+
+
 def _tester(rows: pd.DataFrame) -> Callable[[Iterable[Threshold]], np.ndarray]:
     """A function that tells which of `rows` pass some thresholds, evaluating each threshold once."""
 

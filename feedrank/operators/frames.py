@@ -1,7 +1,7 @@
 """Small reshaping steps that several reports share."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> D
 
 
 def stacked(frames: Mapping[object, DataFrame], name: str) -> DataFrame:
-    """Append frames of one schema, with the key of each in a leading column `name`."""
+    """Append frames, with the key of each in a leading column `name`. Columns that a frame lacks are null."""
     tagged = [rows.select(F.lit(key).alias(name), "*") for key, rows in frames.items()]
-    return reduce(DataFrame.unionByName, tagged)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
 
 def levels(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -67,13 +67,21 @@ def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> Da
 
 
 def mark_first(
-    rows: DataFrame, order: Sequence[str], bucket: Column, how_many: Callable[[int], int], name: str
+    rows: DataFrame,
+    order: Sequence[str],
+    bucket: Column,
+    how_many: Callable[[int], int],
+    name: str,
+    stored: bool = False,
 ) -> DataFrame:
     """Add a flag that is true for exactly the first `how_many(row count)` rows along `order`.
 
     `bucket` coarsens the first order column, which is never null, into a bounded number of values
     and keeps its order. Counts per bucket show which one the boundary runs through, and only that
     bucket is sorted. All other rows are told apart by a comparison and stay where they are.
+
+    With `stored`, the rows are read twice in all and written down by their side of the boundary, so that
+    a later filter on the flag opens only the files of one side.
     """
     lead = F.col(order[0])
     extent = [F.min(lead).cast("string").alias("low"), F.max(lead).cast("string").alias("high")]
@@ -88,13 +96,17 @@ def mark_first(
         return rows.withColumn(name, F.lit(True))
 
     low, high = (F.lit(text).cast(rows.schema[order[0]].dataType) for text in (edge.low, edge.high))
-    on_edge = rows.where(lead.between(low, high))
+    sided = rows.withColumn("_side", F.when(lead < low, "before").when(lead > high, "after").otherwise("edge"))
+    if stored:
+        sided = materialize(sided, "_side")
+    on_edge = sided.where(F.col("_side") == "edge").select(*rows.columns)
     if edge.size <= ROWS_PER_TASK:
         numbered = materialize(on_edge.withColumn("_position", F.row_number().over(Window.orderBy(*order))))
     else:
         numbered = with_position(materialize(on_edge), order, "_position")
     marked = numbered.select(*rows.columns, (F.col("_position") <= missing).alias(name))
-    return rows.where(~lead.between(low, high)).withColumn(name, lead < low).unionByName(marked)
+    off_edge = sided.where(F.col("_side") != "edge")
+    return off_edge.select(*rows.columns, (F.col("_side") == "before").alias(name)).unionByName(marked)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:

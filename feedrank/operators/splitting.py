@@ -32,18 +32,21 @@ class TimeSplit:
         return self.tagged.where(F.col("split") == "test").drop("split")
 
 
-def split_newest(rows: DataFrame, test_share: float = TEST_SHARE, order: tuple[str, ...] = LOG_ORDER) -> TimeSplit:
+def split_newest(
+    rows: DataFrame, test_share: float = TEST_SHARE, order: tuple[str, ...] = LOG_ORDER, stored: bool = False
+) -> TimeSplit:
     """Hold out exactly the newest `test_share` of the rows, rounded down.
 
-    Only the hour in which the boundary lies is shuffled.
+    Only the hour in which the boundary lies is shuffled. With `stored`, both sides are written down,
+    for callers that pass over them several times.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share lies between 0 and 1, unlike {test_share}")
     share = Fraction(str(test_share))
-    marked = mark_first(rows, order, hour_start(), lambda size: size - math.floor(size * share), "split")
+    marked = mark_first(rows, order, hour_start(), lambda size: size - math.floor(size * share), "split", stored)
     return TimeSplit(marked.withColumn("split", F.when(F.col("split"), "train").otherwise("test")))
 
 
-def split_labelled(rows: DataFrame, test_share: float = TEST_SHARE) -> TimeSplit:
+def split_labelled(rows: DataFrame, test_share: float = TEST_SHARE, stored: bool = False) -> TimeSplit:
     """Split the rows that a model can learn from or be measured on."""
-    return split_newest(rows.where(is_labelled()), test_share, LABELLED_ORDER)
+    return split_newest(rows.where(is_labelled()), test_share, LABELLED_ORDER, stored)

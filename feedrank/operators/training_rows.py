@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.events import is_labelled, label_counts
 from feedrank.operators.activity import user_counts
-from feedrank.operators.joins import lookup_join, with_match_flag
+from feedrank.operators.joins import lookup_join, one_row_per, with_match_flag
 from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.splitting import LABELLED_ORDER, split_labelled
+from feedrank.schemas import EMBEDDING_COLUMNS, USERS, SchemaError
 from feedrank.sources.scratch import materialize
 
 
@@ -52,12 +53,30 @@ class Views:
         log = with_match_flag(log, posts, "post_id", "has_post").where("has_user AND has_post")
         return cls(log.select(*LABELLED_ORDER), users, posts)
 
+    @classmethod
+    def narrowed(cls, wide: DataFrame, vectors: DataFrame | None = None) -> Views:
+        """The labelled rows of a training set, with the columns of its users and posts in tables of their own.
+
+        A set without embeddings takes them from `vectors`, and loses the rows of posts that are not there.
+        """
+        wide = wide.where(is_labelled())
+        if "text" in wide.columns:
+            wide = materialize(post_inputs(wide))
+        users = materialize(wide.select(*USERS.names).distinct())
+        post_columns = [name for name in wide.columns if name in ("post_id", "topic", "length", *EMBEDDING_COLUMNS)]
+        posts = wide.select(*post_columns).distinct()
+        if not set(EMBEDDING_COLUMNS) <= set(post_columns):
+            if vectors is None:
+                raise SchemaError("The training set has no embeddings, and no vectors were given")
+            posts = with_embeddings(posts, vectors, "inner")
+        return cls.matching(wide, one_row_per(users, "user_id"), one_row_per(materialize(posts), "post_id"))
+
     def with_log(self, log: DataFrame) -> Views:
         return replace(self, log=log)
 
     def split(self) -> ViewSplit:
-        """The older rows for training and the newest fifth for testing."""
-        split = split_labelled(self.log)
+        """The older rows for training and the newest fifth for testing, each written down once."""
+        split = split_labelled(self.log, stored=True)
         return ViewSplit(*map(self.with_log, (split.train, split.test, split.tagged)))
 
     def pairs(self) -> Views:

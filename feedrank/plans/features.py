@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.concurrency import side_by_side
-from feedrank.ml.encoders import OneHotEncoder, TargetEncoder, code_column, hot_column
+from feedrank.ml.encoders import ONE_HOT_SLOTS, OneHotEncoder, TargetEncoder, code_column, hot_column
 from feedrank.ml.features import Features, inputs_without
 from feedrank.operators import profiling, words
+from feedrank.operators.activity import point_in_time_statistics
 from feedrank.operators.splitting import split_labelled
 from feedrank.operators.training_rows import Views, ViewSplit, class_balance, post_inputs
 from feedrank.schemas import EMBEDDING_COLUMNS, ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS, USER_STATISTICS
@@ -30,6 +31,15 @@ def apply_user_features(spark: SparkSession, data_dir: str, without: Sequence[st
     return Features.fit(train, inputs).transform(tagged).widened().select(*tagged.log.columns, *sorted(inputs))
 
 
+def backfill_point_in_time_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every labelled row with its user's statistics as they stood just before it.
+
+    A model trained on these sees neither a row's own label nor the future.
+    """
+    rows = point_in_time_statistics(RawTables(spark, data_dir).feed)
+    return save_table(rows, output_folder(spark, out_dir) / "point_in_time_features")
+
+
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a smoothed like rate on train for every city and topic of either side."""
     train, test, _ = _split(RawTables(spark, data_dir))
@@ -42,17 +52,21 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.unionByName(topics)
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the levels of the small profile categories on train, and encode every user with them."""
+def one_hot_encode(spark: SparkSession, data_dir: str, max_slots: int = ONE_HOT_SLOTS) -> DataFrame:
+    """Learn the levels of the small profile categories on train, and encode every user with them.
+
+    No level is dropped; the job fails if there are more than `max_slots`.
+    """
     train = _split(RawTables(spark, data_dir)).train
-    encoder = OneHotEncoder(inputCols=list(ONE_HOT_COLUMNS)).fit(train.per_user())
+    encoder = OneHotEncoder(inputCols=list(ONE_HOT_COLUMNS), maxSlots=max_slots).fit(train.per_user())
     return encoder.transform(train.users).select("user_id", *map(hot_column, ONE_HOT_COLUMNS))
 
 
-def encode_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit statistics, target codes and one-hot levels on train, and make both sides numeric."""
+def encode_train_test(spark: SparkSession, data_dir: str, max_slots: int = ONE_HOT_SLOTS) -> DataFrame:
+    """Fit statistics, target codes and up to `max_slots` one-hot levels on train, and make both sides numeric."""
     train, _, tagged = _split(RawTables(spark, data_dir))
-    features = Features.fit(train, inputs_without(*EMBEDDING_COLUMNS), TARGET_ENCODED_COLUMNS, ONE_HOT_COLUMNS)
+    inputs = inputs_without(*EMBEDDING_COLUMNS)
+    features = Features.fit(train, inputs, TARGET_ENCODED_COLUMNS, ONE_HOT_COLUMNS, max_slots)
     encoded = features.transform(tagged).widened()
     return encoded.select(
         *tagged.log.columns,

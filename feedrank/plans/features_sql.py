@@ -100,3 +100,17 @@ POPULAR_WORD_FLAGS = f"""
     SELECT post_id, list_transform(chosen, lambda w: coalesce(list_contains(words, w), false)::INT) AS flags
     FROM openings, popular
 """
+
+BACKFILL_POINT_IN_TIME_FEATURES = """
+    WITH history AS (
+        SELECT *, rank() OVER (ORDER BY ts) - 1 AS n, count(target) OVER earlier AS c,
+               count(*) FILTER (target = 1) OVER earlier AS s, count(DISTINCT ts::DATE) OVER earlier AS d
+        FROM feed_data
+        WINDOW earlier AS (
+            PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
+        )
+    )
+    SELECT ts, user_id, post_id, target, if(c = 0, 0, c / d) AS user_avg_actions_per_day,
+           if(c = 0, 0, c / n) AS user_target_ratio, if(c = 0, 0, s / c) AS user_like_ratio
+    FROM history WHERE target IS NOT NULL
+"""

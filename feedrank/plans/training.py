@@ -1,11 +1,14 @@
 """Training the like classifier on older rows and measuring it on the newest fifth."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedrank.concurrency import side_by_side, together
-from feedrank.functions.events import is_positive
+from feedrank.functions.events import is_labelled
 from feedrank.ml import experiments
 from feedrank.ml.features import inputs_without
 from feedrank.ml.like_model import DEPTH, SEED, TREES, LikeModel, Trainer, boosted_trees, fit_like_model
@@ -16,13 +19,15 @@ from feedrank.operators import metrics
 from feedrank.operators.backtest import hits_by_list_size
 from feedrank.operators.frames import stacked
 from feedrank.operators.likes import liked_pairs
+from feedrank.operators.posts import with_embeddings
 from feedrank.operators.ranking import LIST_SIZE
-from feedrank.operators.sampling import stratified_sample
-from feedrank.operators.training_rows import Views, ViewSplit, post_inputs
-from feedrank.schemas import EMBEDDING_COLUMNS
+from feedrank.operators.training_rows import Views, ViewSplit, post_inputs, widen
+from feedrank.plans.datasets import load_training_set
+from feedrank.schemas import EMBEDDING_COLUMNS, POST_VECTORS, USER_STATISTICS
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import materialize, output_folder
+from feedrank.sources.tables import Table, save_table
 
 RELOAD_TOLERANCE = 1e-9
 ABLATIONS = {
@@ -34,6 +39,8 @@ ABLATIONS = {
     "no_embeddings": EMBEDDING_COLUMNS,
 }
 
+_log = logging.getLogger(__name__)
+
 
 def train_and_evaluate(
     spark: SparkSession,
@@ -42,21 +49,27 @@ def train_and_evaluate(
     name: str = MODEL_NAME,
     depth: int = DEPTH,
     trees: int = TREES,
+    without: Sequence[str] = (),
     sample_size: int | None = None,
+    newcomer_share: float = 0.0,
 ) -> DataFrame:
     """Train and save the like model, check that the saved copy scores alike, and report its quality.
 
-    With `sample_size`, a stratified sample of about that many rows stands in for the whole log.
+    `without` switches inputs off. With `sample_size`, the trees learn from a stratified sample of about that
+    many train rows, which the report then counts; features and the test side still use every row.
+    `newcomer_share` of the examples are shown without user statistics, which improves the scores of new users.
     """
-    train, test, _ = model_views(RawTables(spark, data_dir), sample_size).split()
-    model = fit_like_model(train, boosted_trees(depth, trees))
+    train, test, _ = _split(spark, data_dir)
+    inputs = inputs_without(*without)
+    trainer = Trainer.prepare(train, inputs, sample_size, newcomer_share)
+    model = trainer.fit(boosted_trees(depth, trees), inputs)
     scored = _scores_around_saving(model, output_folder(spark, out_dir), name, test)
     # Equal scores on every held-out row give equal metrics.
     agrees = F.abs(F.col("score") - F.col("reloaded_score")) <= RELOAD_TOLERANCE
     score = F.when(agrees, F.col("score")).otherwise(F.raise_error("The saved model scores differently"))
     return _report(scored.withColumn("score", score)).select(
-        _train_rows(train),
-        train.log.agg(F.count_if(is_positive())).scalar().alias("train_positives"),
+        _train_rows(trainer),
+        F.lit(trainer.class_rows.get(1, 0)).cast("long").alias("train_positives"),
         "test_rows",
         F.col("positives").alias("test_positives"),
         "roc_auc",
@@ -65,6 +78,45 @@ def train_and_evaluate(
     )
 
 
+def fit_saved_set(
+    spark: SparkSession,
+    set_path: str,
+    vectors_path: str | None = None,
+    out_dir: str | None = None,
+    name: str = MODEL_NAME,
+    without: Sequence[str] = (),
+) -> DataFrame:
+    """Train and save the like model from what a `training_set_*` job saved, and report its quality.
+
+    No raw log is needed. A set without embeddings takes them from the Parquet table in `vectors_path`.
+    `without` switches inputs off, for example `length` or `user_like_ratio`.
+    """
+    out = output_folder(spark, out_dir)
+    _fit_and_measure(_saved_split(Folder(spark, set_path), vectors_path), out, name, without)
+    return Table(out / f"{name}_metrics").read()
+
+
+def train_from_saved_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MODEL_NAME
+) -> DataFrame:
+    """Score the test rows of the saved training set with a model of all inputs and one without user statistics.
+
+    If `out_dir` has no training set, all labelled rows with their profile and post are saved as one first.
+    The second model is saved as `<name>_profile`, and each model's quality as the table `<model>_metrics`.
+    """
+    raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
+    saved_set = Table(out / "training_set")
+    if not saved_set.exists():
+        saved_set.replace(widen(raw.feed.where(is_labelled()), raw.users, post_inputs(raw.posts)))
+    split = _saved_split(saved_set.folder, raw.path("post_vectors"))
+    full, profile = together(
+        spark,
+        lambda: _fit_and_measure(split, out, name, ()),
+        lambda: _fit_and_measure(split, out, f"{name}_profile", USER_STATISTICS),
+    )
+    return profile.score(split.test.with_log(full.score(split.test)), "profile_score")
+
+
 def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every held-out row its like probability."""
     train, test, _ = _split(spark, data_dir)
@@ -103,7 +155,7 @@ def tune_like_model(
     )
     is_best = experiments.is_first(F.desc_nulls_last("roc_auc"), "depth", "trees")
     grid = materialize(
-        quality.select("depth", "trees", _train_rows(train), "test_rows", "roc_auc", is_best.alias("chosen"))
+        quality.select("depth", "trees", _train_rows(trainer), "test_rows", "roc_auc", is_best.alias("chosen"))
     )
     best = grid.where("chosen").first()
     is_whole_fit = best.trees == max(tree_counts)
@@ -124,7 +176,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     models = dict(zip(classifiers, side_by_side(spark, trainer.fit, classifiers.values())))
     report = _report(experiments.scores_by_model(models, trainer.encoded(test.log), "model"), "model")
     return experiments.for_every([{"model": name} for name in models], report).select(
-        "model", _train_rows(train), "test_rows", "roc_auc", "average_precision", "hit_rate"
+        "model", _train_rows(trainer), "test_rows", "roc_auc", "average_precision", "hit_rate"
     )
 
 
@@ -164,24 +216,39 @@ def model_backtest(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) ->
     """Test the lists that the model would have served against what users liked afterwards, by list size.
 
     The hit rate of `train_and_evaluate` ranks only the posts that a user was shown. This ranks
-    every post that has a vector, as serving does.
+    the whole catalogue, as serving does, and counts likes of posts without a vector too.
     """
-    train, test, _ = _split(spark, data_dir)
+    raw = RawTables(spark, data_dir)
+    catalogue = materialize(with_embeddings(post_inputs(raw.posts), raw.vectors))
+    train, test, _ = Views.matching(raw.feed, raw.users, catalogue).split()
     audience = test.users.join(test.log.select("user_id").distinct(), "user_id")
     recommender = Recommender.prepare(fit_like_model(train), audience, test.posts, liked_pairs(train.log))
     return hits_by_list_size(materialize(recommender.for_all_users(size)), test.log, size)
 
 
-def model_views(raw: RawTables, sample_size: int | None = None) -> Views:
+def model_views(raw: RawTables) -> Views:
     """The labelled rows whose user, post and vector are known: what the like model learns from."""
-    feed = raw.feed if sample_size is None else materialize(stratified_sample(raw.feed, sample_size))
-    return Views.matching(feed, raw.users, post_inputs(raw.posts, raw.vectors))
+    return Views.matching(raw.feed, raw.users, post_inputs(raw.posts, raw.vectors))
 
 
 def _split(spark: SparkSession, data_dir: str) -> ViewSplit:
     return model_views(RawTables(spark, data_dir)).split()
 
 
+def _saved_split(saved_set: Folder, vectors_path: str | None) -> ViewSplit:
+    vectors = saved_set.spark.read.schema(POST_VECTORS).parquet(vectors_path) if vectors_path else None
+    return Views.narrowed(load_training_set(saved_set), vectors).split()
+
+
+def _fit_and_measure(split: ViewSplit, out: Folder, name: str, without: Sequence[str]) -> LikeModel:
+    """Save a model and its quality report, and return the model as reloaded."""
+    inputs, store = inputs_without(*without), ModelStore.within(out)
+    model = store.load(store.save(Trainer.prepare(split.train, inputs).fit(boosted_trees(), inputs), name))
+    report = save_table(_report(model.score(split.test)), out / f"{name}_metrics")
+    _log.info("Model %s on its test rows: %s", name, report.first().asDict())
+    return model
+
+
 def _scores_around_saving(model: LikeModel, out: Folder, name: str, views: Views) -> DataFrame:
     """Save the model, and give the rows its `score` and the `reloaded_score` of the saved files."""
     store = ModelStore.within(out)
@@ -191,8 +258,8 @@ def _scores_around_saving(model: LikeModel, out: Folder, name: str, views: Views
     return reloaded.score(views.with_log(scored), "reloaded_score")
 
 
-def _train_rows(train: Views) -> Column:
-    return train.log.agg(F.count("*")).scalar().alias("train_rows")
+def _train_rows(trainer: Trainer) -> Column:
+    return F.lit(sum(trainer.class_rows.values())).cast("long").alias("train_rows")
 
 
 def _report(scored: DataFrame, *by: str) -> DataFrame:

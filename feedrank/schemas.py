@@ -50,6 +50,7 @@ USER_FEATURES = schema_of(
     **dict.fromkeys(USER_STATISTICS, DOUBLE),
 )
 POST_FEATURES = schema_of(POSTS, length=INT)
+TRAINING_SET = schema_of(FEED, USERS[1:], POSTS[1:])
 
 
 class SchemaError(ValueError):

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,17 @@ _scratch_paths: dict[str, str] = {}
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`, else the context's checkpoint folder.
 
-    Where neither is set, a session on a single machine is given a temporary checkpoint folder.
+    Where neither is set, a session on a single machine is given a temporary checkpoint folder, which
+    goes with all that is in it when the application ends.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if path is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedrank-"))
+        temporary = Folder(spark, Path(tempfile.gettempdir()).resolve().as_uri()) / f"feedrank-{uuid.uuid4().hex}"
+        temporary.create_temporary()
+        context.setCheckpointDir(temporary.path)
         path = context.getCheckpointDir()
     return Folder(spark, path)
 
@@ -35,12 +39,17 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     return shared_folder(spark) / f"feedrank-output-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for something that may go when the application ends."""
+    return (_scratch_folder(spark) / uuid.uuid4().hex).path
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write `rows` to the shared folder and return a frame that reads them back.
 
     The rows are computed once, outlive any executor, and have a true size for joins to go by.
     """
-    path = (_scratch_folder(rows.sparkSession) / uuid.uuid4().hex).path
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

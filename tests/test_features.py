@@ -38,7 +38,7 @@ def test_one_hot_slots_ascend_from_null_and_unseen_values_have_none(spark):
 
 def test_one_hot_refuses_a_column_that_is_not_small(spark):
     with pytest.raises(ValueError, match="use TargetEncoder"):
-        OneHotEncoder(inputCols=["id"]).fit(spark.range(encoders.MAX_ONE_HOT_SLOTS + 1))
+        OneHotEncoder(inputCols=["id"]).fit(spark.range(encoders.ONE_HOT_SLOTS + 1))
 
 
 def test_fitted_stages_survive_saving(spark, odd_dir, folder):

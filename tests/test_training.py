@@ -1,22 +1,33 @@
 """The learned models, by held-out accuracy and against brute-force versions."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feedrank.ml import experiments
-from feedrank.ml.like_model import LikeModel, Trainer, balanced_examples, boosted_trees
+from feedrank.ml.like_model import LikeModel, Trainer, boosted_trees, fit_like_model
 from feedrank.ml.store import ModelStore, UnknownModelError
 from feedrank.operators.metrics import quality_report
 from feedrank.operators.sampling import stratified_sample
-from feedrank.plans import datasets_sql, training
-from feedrank.schemas import EMBEDDING_COLUMNS
+from feedrank.operators.training_rows import Views
+from feedrank.plans import datasets, datasets_sql, training
+from feedrank.plans.common_sql import WIDENED_SPLIT
+from feedrank.plans.recommendations import recommend_all_users
+from feedrank.plans.serving import ServingTables
+from feedrank.schemas import EMBEDDING_COLUMNS, LIKES, USER_STATISTICS
+from feedrank.sources.csv_files import write_csv
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
+from feedrank.sources.publishing import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import Stopped, assert_same_rows, at, query, records, stopping_before, tuples, write_tables
+from tests.support import Stopped, assert_same_rows, at, frame, query, records, stopping_before, tuples, write_tables
 
 ORDERED_ROWS = f"FROM ({datasets_sql.TRAINING_SET_WITH_EMBEDDINGS}) ORDER BY ts, user_id, post_id, target"
 
@@ -30,6 +41,7 @@ def out_dir(tmp_path_factory):
 def results(spark, medium_dir, out_dir, pool):
     arguments = {
         training.train_and_evaluate: (out_dir, "evaluated"),
+        training.train_from_saved_set: (out_dir, "saved"),
         training.tune_like_model: (out_dir, "tuned"),
         training.compare_classifiers: (),
         training.feature_ablation: (),
@@ -73,11 +85,11 @@ def test_model_learns_and_its_saved_copy_has_the_reported_quality(spark, medium_
     assert 0.4 < np.mean(class_means) < 0.6
 
 
-def test_new_users_are_not_taken_for_users_who_never_like(spark, medium_dir, out_dir, results):
-    results(training.train_and_evaluate)
+def test_with_newcomer_examples_new_users_are_not_taken_for_users_who_never_like(spark, medium_dir, out_dir):
+    training.train_and_evaluate(spark, medium_dir, out_dir, "welcoming", newcomer_share=0.1)
     train, test, _ = training.model_views(RawTables(spark, medium_dir)).split()
     newcomers = test.with_log(test.log.join(train.log, "user_id", "left_anti"))
-    scored = ModelStore.within(Folder(spark, out_dir)).load("evaluated").score(newcomers)
+    scored = ModelStore.within(Folder(spark, out_dir)).load("welcoming").score(newcomers)
     assert 0.3 < scored.agg(F.avg("score")).first()[0] < 0.7
 
 
@@ -117,6 +129,68 @@ def test_longer_model_lists_hit_more_users(results):
     assert len(sizes) == 10 and hits == sorted(hits) and 0 < hits[-1] <= sizes[-1]["users"]
 
 
+def test_backtest_equals_ranking_every_post_by_brute_force(spark, tmp_path):
+    tables = odd_tables()
+    user = tables["user_data"][0][0]
+    tables["post_text"].append((555, "liked, but without a vector", "sport"))
+    tables["feed_data"].append((at(days=400), user, 555, "view", 1))
+    data_dir, size = write_tables(tmp_path, tables), len(tables["post_text"])
+    raw = RawTables(spark, data_dir)
+    train = Views.matching(raw.feed, raw.users, ServingTables.build(raw).posts.drop("text")).split().train
+    pairs = frame(spark, tuples(query(data_dir, "SELECT user_id, post_id FROM user_data, post_text")), LIKES)
+    expected = f"""
+        WITH {WIDENED_SPLIT}, lists AS (
+            SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 10) DESC, post_id) AS rank,
+                   (user_id, post_id) IN (SELECT (user_id, post_id) FROM test WHERE target = 1) AS hit
+            FROM scored SEMI JOIN test USING (user_id) ANTI JOIN (FROM train WHERE target = 1) USING (user_id, post_id)
+        )
+        SELECT k::INT AS k, (SELECT count(DISTINCT user_id) FROM test) AS users,
+               count(DISTINCT user_id) FILTER (hit) AS hit_users, count(DISTINCT post_id) AS posts_listed
+        FROM generate_series(1, {size}) sizes(k) JOIN lists ON rank <= k GROUP BY k
+    """
+    scored = fit_like_model(train).score(train.with_log(pairs))
+    found = training.model_backtest(spark, data_dir, size).drop("hit_rate")
+    assert_same_rows(found, query(data_dir, expected, scored=scored))
+    assert tuples(found)[-1][-1] == size
+
+
+def test_scores_do_not_depend_on_the_size_of_the_cluster(medium_dir, tmp_path, pool):
+    def scores(cores):
+        # Parallelism is fixed when an application starts, so each run needs a process of its own.
+        settings = f"--master local[{cores}] --conf spark.sql.shuffle.partitions={2 * cores} pyspark-shell"
+        job = ["score_holdout", "--data-dir", medium_dir, "--save", str(tmp_path / str(cores))]
+        environment = os.environ | {"PYSPARK_SUBMIT_ARGS": settings, "PYTHONPATH": str(Path(__file__).parents[1])}
+        subprocess.run([sys.executable, "-m", "feedrank", *job], env=environment, cwd=tmp_path, check=True)
+        return pq.read_table(tmp_path / str(cores))
+
+    assert_same_rows(*pool.map(scores, [1, 4]))
+
+
+def test_saved_set_gives_the_model_of_the_raw_tables_and_one_of_profiles(spark, medium_dir, out_dir, results):
+    scored = pa.Table.from_pylist(results(training.train_from_saved_set))
+    reports = [Warehouse(Folder(spark, out_dir)).read(f"{name}_metrics").first() for name in ("saved", "saved_profile")]
+    (expected,) = results(training.train_and_evaluate)
+    assert scored.num_rows == expected["test_rows"] and reports[0].roc_auc == pytest.approx(expected["roc_auc"])
+    assert reports[1].roc_auc >= 0.62 and scored["score"] != scored["profile_score"]
+    assert set(USER_STATISTICS).isdisjoint(ModelStore.within(Folder(spark, out_dir)).load("saved_profile").columns)
+
+
+@pytest.mark.parametrize("kind", ["training_set_csv", "training_set"])
+def test_any_saved_set_trains_a_model_that_serves(spark, odd_dir, folder, kind):
+    raw = RawTables(spark, odd_dir)
+    if kind == "training_set":
+        vectors, rows = None, datasets.training_set_with_embeddings(spark, odd_dir, folder.path)
+    else:
+        paths = {name: (folder / name).path for name in ("feed_data", "user_data", "post_text")}
+        for name, path in paths.items():
+            write_csv(raw.read(name), path)
+        rows = datasets.training_set_from_files(spark, *paths.values(), folder.path, size=300)
+        vectors, rows = raw.path("post_vectors"), rows.join(raw.vectors, "post_id")
+    report = training.fit_saved_set(spark, (folder / kind).path, vectors, folder.path, without=["length", "city"])
+    assert report.first().test_rows == rows.count() // 5
+    assert recommend_all_users(spark, odd_dir, folder.path).count() > 0 and len((folder / "models").names()) == 1
+
+
 def test_neither_test_labels_nor_row_order_affect_a_score(spark, odd_dir, tmp_path, pool):
     tables = odd_tables()
     tables["feed_data"] = [
@@ -131,11 +205,11 @@ def test_neither_test_labels_nor_row_order_affect_a_score(spark, odd_dir, tmp_pa
     assert all(0 <= row["score"] <= 1 for row in records(original))
 
 
-def test_training_can_be_limited_to_a_stratified_sample(spark, odd_dir):
+def test_sample_thins_the_train_side_alone(spark, odd_dir, odd_split):
     report = training.train_and_evaluate(spark, odd_dir, depth=2, trees=1, sample_size=200).first()
-    drawn = stratified_sample(RawTables(spark, odd_dir).feed, 200)
-    known = "FROM drawn JOIN user_data USING (user_id) JOIN post_text USING (post_id) JOIN post_vectors USING (post_id)"
-    assert report.train_rows + report.test_rows == query(odd_dir, known, drawn=drawn).num_rows
+    drawn = stratified_sample(odd_split.train.log.withColumn("action", F.lit("view")), 200)
+    assert report.train_rows == drawn.count() < odd_split.train.log.count()
+    assert report.test_rows == odd_split.test.log.count()
 
 
 def test_reloaded_model_scores_every_held_out_pair_alike(spark, odd_dir, odd_split):
@@ -144,9 +218,9 @@ def test_reloaded_model_scores_every_held_out_pair_alike(spark, odd_dir, odd_spl
     assert all(before == after for _, _, before, after in scores)
 
 
-def test_both_classes_weigh_as_much_as_the_larger(odd_split):
+def test_both_classes_weigh_as_much_as_the_larger(odd_split, trainer):
     log = odd_split.train.log
-    weights = dict(tuples(balanced_examples(log).groupBy("label").sum("weight")))
+    weights = dict(tuples(trainer.examples().groupBy("label").sum("weight")))
     assert weights == pytest.approx(dict.fromkeys([0, 1], log.where("target != 1").count()))
 
 
