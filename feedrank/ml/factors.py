@@ -1,7 +1,5 @@
 """Recommendations from latent factors, learned on likes alone."""
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
@@ -14,27 +12,28 @@ from feedrank.operators.ranking import LIST_SIZE, best_unliked
 from feedrank.operators.training_rows import widen
 from feedrank.sources.scratch import materialize
 
-LIKES_PER_BLOCK = 5_000_000
+BLOCKS = 16
 
 
-def latent_factor_lists(likes: DataFrame, size: int = LIST_SIZE, rank: int = 8) -> DataFrame:
+def latent_factor_lists(likes: DataFrame, size: int = LIST_SIZE, rank: int = 8, blocks: int = BLOCKS) -> DataFrame:
     """For each user in `likes`, the best posts that somebody likes and this user does not yet."""
     likes = materialize(likes)
-    users, posts = learn_factors(likes, rank)
+    users, posts = learn_factors(likes, rank, blocks)
     return best_unliked(users, posts, likes, inner_product, size)
 
 
-def learn_factors(likes: DataFrame, rank: int) -> tuple[DataFrame, DataFrame]:
-    """The `factors` of users and of posts, by implicit alternating least squares (Hu et al., 2008)."""
-    like_count = likes.count()
-    if like_count == 0:
+def learn_factors(likes: DataFrame, rank: int, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The `factors` of users and of posts, by implicit alternating least squares (Hu et al., 2008).
+
+    Users and posts are each cut into `blocks`, which is the number of tasks of every step.
+    """
+    if likes.isEmpty():
         nothing = likes.withColumn("factors", F.array().cast("array<float>"))
         return nothing.drop("post_id"), nothing.drop("user_id")
 
     # ALS takes 32-bit ids, so the 64-bit ones are numbered densely first.
     users = with_position(likes.select("user_id").distinct(), ["user_id"], "user")
     posts = with_position(likes.select("post_id").distinct(), ["post_id"], "item")
-    blocks = max(2, math.ceil(like_count / LIKES_PER_BLOCK))
     learner = ALS(rank=rank, implicitPrefs=True, alpha=4.0, regParam=0.5, maxIter=8, seed=SEED)
     ratings = widen(likes, users, posts).withColumn("rating", F.lit(1.0))
     model = learner.setNumBlocks(blocks).fit(ratings)

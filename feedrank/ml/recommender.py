@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.ml.features import POST_INPUTS, USER_INPUTS
+from feedrank.concurrency import together
+from feedrank.ml.features import USER_INPUTS
 from feedrank.ml.like_model import LikeModel, numeric_columns
 from feedrank.ml.trees import TreeScorer, tree_scorer
+from feedrank.operators.joins import lookup_join
 from feedrank.operators.ranking import LIST_SIZE, best_unliked
 from feedrank.operators.requests import answerable, answers, longest_lists
+from feedrank.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -26,13 +29,12 @@ class Recommender:
     @classmethod
     def prepare(cls, model: LikeModel, users: DataFrame, posts: DataFrame, likes: DataFrame) -> Recommender:
         """Encode the serving tables. Users get the statistics saved in the model, as in training."""
-        users, posts = model.features.encode(users, posts)
-        return cls(
-            users.select("user_id", *numeric_columns(USER_INPUTS)),
-            posts.select("post_id", *numeric_columns(POST_INPUTS)),
-            likes,
-            tree_scorer(model, numeric_columns(USER_INPUTS)),
+        user_columns = [name for name in model.columns if name in numeric_columns(USER_INPUTS)]
+        post_columns = [name for name in model.columns if name not in user_columns]
+        (users, posts), scorer = together(
+            likes.sparkSession, lambda: model.features.encode(users, posts), lambda: tree_scorer(model, user_columns)
         )
+        return cls(users.select("user_id", *user_columns), posts.select("post_id", *post_columns), likes, scorer)
 
     def for_all_users(self, size: int = LIST_SIZE) -> DataFrame:
         """`user_id`, `rank`, `post_id` and `score` of every user's best posts not yet liked."""
@@ -41,6 +43,6 @@ class Recommender:
     def for_requests(self, checked: DataFrame) -> DataFrame:
         """The same, with `request_id`, for each valid request. A user is ranked once for all of theirs."""
         requests = answerable(checked, self.posts.count())
-        asking = self.users.join(longest_lists(requests), "user_id")
-        likes = self.likes.join(requests, "user_id", "left_semi")
+        asking = materialize(self.users.join(longest_lists(requests), "user_id"))
+        likes = lookup_join(self.likes, asking.select("user_id"), ["user_id"], "left_semi")
         return answers(requests, best_unliked(asking, self.posts, likes, self.scorer, F.col("list_size")))

@@ -5,8 +5,8 @@ A few probe users of each such segment are scored against the whole catalogue, a
 segment only against the posts that the probes rank high. Scores are the model's own throughout.
 """
 
-import math
 from collections import Counter
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,45 +16,57 @@ from feedrank.operators.ordering import first_per_group
 from feedrank.operators.ranking import LIST_SIZE, best_unliked
 from feedrank.sources.scratch import materialize
 
-PROBES_PER_SEGMENT = 8
-# A probe's list is this many times as long as the lists that are asked for.
-PROBE_DEPTH = 5
-USERS_PER_SEGMENT = 50
-MAX_SEGMENT_BITS = 12
 
+@dataclass(frozen=True)
+class Shortlisting:
+    """How much is scored. Raising any of the numbers brings the lists closer to the exact ones.
 
-def shortlisted_lists(recommender: Recommender, size: int = LIST_SIZE) -> DataFrame:
+    Users fall into up to 2 ** `segment_bits` segments. Each has up to `probes` probe users, whose lists are
+    `probe_depth` times as long as those asked for.
+    """
+
+    segment_bits: int = 8
+    probes: int = 8
+    probe_depth: int = 5
+
+
+def shortlisted_lists(
+    recommender: Recommender, size: int = LIST_SIZE, limits: Shortlisting = Shortlisting()
+) -> DataFrame:
     """`user_id`, `rank`, `post_id` and `score` for every user, with lists as long as exact ones.
 
-    Users who have liked so much of their shortlist that little choice is left get exact lists.
+    Users who have liked so much of their shortlist that little choice is left move to one more segment,
+    which has the whole catalogue.
     """
     posts, likes, scorer = recommender.posts, recommender.likes, recommender.scorer
-    users = materialize(with_segments(recommender))
-    shortlists = materialize(segment_shortlists(users, recommender, size))
+    users = with_segments(recommender, limits)
+    shortlists = materialize(segment_shortlists(users, recommender, size, limits))
 
     used = likes.join(users.select("user_id", "segment"), "user_id").join(shortlists, ["segment", "post_id"])
     left_over = F.zeroifnull("listed") - F.zeroifnull("count")
+    whole_catalogue = F.lit(1 << limits.segment_bits)
+    has_choice = left_over >= F.greatest(F.lit(size), F.col("listed") / 2)
     users = materialize(
         users.join(used.groupBy("user_id").count(), "user_id", "left")
-        # There are at most 2**MAX_SEGMENT_BITS segments.
+        # The number of segments is bounded by `limits`.
         .join(F.broadcast(shortlists.groupBy("segment").agg(F.count("*").alias("listed"))), "segment", "left")
-        .select(*users.columns, (left_over >= F.greatest(F.lit(size), F.col("listed") / 2)).alias("has_choice"))
+        .withColumn("segment", F.when(has_choice, F.col("segment")).otherwise(whole_catalogue))
+        .select(*users.columns)
     )
-    candidates = posts.join(shortlists, "post_id")
-    near = best_unliked(users.where("has_choice"), candidates, likes, scorer, size, segment="segment")
-    return near.unionByName(best_unliked(users.where(~F.col("has_choice")), posts, likes, scorer, size))
+    candidates = posts.join(shortlists, "post_id").unionByName(posts.withColumn("segment", whole_catalogue))
+    return best_unliked(users, materialize(candidates), likes, scorer, size, segment="segment")
 
 
-def segment_shortlists(users: DataFrame, recommender: Recommender, size: int = LIST_SIZE) -> DataFrame:
+def segment_shortlists(users: DataFrame, recommender: Recommender, size: int, limits: Shortlisting) -> DataFrame:
     """`segment` and `post_id` of the posts that any of the segment's probes ranks high."""
-    probes = first_per_group(users, ["segment"], [F.xxhash64("user_id"), "user_id"], PROBES_PER_SEGMENT)
+    probes = first_per_group(users, ["segment"], [F.xxhash64("user_id"), "user_id"], limits.probes)
     probes = materialize(probes.drop("rank"))
     no_likes = recommender.likes.limit(0)
-    lists = best_unliked(probes, recommender.posts, no_likes, recommender.scorer, size * PROBE_DEPTH)
+    lists = best_unliked(probes, recommender.posts, no_likes, recommender.scorer, size * limits.probe_depth)
     return lists.join(probes, "user_id").select("segment", "post_id").distinct()
 
 
-def with_segments(recommender: Recommender) -> DataFrame:
+def with_segments(recommender: Recommender, limits: Shortlisting) -> DataFrame:
     """The users with their `segment`, which has one bit per telling threshold.
 
     Only leaves that also test the post can change a ranking, so only they make a threshold telling.
@@ -63,7 +75,6 @@ def with_segments(recommender: Recommender) -> DataFrame:
     for user_tests, group in recommender.scorer.groups.items():
         weight = sum(abs(leaf.log_odds) for leaf in group if leaf.tests)
         influence.update({(test.column, test.value): weight for test in user_tests})
-    bits = min(MAX_SEGMENT_BITS, int(math.log2(max(1, recommender.users.count() / USERS_PER_SEGMENT))))
-    telling = sorted(influence, key=lambda threshold: (-influence[threshold], threshold))[:bits]
+    telling = sorted(influence, key=lambda threshold: (-influence[threshold], threshold))[: limits.segment_bits]
     flags = [(F.col(column) > value).cast("int") * (1 << bit) for bit, (column, value) in enumerate(telling)]
     return recommender.users.withColumn("segment", sum(flags, F.lit(0)))

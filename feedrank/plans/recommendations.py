@@ -4,26 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.concurrency import together
-from feedrank.ml.factors import latent_factor_lists
+from feedrank.ml.embedding import Encoder, stand_in_encoder
+from feedrank.ml.factors import BLOCKS, latent_factor_lists
 from feedrank.ml.like_model import LikeModel, fit_like_model
 from feedrank.ml.recommender import Recommender
-from feedrank.ml.shortlists import shortlisted_lists
+from feedrank.ml.shortlists import Shortlisting, shortlisted_lists
 from feedrank.ml.store import MODEL_NAME, ModelStore
 from feedrank.operators import popularity, requests
-from feedrank.operators.joins import broadcast_if_small
-from feedrank.operators.likes import first_likes, liked_pairs, of_posts
+from feedrank.operators.activity import user_features, user_statistics
+from feedrank.operators.joins import broadcast_if_small, lookup_join_once, one_row_per
+from feedrank.operators.likes import PAIR, first_likes, liked_pairs, of_posts
 from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.ranking import LIST_SIZE, PairScorer, best_unliked, stand_in_score
 from feedrank.operators.replay import popular_as_of
 from feedrank.operators.splitting import split_labelled
-from feedrank.plans.serving import ServingTables, TableNames
+from feedrank.operators.training_rows import Views
+from feedrank.plans.incremental import merged_likes
+from feedrank.plans.ingestion import current_log
+from feedrank.plans.serving import ServingTables, TableNames, with_updates
 from feedrank.plans.training import model_views
-from feedrank.schemas import EMBEDDING_COLUMNS
+from feedrank.schemas import EMBEDDING_COLUMNS, USER_STATISTICS
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Target, Warehouse, publish
 from feedrank.sources.scratch import materialize, output_folder
 from feedrank.sources.tables import save_table
+from feedrank.streaming.serving import LiveLikes
 
 
 def recommend_all_users(
@@ -34,13 +40,15 @@ def recommend_all_users(
     size: int = LIST_SIZE,
     target: Target | None = None,
     names: TableNames = TableNames(),
+    published_statistics: bool = False,
 ) -> DataFrame:
     """Store every user's best posts under the saved like model.
 
-    The serving tables are those published to `target` under `names`, by default those in `out_dir`.
+    The serving tables are those published to `target` under `names`, by default those in `out_dir`. With
+    `published_statistics`, users are scored by the statistics in that user table, not by the model's own.
     """
     out = output_folder(spark, out_dir)
-    model, tables = load_for_serving(RawTables(spark, data_dir), out, name, target, names)
+    model, tables = load_for_serving(RawTables(spark, data_dir), out, name, target, names, published_statistics)
     return save_table(lists_for_all_users(model, tables, size), out / "recommendations")
 
 
@@ -51,25 +59,81 @@ def recommend_requests(
     name: str = MODEL_NAME,
     target: Target | None = None,
     names: TableNames = TableNames(),
+    published_statistics: bool = False,
 ) -> DataFrame:
     """Answer the valid requests with the saved like model, and set the others aside.
 
-    The serving tables are those published to `target` under `names`, by default those in `out_dir`.
+    The serving tables are those published to `target` under `names`, by default those in `out_dir`. With
+    `published_statistics`, users are scored by the statistics in that user table, not by the model's own.
     """
     raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
+    model, tables = load_for_serving(raw, out, name, target, names, published_statistics)
+    return save_table(_as_response(_answers(raw, out, model, tables), tables.posts), out / "responses")
+
+
+def recommend_new_posts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = MODEL_NAME,
+    encoder: Encoder = stand_in_encoder,
+    target: Target | None = None,
+    names: TableNames = TableNames(),
+) -> DataFrame:
+    """Embed new and edited posts, publish them in the post table, and answer the requests from it.
+
+    The model is not refitted. The default encoder is a stand-in without pretrained weights.
+    """
+    raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
+    target = target or Warehouse(out)
     model, tables = load_for_serving(raw, out, name, target, names)
-    checked = materialize(requests.with_status(raw.requests, tables.users))
-    save_table(requests.rejected(checked), out / "rejected_requests")
-    answers = Recommender.prepare(model, *tables).for_requests(checked)
-    return save_table(_as_response(answers, tables.posts), out / "responses")
+    publish({names.posts: materialize(with_updates(tables.posts, raw.updates, encoder))}, target)
+    posts = target.read(names.posts)
+    answers = lookup_join_once(_answers(raw, out, model, tables._replace(posts=posts)), posts, ["post_id"])
+    post = ["post_id", "update_id", "text", "topic", "length", F.array(*EMBEDDING_COLUMNS).alias("embedding")]
+    return save_table(answers.select("request_id", "rank", "user_id", *post, "score"), out / "responses")
+
+
+def refresh_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = MODEL_NAME,
+    size: int = LIST_SIZE,
+    target: Target | None = None,
+    names: TableNames = TableNames(),
+) -> DataFrame:
+    """Take in delivered log lines, republish user statistics and likes, and rank from them without retraining.
+
+    `previous_score` is what the pair scores with the statistics of the raw log alone.
+    """
+    raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
+    target, log = target or Warehouse(out), current_log(raw, out)
+    publish({names.users: user_features(raw.users, log), names.likes: liked_pairs(log)}, target)
+    model, tables = load_for_serving(raw, out, name, target, names, published_statistics=True)
+    lists = Views(materialize(Recommender.prepare(model, *tables).for_all_users(size)), tables.users, tables.posts)
+    scored = model.with_statistics_of(user_statistics(raw.feed)).score(lists, "previous_score")
+    statistics = broadcast_if_small(tables.users.select("user_id", *USER_STATISTICS))
+    return save_table(scored.join(statistics, "user_id"), out / "recommendations")
 
 
 def approx_recommend(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = MODEL_NAME, size: int = LIST_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = MODEL_NAME,
+    size: int = LIST_SIZE,
+    segment_bits: int = Shortlisting.segment_bits,
+    probes: int = Shortlisting.probes,
+    probe_depth: int = Shortlisting.probe_depth,
 ) -> DataFrame:
-    """Give every user nearly the like model's list, scoring only the shortlist of their segment."""
+    """Give every user nearly the like model's list, scoring only the shortlist of their segment.
+
+    There are up to 2 ** `segment_bits` segments. A shortlist holds the best `size * probe_depth` posts of
+    each of up to `probes` of the segment's users.
+    """
     model, tables = load_for_serving(RawTables(spark, data_dir), output_folder(spark, out_dir), name)
-    return shortlisted_lists(Recommender.prepare(model, *tables), size)
+    return shortlisted_lists(Recommender.prepare(model, *tables), size, Shortlisting(segment_bits, probes, probe_depth))
 
 
 def recommend_fixed_scorer(
@@ -82,11 +146,16 @@ def recommend_fixed_scorer(
     return _as_response(lists, raw.posts)
 
 
-def recommend_latent_factors(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
-    """Recommend from factors learned on the likes of the training side alone."""
+def recommend_latent_factors(
+    spark: SparkSession, data_dir: str, size: int = LIST_SIZE, blocks: int = BLOCKS
+) -> DataFrame:
+    """Recommend from factors learned on the likes of the training side alone.
+
+    The fit runs as `blocks` tasks. Allow one for every few million likes.
+    """
     raw = RawTables(spark, data_dir)
     likes = of_posts(liked_pairs(split_labelled(raw.feed).train), raw.posts)
-    return latent_factor_lists(likes, size)
+    return latent_factor_lists(likes, size, blocks=blocks)
 
 
 def top_posts(spark: SparkSession, data_dir: str, size: int = LIST_SIZE) -> DataFrame:
@@ -116,42 +185,62 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_for_serving(
-    raw: RawTables, out: Folder, name: str = MODEL_NAME, target: Target | None = None, names: TableNames = TableNames()
+    raw: RawTables,
+    out: Folder,
+    name: str = MODEL_NAME,
+    target: Target | None = None,
+    names: TableNames = TableNames(),
+    published_statistics: bool = False,
 ) -> tuple[LikeModel, ServingTables]:
     """The newest version of the model saved in `out`, and the serving tables of `target` or of `out`.
 
-    A missing model is first trained on the whole log, and missing tables are first built.
+    A missing model is first trained on the whole log, and missing tables are first built. Users and posts
+    that were published twice count once, and the likes are the `current_likes`.
     """
     store, target = ModelStore.within(out), target or Warehouse(out)
 
-    def model() -> LikeModel:
+    def load_model() -> LikeModel:
         if not store.versions(name):
             store.save(fit_like_model(model_views(raw)), name)
         return store.load(name)
 
-    def tables() -> ServingTables:
+    def load_tables() -> ServingTables:
         missing = [table for table in names if not target.exists(table)]
-        if missing:
-            built = dict(zip(names, ServingTables.build(raw)))
-            publish({table: built[table] for table in missing}, target)
-        loaded = ServingTables.load(target, names)
-        if set(EMBEDDING_COLUMNS) <= set(loaded.posts.columns):
-            return loaded
-        return loaded._replace(posts=with_embeddings(loaded.posts, raw.vectors))
+        builders = dict(zip(names, ServingTables.builders(raw)))
+        publish({table: builders[table]() for table in missing}, target)
+        users = one_row_per(target.read(names.users), "user_id")
+        posts = one_row_per(target.read(names.posts), "post_id")
+        if not set(EMBEDDING_COLUMNS) <= set(posts.columns):
+            posts = with_embeddings(posts, raw.vectors)
+        return ServingTables(users, posts, current_likes(out, target, names))
+
+    model, tables = together(raw.spark, load_model, load_tables)
+    return model.with_statistics_of(tables.users) if published_statistics else model, tables
 
-    return tuple(together(raw.spark, model, tables))
+
+def current_likes(out: Folder, target: Target | None = None, names: TableNames = TableNames()) -> DataFrame:
+    """The published likes, and those that the stream and the weekly merge have stored in `out`. Pairs may repeat."""
+    published = (target or Warehouse(out)).read(names.likes)
+    streamed, merged = LiveLikes.within(out).likes.table.read(), merged_likes(out).read()
+    return published.select(*PAIR).union(streamed.select(*PAIR)).union(merged.select(*PAIR))
 
 
 def lists_for_all_users(model: LikeModel, tables: ServingTables, size: int = LIST_SIZE) -> DataFrame:
     """The rows of the recommendations table."""
     lists = Recommender.prepare(model, *tables).for_all_users(size)
-    topics = broadcast_if_small(tables.posts.select("post_id", "topic"))
-    return lists.join(topics, "post_id").select("user_id", "rank", "post_id", "topic", "score")
+    described = lookup_join_once(lists, tables.posts.select("post_id", "topic"), ["post_id"])
+    return described.select("user_id", "rank", "post_id", "topic", "score")
+
+
+def _answers(raw: RawTables, out: Folder, model: LikeModel, tables: ServingTables) -> DataFrame:
+    """Rank for the valid requests, and store the others with the reason."""
+    checked = materialize(requests.with_status(raw.requests, tables.users))
+    save_table(requests.rejected(checked), out / "rejected_requests")
+    return Recommender.prepare(model, *tables).for_requests(checked)
 
 
 def _as_response(lists: DataFrame, posts: DataFrame) -> DataFrame:
     """Put the post's `id`, `text` and `topic` in place of `post_id`. Only listed posts carry text."""
     at = lists.columns.index("post_id")
     post = [F.col("post_id").alias("id"), "text", "topic"]
-    described = lists.join(broadcast_if_small(posts), "post_id")
-    return described.select(*lists.columns[:at], *post, *lists.columns[at + 1 :])
+    return lookup_join_once(lists, posts, ["post_id"]).select(*lists.columns[:at], *post, *lists.columns[at + 1 :])

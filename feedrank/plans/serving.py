@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,17 @@ from feedrank.concurrency import side_by_side
 from feedrank.ml.embedding import Encoder, stand_in_encoder, with_text_embeddings
 from feedrank.operators.activity import user_features
 from feedrank.operators.frames import literal_rows, stacked
-from feedrank.operators.likes import liked_pairs
-from feedrank.operators.posts import with_embeddings, with_length
+from feedrank.operators.likes import PAIR, liked_pairs
+from feedrank.operators.posts import newest_versions, with_embeddings, with_length
 from feedrank.operators.profiling import column_totals, row_counts
+from feedrank.session import shuffle_partitions
 from feedrank.sources.csv_files import read_csv, read_feed_csv
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Catalog, TableExistsError, Target, Warehouse, publish
 from feedrank.sources.scratch import materialize, output_folder
-from feedrank.sources.tables import save_csv, save_table
+from feedrank.sources.tables import Table, save_csv, save_table
+
+SERVING_SCHEMAS = (schemas.USER_FEATURES, schemas.POST_FEATURES, schemas.LIKES)
 
 
 class TableNames(NamedTuple):
@@ -38,10 +42,18 @@ class ServingTables(NamedTuple):
     posts: DataFrame
     likes: DataFrame
 
+    @staticmethod
+    def builders(raw: RawTables, embeddings: bool = True) -> tuple[Callable[[], DataFrame], ...]:
+        """For each table, a function that builds it from the raw ones."""
+        return (
+            lambda: user_features(raw.users, raw.feed),
+            lambda: with_embeddings(with_length(raw.posts), raw.vectors) if embeddings else with_length(raw.posts),
+            lambda: liked_pairs(raw.feed),
+        )
+
     @classmethod
     def build(cls, raw: RawTables, embeddings: bool = True) -> ServingTables:
-        posts = with_embeddings(with_length(raw.posts), raw.vectors) if embeddings else with_length(raw.posts)
-        return cls(user_features(raw.users, raw.feed), posts, liked_pairs(raw.feed))
+        return cls(*(build() for build in cls.builders(raw, embeddings)))
 
     @classmethod
     def load(cls, target: Target, names: TableNames = TableNames()) -> ServingTables:
@@ -51,7 +63,7 @@ class ServingTables(NamedTuple):
         """Check all three tables, then write them in mode `fail`, `replace` or `append`."""
         if len(set(names)) < len(names):
             raise ValueError(f"Each serving table needs a name of its own, unlike in {names}")
-        for name, rows, schema in zip(names, self, (schemas.USER_FEATURES, schemas.POST_FEATURES, schemas.LIKES)):
+        for name, rows, schema in zip(names, self, SERVING_SCHEMAS):
             schemas.require_schema(rows, schema, name)
         publish(dict(zip(names, self)), target, mode)
 
@@ -97,10 +109,18 @@ def embed_new_posts(
     The default encoder is a stand-in without pretrained weights; pass an `OnnxEncoder` for real use.
     """
     versions = RawTables(spark, data_dir).updates.select("update_id", "post_id", "text").distinct()
-    embedded = with_text_embeddings(with_length(versions), encoder).drop("text")
+    embedded = _embedded(versions, encoder).drop("text")
     return save_table(embedded, output_folder(spark, out_dir) / "embedded_updates")
 
 
+def with_updates(posts: DataFrame, updates: DataFrame, encoder: Encoder) -> DataFrame:
+    """The post table with every post at its newest version. Only versions that it lacks are embedded."""
+    posts = posts.unionByName(updates.limit(0), allowMissingColumns=True)
+    newest = newest_versions(posts.where(F.isnotnull("update_id")).select(*updates.columns), updates)
+    fresh = materialize(_embedded(newest.join(posts, ["post_id", "update_id"], "left_anti"), encoder))
+    return posts.join(fresh, "post_id", "left_anti").unionByName(fresh)
+
+
 def build_serving_tables(
     spark: SparkSession,
     feed_path: str,
@@ -116,13 +136,16 @@ def build_serving_tables(
     Files that only a switched-off table needs are not opened.
     """
     tables = {}
+    if users or likes:
+        feed = read_feed_csv(spark, feed_path).drop("action")
+        # Parsing costs more than keeping the result for the second table.
+        feed = materialize(feed) if users and likes else feed
     if users:
-        profiles = read_csv(spark, users_path, schemas.USERS)
-        tables["users"] = user_features(profiles, read_feed_csv(spark, feed_path))
+        tables["users"] = user_features(read_csv(spark, users_path, schemas.USERS), feed)
     if posts:
         tables["posts"] = with_length(read_csv(spark, posts_path, schemas.POSTS))
     if likes:
-        tables["likes"] = liked_pairs(read_feed_csv(spark, feed_path))
+        tables["likes"] = liked_pairs(feed)
     if not tables:
         raise ValueError("All three serving tables are switched off")
     warehouse = Warehouse(output_folder(spark, out_dir))
@@ -139,6 +162,56 @@ def publish_serving_tables(
     return row_counts(dict(zip(names, ServingTables.load(target, names))))
 
 
+def save_serving_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    users_path: str | None = None,
+    posts_path: str | None = None,
+) -> DataFrame:
+    """Save the three serving tables as CSV, and return the `path` of each.
+
+    Raw users and posts are read from the CSV files in `users_path` and `posts_path`, where those are given.
+    """
+    raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
+    users = read_csv(spark, users_path, schemas.USERS) if users_path else raw.users
+    posts = read_csv(spark, posts_path, schemas.POSTS) if posts_path else raw.posts
+    tables = ServingTables(user_features(users, raw.feed), with_length(posts), liked_pairs(raw.feed))._asdict()
+
+    def save(name: str) -> dict[str, str]:
+        folder = out / "serving_csv" / name
+        save_csv(tables[name], folder)
+        return {"table_name": name, "path": Table(folder).paths()[0]}
+
+    return literal_rows(spark, side_by_side(spark, save, tables))
+
+
+def publish_serving_csv(
+    spark: SparkSession,
+    users_path: str,
+    posts_path: str,
+    likes_path: str,
+    target: Target,
+    names: TableNames = TableNames(),
+    mode: str = "replace",
+) -> DataFrame:
+    """Publish serving tables from their CSV files alone, and return every row as loaded back.
+
+    All three are parsed to their last row before any is published. Columns that a table lacks are null.
+    """
+    files = [read_csv(spark, *saved) for saved in zip((users_path, posts_path, likes_path), SERVING_SCHEMAS)]
+    ServingTables(*side_by_side(spark, materialize, files)).publish(target, names, mode)
+    rows = stacked(ServingTables.load(target, names)._asdict(), "table_name")
+    return rows.select("table_name", *PAIR, *rows.drop("table_name", *PAIR).columns)
+
+
+def publish_saved_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the serving tables as CSV and publish them in `out_dir` from those files."""
+    out = output_folder(spark, out_dir)
+    paths = dict(save_serving_csv(spark, data_dir, out.path).collect())
+    return publish_serving_csv(spark, paths["users"], paths["posts"], paths["likes"], Warehouse(out))
+
+
 def rehearse_publishing(
     spark: SparkSession, data_dir: str, target: Target | None = None, names: TableNames = TableNames()
 ) -> DataFrame:
@@ -163,3 +236,9 @@ def rehearse_publishing(
         for name, size in row_counts(ServingTables.load(target, names)._asdict()).collect():
             report.append({"step": step, "table_name": name, "mode": mode, "outcome": outcome, "row_count": size})
     return literal_rows(spark, report).withColumn("row_count", F.col("row_count").cast("long"))
+
+
+def _embedded(versions: DataFrame, encoder: Encoder) -> DataFrame:
+    """Encoding costs far more than a text's bytes suggest, so Spark is kept from merging small partitions."""
+    spread = versions.repartition(shuffle_partitions(versions.sparkSession), "update_id")
+    return with_text_embeddings(with_length(spread), encoder)

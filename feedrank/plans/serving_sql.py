@@ -32,3 +32,11 @@ REHEARSE_PUBLISHING = f"""
     SELECT step, table_name, mode, outcome, row_count * copies AS row_count
     FROM steps, ({SERVING_TABLE_SIZES})
 """
+
+PUBLISH_SAVED_TABLES = f"""
+    SELECT table_name, user_id, post_id, * EXCLUDE (table_name, user_id, post_id) FROM (
+        SELECT 'users' AS table_name, * FROM ({USER_FEATURE_TABLE})
+        UNION ALL BY NAME SELECT 'posts' AS table_name, * FROM ({POST_FEATURE_TABLE})
+        UNION ALL BY NAME SELECT 'likes' AS table_name, * FROM ({LIKES_TABLE})
+    )
+"""

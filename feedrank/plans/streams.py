@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedrank.ml.recommender import Recommender
 from feedrank.ml.store import MODEL_NAME
-from feedrank.plans.recommendations import load_for_serving
+from feedrank.plans.recommendations import current_likes, load_for_serving
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.scratch import output_folder
-from feedrank.sources.tables import save_table
 from feedrank.streaming.ingest import LineIngest
 from feedrank.streaming.labels import ViewLabels
 from feedrank.streaming.monitoring import ScoreMonitor, TopicEngagement
@@ -26,15 +25,15 @@ def stream_ingest_feed_csv(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stream_likes_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the table of liked pairs current from the live log."""
-    job = LiveLikes(output_folder(spark, out_dir) / "live_likes")
+    """Keep the table of liked pairs current from the live log. Lists served from `out_dir` leave them out."""
+    job = LiveLikes.within(output_folder(spark, out_dir))
     return job.catch_up(RawTables(spark, data_dir).stream("feed_data"))
 
 
 def stream_user_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every user's behaviour statistics current from the live log."""
     job = LiveUserStatistics(output_folder(spark, out_dir) / "live_user_statistics")
-    return save_table(job.catch_up(RawTables(spark, data_dir).stream("feed_data")), job.folder / "statistics")
+    return job.catch_up(RawTables(spark, data_dir).stream("feed_data"))
 
 
 def stream_topic_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +55,7 @@ def stream_recommend_requests(
     """Answer arriving requests once each, from the saved model and serving tables."""
     raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
     model, tables = load_for_serving(raw, out, name)
-    job = RequestResponder(out / "live_responses", Recommender.prepare(model, *tables))
+    job = RequestResponder(out / "live_responses", Recommender.prepare(model, *tables), lambda: current_likes(out))
     return job.catch_up(raw.stream("rec_requests"))
 
 

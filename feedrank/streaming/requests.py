@@ -1,5 +1,8 @@
 """Answering recommendation requests as they arrive."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from feedrank.ml.recommender import Recommender
@@ -13,11 +16,15 @@ RESPONSES = schema_of(request_id=LONG, rank=INT, user_id=LONG, post_id=LONG, sco
 
 
 class RequestResponder(StreamJob):
-    """Answers each request once, however late a copy of it comes, and sets invalid ones aside."""
+    """Answers each request once, however late a copy of it comes, and sets invalid ones aside.
+
+    `read_likes` is called for every micro-batch, so a post stops being served as soon as its like is stored.
+    """
 
-    def __init__(self, folder: Folder, recommender: Recommender):
+    def __init__(self, folder: Folder, recommender: Recommender, read_likes: Callable[[], DataFrame]):
         super().__init__(folder)
         self.recommender = recommender
+        self.read_likes = read_likes
         self.responses = Table(folder / "responses", RESPONSES)
         self.rejected = Table(folder / "rejected_requests", CHECKED_REQUESTS)
 
@@ -27,7 +34,7 @@ class RequestResponder(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         checked = with_status(batch, self.recommender.users)
         self.rejected.append(rejected(checked), label)
-        self.responses.append(self.recommender.for_requests(checked), label)
+        self.responses.append(replace(self.recommender, likes=self.read_likes()).for_requests(checked), label)
 
     def result(self) -> DataFrame:
         return self.responses.read()

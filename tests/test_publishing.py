@@ -4,16 +4,17 @@ import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from feedrank.operators import sampling
 from feedrank.plans import datasets, ingestion, serving, serving_sql
 from feedrank.plans.serving import ServingTables, TableNames
-from feedrank.schemas import SchemaError
+from feedrank.schemas import USER_FEATURES, SchemaError
 from feedrank.sources.csv_files import write_csv
 from feedrank.sources.database import Database
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Catalog, TableExistsError, Warehouse, publish
-from tests.support import assert_same_rows, frame, query, tuples
+from tests.support import assert_same_rows, at, frame, query, tuples
 
 NAMES = TableNames("my_users", "my_posts", "my_likes")
 
@@ -122,3 +123,56 @@ def test_each_serving_table_is_built_from_its_own_files_alone(spark, odd_dir, ta
     assert (folder / "out").names() == [table]
     written = Warehouse(folder / "out").read(table)
     assert_same_rows(written, getattr(tables, table).select(*written.columns))
+
+
+def windows_files(tmp_path, **contents):
+    for name, lines in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    return [str(tmp_path / f"{name}.csv") for name in contents]
+
+
+def raw_files(tmp_path, label):
+    return windows_files(
+        tmp_path,
+        feed=["timestamp,user_id,post_id,action,target", f"2024-03-10 00:30:00,1,7,view,{label}"],
+        users=["user_id,gender,age,country,city,exp_group,os,source", "1,,20.0,Peru,Lima,3.0,iOS,ads"],
+        posts=["post_id,text,topic", '7,"two\r\nlines",sport'],
+    )
+
+
+def test_jobs_read_files_as_a_data_frame_library_writes_them_on_windows(spark, tmp_path, folder):
+    paths = raw_files(tmp_path, "1.0")
+    row = (at(), 1, 7, "view", 1, None, 20, "Peru", "Lima", 3, "iOS", "ads", "two\r\nlines", "sport")
+    assert tuples(datasets.training_set_from_files(spark, *paths, size=1)) == [row]
+    serving.build_serving_tables(spark, *paths, folder.path)
+    assert [tuples(table) for table in ServingTables.load(Warehouse(folder))] == [
+        [(1, None, 20, "Lima", 3, "iOS", "ads", 1.0, 1.0, 1.0)],
+        [(7, "two\r\nlines", "sport", 10)],
+        [(1, 7)],
+    ]
+
+
+@pytest.mark.parametrize("job", [datasets.training_set_from_files, serving.build_serving_tables])
+def test_jobs_refuse_a_fractional_label(spark, tmp_path, job):
+    with pytest.raises(SparkRuntimeException, match="unlike 0.9"):
+        job(spark, *raw_files(tmp_path, "0.9"))
+
+
+def test_saved_files_are_published_only_if_all_three_parse(spark, tmp_path, folder):
+    def publish_with(liked_post):
+        paths = windows_files(
+            tmp_path,
+            users=[",".join(USER_FEATURES.names), "1,0.0,20.0,NULL,,,,,,"],
+            posts=["post_id,text,topic,length", '7,"a\r\n","",3.0'],
+            likes=["user_id,post_id", f"1,{liked_post}"],
+        )
+        return serving.publish_serving_csv(spark, *paths, Warehouse(folder), NAMES)
+
+    with pytest.raises(SparkRuntimeException, match="unlike 0.9"):
+        publish_with("0.9")
+    assert not folder.exists()
+    assert tuples(publish_with("7.0").select("table_name", "post_id", "age", "city", "text", "topic")) == [
+        ("likes", 7, None, None, None, None),
+        ("posts", 7, None, None, "a\r\n", ""),
+        ("users", None, 20, "NULL", None, None),
+    ]

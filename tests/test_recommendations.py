@@ -1,24 +1,26 @@
 """Lists from the like model and from latent factors."""
 
+import shutil
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedrank.ml.recommender import Recommender
-from feedrank.ml.shortlists import segment_shortlists, with_segments
+from feedrank.ml.shortlists import Shortlisting, segment_shortlists, with_segments
 from feedrank.operators.training_rows import Views
-from feedrank.plans import recommendations, recommendations_sql, streams
-from feedrank.plans.common_sql import LABELLED_SPLIT
-from feedrank.plans.serving import ServingTables, TableNames
-from feedrank.schemas import LIKES
+from feedrank.plans import incremental, ingestion_sql, recommendations, recommendations_sql, serving_sql, streams
+from feedrank.plans.common_sql import CURRENT_POSTS, LABELLED_SPLIT
+from feedrank.plans.serving import ServingTables, TableNames, embed_new_posts
+from feedrank.schemas import EMBEDDING_COLUMNS, LIKES, USER_STATISTICS, SchemaError
 from feedrank.sources.database import Database
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, frame, lists_by, query, stopping_before, tuples, write_tables
+from tests.support import assert_same_rows, at, frame, lists_by, query, stopping_before, tuples, write_tables
 
 RANKED = """
     SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, post_id))::INT AS rank,
@@ -47,7 +49,14 @@ def served(spark, odd_dir, tmp_path_factory):
     model, tables = recommendations.load_for_serving(RawTables(spark, odd_dir), out)
     pairs = frame(spark, tuples(query(odd_dir, "SELECT user_id, post_id FROM user_data, post_text")), LIKES)
     all_pairs = model.score(Views(pairs, tables.users, tables.posts)).toArrow()
-    return SimpleNamespace(out=out, expected=lambda sql: query(odd_dir, sql, all_pairs=all_pairs))
+    return SimpleNamespace(out=out, model=model, expected=lambda sql: query(odd_dir, sql, all_pairs=all_pairs))
+
+
+@pytest.fixture
+def with_model(served, folder):
+    """An output folder of the test's own that holds the served model."""
+    shutil.copytree((served.out / "models").path, (folder / "models").path)
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +91,71 @@ def test_valid_requests_are_answered_and_the_others_set_aside(spark, odd_dir, se
     assert_same_rows(rejected, query(odd_dir, invalid))
 
 
+@pytest.mark.parametrize("keeper", [streams.stream_likes_table, incremental.merge_likes_batches])
+def test_post_leaves_the_lists_once_its_like_is_taken_in(spark, tmp_path, with_model, keeper):
+    data_dir = write_tables(tmp_path / "raw", odd_tables())
+    before = lists_by(recommendations.recommend_all_users(spark, data_dir, with_model.path), "user_id")
+    user, (best, *others) = min(before.items())
+    keeper(spark, write_tables(data_dir, {"feed_data": [(at(), user, best, "view", 1)]}), with_model.path)
+    after = lists_by(recommendations.recommend_all_users(spark, data_dir, with_model.path), "user_id")[user]
+    assert best not in after and after[: len(others)] == others
+
+
+def test_tables_published_twice_serve_alike_but_conflicting_rows_are_refused(spark, odd_dir, served, with_model):
+    tables, target = ServingTables.build(RawTables(spark, odd_dir)), Warehouse(with_model)
+    for _ in range(2):
+        tables.publish(target, mode="append")
+    lists = recommendations.recommend_all_users(spark, odd_dir, with_model.path)
+    assert_same_rows(lists, served.expected(f"SELECT * EXCLUDE text FROM ({RANKED}) WHERE rank <= 10"))
+    target.write("posts", tables.posts.limit(1).withColumn("topic", F.lit("another")), append=True)
+    with pytest.raises(SchemaError, match="share a post_id"):
+        recommendations.recommend_all_users(spark, odd_dir, with_model.path)
+
+
+def test_new_posts_are_embedded_published_and_ranked_with_the_rest(spark, odd_dir, served, with_model):
+    merged = f"""
+        WITH {CURRENT_POSTS}
+        SELECT * FROM ({serving_sql.POST_EMBEDDING_TABLE}) ANTI JOIN post_updates USING (post_id)
+        UNION ALL BY NAME SELECT * EXCLUDE updated_at FROM current_posts JOIN embedded USING (update_id, post_id)
+    """
+    posts = query(odd_dir, merged, embedded=embed_new_posts(spark, odd_dir))
+    pairs = frame(spark, tuples(query(odd_dir, "SELECT user_id, post_id FROM user_data, posts", posts=posts)), LIKES)
+    all_pairs = served.model.score(Views(pairs, RawTables(spark, odd_dir).users, spark.createDataFrame(posts)))
+    answers = f"""
+        WITH post_text AS (FROM posts)
+        SELECT request_id, rank, user_id, post_id, update_id, posts.text, posts.topic, length,
+               [{", ".join(EMBEDDING_COLUMNS)}] AS embedding, score
+        FROM ({ANSWERS}) JOIN posts USING (post_id)
+    """
+    expected = query(odd_dir, answers, posts=posts, all_pairs=all_pairs)
+    assert expected["update_id"].null_count < expected.num_rows
+    assert_same_rows(recommendations.recommend_new_posts(spark, odd_dir, with_model.path), expected)
+    assert_same_rows(recommendations.recommend_new_posts(spark, odd_dir, with_model.path, encoder=None), expected)
+
+
+def test_refreshed_lists_follow_the_published_statistics_and_likes(spark, odd_dir, served, with_model):
+    raw = RawTables(spark, odd_dir)
+    log = f"FROM feed_data UNION ALL SELECT * EXCLUDE (file_id, line_no) FROM ({ingestion_sql.INGEST_FEED_CSV})"
+    log = query(odd_dir, log)
+    users = query(odd_dir, f"WITH feed_data AS (FROM log) FROM ({serving_sql.USER_FEATURE_TABLE})", log=log)
+
+    def scores(statistics):
+        encoded, posts = served.model.features.encode(raw.users, ServingTables.build(raw).posts)
+        given = spark.createDataFrame(statistics).select("user_id", *USER_STATISTICS).fillna(0)
+        pairs = encoded.drop(*USER_STATISTICS).join(given, "user_id").crossJoin(posts)
+        return served.model.score_encoded(pairs).select("user_id", "post_id", "score")
+
+    lists = f"""
+        WITH feed_data AS (FROM log)
+        SELECT user_id, rank, post_id, lists.score, earlier.score AS previous_score, {", ".join(USER_STATISTICS)}
+        FROM ({RANKED}) lists JOIN earlier USING (user_id, post_id) JOIN users USING (user_id) WHERE rank <= 10
+    """
+    earlier = scores(query(odd_dir, serving_sql.USER_FEATURE_TABLE))
+    expected = query(odd_dir, lists, log=log, users=users, all_pairs=scores(users), earlier=earlier)
+    for _ in range(2):
+        assert_same_rows(recommendations.refresh_recommendations(spark, odd_dir, with_model.path), expected)
+
+
 def in_two_deliveries_with_a_stop(spark, tmp_path, served, job, streamed, last_write):
     tables = odd_tables()
     half = len(tables[streamed]) // 2
@@ -127,7 +201,8 @@ def test_shortlists_find_nearly_the_same_posts_among_few(spark, medium_dir, medi
 
     model, tables = recommendations.load_for_serving(RawTables(spark, medium_dir), Folder(spark, medium_out))
     recommender = Recommender.prepare(model, *tables)
-    sizes = tuples(segment_shortlists(with_segments(recommender), recommender).groupBy("segment").count())
+    shortlists = segment_shortlists(with_segments(recommender, Shortlisting()), recommender, 10, Shortlisting())
+    sizes = tuples(shortlists.groupBy("segment").count())
     assert len(sizes) > 1 and max(size for _, size in sizes) < tables.posts.count() / 5
 
 
