@@ -2,12 +2,14 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import wait
 
 import pytest
 
 from feedrank import plans
 from feedrank.cli import jobs
-from tests.support import assert_same_rows, query
+from feedrank.sources.scratch import materialize
+from tests.support import assert_same_rows, query, written_plans
 
 JOBS = jobs()
 STATEMENTS = {
@@ -26,8 +28,18 @@ SESSIONS_AND_TABLES = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def unscalable(plans):
+    return [plan for plan in plans if any(operator in plan for operator in UNSCALABLE_OPERATORS)]
+
+
+@pytest.fixture(scope="module")
+def writes():
+    with written_plans() as plans:
+        yield plans
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, pool):
+def outcomes(request, pool, writes):
     def run(name, session, data_dir):
         result = JOBS[name](session, data_dir)
         plan = result._jdf.queryExecution().executedPlan().toString()
@@ -36,7 +48,14 @@ def outcomes(request, pool):
     def submit(name, case):
         return (name, case), pool.submit(run, name, *map(request.getfixturevalue, SESSIONS_AND_TABLES[case]))
 
-    return dict(submit(**item.callspec.params) for item in request.session.items if item.module is request.module)
+    cases = [item for item in request.session.items if item.function is test_job_returns_what_its_sql_states]
+    return dict(submit(**item.callspec.params) for item in cases)
+
+
+def test_cross_join_before_a_write_is_noticed(spark):
+    with written_plans() as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert unscalable(plans)
 
 
 @pytest.mark.parametrize("case", SESSIONS_AND_TABLES)
@@ -44,4 +63,9 @@ def outcomes(request, pool):
 def test_job_returns_what_its_sql_states(outcomes, name, case):
     rows, expected, plan = outcomes[name, case].result()
     assert_same_rows(rows, expected)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert not unscalable([plan])
+
+
+def test_no_job_wrote_through_an_unscalable_plan(outcomes, writes):
+    wait(outcomes.values())
+    assert not unscalable(writes)
