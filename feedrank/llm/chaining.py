@@ -23,6 +23,10 @@ class Match(NamedTuple):
     source_start: int
     length: int
 
+    @property
+    def end(self) -> int:
+        return self.start + self.length
+
 
 class Alignment(NamedTuple):
     """A stretch of each text, and a number of word edits that turns one into the other."""
@@ -61,7 +65,7 @@ def merged_matches(seeds: Iterable[tuple[int, int, int]]) -> list[Match]:
     by_diagonal = sorted((source_start - start, start, length) for start, source_start, length in seeds)
     for diagonal, start, length in by_diagonal:
         last = matches[-1] if matches else None
-        if last and last.source_start - last.start == diagonal and start <= last.start + last.length:
+        if last and last.source_start - last.start == diagonal and start <= last.end:
             matches[-1] = Match(last.start, last.source_start, max(last.length, start + length - last.start))
         else:
             matches.append(Match(start, start + diagonal, length))
@@ -75,7 +79,7 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     later. A sweep along the document offers each ended match to a Fenwick tree over source positions, where
     a later match finds its best predecessor with one query.
     """
-    ends = [(match.start + match.length - OVERLAP, match.source_start + match.length - OVERLAP) for match in matches]
+    ends = [(match.end - OVERLAP, match.source_start + match.length - OVERLAP) for match in matches]
     source_ends = sorted({source_end for _, source_end in ends})
     waiting = sorted(range(len(matches)), key=ends.__getitem__, reverse=True)
     tree = PrefixMaxima(len(source_ends), (float("-inf"), -1))
@@ -95,7 +99,7 @@ def chains(matches: Sequence[Match], least_span: int) -> Iterator[list[Match]]:
     """Disjoint chains, best first, that span `least_span` words and match some word that no better one does."""
     scores, previous = chain_scores(matches)
     unused = set(range(len(matches)))
-    matched = bytearray(max((match.start + match.length for match in matches), default=0))
+    matched = bytearray(max((match.end for match in matches), default=0))
     for link in sorted(unused, key=lambda index: (-scores[index], index)):
         chain = []
         while link in unused:
@@ -104,7 +108,7 @@ def chains(matches: Sequence[Match], least_span: int) -> Iterator[list[Match]]:
             link = previous[link]
         chain.reverse()
         is_new = any(0 in matched[start : start + length] for start, _, length in chain)
-        if is_new and chain[-1].start + chain[-1].length - chain[0].start >= least_span:
+        if is_new and chain[-1].end - chain[0].start >= least_span:
             for start, _, length in chain:
                 matched[start : start + length] = b"\1" * length
             yield chain

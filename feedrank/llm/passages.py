@@ -5,6 +5,8 @@
    many documents share it.
 3. The matches between a document and one source are chained in order, paying for gaps.
 4. Only the words around a chain are fetched from both texts and aligned.
+5. A long match that grows into no passage may still be part of one whose pieces all occurred before in
+   other documents. The runs of words around such matches are therefore compared among themselves.
 """
 
 import re
@@ -30,6 +32,7 @@ _WORD_TYPE = np.dtype("<u4")
 _IDS = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _CHAINS = pa.schema([*_IDS, ("chain", pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields])))])
 _PASSAGES = pa.schema([*_IDS, ("text_hash", pa.int64()), *[(name, pa.int32()) for name in Alignment._fields]])
+_ALIGNED = _PASSAGES.append(pa.field("open_runs", pa.list_(pa.int64())))
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,12 @@ class PassageRule:
         """How far a chain must reach to be worth aligning. One long seed does."""
         return self.long_seed_words * 3 // 4
 
+    def runs_around(self, match: Match, words: np.ndarray) -> tuple[int, np.ndarray]:
+        """Where the runs of `min_words` begin that hold a long seed of the match, and their hashes."""
+        reach = self.min_words - self.long_seed_words
+        first = max(0, match.start - reach)
+        return first, rolling_hashes(words[first : match.end + reach], self.min_words).view(np.int64)
+
     def seeds(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The hashes, starts and lengths of a text's short seeds, and then of its long ones."""
         long_window = self.min_words - self.long_seed_words + 1
@@ -62,7 +71,9 @@ class PassageRule:
             starts = window_minima(hashes, window)
             # Where a text repeats one word, every k-mer ties. One for each window of them is enough.
             fresh = np.ones(len(starts), bool)
-            fresh[1:] = (np.diff(hashes[starts]) != 0) | (np.diff(starts // window) != 0)
+            fresh[1:] = np.diff(hashes[starts]) != 0
+            tied_since = np.maximum.accumulate(starts * fresh)
+            fresh[1:] |= np.diff((starts - tied_since) // window) != 0
             yield hashes[starts[fresh]], starts[fresh], np.full(fresh.sum(), length)
 
 
@@ -85,7 +96,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     own = chained.join(words, "doc_id").withColumns(_around_chain("words", "start", margin))
     sources = words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source"))
     both = salted_join(own, sources, ["source_id"], probe=chained)
-    return _aligned(both.withColumns(_around_chain("source", "source_start", margin)), rule)
+    aligned = materialize(_aligned(both.withColumns(_around_chain("source", "source_start", margin)), rule))
+    return aligned.where(F.isnull("open_runs")).select(*_PASSAGES.names).unionByName(_equal_runs(aligned, rule))
 
 
 def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), spans: str | None = None) -> DataFrame:
@@ -161,21 +173,53 @@ def _around_chain(words: str, start: str, margin: int) -> dict[str, Column]:
 
 
 def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """A row for each passage, and one with the `open_runs` from `start` on for each long match outside them."""
+
     def passages(row: dict) -> Iterator[tuple]:
+        ids = row["doc_id"], row["source_id"], row["text_hash"]
         skipped, source_skipped = row["words_skipped"], row["source_skipped"]
-        words, source = (np.frombuffer(row[side], _WORD_TYPE).tolist() for side in ("words", "source"))
+        words, source = (np.frombuffer(row[side], _WORD_TYPE) for side in ("words", "source"))
         chain = [Match(m["start"] - skipped, m["source_start"] - source_skipped, m["length"]) for m in row["chain"]]
-        for start, end, source_start, source_end, edits in align_chain(chain, words, source, 1 / rule.edit_share):
-            if end - start >= rule.min_words:
-                ranges = (start + skipped, end + skipped, source_start + source_skipped, source_end + source_skipped)
-                yield row["doc_id"], row["source_id"], row["text_hash"], *ranges, edits
+        grown = align_chain(chain, words.tolist(), source.tolist(), 1 / rule.edit_share)
+        found = [alignment for alignment in grown if alignment.end - alignment.start >= rule.min_words]
+        for start, end, source_start, source_end, edits in found:
+            in_source = source_start + source_skipped, source_end + source_skipped
+            yield *ids, start + skipped, end + skipped, *in_source, edits, None
+        for match in chain:
+            is_settled = any(passage.start <= match.start and match.end <= passage.end for passage in found)
+            if match.length >= rule.long_seed_words and not is_settled:
+                start, runs = rule.runs_around(match, words)
+                yield *ids, start + skipped, None, None, None, None, runs
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [found for row in batch.to_struct_array() for found in passages(row.as_py())]
-            yield from _as_batch(rows, _PASSAGES)
-
-    return windows.mapInArrow(align, from_arrow_schema(_PASSAGES))
+            yield from _as_batch(rows, _ALIGNED)
+
+    return windows.mapInArrow(align, from_arrow_schema(_ALIGNED))
+
+
+def _equal_runs(aligned: DataFrame, rule: PassageRule) -> DataFrame:
+    """The open runs that an earlier document has among its own, with neighbouring ones fused into a passage."""
+    runs = aligned.select("doc_id", "text_hash", "start", F.posexplode("open_runs").alias("step", "key"))
+    runs = runs.withColumn("place", F.col("start") + F.col("step"))
+    firsts = runs.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+    shared = materialize(salted_join(runs, firsts.where(F.col("source_id") < F.col("last_id")), ["key"]))
+    is_source = F.col("doc_id") == F.col("source_id")
+    sources = shared.where(is_source).groupBy("key").agg(F.min("place").alias("source_place"))
+    diagonal = F.col("source_place") - F.col("place")
+    return (
+        salted_join(shared.where(~is_source), sources, ["key"])
+        .groupBy("doc_id", "source_id", "text_hash", F.col("start").alias("match"), diagonal)
+        .agg(
+            F.min("place").alias("start"),
+            (F.max("place") + rule.min_words).alias("end"),
+            F.min("source_place").alias("source_start"),
+            (F.max("source_place") + rule.min_words).alias("source_end"),
+            F.lit(0).alias("edits"),
+        )
+        .select(*_PASSAGES.names)
+    )
 
 
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

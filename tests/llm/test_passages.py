@@ -5,6 +5,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedrank.llm import jobs
 from feedrank.llm.chaining import GAP_COST, OVERLAP, Match, align_chain, chain_scores, merged_matches
@@ -85,6 +86,14 @@ def test_later_copies_are_cut_and_all_else_stays(request, session):
     assert spans[10] == [{"start": 3, "end": 5 + len(passage)}] and spans[3] == spans[1] == []
 
 
+def test_passage_is_found_although_all_its_pieces_occur_earlier(spark):
+    passage = words(60, "passage")
+    texts = [passage[:45], passage[15:], words(10, 1) + passage, passage + words(10, 2), words(5, 3) + passage]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert set(tuples(found.select("doc_id", "source_id"))) == {(3, 2), (4, 2)}
+    assert tuples(found.groupBy("doc_id").agg(F.min("start"), F.max("end"))) == [(3, 0, 60), (4, 5, 65)]
+
+
 def test_most_lightly_edited_copies_are_found(spark):
     passages = [words(100, number) for number in range(100)]
     copies = [edited(passage, random.Random(number).randint(1, 6), number) for number, passage in enumerate(passages)]
