@@ -19,6 +19,9 @@ BUCKET_BITS = 18
 LONGEST_CHARACTER_GRAM = 4
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# The most that one step may move its document's log-odds. The two layers amplify each other, so wrong
+# labels could otherwise drive both to infinity.
+_LONGEST_STEP = 1.0
 
 
 def subword_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -83,6 +86,8 @@ def fit_quality_model(
         errors = np.exp(logits - np.logaddexp(*logits))
         errors[example.label] -= 1
         errors *= learning_rate * (1 - step / steps)
+        sensitivity = 2 * average @ average + shares @ shares * np.sum((output[1] - output[0]) ** 2)
+        errors /= max(1, abs(errors[0]) * sensitivity / _LONGEST_STEP)
         embeddings[example.buckets] = vectors - np.outer(shares, errors @ output)
         output -= np.outer(errors, average)
     return QualityModel(embeddings, output)

@@ -25,6 +25,8 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 _FIRST_BIAS = -1.0
 _FACTOR_SPREAD = 0.05
+# Factors amplify each other, so contradictory labels could otherwise drive them to infinity.
+_LONGEST_FACTOR_STEP = 0.1
 _SMOOTHING_TEXTS = 6
 _LEAST_EVIDENCE = 0.3
 
@@ -99,7 +101,8 @@ class ToxicityModel:
         for factors in self.factors:
             parts = factors[terms.buckets] * terms.values
             others = terms.per_text(parts)[terms.rows] - parts
-            np.subtract.at(factors, terms.buckets, (factor_rate * slopes * others).astype(np.float32))
+            steps = np.clip(factor_rate * slopes * others, -_LONGEST_FACTOR_STEP, _LONGEST_FACTOR_STEP)
+            np.subtract.at(factors, terms.buckets, steps.astype(np.float32))
 
 
 def fit_toxicity_model(

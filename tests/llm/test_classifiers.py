@@ -79,6 +79,13 @@ def test_odd_rows_are_learned_from_and_scored_to_their_last_word(spark, fit):
     assert 0 < found[0] == found[1] < 1 and found[2] < 0.5 < found[3]
 
 
+@pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
+def test_contradictory_labels_leave_the_scores_finite(spark, fit):
+    docs = documents(spark, enumerate(["a", "a", "some other words", "some other words"]))
+    model = fit(docs, labels_of(spark, enumerate([0, 1, 0, 1])))
+    assert all(0 <= score <= 1 for score in scores(model, docs))
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs, labels = documents(spark, enumerate([None, prose(50, 1)])), labels_of(spark, [])
     assert scores(fit_quality_model(docs, labels), docs) == [0.5, 0.5]
