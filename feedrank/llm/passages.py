@@ -115,15 +115,15 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), sp
         span_lists = pa.array(gone, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), span_lists], ["text", "spans"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), readable("text").alias("text"))
-    joined = rows.select("*", _text_hash()).join(broadcast_if_small(found), ["doc_id", "text_hash"], "left")
-    outcome = joined.select("row", cut(F.when(F.isnotnull("cuts"), F.col("text")), "cuts").alias("cut"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), _text_hash())
+    joined = rows.join(broadcast_if_small(found), ["doc_id", "text_hash"], "left")
+    outcome = joined.select("row", cut(F.when(F.isnotnull("cuts"), readable("row.text")), "cuts").alias("cut"))
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     return outcome.select((row.withField(spans, F.col("cut.spans")) if spans else row).alias("row")).select("row.*")
 
 
 def _text_hash() -> Column:
-    return F.xxhash64("text").alias("text_hash")
+    return F.xxhash64(readable("text")).alias("text_hash")
 
 
 def _seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
