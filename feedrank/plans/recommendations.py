@@ -20,10 +20,10 @@ from feedrank.operators.replay import popular_as_of
 from feedrank.operators.splitting import split_labelled
 from feedrank.operators.training_rows import Views
 from feedrank.plans.incremental import merged_likes
-from feedrank.plans.ingestion import current_log
+from feedrank.plans.ingestion import take_in_lines
 from feedrank.plans.serving import ServingTables, TableNames, with_updates
 from feedrank.plans.training import model_views
-from feedrank.schemas import EMBEDDING_COLUMNS, USER_STATISTICS
+from feedrank.schemas import EMBEDDING_COLUMNS, FEED, LOADED_LINES, USER_STATISTICS
 from feedrank.sources.folders import Folder
 from feedrank.sources.inputs import RawTables
 from feedrank.sources.publishing import Target, Warehouse, publish
@@ -108,7 +108,9 @@ def refresh_recommendations(
     `previous_score` is what the pair scores with the statistics of the raw log alone.
     """
     raw, out = RawTables(spark, data_dir), output_folder(spark, out_dir)
-    target, log = target or Warehouse(out), current_log(raw, out)
+    target = target or Warehouse(out)
+    delivered = take_in_lines(Table(out / "loaded_lines", LOADED_LINES), raw.log_lines)
+    log = raw.feed.union(delivered.select(*FEED.names))
     publish({names.users: user_features(raw.users, log), names.likes: liked_pairs(log)}, target)
     model, tables = load_for_serving(raw, out, name, target, names, published_statistics=True)
     lists = Views(materialize(Recommender.prepare(model, *tables).for_all_users(size)), tables.users, tables.posts)
