@@ -29,6 +29,16 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return stacked({name: profile(name) for name in rows.columns}, "column_name")
 
 
+def one_pass_profile(rows: DataFrame) -> DataFrame:
+    """`column_profile` from a single scan, for tables where starting jobs costs more than multiplying rows."""
+
+    def figures(name: str) -> list[Column]:
+        nulls = F.count_if(F.isnull(name)).alias("null_count")
+        return [F.count("*").alias("row_count"), nulls, F.count_distinct(name).alias("distinct_count")]
+
+    return per_column(rows, figures)
+
+
 def column_totals(rows: DataFrame, summed: Sequence[str]) -> DataFrame:
     """Per column: the table's size, the column's nulls and, for those in `summed`, its `total`."""
 

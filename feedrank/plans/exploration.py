@@ -16,8 +16,8 @@ from feedrank.sources.tables import save_csv
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, missing cells and distinct values of every column of users, posts and log."""
     raw = RawTables(spark, data_dir)
-    names = ("user_data", "post_text", "feed_data")
-    columns = stacked({name: profiling.column_profile(raw.read(name)) for name in names}, "table_name")
+    profiles = {name: profiling.one_pass_profile(raw.read(name)) for name in ("user_data", "post_text")}
+    columns = stacked(profiles | {"feed_data": profiling.column_profile(raw.feed)}, "table_name")
     return columns.withColumn("table_null_count", F.sum("null_count").over(Window.partitionBy("table_name")))
 
 

@@ -75,15 +75,21 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))
 
 
+def stored_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Large enough for a model to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
