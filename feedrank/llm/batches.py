@@ -5,11 +5,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times the size of the text they describe.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python two slices at a time, unless the session has chosen a size.
+
+    By default a batch has up to 64 MiB, of which every task holds several copies outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
 
 
 def readable(text: Column | str) -> Column:

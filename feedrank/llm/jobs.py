@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.llm import bpe
+from feedrank.llm.batches import use_small_batches
 from feedrank.llm.chat import format_chats
 from feedrank.llm.jaccard import jaccard_classes
 from feedrank.llm.main_text import main_text
@@ -41,6 +42,8 @@ QUALIFY rank <= 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the corpus, in a session made ready for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
