@@ -47,10 +47,10 @@ def write_tables(folder, tables):
 
 
 def query(data_dir, sql, **frames):
-    """Run DuckDB SQL over the raw tables in `data_dir` and the given Spark frames or Arrow tables."""
+    """Run DuckDB SQL over the tables in `data_dir` and the given Spark frames or Arrow tables."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in RAW_SCHEMAS:
+            if path.stem in RAW_SCHEMAS or path.stem in sql.split():
                 database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         for name, rows in frames.items():
             database.register(name, _as_arrow(rows))
