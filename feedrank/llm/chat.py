@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedrank.llm.batches import readable
 from feedrank.llm.roles import ASSISTANT, LEGAL_NEXT, ROLE_NAMES, START, Costs, cheapest_paths, closing_roles
+from feedrank.operators.joins import lookup_join
+from feedrank.sources.scratch import materialize
 
 _PART = [("conv_id", pa.int64()), ("part", pa.int64())]
 _BORDERS = [("before", pa.string()), ("after", pa.string())]
@@ -107,7 +109,7 @@ def _borders(turns: DataFrame, costs: Costs) -> DataFrame:
         return pa.Table.from_pylist([move | {"is_last": move is chosen[-1]} for move in chosen], _PART_BORDERS)
 
     extent = turns.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("is_long"))
-    long_turns = turns.join(extent.where("is_long"), "conv_id", "left_semi")
+    long_turns = lookup_join(turns, materialize(extent.where("is_long")), ["conv_id"], "left_semi")
     roles = _parts(long_turns).select("conv_id", "part", F.col("turns.role").alias("roles"))
     priced = roles.mapInArrow(price, from_arrow_schema(_PART_COSTS))
     return priced.groupBy("conv_id").applyInArrow(settle, from_arrow_schema(_PART_BORDERS))
