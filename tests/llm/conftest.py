@@ -1,10 +1,15 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from feedrank.llm.jobs import load_vocabulary
 
+# Spark jobs of other tests can keep all cores busy while examples are drawn.
+settings.register_profile("beside spark", suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside spark")
+
 
 @pytest.fixture(scope="session")
 def library_tokenizer():
