@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ _TEXT_BLOCKS = frozenset(
     table th tr ul""".split()
 )
 _BLOCKS = _LAYOUT | _ARTICLE | _FURNITURE | _TEXT_BLOCKS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CODE = frozenset("code pre".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li p td th tr".split())
 
 # Words by which pages name, in a class, an id or a role, what is not their article.
@@ -29,6 +32,8 @@ _FURNITURE_NAMES = frozenset(
     navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Those among them for the top of a site, where a headline is the site's own name.
+_SITE_HEAD_NAMES = frozenset("banner header masthead navbar topbar".split())
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 # A class such as `has-sidebar` or `tag-social` describes a wrapper and does not name furniture.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
@@ -38,6 +43,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _LINK_SHARE = 0.6
 
+# The line and column of a start tag.
+_Place = tuple[int, int]
+
 
 class Box(NamedTuple):
     """A layout element that has a name or holds blocks. Siblings of one class, or sections, have the same `kind`."""
@@ -58,6 +66,15 @@ class Line(NamedTuple):
     in_form: bool
 
 
+@dataclass
+class _Suspect:
+    """An element that only its name makes furniture, with the length of its text outside any other furniture."""
+
+    place: _Place
+    outer: _Suspect | None
+    length: int = 0
+
+
 class _Element(NamedTuple):
     """An open element, with what it passes on to its content."""
 
@@ -65,34 +82,59 @@ class _Element(NamedTuple):
     name: str | None = None
     is_unseen: bool = False
     is_furniture: bool = False
+    suspect: _Suspect | None = None
     is_article_header: bool = False
     in_article: bool = False
     in_form: bool = False
+    in_code: bool = False
     is_link: bool = False
     is_title: bool = False
 
 
 def strip_markup(html: str) -> list[Line]:
-    """The lines of a page in order, without those that are hidden or marked as its furniture."""
-    stripper = _Stripper()
-    # Marked sections are no part of HTML, and some versions of the parser fail on them.
-    stripper.feed(_ENDLESS_REFERENCE.sub("&#xFFFD", html.replace("<![", "<! [")))
-    stripper.close()
-    stripper.end_line()
+    """The lines of a page in order, without those that are hidden or marked as its furniture.
+
+    A name such as `sidebar-left` or `comments-open` can also belong to a wrapper of the article. If that
+    cost the page its headline and most of its text, it is read again with those names ignored.
+    """
+    stripper = _Stripper().read(html)
+    if wrappers := stripper.mistaken_wrappers():
+        stripper = _Stripper(wrappers).read(html)
     # Some frameworks wrap the whole page in a form, which then holds the headline.
     is_wrapped = any(line.in_form and line.is_title for line in stripper.lines)
     return [line for line in stripper.lines if is_wrapped or not line.in_form]
 
 
 class _Stripper(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[_Place] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self._wrappers = wrappers
+        self._headline_holders: list[_Suspect] = []
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._boxes = [Box(0, 0)]
         self._runs: list[tuple[str, _Element]] = []
 
+    def read(self, html: str) -> _Stripper:
+        # Marked sections are no part of HTML, and some versions of the parser fail on them.
+        self.feed(_ENDLESS_REFERENCE.sub("&#xFFFD", html.replace("<![", "<! [")))
+        self.close()
+        self.end_line()
+        return self
+
+    def mistaken_wrappers(self) -> frozenset[_Place]:
+        """The suspects around a headline with more text than was kept, if neither a headline nor an article was."""
+        if any(line.is_title or line.in_article for line in self.lines):
+            return frozenset()
+        suspect = max(self._headline_holders, key=lambda holder: holder.length, default=None)
+        places = set()
+        if suspect and suspect.length > sum(line.length for line in self.lines):
+            while suspect:
+                places.add(suspect.place)
+                suspect = suspect.outer
+        return frozenset(places)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._begin_box()
@@ -101,10 +143,13 @@ class _Stripper(HTMLParser):
             if innermost == "p" and tag != "br" or innermost == tag and tag in _ENDED_BY_SIBLING:
                 self.handle_endtag(innermost)
         if tag not in _VOID:
-            self._open.append(_inside(self._open[-1], tag, dict(attrs)))
+            element = _inside(self._open[-1], tag, dict(attrs), self.getpos(), self._wrappers)
+            self._open.append(element)
             self._open_tags[tag] += 1
-            if tag in _ARTICLE or self._open[-1].name:
+            if tag in _ARTICLE or element.name:
                 self._begin_box()
+            if tag == "h1" and element.suspect:
+                self._headline_holders.append(element.suspect)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -118,8 +163,12 @@ class _Stripper(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.is_unseen and not element.is_furniture:
+        if element.is_unseen:
+            return
+        if not element.is_furniture:
             self._runs.append((data, element))
+        elif element.suspect and not element.is_link and not element.is_title:
+            element.suspect.length += len(data.strip())
 
     def end_line(self) -> None:
         runs, self._runs = self._runs, []
@@ -141,23 +190,40 @@ class _Stripper(HTMLParser):
             self._boxes.append(Box(hash((outer.kind, element.tag, name)), len(self._open)))
 
 
-def _inside(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))}
+def _name_words(parent: _Element, tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words that say what an element is for. Those in code only colour it, and a heading's id repeats its text."""
+    if parent.in_code:
+        return set()
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(name) or "" for name in naming)
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))}
+
+
+def _inside(
+    parent: _Element, tag: str, attributes: dict[str, str | None], place: _Place, wrappers: frozenset[_Place]
+) -> _Element:
+    words = set() if place in wrappers else _name_words(parent, tag, attributes)
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     is_named_furniture = tag not in ("html", "body") and not words.isdisjoint(_FURNITURE_NAMES)
     # Of an article's own header, only the headline belongs to its text.
     is_header = (tag == "header" or "header" in words) and not parent.is_furniture
     is_article_header = is_header and (parent.in_article or not words.isdisjoint(_ARTICLE_NAMES))
     is_content = tag == "main" or tag == "h1" and parent.is_article_header
+    is_surely_furniture = tag in _FURNITURE or not words.isdisjoint(_SITE_HEAD_NAMES)
+    if parent.is_furniture and not parent.suspect or is_surely_furniture and not parent.in_article:
+        suspect = None
+    else:
+        suspect = _Suspect(place, parent.suspect) if is_named_furniture and not is_surely_furniture else parent.suspect
     return _Element(
         tag=tag,
         name=attributes.get("class") or attributes.get("id"),
         is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden,
         is_furniture=(parent.is_furniture or tag in _FURNITURE or is_named_furniture) and not is_content,
+        suspect=suspect,
         is_article_header=parent.is_article_header or is_article_header,
         in_article=parent.in_article or tag in _ARTICLE or attributes.get("role") in _ARTICLE,
         in_form=parent.in_form or tag == "form",
+        in_code=parent.in_code or tag in _CODE,
         is_link=parent.is_link or tag == "a" and "href" in attributes,
         is_title=parent.is_title or tag == "h1",
     )

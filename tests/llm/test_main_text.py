@@ -41,6 +41,13 @@ LAYOUTS = {
         <div class="text"><p>{SECOND}</p></div></div>""",
     "unclosed": f"""<title>T</title><script>a = "</p><p>"</script><!-- <p>x -->
         <article><h1>Headline</h1><p><b>{FIRST}<br><p>So.<p>{SECOND}""",
+    "wrapper named after its sidebar": f"""<div id="header"><h1>Site</h1></div><div class="layout sidebar-left">
+        <div class="sidebar">{OTHER}</div><div><h1>Headline</h1>{BODY}</div></div><div>Imprint</div>""",
+    "article named after its comments": f"""<article class="post comments-open"><h1>Headline</h1>{BODY}</article>
+        <div id="comments"><p>{OTHER * 30}</p></div>""",
+    "unclosed wrappers": f'<div class="nav-closed"><div class="ad-free"><h1>Headline</h1>{BODY}<p class="ad">Buy now',
+    "comments under a headline": f"""<div><h1>Headline</h1>{BODY}</div>
+        <div id="comments"><h1>Comments</h1><p>{OTHER * 30}</p></div>""",
     "inside a form": f"<form><div>{MENU}</div><article><h1>Headline</h1>{BODY}</article></form>",
 }
 
@@ -55,6 +62,17 @@ def test_references_are_decoded_once_and_white_space_is_folded():
     assert article_of(page) == "a&lt; é bc link 1 < 2 <p>\nx\ny"
 
 
+def test_names_of_anchors_and_of_highlighted_code_mark_no_furniture():
+    code = '<pre><code>x = 1 <span class="hljs-comment"># one</span></code></pre>'
+    page = f'<article><p>{FIRST}</p><h2 id="related-work">Related work</h2>{code}</article>'
+    assert article_of(page) == f"{FIRST}\nRelated work\nx = 1 # one"
+
+
+def test_page_of_furniture_alone_has_no_text():
+    page = f'<div id="header"><h1>Site</h1><p>{FIRST}</p></div>{MENU}<div class="sidebar"><p>{SECOND}</p></div>'
+    assert article_of(page) == ""
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_extraction_fail(fragments):
