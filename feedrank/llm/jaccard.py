@@ -26,6 +26,7 @@ from feedrank.llm.partenum import SLOT_BITS, PartEnum, slots
 from feedrank.operators.joins import broadcast_if_small, salted_join
 from feedrank.sources.scratch import materialize
 
+_CLASSES = ("doc_id", "n_shingles", "component_id")
 _SUMMARIES = "doc_id long, n_shingles long, digest binary, common_slots array<int>"
 # A shingle counts towards being common wherever so many documents of one slice of text hold it.
 _COMMON_IN_SLICE = 3
@@ -48,7 +49,11 @@ class BlockSize:
 
 
 def jaccard_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block: BlockSize = BlockSize()
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block: BlockSize = BlockSize(),
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per row of `docs` (`doc_id`, `text`): `doc_id`, `n_shingles` and `component_id`.
 
@@ -59,13 +64,16 @@ def jaccard_classes(
 
     A null or blank text has an empty set and links with nothing. A row with a null id links with nothing
     and has a null component. Rows that share an id are in one component. Other columns are ignored.
+
+    `count_links` adds `n_links`, the number of other rows that a row links with. No pairs are listed for it,
+    but all different sets of a class are compared in blocks, so its work grows with the square of their number.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     join = _Join(shingle_words, Fraction(str(threshold)).limit_denominator(10**6), block)
     texts = id_and_text(docs)
     summaries = materialize(texts.mapInArrow(join.summarize, _SUMMARIES))
-    linkable = summaries.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
+    linkable = summaries.where(_is_linkable())
     originals = materialize(linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("linked_id")))
     copies = salted_join(linkable, originals, ["digest", "n_shingles"]).select("doc_id", "linked_id")
 
@@ -77,8 +85,10 @@ def jaccard_classes(
     if not blocks.where(F.col("blocks") > 1).isEmpty():
         tiles = join.open_tiles(members.where(F.col("blocks") > 1), stars)
         stars = connected_components(stars.union(join.links(tiles, sets)))
-    classes = summaries.join(stars, "doc_id", "left")
-    return classes.select("doc_id", "n_shingles", F.coalesce("linked_id", "doc_id").alias("component_id"))
+    classes = summaries.join(stars, "doc_id", "left").withColumn("component_id", F.coalesce("linked_id", "doc_id"))
+    if count_links:
+        return join.with_link_counts(materialize(classes.select(*_CLASSES, "digest")), texts)
+    return classes.select(*_CLASSES)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -154,11 +164,10 @@ class _Join:
         """The packed `shingles` of the documents that are in some group."""
 
         def shingles(column: pa.Array) -> pa.Array:
-            sets = shingle_sets(column, self.shingle_words)
-            return binaries(np.concatenate(sets), offsets_of([len(found) for found in sets]))
+            return _packed(shingle_sets(column, self.shingle_words))
 
-        wanted = texts.join(broadcast_if_small(materialize(members.select("doc_id").distinct())), "doc_id", "left_semi")
-        return materialize(wanted.distinct().select("doc_id", sliced_udf(shingles, "binary")("text").alias("shingles")))
+        packed = sliced_udf(shingles, "binary")("text").alias("shingles")
+        return materialize(_texts_of(members, texts).select("doc_id", packed))
 
     def open_tiles(self, members: DataFrame, stars: DataFrame) -> DataFrame:
         """Deal the members into a `tile` for each pair of blocks between which a link could still be new."""
@@ -186,17 +195,75 @@ class _Join:
         """Links that connect exactly what is connected within each `tile` of a `pivot`'s group."""
 
         def connect(tile: pa.Table) -> pa.Table:
-            data, offsets = buffers(tile["shingles"].combine_chunks())
-            sizes = np.diff(offsets) // 8
-            shared = _intersection_sizes(data.view(np.uint64), sizes)
-            united = sizes[:, None] + sizes - shared
-            left, right = np.triu(shared * self.threshold.denominator >= united * self.threshold.numerator, 1).nonzero()
+            left, right = self._linked_pairs(tile)
             ids = tile["doc_id"].to_numpy()
             return pa.table(star_links(ids[left], ids[right]))
 
         filled = tiles.select("doc_id", "pivot", "tile").join(sets, "doc_id")
         return filled.groupBy("pivot", "tile").applyInArrow(connect, LINKS)
 
+    def with_link_counts(self, classes: DataFrame, texts: DataFrame) -> DataFrame:
+        """The classes with `n_links`. Equal sets are compared as one, which weighs as much as its `copies`."""
+        by_set = classes.where(_is_linkable()).groupBy("digest", "n_shingles", "component_id")
+        distinct = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+        to_copies = distinct.select("digest", (F.col("copies") - 1).alias("n_links"))
+        counts = to_copies.union(self._links_to_other_sets(distinct, texts)).where(F.col("n_links") > 0)
+        totals = materialize(counts.groupBy("digest").agg(F.sum("n_links").alias("n_links")))
+        n_links = F.coalesce(F.when(_is_linkable(), F.col("n_links")), F.lit(0)).alias("n_links")
+        return salted_join(classes, totals, ["digest"], "left").select(*_CLASSES, n_links)
+
+    def _links_to_other_sets(self, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+        """Partial `n_links` by `digest`. Any two sets of a class are counted in exactly one tile."""
+
+        def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                sets = shingle_sets(batch["text"], self.shingle_words)
+                yield pa.record_batch({"digest": list(map(xxhash.xxh3_128_digest, sets)), "shingles": _packed(sets)})
+
+        def count(tile_key: tuple, tile: pa.Table) -> pa.Table:
+            _, low, high = (part.as_py() for part in tile_key)
+            own, copies = tile["own"].to_numpy(), tile["copies"].to_numpy()
+            pairs = np.stack(self._linked_pairs(tile))
+            pairs = pairs[:, own[pairs].sum(axis=0) == low + high]
+            n_links = np.zeros(len(tile), np.int64)
+            np.add.at(n_links, pairs, copies[pairs[::-1]])
+            return pa.table({"digest": tile["digest"], "n_links": n_links})
+
+        blocks = self.block.count(F.sum(self.block.load("n_shingles"))).alias("blocks")
+        layout = distinct.groupBy("component_id").agg(blocks, F.count("*").alias("sets")).where(F.col("sets") > 1)
+        members = materialize(salted_join(distinct, materialize(layout), ["component_id"]))
+        sets = _texts_of(members, texts).mapInArrow(digested, "digest binary, shingles binary")
+        return (
+            members.join(sets.dropDuplicates(["digest"]), "digest")
+            .withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+            .groupBy("component_id", "low", "high")
+            .applyInArrow(count, "digest binary, n_links long")
+        )
+
+    def _linked_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of any two rows whose `shingles` reach the threshold, each pair once."""
+        data, offsets = buffers(tile["shingles"].combine_chunks())
+        sizes = np.diff(offsets) // 8
+        shared = _intersection_sizes(data.view(np.uint64), sizes)
+        united = sizes[:, None] + sizes - shared
+        return np.triu(shared * self.threshold.denominator >= united * self.threshold.numerator, 1).nonzero()
+
+
+def _is_linkable() -> Column:
+    return F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The different texts that bear the ids of `members`."""
+    ids = materialize(members.select("doc_id").distinct())
+    return texts.join(broadcast_if_small(ids), "doc_id", "left_semi").distinct()
+
+
+def _packed(sets: list[np.ndarray]) -> pa.Array:
+    return binaries(np.concatenate(sets), offsets_of([len(found) for found in sets]))
+
 
 def _common_slots(summaries: DataFrame) -> np.ndarray:
     """A table of fixed size that flags the shingles which are common in the most slices of the corpus."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -79,6 +80,26 @@ def test_classes_of_odd_rows_are_those_of_all_pairs(request, session, size, perc
     assert tuples(jaccard_classes(docs, size, percent / 100, block)) == classes_by_all_pairs(odd_rows(), size, percent)
 
 
+@pytest.mark.parametrize("session, block", [("spark", BlockSize()), ("large_scale", BlockSize(6, 300_000))])
+def test_link_counts_of_odd_rows_are_those_of_all_pairs(request, session, block):
+    sets = [(doc_id, shingles(text, 5)) for doc_id, text in odd_rows()]
+    linkable = [(row, found) for row, (doc_id, found) in enumerate(sets) if found and doc_id is not None]
+    links = Counter(
+        row
+        for (one, a), (other, b) in combinations(linkable, 2)
+        if 9 * len(a & b) >= 4 * (len(a) + len(b))
+        for row in (one, other)
+    )
+    counted = jaccard_classes(documents(request.getfixturevalue(session), odd_rows()), block=block, count_links=True)
+    expected = Counter((doc_id, len(found), links[row]) for row, (doc_id, found) in enumerate(sets))
+    assert Counter(tuples(counted.drop("component_id"))) == expected
+
+
+def test_link_counts_of_an_empty_table(spark):
+    counted = jaccard_classes(documents(spark, []), count_links=True)
+    assert counted.columns == ["doc_id", "n_shingles", "component_id", "n_links"] and counted.isEmpty()
+
+
 def test_classes_of_the_corpus_are_those_of_all_pairs(spark, medium_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored(medium_dir, "documents")]
     assert tuples(jobs.similar_documents(spark, medium_dir)) == classes_by_all_pairs(rows, 3, 90)
