@@ -4,8 +4,9 @@
 2. Every seed is joined to its first occurrence in the corpus, which makes one match per seed however
    many documents share it.
 3. The matches between a document and one source are chained in order, paying for gaps.
-4. Only the words around a chain are fetched from both texts and aligned.
-5. A long match that grows into no passage may still be part of one whose pieces all occurred before in
+4. Only the words around a chain are fetched from both texts and aligned. Text that repeats a few words
+   matches at many shifts, so passages' ends and long matches outside them are tried at the others too.
+5. A long match that is left over may still be part of a passage whose pieces all occurred before in
    other documents. The runs of words around such matches are therefore compared among themselves.
 """
 
@@ -63,6 +64,34 @@ class PassageRule:
         first = max(0, match.start - reach)
         return first, rolling_hashes(words[first : match.end + reach], self.min_words).view(np.int64)
 
+    def shifted(self, match: Match, words: np.ndarray, source: np.ndarray) -> Iterator[Match]:
+        """Those of the `runs_around` a match that the source holds near it, on whatever diagonal."""
+        first, runs = self.runs_around(match, words)
+        near = Match(match.source_start - self.min_words, match.start, match.length + 2 * self.min_words)
+        source_first, source_runs = self.runs_around(near, source)
+        places = {run: place for place, run in reversed([*enumerate(source_runs.tolist(), source_first)])}
+        for start, run in enumerate(runs.tolist(), first):
+            if run in places:
+                yield Match(start, places[run], self.min_words)
+
+    def aligned(self, chain: list[Match], words: np.ndarray, source: np.ndarray) -> list[Alignment]:
+        """The alignments of a chain that are long enough for a passage."""
+        grown = align_chain(chain, words.tolist(), source.tolist(), 1 / self.edit_share) if chain else []
+        return [alignment for alignment in grown if alignment.end - alignment.start >= self.min_words]
+
+    def ends(self, passage: Alignment) -> tuple[Match, Match]:
+        """The first and the last words of a passage, as many as a long seed has."""
+        size = self.long_seed_words
+        head = Match(passage.start, passage.source_start, size)
+        return head, Match(passage.end - size, passage.source_end - size, size)
+
+    def left_over(self, chain: list[Match], passages: list[Alignment]) -> Iterator[Match]:
+        """The long matches that lie in none of the passages."""
+        for match in chain:
+            if match.length >= self.long_seed_words:
+                if not any(passage.start <= match.start and match.end <= passage.end for passage in passages):
+                    yield match
+
     def seeds(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The hashes, starts and lengths of a text's short seeds, and then of its long ones."""
         long_window = self.min_words - self.long_seed_words + 1
@@ -180,16 +209,16 @@ def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
         skipped, source_skipped = row["words_skipped"], row["source_skipped"]
         words, source = (np.frombuffer(row[side], _WORD_TYPE) for side in ("words", "source"))
         chain = [Match(m["start"] - skipped, m["source_start"] - source_skipped, m["length"]) for m in row["chain"]]
-        grown = align_chain(chain, words.tolist(), source.tolist(), 1 / rule.edit_share)
-        found = [alignment for alignment in grown if alignment.end - alignment.start >= rule.min_words]
+        found = rule.aligned(chain, words, source)
+        doubtful = [*rule.left_over(chain, found), *(end for passage in found for end in rule.ends(passage))]
+        shifted = sorted({moved for match in doubtful for moved in rule.shifted(match, words, source)})
+        found += rule.aligned([*rule.left_over(shifted, found)], words, source)
         for start, end, source_start, source_end, edits in found:
             in_source = source_start + source_skipped, source_end + source_skipped
             yield *ids, start + skipped, end + skipped, *in_source, edits, None
-        for match in chain:
-            is_settled = any(passage.start <= match.start and match.end <= passage.end for passage in found)
-            if match.length >= rule.long_seed_words and not is_settled:
-                start, runs = rule.runs_around(match, words)
-                yield *ids, start + skipped, None, None, None, None, runs
+        for match in rule.left_over(chain, found):
+            start, runs = rule.runs_around(match, words)
+            yield *ids, start + skipped, None, None, None, None, runs
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -94,6 +94,18 @@ def test_passage_is_found_although_all_its_pieces_occur_earlier(spark):
     assert tuples(found.groupBy("doc_id").agg(F.min("start"), F.max("end"))) == [(3, 0, 60), (4, 5, 65)]
 
 
+def test_passage_that_repeats_a_few_words_is_cut_at_any_shift(spark):
+    rows, expected = [], []
+    for number in range(60):
+        chant = words(1 + number % 3, f"chant {number}") * 80
+        before, after, opening, closing = (words(number % 7 * 6, f"{side} {number}") for side in range(4))
+        first = (number, " ".join(before + chant[: 60 + number % 20] + after))
+        rows += [first, (100 + number, " ".join(opening + chant[: 50 + number % 9] + closing))]
+        expected += [first, (100 + number, " ".join(opening + closing))]
+    result = cut_repeated_passages(documents(spark, rows))
+    assert tuples(result.select("doc_id", F.trim("text"))) == sorted(expected)
+
+
 def test_most_lightly_edited_copies_are_found(spark):
     passages = [words(100, number) for number in range(100)]
     copies = [edited(passage, random.Random(number).randint(1, 6), number) for number, passage in enumerate(passages)]
