@@ -6,7 +6,7 @@ stateful streams, and passes over a join that feeds, or is fed by, an aggregate
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,22 +41,28 @@ def lookup_join(
 
     Hot keys are looked for in `probe`, a frame with the same keys that is cheaper than `rows`.
     """
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise TypeError(f"The keys {list(keys)} must have the same types on both sides to hash alike")
+    _require_equal_types(rows, table, keys)
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, probe)
 
 
+def lookup_joins(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """An inner `lookup_join` to each of `tables` by its key. One pass over the rows finds the hot keys of all."""
+    large = [key for key, table in tables.items() if not is_small(table)]
+    salts = dict(zip(large, _salt_counts(rows, [[key] for key in large])))
+    for key, table in tables.items():
+        _require_equal_types(rows, table, [key])
+        rows = _join_by_salt(rows, table, [key], salts[key]) if key in salts else rows.join(F.broadcast(table), key)
+    return rows
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
     """`lookup_join` by shuffle whatever the size of the table, for one that must not pass through one machine."""
-    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salt_count(rows if probe is None else probe, keys)
-    # Salting by input partition also parts identical rows, and is the same on a retried task.
-    rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+    (salts,) = _salt_counts(rows if probe is None or rows.isStreaming else probe, [keys])
+    return _join_by_salt(rows, table, keys, salts, how)
 
 
 def lookup_join_once(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -92,15 +98,36 @@ def with_match_flag(rows: DataFrame, table: DataFrame, key: str, name: str) -> D
     return lookup_join(rows, unknown.withColumn(name, F.lit(False)), [key], "left").fillna(True, name)
 
 
-def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many parts a key must be cut so that none fills more than half a shuffle partition.
+def _require_equal_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides to hash alike")
+
+
+def _join_by_salt(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: Column, how: str = "inner"
+) -> DataFrame:
+    # Salting by input partition also parts identical rows, and is the same on a retried task.
+    rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[Column]:
+    """For the keys of each join, into how many parts to cut one so that none fills over half a shuffle partition.
 
     Rows are counted per hash bucket of keys, so the count shuffles and collects a bounded number
     of rows. The few cold keys in a hot key's bucket are merely salted along with it.
     """
+    if rows.isStreaming or not joins:
+        return [F.lit(_STREAM_SALTS)] * len(joins)
     parts = 2 * shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), parts * _BUCKETS_PER_PART).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    total = sum(sizes.values())
-    hot = {number: math.ceil(size * parts / total) for number, size in sizes.items() if size * parts > total}
-    return F.coalesce(look_up(hot, bucket), F.lit(1))
+    buckets = [F.pmod(F.xxhash64(*keys), parts * _BUCKETS_PER_PART).cast("int") for keys in joins]
+    counts = rows.select(F.posexplode(F.array(*buckets))).groupBy("pos", "col").count().collect()
+
+    def salts(join: int) -> Column:
+        sizes = {number: size for position, number, size in counts if position == join}
+        total = sum(sizes.values())
+        hot = {number: math.ceil(size * parts / total) for number, size in sizes.items() if size * parts > total}
+        return F.coalesce(look_up(hot, buckets[join]), F.lit(1))
+
+    return [salts(join) for join in range(len(joins))]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.events import is_labelled, label_counts
 from feedrank.operators.activity import user_counts
-from feedrank.operators.joins import lookup_join, one_row_per, with_match_flag
+from feedrank.operators.joins import lookup_joins, one_row_per, with_match_flag
 from feedrank.operators.posts import with_embeddings, with_length
 from feedrank.operators.splitting import LABELLED_ORDER, split_labelled
 from feedrank.schemas import EMBEDDING_COLUMNS, USERS, SchemaError
@@ -20,8 +20,7 @@ from feedrank.sources.scratch import materialize
 def widen(feed: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
     """The log columns, then the user's, then the post's. Posts come last as they may carry text."""
     columns = [*feed.columns, *users.drop("user_id").columns, *posts.drop("post_id").columns]
-    with_users = lookup_join(feed, users, ["user_id"])
-    return lookup_join(with_users, posts, ["post_id"], probe=feed).select(*columns)
+    return lookup_joins(feed, {"user_id": users, "post_id": posts}).select(*columns)
 
 
 def post_inputs(posts: DataFrame, vectors: DataFrame | None = None) -> DataFrame:

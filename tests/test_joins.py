@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedrank.operators.joins import is_small, lookup_join, with_match_flag
+from feedrank.operators.joins import is_small, lookup_join, lookup_joins, with_match_flag
 from feedrank.sources.scratch import materialize
-from tests.support import final_plan, tuples
+from tests.support import counting_rows, final_plan, tuples
 
 ROWS = 60_000
 
@@ -30,6 +30,18 @@ def test_hot_key_is_spread_over_tasks(large_scale):
     assert max(size for _, size in tuples(per_task)) < ROWS / 5
 
 
+def test_one_pass_finds_the_hot_keys_of_two_joins(large_scale):
+    other = F.when(F.monotonically_increasing_id() % 3 == 0, 11).otherwise(F.monotonically_increasing_id() % 950)
+    log, keyed = skewed_log(large_scale).withColumn("other", other), table(large_scale)
+    others = table(large_scale).toDF("other", "other_value")
+    counted, counter = counting_rows(log)
+    joined = lookup_joins(counted, {"key": keyed, "other": others})
+    joined = materialize(joined.withColumn("task", F.spark_partition_id()))
+    assert counter.value == 2 * ROWS
+    assert tuples(joined.drop("task")) == tuples(log.join(keyed, "key").join(others, "other"))
+    assert max(size for _, size in tuples(joined.where("other = 11").groupBy("task").count())) < ROWS / 5
+
+
 def test_small_table_is_broadcast_and_a_large_one_is_not(spark):
     assert "hashpartitioning" not in final_plan(lookup_join(skewed_log(spark), table(spark), ["key"]))
     assert not is_small(spark.range(10**9))
