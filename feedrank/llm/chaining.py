@@ -5,17 +5,28 @@ Positions and lengths count words.
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text, against 1 for a matched word.
 GAP_COST = 0.25
-# So many edits in a row end an alignment.
+# What a growing alignment pays for an edit, against 1 for each word. It gains wherever most words match.
+EDIT_COST = 2
+# An alignment ends where it has fallen behind its best score by the cost of so many edits.
 LONGEST_EDIT = 8
+# So many equal words near an alignment's end are not taken for chance.
+SURE_RUN = 3
+# Stands for the first or last of the words at hand where the text goes on beyond them.
+MORE = None
 
 # Matches on either side of an insertion can overlap, where the inserted words echo their neighbours.
 OVERLAP = 3
 
 
+class OutOfWords(Exception):
+    """An alignment has reached `MORE`."""
+
+
 class Match(NamedTuple):
     """A run of equal words."""
 
@@ -38,6 +49,10 @@ class Alignment(NamedTuple):
     edits: int
 
 
+# The matches that an alignment passes through, each with a running count of the edits before it.
+_Path = list[tuple[Match, int]]
+
+
 class PrefixMaxima:
     """A Fenwick tree that finds the greatest entry before a position in logarithmic time."""
 
@@ -95,67 +110,97 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     return scores, previous
 
 
-def chains(matches: Sequence[Match], least_span: int) -> Iterator[list[Match]]:
-    """Disjoint chains, best first, that span `least_span` words and match some word that no better one does."""
+def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
+    """Disjoint chains, best first. Every match is in one, if only on its own."""
     scores, previous = chain_scores(matches)
     unused = set(range(len(matches)))
-    matched = bytearray(max((match.end for match in matches), default=0))
     for link in sorted(unused, key=lambda index: (-scores[index], index)):
         chain = []
         while link in unused:
             unused.remove(link)
             chain.append(matches[link])
             link = previous[link]
-        chain.reverse()
-        is_new = any(0 in matched[start : start + length] for start, _, length in chain)
-        if is_new and chain[-1].end - chain[0].start >= least_span:
-            for start, _, length in chain:
-                matched[start : start + length] = b"\1" * length
-            yield chain
+        if chain:
+            yield chain[::-1]
 
 
-def align_chain(chain: Iterable[Match], words: list[int], source: list[int], edit_cost: float) -> list[Alignment]:
+def align_chain(
+    chain: Iterable[Match], words: list[int], source: list[int], edit_cost: float, min_words: int = 1
+) -> list[Alignment]:
     """Grow the chain's matches through the gaps between them and past its ends, as far as the texts stay alike.
 
-    A gap that is no small edit parts the chain, so text of the document's own between two copied passages
-    is in neither.
+    Returns the longest stretches of that with at least `min_words`, and `edit_cost` words for each edit. A gap
+    that is no small edit parts the chain, so text of the document's own between two copied passages is in neither.
     """
     backwards, source_backwards = words[::-1], source[::-1]
     found: list[Alignment] = []
+    reached, source_covered = 0, range(0)
     for start, source_start, length in chain:
-        if found and start + length <= found[-1].end:
+        if found and start + length <= found[-1].end or start + length <= reached and source_start in source_covered:
             continue
-        end, source_end, edits = _extend(words, source, start, source_start, edit_cost)
-        back, source_back, edits_back = _extend(
-            backwards, source_backwards, len(words) - start, len(source) - source_start, edit_cost
-        )
-        found.append(Alignment(len(words) - back, end, len(source) - source_back, source_end, edits + edits_back))
+        behind = _extend(backwards, source_backwards, len(words) - start, len(source) - source_start)
+        for back, ahead in zip(behind, _extend(words, source, start, source_start)):
+            path = [
+                (Match(len(words) - run.end, len(source) - run.source_start - run.length, run.length), -edits)
+                for run, edits in reversed(back)
+            ] + ahead
+            if path:
+                (first, _), (last, _) = path[0], path[-1]
+                reached, source_covered = last.end, range(first.source_start, last.source_start + last.length)
+            if stretches := list(_stretches(path, edit_cost, min_words)):
+                found += stretches
+                break
     return found
 
 
-def _extend(
-    words: list[int], source: list[int], start: int, source_start: int, edit_cost: float
-) -> tuple[int, int, int]:
-    """The ends and the edits of the best alignment from these starts on (Zhang et al., 2000).
+def _stretches(path: _Path, edit_cost: float, min_words: int) -> Iterator[Alignment]:
+    """The parts of a path that are long enough and have few enough edits, and lie in no other such part."""
+    debts = [edits * edit_cost - run.end for run, edits in path]
+    least_from = [*accumulate(reversed(debts), min)][::-1]
+    reached = 0
+    for first, edits_before in path:
+        last, edits = path[bisect_right(least_from, edits_before * edit_cost - first.start) - 1]
+        if last.end > reached and last.end - first.start >= min_words:
+            reached, source_end = last.end, last.source_start + last.length
+            yield Alignment(first.start, last.end, first.source_start, source_end, edits - edits_before)
 
-    An alignment scores its length less `edit_cost` per edit. For each number of edits, only the furthest
+
+def _extend(words: list[int], source: list[int], start: int, source_start: int) -> tuple[_Path, _Path]:
+    """The best alignment from these starts on (Zhang et al., 2000), and the longest that ends in no chance match.
+
+    An alignment scores its length less `EDIT_COST` per edit. For each number of edits, only the furthest
     point on each diagonal is kept, and a diagonal is given up once it falls far behind the best score.
     """
-    best_score, best = 0.0, (start, source_start, 0)
-    front, edits = {source_start - start: start}, 0
+    best_score, best, furthest, longest = 0.0, None, start, None
+    front, edits = {source_start - start: (start, None)}, 0
     while front:
-        after_one_more: dict[int, int] = {}
-        for diagonal, end in front.items():
-            stop = min(len(words), len(source) - diagonal)
+        after_one_more: dict[int, tuple] = {}
+        for diagonal, (first, trail) in front.items():
+            end, stop = first, min(len(words), len(source) - diagonal)
             if not 0 <= end <= stop or end + diagonal < 0:
                 continue
             while end < stop and words[end] == source[end + diagonal]:
                 end += 1
-            score = (end - start + end + diagonal - source_start) / 2 - edits * edit_cost
-            if score > best_score:
-                best_score, best = score, (end, end + diagonal, edits)
-            if score > best_score - LONGEST_EDIT * edit_cost:
+            if end > first and words[end - 1] is MORE or end < stop and MORE in (words[end], source[end + diagonal]):
+                raise OutOfWords
+            score = (end - start + end + diagonal - source_start) / 2 - edits * EDIT_COST
+            if end > first:
+                trail = (Match(first, first + diagonal, end - first), edits), trail
+                if end > furthest and (score >= best_score or end - first >= SURE_RUN):
+                    furthest, longest = end, trail
+                if score > best_score:
+                    best_score, best = score, trail
+            if score > best_score - LONGEST_EDIT * EDIT_COST:
                 for moved, reached in ((diagonal, end + 1), (diagonal - 1, end + 1), (diagonal + 1, end)):
-                    after_one_more[moved] = max(reached, after_one_more.get(moved, 0))
+                    if moved not in after_one_more or reached > after_one_more[moved][0]:
+                        after_one_more[moved] = reached, trail
         front, edits = after_one_more, edits + 1
-    return best
+    return _unwound(best), _unwound(longest)
+
+
+def _unwound(trail: tuple | None) -> _Path:
+    path = []
+    while trail:
+        step, trail = trail
+        path.append(step)
+    return path[::-1]

@@ -1,18 +1,21 @@
 """Finding and cutting out passages that repeat, exactly or with small edits, from an earlier document.
 
-1. Seeds are word k-mers, chosen as window minima so that equal passages choose the same ones.
+1. Seeds are all word k-mers, with k so small that the edits of a passage cannot break them all.
 2. Every seed is joined to its first occurrence in the corpus, which makes one match per seed however
    many documents share it.
 3. The matches between a document and one source are chained in order, paying for gaps.
-4. Only the words around a chain are fetched from both texts and aligned. Text that repeats a few words
-   matches at many shifts, so passages' ends and long matches outside them are tried at the others too.
+4. The words around a chain are fetched from both texts and aligned, and the whole texts where those run
+   out. Text that repeats a few words matches at many shifts, so passages' ends and long matches outside
+   them are tried at the others too.
 5. A long match that is left over may still be part of a passage whose pieces all occurred before in
    other documents. The runs of words around such matches are therefore compared among themselves.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedrank.llm.batches import binaries, id_and_text, offsets_of, readable, sliced_udf, text_slices
-from feedrank.llm.chaining import Alignment, Match, align_chain, chains, merged_matches
+from feedrank.llm.chaining import MORE, Alignment, Match, OutOfWords, align_chain, chains, merged_matches
 from feedrank.llm.hashing import rolling_hashes, window_minima, word_hashes
 from feedrank.llm.holders import HOLDINGS, holdings, with_first_holder
 from feedrank.operators.joins import broadcast_if_small, salted_join
@@ -33,30 +36,53 @@ _WORD_TYPE = np.dtype("<u4")
 _IDS = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _CHAINS = pa.schema([*_IDS, ("chain", pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields])))])
 _PASSAGES = pa.schema([*_IDS, ("text_hash", pa.int64()), *[(name, pa.int32()) for name in Alignment._fields]])
-_ALIGNED = _PASSAGES.append(pa.field("open_runs", pa.list_(pa.int64())))
+_ALIGNED = pa.schema([*_PASSAGES, ("open_runs", pa.list_(pa.int64())), ("open_chain", _CHAINS.field("chain").type)])
 
 
 @dataclass(frozen=True)
 class PassageRule:
     """What counts as a repeated passage: at least `min_words`, with at most `edit_share` edits per word.
 
-    Seeds come in two lengths. Short ones, one in every `seed_window` at least, fit between edits. Long ones
-    make sure of an exact passage whose short seeds all occurred elsewhere before, as stock phrases do.
+    Seeds come in two lengths. Short ones, one at every word, fit between edits. Long ones make sure of an
+    exact passage whose short seeds all occurred elsewhere before, as stock phrases do.
     """
 
     min_words: int = 50
     edit_share: float = 0.2
-    seed_words: int = 8
-    seed_window: int = 12
 
     @property
     def long_seed_words(self) -> int:
         return self.min_words // 2 + 1
 
+    @cached_property
+    def seed_words(self) -> int:
+        """The length of the short seeds: the greatest of which every passage keeps one."""
+        return max((size for size in range(1, self.long_seed_words) if self._intact_runs[size] > 0), default=1)
+
+    @property
+    def least_seeds(self) -> int:
+        return max(1, self._intact_runs[self.seed_words])
+
     @property
-    def least_span(self) -> int:
-        """How far a chain must reach to be worth aligning. One long seed does."""
-        return self.long_seed_words * 3 // 4
+    def core_words(self) -> int:
+        """Every passage holds one shorter than this, as one of its halves has no greater share of edits."""
+        return 2 * self.min_words
+
+    @cached_property
+    def _intact_runs(self) -> list[int]:
+        """By their size, how many runs of words a passage's core keeps at least. An edit breaks `size` of them."""
+        lengths = np.arange(self.min_words, self.core_words)
+        edits = np.floor(np.round(lengths * self.edit_share, 9))
+        return [int((lengths - size + 1 - size * edits).min()) for size in range(self.core_words + 1)]
+
+    def crowded(self, starts: np.ndarray) -> np.ndarray:
+        """Which of a text's shared seeds, whatever their sources, have enough others near to be in a passage's core."""
+        places, slots = np.unique(starts, return_inverse=True)
+        groups = len(places) - self.least_seeds + 1
+        if groups <= 0:
+            return np.zeros(len(starts), bool)
+        is_close = places[-groups:] - places[:groups] < self.core_words
+        return np.convolve(is_close, np.ones(self.least_seeds))[slots] > 0
 
     def runs_around(self, match: Match, words: np.ndarray) -> tuple[int, np.ndarray]:
         """Where the runs of `min_words` begin that hold a long seed of the match, and their hashes."""
@@ -74,10 +100,12 @@ class PassageRule:
             if run in places:
                 yield Match(start, places[run], self.min_words)
 
-    def aligned(self, chain: list[Match], words: np.ndarray, source: np.ndarray) -> list[Alignment]:
-        """The alignments of a chain that are long enough for a passage."""
-        grown = align_chain(chain, words.tolist(), source.tolist(), 1 / self.edit_share) if chain else []
-        return [alignment for alignment in grown if alignment.end - alignment.start >= self.min_words]
+    def aligned(self, chain: list[Match], words: list[int], source: list[int]) -> list[Alignment]:
+        """The passages that a chain grows into. There is none if the texts share fewer runs than a core keeps."""
+        sizes = self.seed_words, 2
+        if not chain or any(_shared_runs(words, source, size) < self._intact_runs[size] for size in sizes):
+            return []
+        return align_chain(chain, words, source, 1 / self.edit_share, self.min_words)
 
     def ends(self, passage: Alignment) -> tuple[Match, Match]:
         """The first and the last words of a passage, as many as a long seed has."""
@@ -95,7 +123,7 @@ class PassageRule:
     def seeds(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The hashes, starts and lengths of a text's short seeds, and then of its long ones."""
         long_window = self.min_words - self.long_seed_words + 1
-        for length, window in ((self.seed_words, self.seed_window), (self.long_seed_words, long_window)):
+        for length, window in ((self.seed_words, 1), (self.long_seed_words, long_window)):
             hashes = rolling_hashes(words, length)
             starts = window_minima(hashes, window)
             # Where a text repeats one word, every k-mer ties. One for each window of them is enough.
@@ -121,12 +149,14 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     wanted = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
     packed = sliced_udf(_packed_words, "binary")("text")
     words = materialize(wanted.select("doc_id", _text_hash(), packed.alias("words")).distinct())
-    margin = 2 * rule.min_words
-    own = chained.join(words, "doc_id").withColumns(_around_chain("words", "start", margin))
-    sources = words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source"))
-    both = salted_join(own, sources, ["source_id"], probe=chained)
-    aligned = materialize(_aligned(both.withColumns(_around_chain("source", "source_start", margin)), rule))
-    return aligned.where(F.isnull("open_runs")).select(*_PASSAGES.names).unionByName(_equal_runs(aligned, rule))
+    aligned = materialize(_aligned(_with_words(chained, words, rule.core_words), rule))
+    unfinished = aligned.where(F.isnotnull("open_chain"))
+    if not unfinished.isEmpty():
+        matches = F.sort_array(F.flatten(F.collect_set("open_chain")))
+        reopened = materialize(unfinished.groupBy("doc_id", "source_id").agg(matches.alias("chain")))
+        aligned = aligned.where(F.isnull("open_chain")).union(materialize(_aligned(_with_words(reopened, words), rule)))
+    passages = aligned.where(F.isnull("open_runs")).select(*_PASSAGES.names)
+    return passages.unionByName(_equal_runs(aligned, rule)).distinct()
 
 
 def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), spans: str | None = None) -> DataFrame:
@@ -151,6 +181,12 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), sp
     return outcome.select((row.withField(spans, F.col("cut.spans")) if spans else row).alias("row")).select("row.*")
 
 
+def _shared_runs(words: list[int], source: list[int], size: int) -> int:
+    """How many of the runs of `size` words the source holds too."""
+    runs, source_runs = (zip(*[text[shift:] for shift in range(size)]) for text in (words, source))
+    return sum(map(set(source_runs).__contains__, runs))
+
+
 def _text_hash() -> Column:
     return F.xxhash64(readable("text")).alias("text_hash")
 
@@ -167,24 +203,26 @@ def _seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _chains(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """One row per chain. A document has one match per seed, so a pair's list is no longer than its text."""
+    """One row per chain. A document has one match per seed, so its list grows only with its text."""
+
+    def chains_of(doc_id: int, seeds: np.ndarray) -> Iterator[tuple]:
+        by_source = defaultdict(list)
+        for *seed, source_id in seeds[rule.crowded(seeds[:, 0])].tolist():
+            by_source[source_id].append(seed)
+        for source_id, matched in by_source.items():
+            for found in chains(merged_matches(matched)):
+                yield doc_id, source_id, found
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = np.stack([field.to_numpy() for field in batch["seeds"].values.flatten()], axis=1)
-            pairs = zip(batch["doc_id"].to_pylist(), batch["source_id"].to_pylist())
-            rows = [
-                (*pair, found)
-                for pair, (first, last) in zip(pairs, pairwise(batch["seeds"].offsets.to_pylist()))
-                for found in chains(merged_matches(seeds[first:last].tolist()), rule.least_span)
-            ]
+            lists = zip(batch["doc_id"].to_pylist(), pairwise(batch["seeds"].offsets.to_pylist()))
+            rows = [row for doc_id, (first, last) in lists for row in chains_of(doc_id, seeds[first:last])]
             yield from _as_batch(rows, _CHAINS)
 
-    seed = F.struct("start", F.col("first.start").alias("source_start"), "length")
-    span = F.max(F.col("start") + F.col("length")) - F.min("start")
-    by_pair = shared.groupBy("doc_id", F.col("first.doc_id").alias("source_id"))
-    listed = by_pair.agg(F.collect_set(seed).alias("seeds"), span.alias("span"))
-    return listed.where(F.col("span") >= rule.least_span).mapInArrow(chain, from_arrow_schema(_CHAINS))
+    seed = F.struct("start", F.col("first.start").alias("source_start"), "length", "first.doc_id")
+    listed = shared.groupBy("doc_id").agg(F.collect_set(seed).alias("seeds"))
+    return listed.where(F.size("seeds") >= rule.least_seeds).mapInArrow(chain, from_arrow_schema(_CHAINS))
 
 
 def _packed_words(texts: pa.Array) -> pa.Array:
@@ -192,37 +230,69 @@ def _packed_words(texts: pa.Array) -> pa.Array:
     return binaries(np.concatenate(words).astype(_WORD_TYPE), offsets_of([len(found) for found in words]))
 
 
-def _around_chain(words: str, start: str, margin: int) -> dict[str, Column]:
-    """Narrow a text's packed `words` to its side of the chain and a margin, and add how many were `skipped`."""
+def _with_words(chained: DataFrame, words: DataFrame, margin: int | None = None) -> DataFrame:
+    """Add the `words` and the `source` within a margin around each chain, or all of them."""
+    own = chained.join(words, "doc_id").withColumns(_around_chain("words", "start", margin))
+    sources = words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source"))
+    both = salted_join(own, sources, ["source_id"], probe=chained)
+    return both.withColumns(_around_chain("source", "source_start", margin))
+
+
+def _around_chain(words: str, start: str, margin: int | None) -> dict[str, Column]:
+    """Narrow packed `words` to their side of the chain and a margin; add how many were `skipped` and if more follow."""
+    if margin is None:
+        return {f"{words}_skipped": F.lit(0), f"{words}_follow": F.lit(False)}
     first, last = F.element_at("chain", 1), F.element_at("chain", -1)
     skipped = F.greatest(first[start] - margin, F.lit(0))
-    size = last[start] + last["length"] + margin - skipped
+    end = last[start] + last["length"] + margin
     width = _WORD_TYPE.itemsize
-    return {words: F.substring(words, skipped * width + 1, size * width), f"{words}_skipped": skipped}
+    return {
+        f"{words}_skipped": skipped,
+        f"{words}_follow": F.length(words) > end * width,
+        words: F.substring(words, skipped * width + 1, (end - skipped) * width),
+    }
+
+
+def _marked(row: dict, side: str) -> list[int]:
+    """The words of one side, with `MORE` for the outermost where the text goes on."""
+    words = np.frombuffer(row[side], _WORD_TYPE).tolist()
+    if words and row[f"{side}_skipped"]:
+        words[0] = MORE
+    if words and row[f"{side}_follow"]:
+        words[-1] = MORE
+    return words
 
 
 def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """A row for each passage, and one with the `open_runs` from `start` on for each long match outside them."""
+    """A row for each passage, and one with the `open_runs` from `start` on for each long match outside them.
+
+    A chain that needs more words than it came with is returned as `open_chain` instead.
+    """
 
     def passages(row: dict) -> Iterator[tuple]:
         ids = row["doc_id"], row["source_id"], row["text_hash"]
         skipped, source_skipped = row["words_skipped"], row["source_skipped"]
         words, source = (np.frombuffer(row[side], _WORD_TYPE) for side in ("words", "source"))
+        marked = _marked(row, "words"), _marked(row, "source")
         chain = [Match(m["start"] - skipped, m["source_start"] - source_skipped, m["length"]) for m in row["chain"]]
-        found = rule.aligned(chain, words, source)
-        doubtful = [*rule.left_over(chain, found), *(end for passage in found for end in rule.ends(passage))]
-        shifted = sorted({moved for match in doubtful for moved in rule.shifted(match, words, source)})
-        found += rule.aligned([*rule.left_over(shifted, found)], words, source)
+        try:
+            found = rule.aligned(chain, *marked)
+            doubtful = [*rule.left_over(chain, found), *(end for passage in found for end in rule.ends(passage))]
+            shifted = sorted({moved for match in doubtful for moved in rule.shifted(match, words, source)})
+            found += rule.aligned([*rule.left_over(shifted, found)], *marked)
+        except OutOfWords:
+            yield *ids, None, None, None, None, None, None, row["chain"]
+            return
         for start, end, source_start, source_end, edits in found:
             in_source = source_start + source_skipped, source_end + source_skipped
-            yield *ids, start + skipped, end + skipped, *in_source, edits, None
+            yield *ids, start + skipped, end + skipped, *in_source, edits, None, None
         for match in rule.left_over(chain, found):
             start, runs = rule.runs_around(match, words)
-            yield *ids, start + skipped, None, None, None, None, runs
+            yield *ids, start + skipped, None, None, None, None, runs, None
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [found for row in batch.to_struct_array() for found in passages(row.as_py())]
+            rows = [found for row in batch.to_pylist() for found in passages(row)]
             yield from _as_batch(rows, _ALIGNED)
 
     return windows.mapInArrow(align, from_arrow_schema(_ALIGNED))

@@ -114,6 +114,29 @@ def test_most_lightly_edited_copies_are_found(spark):
     assert len(pairs) >= 98 and all(doc_id == source_id + 100 for doc_id, source_id in pairs)
 
 
+def test_copies_are_cut_whole_up_to_the_full_share_of_edits(spark):
+    replaced = [(50, range(4, 44, 4)), (50, range(2, 50, 5)), (50, range(20, 30)), (500, range(2, 500, 5))]
+    replaced += [(60, random.Random(seed).sample(range(4, 56), edits)) for edits in (3, 6, 12) for seed in range(20)]
+    too_many = (50, range(4, 48, 4))
+    rows, expected = [], []
+    for number, (size, places) in enumerate([*replaced, too_many]):
+        passage = words(size, f"passage {number}")
+        copy = " ".join(f"new{place}" if place in places else word for place, word in enumerate(passage))
+        first, second = (number, " ".join(passage)), (100 + number, f"before {copy} after")
+        rows += [first, second]
+        expected += [first, (100 + number, "before after") if number < len(replaced) else second]
+    assert tuples(cut_repeated_passages(documents(spark, rows)).select("doc_id", "text")) == sorted(expected)
+
+
+def test_alignment_goes_on_far_beyond_a_lone_seed(spark):
+    passage = words(700, "passage")
+    copy = ["new" if place % 10 == 5 else word for place, word in enumerate(passage)]
+    # All seeds but one first occur here, in an order that aligns with nothing.
+    pieces = [word for start in range(696, -1, -1) if start != 350 for word in passage[start : start + 4] + ["x"] * 20]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, [pieces, passage, copy]))))
+    assert tuples(found.drop("text_hash")) == [(2, 1, 0, 700, 0, 700, 70)]
+
+
 def test_corpus_keeps_no_repeated_run_and_loses_nothing_of_its_own(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(medium_dir, "documents")}
     rows = sorted(records(jobs.deduplicate_passages(spark, medium_dir)), key=lambda row: row["doc_id"])
