@@ -1,8 +1,9 @@
 """Extracting the main text of web pages by the distribution of text over blocks of lines.
 
 With the markup stripped, an article is a dense run of long lines, and the boxes around it are short
-lines, links and blanks. Text lengths are summed over a sliding window of lines. A region begins where
-that sum surges from nothing and ends where it dives back, and the text of the heaviest one is kept.
+lines, links and blanks. Text lengths are summed over a sliding window of lines, and a sum of nothing parts
+the page into regions. The article spreads from the heaviest one over its neighbours, whatever their boxes
+are named, back to where the sum surges and on to where it dives and stays low for a window of lines.
 """
 
 from collections.abc import Iterator
@@ -28,8 +29,10 @@ def main_text(html: Column | str, window: int = WINDOW, surge: int = SURGE) -> C
 
     Character references are decoded, and white space within a block becomes one space. Scripts, styles,
     hidden elements and whatever the page marks as menu, header, footer, sidebar, notice, advert, form or
-    comment count as markup. The sum runs over `window` lines. An article that boxes interrupt goes on in
-    other regions, if they lie in boxes like its own and their sum reaches `surge`.
+    comment count as markup. The sum runs over `window` lines. An article goes on in the regions next to it
+    while their sum reaches `surge`. Outside article elements, it must also reach half of the article's own
+    or `surge` for each line of the window, and both in full to leave such an element. Further off, an
+    article goes on in boxes like its own.
 
     A null or empty page, or one with nothing but markup and links, gives the empty string. Tags that are
     not closed end with their parent.
@@ -47,18 +50,31 @@ def article_of(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
     if not regions:
         return ""
     headlines = [[], *(_headline_above(above, region) for above, region in pairwise(regions))]
-    main = max(range(len(regions)), key=lambda number: _weight(headlines[number] + regions[number].lines))
+    surging = [number for number, region in enumerate(regions) if region.surges(surge) or headlines[number]]
+    main = max(surging or range(len(regions)), key=lambda number: _weight(headlines[number] + regions[number].lines))
     if headlines[main] and _resumes_after(regions, main, surge):
         main -= 1
     box = regions[main].box
     alike = [main, *(number for number, region in enumerate(regions) if region.box == box and region.surges(surge))]
-    between = regions[min(alike) : max(alike) + 1]
-    kept = [line for region in between if region.box == box or region.box.depth > box.depth for line in region.lines]
-    return "\n".join(line.text for line in headlines[min(alike)] + kept)
+    peak = max(region.peak for region in regions[min(alike) : max(alike) + 1])
+    threshold = max(window * surge, peak) if regions[main].in_article else max(surge, min(window * surge, peak // 2))
+    dense = [region.peak >= (surge if region.in_article else threshold) for region in regions]
+    top = max((number for number in range(min(alike) + 1) if regions[number].has_title), default=0)
+    first = _border(regions, dense, range(min(alike), top - 1, -1), window)
+    last = _border(regions, dense, range(max(alike), len(regions)), window)
+    boxes = {box, *(regions[number].box for number in range(first, last + 1) if dense[number])}
+    boxes |= {line.box for line in regions[top].lines if line.is_title}
+    kept = [
+        line
+        for region in regions[first : last + 1]
+        if region.box in boxes or region.box.depth > box.depth or region.in_article
+        for line in region.lines
+    ]
+    return "\n".join(line.text for line in headlines[first] + kept)
 
 
 class _Region(NamedTuple):
-    """The lines between a surge and the dive after it, and the highest sum over them."""
+    """The lines between two sums of nothing, and the highest sum over them."""
 
     lines: list[Line]
     peak: int
@@ -67,8 +83,16 @@ class _Region(NamedTuple):
     def box(self) -> Box:
         return self.lines[0].box
 
+    @property
+    def in_article(self) -> bool:
+        return self.lines[0].in_article
+
+    @property
+    def has_title(self) -> bool:
+        return any(line.is_title for line in self.lines)
+
     def surges(self, least_sum: int) -> bool:
-        return self.peak >= least_sum or self.lines[0].is_title or self.lines[0].in_article
+        return self.peak >= least_sum or self.lines[0].is_title or self.in_article
 
 
 def _regions(lines: list[Line], window: int) -> Iterator[_Region]:
@@ -77,17 +101,30 @@ def _regions(lines: list[Line], window: int) -> Iterator[_Region]:
     page = [row for _, boxed in groupby(lines, lambda line: line.box) for row in [*blanks, *boxed]]
     totals = [*accumulate((line.length if line else 0 for line in page + blanks), initial=0)]
     sums = [totals[start + window] - totals[start] for start in range(len(page))]
-    for is_dense, run in groupby(range(len(page)), lambda start: sums[start] > 0):
-        if is_dense:
+    for has_text, run in groupby(range(len(page)), lambda start: sums[start] > 0):
+        if has_text:
             starts = list(run)
             # The first window has its text in its last line, and the last window in its first.
-            surge_point, dive_point = starts[0] + window - 1, starts[-1] + 1
-            yield _Region(page[surge_point:dive_point], max(sums[start] for start in starts))
+            yield _Region(page[starts[0] + window - 1 : starts[-1] + 1], max(sums[start] for start in starts))
+
+
+def _border(regions: list[_Region], dense: list[bool], outwards: range, window: int) -> int:
+    """The last dense region that is reached before the sum has stayed low for a window of lines.
+
+    Beyond thin text, the sum must surge to more than a window full of that text would give.
+    """
+    border, thin = outwards[0], []
+    for number in outwards[1:]:
+        if dense[number] and all(regions[number].peak > window * line.length for line in thin):
+            border, thin = number, []
+        elif len(thin := thin + regions[number].lines) >= window:
+            break
+    return border
 
 
 def _headline_above(above: _Region, region: _Region) -> list[Line]:
     """The headline that stands in a box of its own just above a region that has none."""
-    if any(line.is_title for line in region.lines):
+    if region.has_title:
         return []
     return [line for line in above.lines if line.is_title and line.in_article == region.lines[0].in_article]
 

@@ -57,6 +57,25 @@ def test_article_is_found_in_any_layout(layout):
     assert article_of(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+@pytest.mark.parametrize("sizes", [(80, 270), (270, 80), (50, 900, 50), (60, 60, 60)])
+def test_article_goes_on_over_siblings_of_other_names(wrapper, sizes):
+    parts = [prose(size, number) for number, size in enumerate(sizes)]
+    boxes = "".join(f'<div class="{name}"><p>{part}</p></div>' for name, part in zip(("intro", "body", "end"), parts))
+    page = f"<div><p>{FIRST}</p></div><{wrapper}><h1>Headline</h1>{boxes}</{wrapper}><div><p>Imprint</p></div>"
+    assert article_of(page) == "\n".join(["Headline", *parts])
+
+
+def test_sums_and_surge_place_the_border():
+    short_lines = [prose(8, number) for number in range(3)]
+    opening = f'<main><h1>Headline</h1><div class="a"><p>{FIRST}</p></div>'
+    box = '<div class="b"><p>' + "<p>".join(short_lines) + "</div>"
+    assert article_of(opening + box) == "\n".join(["Headline", FIRST, *short_lines])
+    assert article_of(f"{opening}<h2>More</h2>{box}") == "\n".join(["Headline", FIRST, "More", *short_lines])
+    assert article_of(opening + box, surge=300) == article_of(opening + box, window=1) == f"Headline\n{FIRST}"
+    assert article_of(f"{opening}<div><p>Print<p>Save<p>Send</div>{box}") == f"Headline\n{FIRST}"
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = '<p> a&amp;lt; &#233;&nbsp;\n<i>b</i>c <a href="/">link</a> 1 < 2 &lt;p&gt;</p><ul><li>x<li>y</ul>'
     assert article_of(page) == "a&lt; é bc link 1 < 2 <p>\nx\ny"
