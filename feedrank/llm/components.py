@@ -17,16 +17,16 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Turn `LINKS` into one link from every document that is not the least of its component to that least.
 
-    Large-star and small-star steps alternate until only such stars are left (Kiveris et al., 2014). Each
-    step is a minimum, combined before its shuffle, and a salted join, so no hub goes to one task. Once
-    the links are few enough for one task, it finishes the work; the result is the same.
+    Each partition first contracts its own links to stars, about `links_per_task` at a time. Then large-star
+    and small-star steps alternate until only such stars are left (Kiveris et al., 2014). Each step is a
+    minimum, combined before its shuffle, and a salted join, so no hub goes to one task.
     """
-    links = materialize(_downward(links, "doc_id", "linked_id"))
-    while links.count() > links_per_task:
-        if _are_stars(links):
-            return links
+    proper = links.where(F.col("doc_id") != F.col("linked_id")).select("doc_id", "linked_id")
+    contracted = proper.mapInArrow(lambda batches: _stars(batches, links_per_task), LINKS)
+    links = materialize(contracted.distinct())
+    while not _are_stars(links):
         links = _small_star(_large_star(links))
-    return materialize(links.coalesce(1).mapInArrow(_stars, LINKS))
+    return links
 
 
 def star_links(ids: np.ndarray, linked_ids: np.ndarray) -> pa.RecordBatch:
@@ -44,9 +44,13 @@ def star_links(ids: np.ndarray, linked_ids: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": nodes[leaves], "linked_id": nodes[roots[leaves]]})
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if found := list(batches):
-        links = pa.Table.from_batches(found)
+def _stars(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        held, count = [batch], len(batch)
+        while count < links_at_once and (more := next(batches, None)) is not None:
+            held.append(more)
+            count += len(more)
+        links = pa.Table.from_batches(held)
         yield star_links(links["doc_id"].to_numpy(), links["linked_id"].to_numpy())
 
 

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from feedrank.llm import jobs
+from feedrank.llm import components, jobs
 from feedrank.llm.components import LINKS, connected_components
 from feedrank.llm.jaccard import BlockSize, drop_near_duplicates, jaccard_classes
 from feedrank.llm.partenum import SLOT_BITS, PartEnum, slots
@@ -122,3 +122,17 @@ def test_components_are_the_same_with_and_without_star_steps(spark, links_per_ta
     least = least_reachable({end for link in links for end in link}, links)
     expected = sorted(link for link in least.items() if link[0] != link[1])
     assert tuples(connected_components(frame(spark, links, LINKS), links_per_task)) == expected
+
+
+def test_star_steps_join_what_the_partitions_contract_however_few_the_links(spark, monkeypatch):
+    large_star, sizes = components._large_star, []
+
+    def counted(links):
+        sizes.append(links.count())
+        return large_star(links)
+
+    monkeypatch.setattr(components, "_large_star", counted)
+    links = [*combinations(range(30), 2), *((number, number + 1) for number in range(29, 40)), (None, 5)]
+    found = connected_components(frame(spark, links, LINKS).repartition(4))
+    assert tuples(found) == [(number, 0) for number in range(1, 41)]
+    assert sizes and sizes[0] <= 4 * 40
