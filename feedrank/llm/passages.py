@@ -3,7 +3,8 @@
 1. Seeds are all word k-mers, with k so small that the edits of a passage cannot break them all.
 2. Every seed is joined to its first occurrence in the corpus, which makes one match per seed however
    many documents share it.
-3. The matches between a document and one source are chained in order, paying for gaps.
+3. The matches between a document and one source are chained in order, paying for gaps. A chain goes
+   no further if the two texts share fewer seeds around it than any passage keeps.
 4. The words around a chain are fetched from both texts and aligned, and the whole texts where those run
    out. Text that repeats a few words matches at many shifts, so passages' ends and long matches outside
    them are tried at the others too.
@@ -12,11 +13,10 @@
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedrank.llm.batches import binaries, id_and_text, offsets_of, readable, sliced_udf, text_slices
+from feedrank.llm.batches import binaries, buffers, id_and_text, offsets_of, readable, sliced_udf, slices
 from feedrank.llm.chaining import MORE, Alignment, Match, OutOfWords, align_chain, chains, merged_matches
 from feedrank.llm.hashing import rolling_hashes, window_minima, word_hashes
-from feedrank.llm.holders import HOLDINGS, holdings, with_first_holder
+from feedrank.llm.seeding import SEED, by_document
 from feedrank.operators.joins import broadcast_if_small, salted_join
-from feedrank.sources.scratch import materialize
+from feedrank.sources.scratch import materialize, materialize_and_release
 
 _WORD = re.compile(r"[^ \t-\r]+")
 _WORD_TYPE = np.dtype("<u4")
 _IDS = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _CHAINS = pa.schema([*_IDS, ("chain", pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields])))])
+_TAGGED_CHAINS = pa.schema([*_CHAINS, ("tags", pa.binary())])
 _PASSAGES = pa.schema([*_IDS, ("text_hash", pa.int64()), *[(name, pa.int32()) for name in Alignment._fields]])
 _ALIGNED = pa.schema([*_PASSAGES, ("open_runs", pa.list_(pa.int64())), ("open_chain", _CHAINS.field("chain").type)])
 
@@ -103,7 +104,7 @@ class PassageRule:
     def aligned(self, chain: list[Match], words: list[int], source: list[int]) -> list[Alignment]:
         """The passages that a chain grows into. There is none if the texts share fewer runs than a core keeps."""
         sizes = self.seed_words, 2
-        if not chain or any(_shared_runs(words, source, size) < self._intact_runs[size] for size in sizes):
+        if not chain or not all(_share_runs(words, source, size, self._intact_runs[size]) for size in sizes):
             return []
         return align_chain(chain, words, source, 1 / self.edit_share, self.min_words)
 
@@ -125,6 +126,9 @@ class PassageRule:
         long_window = self.min_words - self.long_seed_words + 1
         for length, window in ((self.seed_words, 1), (self.long_seed_words, long_window)):
             hashes = rolling_hashes(words, length)
+            if window == 1:
+                yield hashes, np.arange(len(hashes)), np.full(len(hashes), length)
+                continue
             starts = window_minima(hashes, window)
             # Where a text repeats one word, every k-mer ties. One for each window of them is enough.
             fresh = np.ones(len(starts), bool)
@@ -144,12 +148,13 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     within one id is not reported. Other columns are ignored.
     """
     texts = id_and_text(docs).dropna(subset="doc_id")
-    chained = materialize(_chains(with_first_holder(_seeds(texts, rule)), rule))
+    tagged = by_document(texts, partial(_seeds, rule), partial(_chains, rule), from_arrow_schema(_TAGGED_CHAINS))
+    chained = materialize_and_release(_promising(materialize_and_release(tagged), texts, rule))
     involved = materialize(chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
     wanted = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
     packed = sliced_udf(_packed_words, "binary")("text")
-    words = materialize(wanted.select("doc_id", _text_hash(), packed.alias("words")).distinct())
-    aligned = materialize(_aligned(_with_words(chained, words, rule.core_words), rule))
+    words = materialize_and_release(wanted.select("doc_id", _text_hash(), packed.alias("words")).distinct())
+    aligned = materialize_and_release(_aligned(_with_words(chained, words, rule.core_words), rule))
     unfinished = aligned.where(F.isnotnull("open_chain"))
     if not unfinished.isEmpty():
         matches = F.sort_array(F.flatten(F.collect_set("open_chain")))
@@ -181,53 +186,112 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), sp
     return outcome.select((row.withField(spans, F.col("cut.spans")) if spans else row).alias("row")).select("row.*")
 
 
-def _shared_runs(words: list[int], source: list[int], size: int) -> int:
-    """How many of the runs of `size` words the source holds too."""
+def _share_runs(words: list[int], source: list[int], size: int, least: int) -> bool:
+    """Whether the source holds at `least` so many of the runs of `size` words too."""
     runs, source_runs = (zip(*[text[shift:] for shift in range(size)]) for text in (words, source))
-    return sum(map(set(source_runs).__contains__, runs))
+    return least <= 0 or any(islice(filter(set(source_runs).__contains__, runs), least - 1, None))
 
 
 def _text_hash() -> Column:
     return F.xxhash64(readable("text")).alias("text_hash")
 
 
-def _seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            per_text = (map(np.concatenate, zip(*rule.seeds(words))) for words in word_hashes(batch["text"]))
-            keys, *places = zip(*per_text)
-            starts, lengths = (np.concatenate(column, dtype=np.int32) for column in places)
-            yield holdings(batch["doc_id"], keys, {"start": starts, "length": lengths})
+def _seeds(rule: PassageRule, texts: pa.RecordBatch) -> np.ndarray:
+    """The `SEED`s of some texts. A key ends in the tag of the short seed at its start."""
+    words = word_hashes(texts["text"])
+    keys, starts, lengths = zip(*(map(np.concatenate, zip(*rule.seeds(text))) for text in words))
+    counts = list(map(len, keys))
+    seeds = np.zeros(sum(counts), SEED)
+    seeds["doc_id"] = np.repeat(texts["doc_id"].to_numpy(), counts)
+    seeds["start"], seeds["length"] = np.concatenate(starts), np.concatenate(lengths)
+    places = np.repeat(offsets_of(list(map(len, words)))[:-1], counts) + seeds["start"]
+    tags = _tags(np.concatenate(words).astype(np.uint8), rule.seed_words)
+    seeds["key"] = np.concatenate(keys) & ~np.uint64(0xFFFF) | tags[places]
+    return seeds
 
-    return texts.mapInArrow(seed, f"{HOLDINGS}, start int, length int")
 
+def _tags(marks: np.ndarray, size: int) -> np.ndarray:
+    """A 16-bit hash of every run of `size` words, given the lowest byte of each word's hash."""
+    tags = np.zeros(max(0, len(marks) - size + 1), np.uint32)
+    for shift in range(size):
+        tags += marks[shift : shift + len(tags)]
+        tags *= np.uint32(0x9E3779B1)
+    return (tags >> np.uint32(16)).astype(np.uint16)
 
-def _chains(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """One row per chain. A document has one match per seed, so its list grows only with its text."""
 
-    def chains_of(doc_id: int, seeds: np.ndarray) -> Iterator[tuple]:
-        by_source = defaultdict(list)
-        for *seed, source_id in seeds[rule.crowded(seeds[:, 0])].tolist():
-            by_source[source_id].append(seed)
-        for source_id, matched in by_source.items():
-            for found in chains(merged_matches(matched)):
-                yield doc_id, source_id, found
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds = np.stack([field.to_numpy() for field in batch["seeds"].values.flatten()], axis=1)
-            lists = zip(batch["doc_id"].to_pylist(), pairwise(batch["seeds"].offsets.to_pylist()))
-            rows = [row for doc_id, (first, last) in lists for row in chains_of(doc_id, seeds[first:last])]
-            yield from _as_batch(rows, _CHAINS)
-
-    seed = F.struct("start", F.col("first.start").alias("source_start"), "length", "first.doc_id")
-    listed = shared.groupBy("doc_id").agg(F.collect_set(seed).alias("seeds"))
-    return listed.where(F.size("seeds") >= rule.least_seeds).mapInArrow(chain, from_arrow_schema(_CHAINS))
+def _chains(rule: PassageRule, matches: np.ndarray) -> pa.RecordBatch:
+    """One row per chain of these documents.
 
+    A chain that has too few seeds of its own for a passage comes with the `tags` of the document's shared short
+    seeds around it. No other seed can be in the source, which is an earlier document.
+    """
+    places = (np.unique(matches["doc_id"], return_inverse=True)[1] << 32) + matches["start"]
+    crowded = np.flatnonzero(rule.crowded(places))
+    crowded = crowded[np.lexsort((matches["source_id"][crowded], matches["doc_id"][crowded]))]
+    pairs = np.stack([matches[name][crowded] for name in ("doc_id", "source_id")])
+    is_first = np.ones(len(crowded) + 1, bool)
+    is_first[1:-1] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
+    edges, seeds = np.flatnonzero(is_first), np.stack([matches[name][crowded] for name in Match._fields], axis=1)
+    is_lone = np.diff(edges) == 1
+    firsts, sizes, links = [], [], []
+    for first, last in zip(edges[:-1][~is_lone].tolist(), edges[1:][~is_lone].tolist()):
+        merged = merged_matches(seeds[first:last].tolist())
+        for chain in chains(merged) if len(merged) > 1 else [merged]:
+            firsts.append(first)
+            sizes.append(len(chain))
+            links += chain
+    lone = edges[:-1][is_lone]
+    owners = crowded[np.append(lone, np.array(firsts, int))]
+    bounds = offsets_of(np.append(np.ones_like(lone), np.array(sizes, int)))
+    starts, _, lengths = fields = np.concatenate([seeds[lone], np.array(links, np.int32).reshape(-1, 3)]).T.copy()
+
+    short = np.flatnonzero(matches["length"] == rule.seed_words)
+    short = short[np.argsort(places[short])]
+    origins = places[owners] - matches["start"][owners]
+    reach = starts[bounds[:-1]] - rule.core_words, (starts + lengths)[bounds[1:] - 1] + rule.core_words
+    low, high = np.searchsorted(places[short], origins + np.stack(reach))
+    is_sure = np.maximum.reduceat(lengths, bounds[:-1]) - rule.seed_words + 1 >= rule.least_seeds
+    # In the order of the text, neighbours have nearly the same tags, which then take little room.
+    order = np.argsort(low)
+    counts = np.where(is_sure, 0, high - low)[order]
+    offsets = offsets_of(counts)
+    tags = matches["tag"][short][np.arange(offsets[-1]) + np.repeat(low[order] - offsets[:-1], counts)]
+    listed = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(list(fields), Match._fields))
+    found = pa.record_batch([matches["doc_id"][owners], matches["source_id"][owners], listed], _CHAINS)
+    return found.take(order).append_column("tags", binaries(tags, offsets))
+
+
+def _promising(tagged: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The chains around which the source may hold as many of the document's seeds as a passage keeps.
+
+    Most chains are a stock phrase and no more. Tags show that without moving the words around each of them.
+    """
 
-def _packed_words(texts: pa.Array) -> pa.Array:
+    def marks(column: pa.Array) -> pa.Array:
+        return _packed_words(column, np.dtype(np.uint8))
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[rows] for whole in batches for rows in slices(whole["source"], whole["tags"])):
+            (source, source_offsets), (tags, tag_offsets) = buffers(batch["source"]), buffers(batch["tags"])
+            rows = np.arange(len(batch), dtype=np.min_scalar_type(len(batch) << 16))
+            held = _tags(source, rule.seed_words)
+            held = np.sort(np.repeat(rows << 16, np.diff(source_offsets))[: len(held)] | held)
+            asking = np.repeat(rows, np.diff(tag_offsets) // 2)
+            asked = asking << 16 | tags.view(np.uint16)
+            is_held = np.append(held, -1)[np.searchsorted(held, asked)] == asked
+            is_promising = np.bincount(asking[is_held].astype(np.intp), minlength=len(batch)) >= rule.least_seeds
+            yield batch.select(_CHAINS.names).filter(is_promising)
+
+    is_sure = F.length("tags") == 0
+    sources = texts.select(F.col("doc_id").alias("source_id"), sliced_udf(marks, "binary")("text").alias("source"))
+    doubtful = salted_join(tagged.where(~is_sure), sources, ["source_id"], probe=tagged)
+    windows = doubtful.withColumn("source", _around_chain("source", "source_start", rule.core_words)["source"])
+    return tagged.where(is_sure).drop("tags").union(windows.mapInArrow(screen, from_arrow_schema(_CHAINS)).distinct())
+
+
+def _packed_words(texts: pa.Array, kind: np.dtype = _WORD_TYPE) -> pa.Array:
     words = word_hashes(texts)
-    return binaries(np.concatenate(words).astype(_WORD_TYPE), offsets_of([len(found) for found in words]))
+    return binaries(np.concatenate(words).astype(kind), offsets_of([len(found) for found in words]))
 
 
 def _with_words(chained: DataFrame, words: DataFrame, margin: int | None = None) -> DataFrame:
