@@ -173,31 +173,51 @@ def _extend(words: list[int], source: list[int], start: int, source_start: int)
     """
     best_score, best, furthest, longest = 0.0, None, start, None
     front, edits = {source_start - start: (start, None)}, 0
+    size, source_size = len(words), len(source)
     while front:
         after_one_more: dict[int, tuple] = {}
+        spent = (start + source_start) / 2 + edits * EDIT_COST
         for diagonal, (first, trail) in front.items():
-            end, stop = first, min(len(words), len(source) - diagonal)
+            end, stop = first, source_size - diagonal
+            if size < stop:
+                stop = size
             if not 0 <= end <= stop or end + diagonal < 0:
                 continue
-            while end < stop and words[end] == source[end + diagonal]:
+            while end < stop:
+                word, other = words[end], source[end + diagonal]
+                if word is MORE or other is MORE:
+                    raise OutOfWords
+                if word != other:
+                    break
                 end += 1
-            if end > first and words[end - 1] is MORE or end < stop and MORE in (words[end], source[end + diagonal]):
-                raise OutOfWords
-            score = (end - start + end + diagonal - source_start) / 2 - edits * EDIT_COST
+            score = end + diagonal / 2 - spent
             if end > first:
                 trail = (Match(first, first + diagonal, end - first), edits), trail
                 if end > furthest and (score >= best_score or end - first >= SURE_RUN):
                     furthest, longest = end, trail
                 if score > best_score:
                     best_score, best = score, trail
+            if not edits and _part_for_good(words, source, end, end + diagonal):
+                break
             if score > best_score - LONGEST_EDIT * EDIT_COST:
-                for moved, reached in ((diagonal, end + 1), (diagonal - 1, end + 1), (diagonal + 1, end)):
-                    if moved not in after_one_more or reached > after_one_more[moved][0]:
-                        after_one_more[moved] = reached, trail
+                # A word is replaced, added or dropped.
+                if diagonal not in after_one_more or end >= after_one_more[diagonal][0]:
+                    after_one_more[diagonal] = end + 1, trail
+                if diagonal - 1 not in after_one_more or end >= after_one_more[diagonal - 1][0]:
+                    after_one_more[diagonal - 1] = end + 1, trail
+                if diagonal + 1 not in after_one_more or end > after_one_more[diagonal + 1][0]:
+                    after_one_more[diagonal + 1] = end, trail
         front, edits = after_one_more, edits + 1
     return _unwound(best), _unwound(longest)
 
 
+def _part_for_good(words: list[int], source: list[int], start: int, source_start: int) -> bool:
+    """Whether the texts share no word as far as an alignment gets on edits alone, of which replacing costs least."""
+    reach = LONGEST_EDIT * EDIT_COST // (EDIT_COST - 1) + 2
+    ahead, source_ahead = set(words[start : start + reach]), set(source[source_start : source_start + reach])
+    return ahead.isdisjoint(source_ahead) and MORE not in ahead and MORE not in source_ahead
+
+
 def _unwound(trail: tuple | None) -> _Path:
     path = []
     while trail:

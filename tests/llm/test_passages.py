@@ -50,6 +50,19 @@ def test_alignment_counts_the_fewest_edits(seed):
     assert found == (0, len(copy), 0, 120, edit_distance(copy, source))
 
 
+def test_no_edits_are_tried_where_the_texts_go_on_without_a_common_word():
+    reads = []
+
+    class Watched(list):
+        def __getitem__(self, place):
+            reads.append(place)
+            return super().__getitem__(place)
+
+    copy, source = Watched([*range(50), *[-1] * 99]), [*range(50), *[-2] * 99]
+    assert align_chain([Match(0, 0, 4)], copy, source, edit_cost=5) == [(0, 50, 0, 50, 0)]
+    assert len(reads) < 60
+
+
 def test_edited_copy_is_traced_to_its_place_in_the_source(spark):
     passage = words(90, "passage")
     copy = [*passage[:22], "changed", *passage[23:45], *passage[46:68], "added", *passage[68:]]
