@@ -4,17 +4,20 @@ All measures come from four additive counts per user. The log is reduced to days
 so the busiest user reaches the shuffle as a few rows per input partition.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrank.concurrency import side_by_side, together
+from feedrank.concurrency import side_by_side
 from feedrank.functions.clock import calendar_date, month_start
-from feedrank.functions.events import is_labelled, label_counts, like_rate
-from feedrank.functions.numbers import sums
+from feedrank.functions.events import is_labelled, is_positive, label_counts, like_rate
+from feedrank.functions.numbers import look_up, sums
 from feedrank.operators.joins import lookup_join
-from feedrank.operators.ordering import with_running_totals
 from feedrank.operators.quantiles import with_fences
 from feedrank.operators.splitting import LABELLED_ORDER
 from feedrank.schemas import DATE, LONG, USER_FEATURES, USER_STATISTICS, schema_of
@@ -26,6 +29,9 @@ USER_MONTHS = schema_of(
 )
 
 _SATURDAY, _SUNDAY = 5, 6
+_EARLIER = (Window.unboundedPreceding, -1)
+_ROWS_PER_PERIOD = 500_000
+_DRAWS_PER_PERIOD = 100
 
 
 def daily_counts(feed: DataFrame) -> DataFrame:
@@ -84,25 +90,34 @@ def user_features(users: DataFrame, feed: DataFrame) -> DataFrame:
 def point_in_time_statistics(feed: DataFrame) -> DataFrame:
     """Every labelled row with its user's statistics over the rows strictly before it; 0 without a labelled one.
 
-    The log is reduced to moments, one per user and time, and the counts are summed along ranges of the
-    sort order. So the busiest user's history is spread over as many tasks as it needs.
+    The rows are shuffled once, into periods of bounded size. Each user's day in a period is led by a row with
+    their counts until then. So the busiest user's history is spread over as many tasks as it needs.
     """
-    moments = materialize(feed.groupBy("user_id", "ts").agg(F.count("*").alias("all_rows"), *label_counts()))
-    first_of_day = moments.groupBy("user_id", calendar_date().alias("event_date")).agg(F.min("ts").alias("ts"))
-    new_days = first_of_day.select("user_id", "ts", F.lit(1).alias("active_days"))
-
-    def before(counts: DataFrame, amounts: Sequence[str], *within: str) -> DataFrame:
-        earlier = [(F.col(f"running_{name}") - F.col(name)).alias(name) for name in amounts]
-        return materialize(with_running_totals(counts, ["ts"], amounts, within).select(*within, "ts", *earlier))
-
-    own_counts = add_up(moments.unionByName(new_days, allowMissingColumns=True), "ts")
-    own, everyones = together(
-        feed.sparkSession,
-        lambda: before(own_counts, ("labelled_rows", "positives", "active_days"), "user_id"),
-        lambda: before(moments.groupBy("ts").agg(*sums("all_rows")), ["all_rows"]),
-    )
-    rows = feed.where(is_labelled())
-    counted = lookup_join(lookup_join(rows, own, ["user_id", "ts"]), everyones, ["ts"], probe=rows)
+    log, tasks = _with_periods(feed.select(*LABELLED_ORDER))
+    log, day = log.withColumn("event_date", calendar_date()), ["period", "user_id", "event_date"]
+    days = materialize(log.groupBy(*day).agg(F.count("*").alias("all_rows"), *label_counts()))
+    sizes = dict(sorted(days.groupBy("period").sum("all_rows").collect()))
+    rows_before = look_up(dict(zip(sizes, accumulate(sizes.values(), initial=0))), F.col("period"))
+
+    history = Window.partitionBy("user_id").orderBy("period", "event_date")
+    goes_on = F.lag("event_date").over(history).eqNullSafe(F.col("event_date"))
+    is_new_day = (F.row_number().over(history) == 1) | ~goes_on
+    days = days.withColumn("active_days", is_new_day.cast("long"))
+    amounts = ("labelled_rows", "positives", "active_days")
+    carried = [F.sum(name).over(history.rowsBetween(*_EARLIER)).alias(name) for name in amounts]
+    openers = materialize(days.select(*day, F.col("active_days").alias("new_days"), *carried))
+
+    # The rows of one instant do not see each other, so however many they are, they need no order.
+    is_instant = F.col("period") % 2 == 0
+    instants = materialize(log.where(is_instant & is_labelled()))
+    at_instants = lookup_join(instants, materialize(openers.where(is_instant)), day).withColumn("all_rows", rows_before)
+
+    own = log.withColumns({"labelled_rows": is_labelled().cast("long"), "positives": is_positive().cast("long")})
+    between = own.unionByName(openers, allowMissingColumns=True).where(~is_instant)
+    between = between.withColumn("period", F.shiftright("period", 1)).repartitionById(tasks, "period")
+    between = _with_earlier_counts(between, day, amounts).withColumn("period", F.col("period") * 2 + 1)
+    between = between.withColumn("all_rows", rows_before + F.col("all_rows"))
+    counted = between.where(is_labelled() & F.isnotnull("user_id")).unionByName(at_instants)
     ratios = _statistics(F.col("all_rows"))
     return counted.select(*LABELLED_ORDER, *[F.zeroifnull(ratio).alias(name) for name, ratio in ratios.items()])
 
@@ -165,6 +180,43 @@ def statistic_gaps(train: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _with_periods(log: DataFrame) -> tuple[DataFrame, int]:
+    """Add a `period` that rises with the time, and tell how many odd ones there are.
+
+    Period 0 is the unknown time, the other even ones are single instants, and the odd ones lie between those.
+    The instants are quantiles, so any that holds too many rows for one task is among them.
+    """
+    size = log.count()
+    parts = max(log.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _ROWS_PER_PERIOD))
+    drawn = log.select("ts").sample(min(1.0, _DRAWS_PER_PERIOD * parts / max(size, 1)), seed=0).dropna()
+    times = np.sort(drawn.toArrow()["ts"].to_numpy())
+    instants = np.unique(times[:: max(1, math.ceil(len(times) / parts))][1:])
+
+    @F.arrow_udf("int")
+    def period(column: pa.Array) -> pa.Array:
+        ts = column.to_numpy(zero_copy_only=False)
+        known = np.searchsorted(instants, ts, "left") + np.searchsorted(instants, ts, "right") + 1
+        return pa.array(np.where(np.isnat(ts), 0, known), pa.int32())
+
+    return log.withColumn("period", period("ts")), len(instants) + 1
+
+
+def _with_earlier_counts(rows: DataFrame, day: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Sum `amounts` over the strictly earlier rows of a `day`, and count those of the period as `all_rows`.
+
+    A day's opener has no time. Its `new_days` count from the second moment of the day on.
+    """
+    in_period = Window.partitionBy("period").orderBy(F.asc_nulls_last("ts"))
+    in_day = Window.partitionBy(*day).orderBy("ts")
+    earlier, so_far = in_day.rowsBetween(*_EARLIER), in_day.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("all_rows", F.rank().over(in_period) - 1)
+    is_new_moment = ~F.lag("ts").over(in_day).eqNullSafe(F.col("ts"))
+    rows = rows.withColumns({name: F.when(is_new_moment, F.zeroifnull(F.sum(name).over(earlier))) for name in amounts})
+    counts = {name: F.last(name, ignorenulls=True).over(so_far) for name in amounts}
+    counts["active_days"] += F.when(F.rank().over(in_day) > 2, F.first("new_days").over(so_far)).otherwise(0)
+    return rows.withColumns(counts)
+
+
 def _statistics(log_rows: Column) -> dict[str, Column]:
     return {
         "user_avg_actions_per_day": F.try_divide("labelled_rows", "active_days"),
