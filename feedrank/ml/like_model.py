@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 from feedrank.concurrency import together
 from feedrank.functions.events import is_positive
 from feedrank.functions.numbers import seeded_uniform
+from feedrank.ml.binning import binned
+from feedrank.ml.boosting import boost, can_boost
 from feedrank.ml.encoders import code_column
 from feedrank.ml.features import MODEL_INPUTS, Features
+from feedrank.operators.joins import is_small, lookup_joins
 from feedrank.operators.sampling import stratified_sample
 from feedrank.operators.training_rows import Views
 from feedrank.schemas import ONE_HOT_COLUMNS, TARGET_ENCODED_COLUMNS, USER_STATISTICS
-from feedrank.sources.scratch import checkpoint, materialize
+from feedrank.sources.scratch import materialize
 
 SEED = 42
 # Trees split a category best when its levels are ordered by like rate, and a code stays one column
@@ -37,6 +41,8 @@ LEARNING_RATE = 0.3
 # the model. It follows from these two numbers and the data, never from the size of the cluster.
 LEAST_PARTITIONS = 8
 VIEWS_PER_PARTITION = 1_000_000
+# Fewer views than this fit in any executor's memory, so Spark ML boosts on them itself.
+LEAST_BINNED_VIEWS = 1_000_000
 
 _EXAMPLE_KEY = ("user_id", "post_id", "label")
 
@@ -91,6 +97,7 @@ class Trainer:
     train: Views
     class_rows: dict[int, int]
     newcomer_share: float
+    least_binned_views: int = LEAST_BINNED_VIEWS
 
     @classmethod
     def prepare(
@@ -129,17 +136,33 @@ class Trainer:
 
     def fit(self, classifier: Estimator, inputs: Sequence[str] = MODEL_INPUTS) -> LikeModel:
         """Fit a classifier that reads the column `weight` on some or all of the inputs."""
-        return self.fit_columns(classifier, numeric_columns(inputs))
+        (model,) = self.fit_all([(classifier, inputs)])
+        return model
+
+    def fit_all(self, variants: Sequence[tuple[Estimator, Sequence[str]]]) -> list[LikeModel]:
+        """`fit` each classifier on its inputs. On a large log, boosted trees with one seed share binned examples.
+
+        The fits take turns, as each keeps something per example in the executors' memory or on their disks.
+        """
+        fits = [(classifier, numeric_columns(inputs)) for classifier, inputs in variants]
+        models, by_seed = {}, defaultdict(dict)
+        is_large = sum(self.class_rows.values()) >= self.least_binned_views
+        for number, (classifier, columns) in enumerate(fits):
+            if is_large and columns and can_boost(classifier):
+                by_seed[classifier.getSeed()][number] = classifier, columns
+            else:
+                models[number] = self.fit_columns(classifier, columns)
+        for seed, alike in by_seed.items():
+            models.update(zip(alike, self._boosted(list(alike.values()), seed)))
+        return [models[number] for number in range(len(fits))]
 
     def fit_columns(self, classifier: Estimator, columns: Sequence[str], *stages: Transformer) -> LikeModel:
-        """Fit a classifier on numeric `columns`, which further `stages` may derive."""
-        stages = [*stages, VectorAssembler(inputCols=list(columns), outputCol="features")]
-        assembled = PipelineModel(stages).transform(_with_newcomers(self.encoded(self.examples()), self.newcomer_share))
-        partitions = max(LEAST_PARTITIONS, math.ceil(sum(self.class_rows.values()) / VIEWS_PER_PARTITION))
-        laid_out = assembled.repartition(partitions, F.xxhash64(*_EXAMPLE_KEY)).sortWithinPartitions(*_EXAMPLE_KEY)
-        # Learners pass over their input many times. Neither that nor a lost executor repeats the joins.
-        examples = checkpoint(laid_out.select("label", "weight", "features"))
-        if examples.isEmpty():
+        """Have Spark ML fit a classifier on numeric `columns`, which further `stages` may derive."""
+        stages = [*stages, _assembler(columns)]
+        # Learners keep their own copy of the examples, and their first passes reread the last shuffle.
+        widened = _with_newcomers(self._laid_out_with_features(), self.newcomer_share)
+        examples = PipelineModel(stages).transform(widened).select("label", "weight", "features")
+        if not self.class_rows:
             _log.warning("There are no labelled rows to learn from, so every pair will score alike")
             examples = _even_odds(examples.sparkSession, len(columns))
         fitted = classifier.fit(examples)
@@ -149,21 +172,62 @@ class Trainer:
             fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
         return LikeModel(self.features, PipelineModel([*stages, fitted]))
 
+    def _boosted(self, fits: Sequence[tuple[GBTClassifier, list[str]]], seed: int) -> list[LikeModel]:
+        spark, stored = self.train.log.sparkSession, materialize(self.examples())
+        examples, laid_out = self.train.with_log(stored), self._laid_out(stored)
+        if self.newcomer_share:
+            # A user shown without statistics counts as a user of their own.
+            shown = F.struct("user_id", _is_newcomer(self.newcomer_share).alias("is_new"))
+            twins = _blanked(examples.users.withColumn("is_new", F.explode(F.lit([False, True]))), F.col("is_new"))
+            users = materialize(twins.withColumn("user_id", F.struct("user_id", "is_new")))
+            examples = Views(stored.withColumn("user_id", shown), users, examples.posts)
+            laid_out = laid_out.withColumn("user_id", shown)
+        needed = list(dict.fromkeys(name for _, columns in fits for name in columns))
+        with binned(examples, laid_out, needed, seed) as held:
+            heads = [[_assembler(columns), boost(spark, held, classifier, columns)] for classifier, columns in fits]
+        return [LikeModel(self.features, PipelineModel(head)) for head in heads]
+
+    def _laid_out(self, examples: DataFrame) -> DataFrame:
+        partitions = max(LEAST_PARTITIONS, math.ceil(sum(self.class_rows.values()) / VIEWS_PER_PARTITION))
+        return examples.repartition(partitions, F.xxhash64(*_EXAMPLE_KEY)).sortWithinPartitions(*_EXAMPLE_KEY)
+
+    def _laid_out_with_features(self) -> DataFrame:
+        """The widened examples in their fixed layout. A small table is joined last, so its columns are not shuffled."""
+        tables = {"user_id": self.train.users, "post_id": self.train.posts}
+        large = {key: table for key, table in tables.items() if not is_small(table)}
+        examples = self._laid_out(lookup_joins(materialize(self.examples()), large) if large else self.examples())
+        for key in [key for key in tables if key not in large]:
+            # Numbering the rows keeps Spark from dropping a sort that is followed by a join.
+            numbered = examples.where(F.monotonically_increasing_id() >= 0)
+            examples = numbered.join(F.broadcast(tables[key]), key)
+        return examples
+
 
 def fit_like_model(train: Views, classifier: Estimator | None = None) -> LikeModel:
     """Fit features and classifier as one unit. No rows but those of `train` touch any fitted state."""
     return Trainer.prepare(train).fit(classifier or boosted_trees())
 
 
+def _assembler(columns: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(columns), outputCol="features")
+
+
 def _label() -> Column:
     return is_positive().cast("int").alias("label")
 
 
 def _with_newcomers(examples: DataFrame, share: float) -> DataFrame:
     """Blank the user statistics of a random `share` of the pairs."""
-    is_newcomer = seeded_uniform(SEED, "user_id", "post_id") < share
-    statistics = [name for name in USER_STATISTICS if name in examples.columns]
-    return examples.withColumns({name: F.when(is_newcomer, 0.0).otherwise(F.col(name)) for name in statistics})
+    return _blanked(examples, _is_newcomer(share))
+
+
+def _is_newcomer(share: float) -> Column:
+    return seeded_uniform(SEED, "user_id", "post_id") < share
+
+
+def _blanked(rows: DataFrame, is_newcomer: Column) -> DataFrame:
+    statistics = [name for name in USER_STATISTICS if name in rows.columns]
+    return rows.withColumns({name: F.when(is_newcomer, 0.0).otherwise(F.col(name)) for name in statistics})
 
 
 def _even_odds(spark: SparkSession, width: int) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedrank.concurrency import side_by_side, together
+from feedrank.concurrency import together
 from feedrank.functions.events import is_labelled
 from feedrank.ml import experiments
-from feedrank.ml.features import inputs_without
+from feedrank.ml.features import MODEL_INPUTS, inputs_without
 from feedrank.ml.like_model import DEPTH, SEED, TREES, LikeModel, Trainer, boosted_trees, fit_like_model
 from feedrank.ml.logistic import fit_logistic
 from feedrank.ml.recommender import Recommender
@@ -145,8 +145,8 @@ def tune_like_model(
     """
     train, test, _ = _split(spark, data_dir)
     trainer = Trainer.prepare(train)
-    longest = [boosted_trees(depth, max(tree_counts)) for depth in depths]
-    models = dict(zip(depths, side_by_side(spark, trainer.fit, longest)))
+    longest = [(boosted_trees(depth, max(tree_counts)), MODEL_INPUTS) for depth in depths]
+    models = dict(zip(depths, trainer.fit_all(longest)))
     encoded = trainer.encoded(test.log)
     scored = {depth: experiments.scores_by_tree_count(model, encoded, tree_counts) for depth, model in models.items()}
     quality = experiments.for_every(
@@ -173,7 +173,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     train, test, _ = _split(spark, data_dir)
     trainer = Trainer.prepare(train)
-    models = dict(zip(classifiers, side_by_side(spark, trainer.fit, classifiers.values())))
+    models = dict(zip(classifiers, trainer.fit_all([(learner, MODEL_INPUTS) for learner in classifiers.values()])))
     report = _report(experiments.scores_by_model(models, trainer.encoded(test.log), "model"), "model")
     return experiments.for_every([{"model": name} for name in models], report).select(
         "model", _train_rows(trainer), "test_rows", "roc_auc", "average_precision", "hit_rate"
@@ -185,7 +185,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, _ = _split(spark, data_dir)
     trainer = Trainer.prepare(train)
     inputs = {variant: inputs_without(*omitted) for variant, omitted in ABLATIONS.items()}
-    models = side_by_side(spark, lambda kept: trainer.fit(boosted_trees(), kept), inputs.values())
+    models = trainer.fit_all([(boosted_trees(), kept) for kept in inputs.values()])
     scored = experiments.scores_by_model(dict(zip(inputs, models)), trainer.encoded(test.log), "variant")
     quality = experiments.for_every(
         [{"variant": variant, "input_count": len(kept)} for variant, kept in inputs.items()],

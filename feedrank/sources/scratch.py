@@ -68,13 +68,6 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
             settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows whose partitions and order must stay exactly as they are."""
-    # Makes sure that the context has a checkpoint folder, and that it is a shared one.
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def distribute(spark: SparkSession, content: bytes) -> str:
     """Give every executor, present or future, a local file with `content`; returns its `SparkFiles` name."""
     name = uuid.uuid4().hex
