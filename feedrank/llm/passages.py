@@ -33,6 +33,7 @@ from feedrank.sources.scratch import materialize, materialize_and_release
 
 _WORD = re.compile(r"[^ \t-\r]+")
 _WORD_TYPE = np.dtype("<u4")
+_MARK_TYPE = np.dtype("u1")
 _IDS = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _CHAINS = pa.schema([*_IDS, ("chain", pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields])))])
 _TAGGED_CHAINS = pa.schema([*_CHAINS, ("tags", pa.binary())])
@@ -205,7 +206,7 @@ def _seeds(rule: PassageRule, texts: pa.RecordBatch) -> np.ndarray:
     seeds["doc_id"] = np.repeat(texts["doc_id"].to_numpy(), counts)
     seeds["start"], seeds["length"] = np.concatenate(starts), np.concatenate(lengths)
     places = np.repeat(offsets_of(list(map(len, words)))[:-1], counts) + seeds["start"]
-    tags = _tags(np.concatenate(words).astype(np.uint8), rule.seed_words)
+    tags = _tags(np.concatenate(words).astype(_MARK_TYPE), rule.seed_words)
     seeds["key"] = np.concatenate(keys) & ~np.uint64(0xFFFF) | tags[places]
     return seeds
 
@@ -268,7 +269,7 @@ def _promising(tagged: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFr
     """
 
     def marks(column: pa.Array) -> pa.Array:
-        return _packed_words(column, np.dtype(np.uint8))
+        return _packed_words(column, _MARK_TYPE)
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[rows] for whole in batches for rows in slices(whole["source"], whole["tags"])):
@@ -285,7 +286,7 @@ def _promising(tagged: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFr
     is_sure = F.length("tags") == 0
     sources = texts.select(F.col("doc_id").alias("source_id"), sliced_udf(marks, "binary")("text").alias("source"))
     doubtful = salted_join(tagged.where(~is_sure), sources, ["source_id"], probe=tagged)
-    windows = doubtful.withColumn("source", _around_chain("source", "source_start", rule.core_words)["source"])
+    windows = doubtful.withColumns(_around_chain("source", "source_start", rule.core_words, _MARK_TYPE))
     return tagged.where(is_sure).drop("tags").union(windows.mapInArrow(screen, from_arrow_schema(_CHAINS)).distinct())
 
 
@@ -302,14 +303,14 @@ def _with_words(chained: DataFrame, words: DataFrame, margin: int | None = None)
     return both.withColumns(_around_chain("source", "source_start", margin))
 
 
-def _around_chain(words: str, start: str, margin: int | None) -> dict[str, Column]:
+def _around_chain(words: str, start: str, margin: int | None, kind: np.dtype = _WORD_TYPE) -> dict[str, Column]:
     """Narrow packed `words` to their side of the chain and a margin; add how many were `skipped` and if more follow."""
     if margin is None:
         return {f"{words}_skipped": F.lit(0), f"{words}_follow": F.lit(False)}
     first, last = F.element_at("chain", 1), F.element_at("chain", -1)
     skipped = F.greatest(first[start] - margin, F.lit(0))
     end = last[start] + last["length"] + margin
-    width = _WORD_TYPE.itemsize
+    width = kind.itemsize
     return {
         f"{words}_skipped": skipped,
         f"{words}_follow": F.length(words) > end * width,
