@@ -3,11 +3,12 @@
 import pickle
 from dataclasses import replace
 
+import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from feedrank.ml import like_model
+from feedrank.ml import binning, like_model
 from feedrank.ml.binning import binned
 from feedrank.ml.boosting import can_boost
 from feedrank.ml.like_model import SEED, Trainer, boosted_trees
@@ -69,3 +70,26 @@ def test_other_learners_get_ordered_examples_without_a_stored_copy(trainer, monk
     place = [F.monotonically_increasing_id(), "user_id", "post_id", "label", *INPUTS]
     expected = trainer._laid_out(trainer.encoded(trainer.examples()))
     assert trainer._laid_out_with_features().select(*place).collect() == expected.select(*place).collect()
+
+
+def test_forest_grows_from_binned_examples_however_they_are_dealt_out(trainer, monkeypatch):
+    forest = RandomForestClassifier(numTrees=30, maxDepth=7, weightCol="weight", seed=SEED)
+    expected = trainer.fit_columns(forest, INPUTS)
+    monkeypatch.setattr(Trainer, "fit_columns", lambda *_: pytest.fail("Wide examples were kept"))
+    found = trainer.fit(forest, INPUTS)
+    found_scores = scores(trainer, found)
+    assert np.abs(np.subtract(found_scores, scores(trainer, expected))).mean() < 0.02
+    assert [tree.depth for tree in found.classifier.trees] == [7] * 30
+    importances = [model.classifier.featureImportances.toArray() for model in (found, expected)]
+    assert importances[0] == pytest.approx(importances[1], abs=0.03)
+    monkeypatch.setattr(binning, "EXAMPLES_PER_BLOCK", 20_000)
+    assert scores(trainer, trainer.fit(forest, INPUTS)) == found_scores
+
+
+@pytest.mark.parametrize(("standardization", "inputs"), [(True, ("length", "same", "age")), (False, ("length",))])
+def test_logistic_regression_from_compact_examples_is_that_of_spark_ml(trainer, monkeypatch, standardization, inputs):
+    trainer = replace(trainer, train=replace(trainer.train, users=trainer.train.users.withColumn("same", F.lit(0.1))))
+    logistic = LogisticRegression(regParam=0.01, standardization=standardization, tol=1e-14, weightCol="weight")
+    expected = trainer.fit_columns(logistic, inputs)
+    monkeypatch.setattr(Trainer, "fit_columns", lambda *_: pytest.fail("Wide examples were kept"))
+    assert scores(trainer, trainer.fit(logistic, inputs)) == pytest.approx(scores(trainer, expected), abs=1e-7)
