@@ -84,6 +84,11 @@ class Features(NamedTuple):
 
         return self._replace(users=PipelineModel([swapped(stage) for stage in self.users.stages]))
 
+    def without_statistics(self) -> Features:
+        """The stages that the same rows would fit with all behaviour statistics switched off."""
+        kept = [stage for stage in self.users.stages if not isinstance(stage, UserStatisticsModel)]
+        return self._replace(users=PipelineModel(kept))
+
     def encode(self, users: DataFrame, posts: DataFrame) -> list[DataFrame]:
         """Both tables with their features, computed once."""
         encoded = [self.users.transform(users), self.posts.transform(posts.drop("text"))]

@@ -92,8 +92,10 @@ def fit_saved_set(
     `without` switches inputs off, for example `length` or `user_like_ratio`.
     """
     out = output_folder(spark, out_dir)
-    _fit_and_measure(_saved_split(Folder(spark, set_path), vectors_path), out, name, without)
-    return Table(out / f"{name}_metrics").read()
+    train, test, _ = _saved_split(Folder(spark, set_path), vectors_path)
+    inputs = inputs_without(*without)
+    model = _reloaded(Trainer.prepare(train, inputs).fit(boosted_trees(), inputs), out, name)
+    return _saved_report(model.score(test), out, name)
 
 
 def train_from_saved_set(
@@ -108,13 +110,21 @@ def train_from_saved_set(
     saved_set = Table(out / "training_set")
     if not saved_set.exists():
         saved_set.replace(widen(raw.feed.where(is_labelled()), raw.users, post_inputs(raw.posts)))
-    split = _saved_split(saved_set.folder, raw.path("post_vectors"))
+    train, test, _ = _saved_split(saved_set.folder, raw.path("post_vectors"))
+    variants = [(boosted_trees(), inputs) for inputs in (MODEL_INPUTS, inputs_without(*USER_STATISTICS))]
+    whole, reduced = Trainer.prepare(train).fit_all(variants)
     full, profile = together(
         spark,
-        lambda: _fit_and_measure(split, out, name, ()),
-        lambda: _fit_and_measure(split, out, f"{name}_profile", USER_STATISTICS),
+        lambda: _reloaded(whole, out, name),
+        lambda: _reloaded(LikeModel(reduced.features.without_statistics(), reduced.head), out, f"{name}_profile"),
+    )
+    scored = materialize(profile.score(test.with_log(full.score(test)), "profile_score"))
+    together(
+        spark,
+        lambda: _saved_report(scored, out, name),
+        lambda: _saved_report(scored.withColumn("score", F.col("profile_score")), out, f"{name}_profile"),
     )
-    return profile.score(split.test.with_log(full.score(split.test)), "profile_score")
+    return scored
 
 
 def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,13 +250,16 @@ def _saved_split(saved_set: Folder, vectors_path: str | None) -> ViewSplit:
     return Views.narrowed(load_training_set(saved_set), vectors).split()
 
 
-def _fit_and_measure(split: ViewSplit, out: Folder, name: str, without: Sequence[str]) -> LikeModel:
-    """Save a model and its quality report, and return the model as reloaded."""
-    inputs, store = inputs_without(*without), ModelStore.within(out)
-    model = store.load(store.save(Trainer.prepare(split.train, inputs).fit(boosted_trees(), inputs), name))
-    report = save_table(_report(model.score(split.test)), out / f"{name}_metrics")
+def _reloaded(model: LikeModel, out: Folder, name: str) -> LikeModel:
+    """Save a model, and return it as restored from its files."""
+    store = ModelStore.within(out)
+    return store.load(store.save(model, name))
+
+
+def _saved_report(scored: DataFrame, out: Folder, name: str) -> DataFrame:
+    report = save_table(_report(scored), out / f"{name}_metrics")
     _log.info("Model %s on its test rows: %s", name, report.first().asDict())
-    return model
+    return report
 
 
 def _scores_around_saving(model: LikeModel, out: Folder, name: str, views: Views) -> DataFrame:
