@@ -5,11 +5,12 @@ so a pair reaches a leaf when the user passes the leaf's user tests and the post
 The log-odds of all pairs are then one matrix product, (users x leaves) @ (leaves x posts), which is
 exact and far cheaper than walking the trees for each pair.
 
-`staged_log_odds` scores rows with only the first few trees.
+`staged_log_odds` scores rows with only the first few trees, and `first_trees` makes a model of those.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,11 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.ml.like_model import LikeModel
+from feedrank.ml.model_files import NODES, TREES, written
 from feedrank.sources.scratch import scratch_path
 
 # Leaf values are rounded to multiples of this. Their sums are then exact in any order, so a score
@@ -99,17 +103,54 @@ def staged_log_odds(model: LikeModel, tree_counts: Sequence[int]) -> Column:
 
     Boosting never revisits a tree, so these are the odds that shorter fits would give.
     """
-    needed = [leaf for leaf in leaves(model) if leaf.tree < max(tree_counts)]
-
-    @F.pandas_udf("array<double>")
-    def staged(rows: pd.DataFrame) -> pd.Series:
-        passes = _tester(rows)
-        per_tree = np.zeros((max(tree_counts), len(rows)))
-        for leaf in needed:
-            per_tree[leaf.tree, passes(leaf.tests)] = leaf.log_odds
-        return pd.Series(list(per_tree.cumsum(axis=0)[np.array(tree_counts) - 1].T.copy()))
-
-    return staged(F.struct(*model.columns))
+    by_tree = defaultdict(list)
+    for leaf in leaves(model):
+        by_tree[leaf.tree].append(leaf)
+    columns = model.columns
+    tests = list({test for tree in by_tree.values() for leaf in tree for test in leaf.tests})
+    places = {test: place for place, test in enumerate(tests, 1)}
+    trees = [_as_table(by_tree[tree], places) for tree in range(max(tree_counts))]
+
+    @F.arrow_udf("array<double>")
+    def staged(*inputs: pa.Array) -> pa.Array:
+        values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(columns, inputs)}
+        passed = np.ones((1 + len(tests), len(inputs[0])), np.uint8)
+        for place, test in enumerate(tests, 1):
+            passed[place] = (values[test.column] > test.value) == test.above
+        per_tree = []
+        for paths, log_odds in trees:
+            is_reached = np.bitwise_and.reduce(passed[paths], axis=1)
+            numbers = np.arange(len(paths), dtype=np.min_scalar_type(len(paths)))
+            per_tree.append(log_odds.take((is_reached * numbers[:, None]).max(axis=0)))
+        wanted = np.cumsum(per_tree, axis=0)[np.array(tree_counts) - 1].T
+        return pa.ListArray.from_arrays(np.arange(len(wanted) + 1) * len(tree_counts), wanted.ravel())
+
+    return staged(*[F.col(name).cast("double") for name in columns])
+
+
+def first_trees(model: LikeModel, count: int) -> LikeModel:
+    """The model that a fit of only so many of the boosted trees would give."""
+    if count >= model.classifier.getNumTrees:
+        return model
+    spark = SparkSession.active()
+    path = scratch_path(spark)
+    model.classifier.save(path)
+    description = json.loads(spark.read.text(f"{path}/metadata").first().value)
+    description["numTrees"] = description["paramMap"]["maxIter"] = count
+    tables = {
+        name: ([tuple(row) for row in spark.read.parquet(f"{path}/{name}").collect() if row[0] < count], schema)
+        for name, schema in (("data", NODES), ("treesMetadata", TREES))
+    }
+    shorter = GBTClassificationModel.load(written(spark, json.dumps(description), tables))
+    return LikeModel(model.features, PipelineModel([*model.head.stages[:-1], shorter]))
+
+
+def _as_table(tree: Sequence[Leaf], places: dict[Threshold, int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each leaf, the `places` of its tests, filled up with 0, and its log-odds."""
+    paths = np.zeros((len(tree), max(1, *(len(leaf.tests) for leaf in tree))), np.intp)
+    for path, leaf in zip(paths, tree):
+        path[: len(leaf.tests)] = [places[test] for test in leaf.tests]
+    return paths, np.array([leaf.log_odds for leaf in tree])
 
 
 def _saved_nodes(classifier: GBTClassificationModel) -> dict[tuple[int, int], Row]:

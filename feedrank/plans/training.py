@@ -15,6 +15,7 @@ from feedrank.ml.like_model import DEPTH, SEED, TREES, LikeModel, Trainer, boost
 from feedrank.ml.logistic import fit_logistic
 from feedrank.ml.recommender import Recommender
 from feedrank.ml.store import MODEL_NAME, ModelStore
+from feedrank.ml.trees import first_trees
 from feedrank.operators import metrics
 from feedrank.operators.backtest import hits_by_list_size
 from feedrank.operators.frames import stacked
@@ -168,9 +169,7 @@ def tune_like_model(
         quality.select("depth", "trees", _train_rows(trainer), "test_rows", "roc_auc", is_best.alias("chosen"))
     )
     best = grid.where("chosen").first()
-    is_whole_fit = best.trees == max(tree_counts)
-    chosen = models[best.depth] if is_whole_fit else trainer.fit(boosted_trees(best.depth, best.trees))
-    ModelStore.within(output_folder(spark, out_dir)).save(chosen, name)
+    ModelStore.within(output_folder(spark, out_dir)).save(first_trees(models[best.depth], best.trees), name)
     return grid
 
 
