@@ -1,5 +1,8 @@
 """A class-balanced logistic baseline on the numeric inputs."""
 
+from dataclasses import replace
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
@@ -25,11 +28,19 @@ def fit_logistic(train: Views) -> LikeModel | None:
     classifier = LogisticRegression(
         weightCol="weight", regParam=RIDGE_PENALTY, standardization=False, maxIter=500, tol=1e-14
     )
-    return trainer.fit_columns(classifier, _SCALED, _standardizer(trainer.encoded(train.log)))
+    scaled = _standardized(trainer.encoded(train.log))
+    # Scaling the two tables, not the widened rows, lets the examples of a large log stay compact.
+    users, posts = (
+        table.selectExpr(key, *[scaled[name] for name in scaled if name in table.columns])
+        for key, table in (("user_id", trainer.train.users), ("post_id", trainer.train.posts))
+    )
+    model = replace(trainer, train=Views(train.log, users, posts)).fit(classifier, _SCALED)
+    standardizer = SQLTransformer(statement=f"SELECT *, {', '.join(scaled.values())} FROM __THIS__")
+    return LikeModel(model.features, PipelineModel([standardizer, *model.head.stages]))
 
 
-def _standardizer(rows: DataFrame) -> SQLTransformer:
-    """Scale by the unweighted mean and population deviation; a constant input becomes 0.
+def _standardized(rows: DataFrame) -> dict[str, str]:
+    """For each input, SQL that scales it by the unweighted mean and population deviation; a constant one becomes 0.
 
     `StandardScaler` uses the sample deviation and the classifier's own scaling uses the class
     weights. Either would change what the penalty means.
@@ -37,8 +48,7 @@ def _standardizer(rows: DataFrame) -> SQLTransformer:
     moments = [
         F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in LOGISTIC_INPUTS
     ]
-    scaled = [
-        f"({name} - {mean!r}D) / {deviation!r}D AS {alias}" if deviation else f"0D AS {alias}"
+    return {
+        name: f"({name} - {mean!r}D) / {deviation!r}D AS {alias}" if deviation else f"0D AS {alias}"
         for name, alias, (mean, deviation) in zip(LOGISTIC_INPUTS, _SCALED, rows.agg(*moments).first())
-    ]
-    return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
+    }
