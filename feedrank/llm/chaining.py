@@ -8,12 +8,16 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+
 # What a chain pays for each word that it skips in either text, against 1 for a matched word.
 GAP_COST = 0.25
 # What a growing alignment pays for an edit, against 1 for each word. It gains wherever most words match.
 EDIT_COST = 2
 # An alignment ends where it has fallen behind its best score by the cost of so many edits.
 LONGEST_EDIT = 8
+# How far an alignment gets on edits alone, of which replacing costs least.
+EDITS_REACH = LONGEST_EDIT * EDIT_COST // (EDIT_COST - 1) + 2
 # So many equal words near an alignment's end are not taken for chance.
 SURE_RUN = 3
 # Stands for the first or last of the words at hand where the text goes on beyond them.
@@ -76,15 +80,28 @@ class PrefixMaxima:
 
 def merged_matches(seeds: Iterable[tuple[int, int, int]]) -> list[Match]:
     """Fuse seeds that touch on one diagonal into longer matches, in order of their starts."""
-    matches: list[Match] = []
-    by_diagonal = sorted((source_start - start, start, length) for start, source_start, length in seeds)
-    for diagonal, start, length in by_diagonal:
-        last = matches[-1] if matches else None
-        if last and last.source_start - last.start == diagonal and start <= last.end:
-            matches[-1] = Match(last.start, last.source_start, max(last.length, start + length - last.start))
-        else:
-            matches.append(Match(start, start + diagonal, length))
-    return sorted(matches)
+    _, merged = merged_seeds(np.array(list(seeds), np.int32).reshape(-1, 3).T)
+    return list(map(Match._make, merged.tolist()))
+
+
+def merged_seeds(seeds: np.ndarray, *pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`merged_matches` for many pairs of texts, given a row per `Match` field and the ids that tell pairs apart.
+
+    Returns the position of each match's first seed and a row of its fields, pair by pair and in order of their starts.
+    """
+    lines = (*pairs, seeds[1] - seeds[0])
+    order = np.lexsort((seeds[0], *lines))
+    # Diagonals are laid end to end, far enough apart for no two to touch.
+    starts = seeds[0][order].astype(np.int64)
+    starts[1:] += np.any([np.diff(line[order]) != 0 for line in lines], axis=0).cumsum() << 32
+    ends, is_first = starts + seeds[2][order], np.ones(len(order), bool)
+    is_first[1:] = starts[1:] > np.maximum.accumulate(ends)[:-1]
+    firsts = np.flatnonzero(is_first)
+    leading = order[firsts]
+    merged = seeds[:, leading]
+    merged[2] = np.maximum.reduceat(ends, firsts) - starts[firsts]
+    by_start = np.lexsort((merged[1], merged[0], *(ids[leading] for ids in pairs)))
+    return leading[by_start], merged.T[by_start]
 
 
 def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
@@ -212,9 +229,9 @@ def _extend(words: list[int], source: list[int], start: int, source_start: int)
 
 
 def _part_for_good(words: list[int], source: list[int], start: int, source_start: int) -> bool:
-    """Whether the texts share no word as far as an alignment gets on edits alone, of which replacing costs least."""
-    reach = LONGEST_EDIT * EDIT_COST // (EDIT_COST - 1) + 2
-    ahead, source_ahead = set(words[start : start + reach]), set(source[source_start : source_start + reach])
+    """Whether the texts share no word within `EDITS_REACH`."""
+    ahead = set(words[start : start + EDITS_REACH])
+    source_ahead = set(source[source_start : source_start + EDITS_REACH])
     return ahead.isdisjoint(source_ahead) and MORE not in ahead and MORE not in source_ahead
 
 

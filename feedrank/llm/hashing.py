@@ -36,11 +36,16 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """For each text, the hashes of its words in order, with A-Z read as a-z."""
-    words, offsets = split_words(pc.ascii_lower(texts))
-    hashes = string_hashes(words.dictionary)[words.indices.to_numpy()]
+    hashes, offsets = joined_word_hashes(texts)
     return [hashes[start:stop] for start, stop in pairwise(offsets.tolist())]
 
 
+def joined_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `word_hashes` of all texts end to end, and the offsets at which the texts part."""
+    words, offsets = split_words(pc.ascii_lower(texts))
+    return string_hashes(words.dictionary).take(words.indices.to_numpy()), offsets
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
@@ -56,11 +61,11 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mixed((sums[width:] - sums[:runs]) * _powers(_INVERSE_BASE, runs) + np.uint64(width << 32))
 
 
-def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
+def window_minima(hashes: np.ndarray, window: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
     """The distinct positions, in order, of the least hash in every `window` neighbouring ones.
 
     Hashes are compared by their upper 32 bits, and the rightmost wins a tie. Fewer hashes than
-    `window` count as one window.
+    `window` count as one window. With `starts`, only the windows that begin there count.
     """
     if len(hashes) == 0:
         return np.empty(0, np.int64)
@@ -71,7 +76,7 @@ def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
         step = min(covered, window - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return (~without_repeats(least) & _LOW_HALF).astype(np.int64)
+    return (~without_repeats(least[starts]) & _LOW_HALF).astype(np.int64)
 
 
 def without_repeats(values: np.ndarray) -> np.ndarray:

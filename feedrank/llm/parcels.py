@@ -6,6 +6,7 @@ then the second and so on, so that the shuffle's compression removes the bytes i
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,8 @@ def parcels(records: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBat
     sizes, width = np.bincount(targets), records.itemsize
     filled = np.flatnonzero(sizes)
     ordered = records.view(np.uint8).reshape(-1, width).take(np.argsort(targets, kind="stable"), axis=0)
-    data = np.empty(ordered.size, np.uint8)
-    places, steps = _first_bytes(sizes[filled], width)
-    for plane in ordered.T:
-        data[places] = plane
-        places += steps
-    packed = binaries(data, offsets_of(sizes[filled]) * width)
+    offsets = offsets_of(sizes[filled]) * width
+    packed = binaries(_transposed(ordered.ravel(), offsets, (-1, width)), offsets)
     return pa.record_batch({"bucket": filled.astype(np.int32), "records": packed})
 
 
@@ -46,18 +43,15 @@ def by_bucket(
 
     def opened(bucket: pa.Table) -> pa.Table:
         data, offsets = buffers(bucket["records"].combine_chunks())
-        records = np.empty(len(data) // kind.itemsize, kind)
-        places, steps = _first_bytes(np.diff(offsets) // kind.itemsize, kind.itemsize)
-        for plane in records.view(np.uint8).reshape(-1, kind.itemsize).T:
-            plane[:] = data.take(places)
-            places += steps
-        return pa.table(work(records))
+        return pa.table(work(_transposed(data, offsets, (kind.itemsize, -1)).view(kind)))
 
     tasks = max(sent.sparkSession.sparkContext.defaultParallelism, math.ceil(buckets / _BUCKETS_PER_TASK))
     return sent.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(opened, schema)
 
 
-def _first_bytes(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For parcels of these sizes laid end to end, where each record's first byte is and how far apart its bytes are."""
-    starts = offsets_of(sizes)
-    return np.arange(starts[-1]) + np.repeat(starts[:-1] * (width - 1), sizes), np.repeat(sizes, sizes)
+def _transposed(data: np.ndarray, offsets: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Read the bytes between neighbouring offsets as a matrix of this `shape`, and list them column by column."""
+    turned = np.empty_like(data)
+    for start, stop in pairwise(offsets.tolist()):
+        turned[start:stop] = data[start:stop].reshape(shape).ravel("F")
+    return turned

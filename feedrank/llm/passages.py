@@ -16,7 +16,8 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import islice
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedrank.llm.batches import binaries, buffers, id_and_text, offsets_of, readable, sliced_udf, slices
-from feedrank.llm.chaining import MORE, Alignment, Match, OutOfWords, align_chain, chains, merged_matches
-from feedrank.llm.hashing import rolling_hashes, window_minima, word_hashes
+from feedrank.llm.chaining import MORE, OVERLAP, Alignment, Match, OutOfWords, align_chain, chains, merged_seeds
+from feedrank.llm.diagonals import Windows, follow_matches
+from feedrank.llm.hashing import joined_word_hashes, rolling_hashes, window_minima
 from feedrank.llm.seeding import SEED, by_document
 from feedrank.operators.joins import broadcast_if_small, salted_join
 from feedrank.sources.scratch import materialize, materialize_and_release
@@ -41,6 +43,17 @@ _PASSAGES = pa.schema([*_IDS, ("text_hash", pa.int64()), *[(name, pa.int32()) fo
 _ALIGNED = pa.schema([*_PASSAGES, ("open_runs", pa.list_(pa.int64())), ("open_chain", _CHAINS.field("chain").type)])
 
 
+class _Window(NamedTuple):
+    """Some `words` of a text, after so many `skipped` ones, and the hashes of their `runs` of a passage's least length.
+
+    `MORE` stands for the outermost word where the text goes on.
+    """
+
+    skipped: int
+    words: list[int]
+    runs: np.ndarray
+
+
 @dataclass(frozen=True)
 class PassageRule:
     """What counts as a repeated passage: at least `min_words`, with at most `edit_share` edits per word.
@@ -70,6 +83,11 @@ class PassageRule:
         """Every passage holds one shorter than this, as one of its halves has no greater share of edits."""
         return 2 * self.min_words
 
+    @cached_property
+    def sure_words(self) -> int:
+        """So many equal words in a row hold as many seeds and word pairs as a passage's core keeps."""
+        return max(self._intact_runs[size] + size - 1 for size in (self.seed_words, 2))
+
     @cached_property
     def _intact_runs(self) -> list[int]:
         """By their size, how many runs of words a passage's core keeps at least. An edit breaks `size` of them."""
@@ -86,26 +104,38 @@ class PassageRule:
         is_close = places[-groups:] - places[:groups] < self.core_words
         return np.convolve(is_close, np.ones(self.least_seeds))[slots] > 0
 
-    def runs_around(self, match: Match, words: np.ndarray) -> tuple[int, np.ndarray]:
-        """Where the runs of `min_words` begin that hold a long seed of the match, and their hashes."""
-        reach = self.min_words - self.long_seed_words
-        first = max(0, match.start - reach)
-        return first, rolling_hashes(words[first : match.end + reach], self.min_words).view(np.int64)
-
-    def shifted(self, match: Match, words: np.ndarray, source: np.ndarray) -> Iterator[Match]:
-        """Those of the `runs_around` a match that the source holds near it, on whatever diagonal."""
-        first, runs = self.runs_around(match, words)
-        near = Match(match.source_start - self.min_words, match.start, match.length + 2 * self.min_words)
-        source_first, source_runs = self.runs_around(near, source)
-        places = {run: place for place, run in reversed([*enumerate(source_runs.tolist(), source_first)])}
-        for start, run in enumerate(runs.tolist(), first):
-            if run in places:
-                yield Match(start, places[run], self.min_words)
+    def runs_around(self, match: Match, runs: np.ndarray) -> tuple[int, np.ndarray]:
+        """Of the hashed `runs` of `min_words`, where those begin that hold a long seed of the match, and those."""
+        first = max(0, match.start - self.min_words + self.long_seed_words)
+        return first, runs[first : max(0, match.end - self.long_seed_words + 1)]
+
+    def shifted(self, matches: list[Match], passages: list[Alignment], own: _Window, source: _Window) -> list[Match]:
+        """Those of the `runs_around` the matches that lie in no passage and that the source holds near their match."""
+        is_left, moved = np.ones(len(own.runs), bool), set()
+        for passage in passages:
+            is_left[passage.start : passage.end - self.min_words + 1] = False
+        for match in matches:
+            first, runs = self.runs_around(match, own.runs)
+            (steps,) = is_left[first : first + len(runs)].nonzero()
+            if not len(steps):
+                continue
+            near = Match(match.source_start - self.min_words, match.start, match.length + 2 * self.min_words)
+            source_first, source_runs = self.runs_around(near, source.runs)
+            places = dict(zip(source_runs[::-1].tolist(), range(source_first + len(source_runs) - 1, -1, -1)))
+            for step, run in zip(steps.tolist(), runs[steps].tolist()):
+                if run in places:
+                    moved.add((first + step, places[run], self.min_words))
+        return list(map(Match._make, sorted(moved)))
 
     def aligned(self, chain: list[Match], words: list[int], source: list[int]) -> list[Alignment]:
         """The passages that a chain grows into. There is none if the texts share fewer runs than a core keeps."""
-        sizes = self.seed_words, 2
-        if not chain or not all(_share_runs(words, source, size, self._intact_runs[size]) for size in sizes):
+
+        def is_sure(match: Match) -> bool:
+            run = words[match.start : match.start + self.sure_words]
+            return len(run) == self.sure_words and run == source[match.source_start : match.source_start + len(run)]
+
+        shares = (_share_runs(words, source, size, self._intact_runs[size]) for size in (self.seed_words, 2))
+        if not chain or not (any(map(is_sure, chain)) or all(shares)):
             return []
         return align_chain(chain, words, source, 1 / self.edit_share, self.min_words)
 
@@ -122,21 +152,28 @@ class PassageRule:
                 if not any(passage.start <= match.start and match.end <= passage.end for passage in passages):
                     yield match
 
-    def seeds(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The hashes, starts and lengths of a text's short seeds, and then of its long ones."""
+    def seeds(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """The hashes, places and length of the short seeds, and then of the long ones, of texts laid end to end."""
+        sizes = np.diff(offsets)
+        words_left = np.repeat(offsets[1:], sizes) - np.arange(len(words))
         long_window = self.min_words - self.long_seed_words + 1
         for length, window in ((self.seed_words, 1), (self.long_seed_words, long_window)):
             hashes = rolling_hashes(words, length)
             if window == 1:
-                yield hashes, np.arange(len(hashes)), np.full(len(hashes), length)
+                starts = np.flatnonzero(words_left >= length)
+                yield hashes[starts], starts, length
                 continue
-            starts = window_minima(hashes, window)
+            # No run that crosses into the next text can win, and a text too short for a window still has one.
+            hashes = np.where(words_left >= length, np.pad(hashes, (0, len(words) - len(hashes))), ~np.uint64(0))
+            opens_window = words_left >= self.min_words
+            opens_window[offsets[:-1][sizes >= length]] = True
+            starts = window_minima(hashes, window, np.flatnonzero(opens_window))
             # Where a text repeats one word, every k-mer ties. One for each window of them is enough.
             fresh = np.ones(len(starts), bool)
-            fresh[1:] = np.diff(hashes[starts]) != 0
+            fresh[1:] = (np.diff(hashes[starts]) != 0) | (np.diff(starts + words_left[starts]) != 0)
             tied_since = np.maximum.accumulate(starts * fresh)
             fresh[1:] |= np.diff((starts - tied_since) // window) != 0
-            yield hashes[starts[fresh]], starts[fresh], np.full(fresh.sum(), length)
+            yield hashes[starts[fresh]], starts[fresh], length
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -199,15 +236,15 @@ def _text_hash() -> Column:
 
 def _seeds(rule: PassageRule, texts: pa.RecordBatch) -> np.ndarray:
     """The `SEED`s of some texts. A key ends in the tag of the short seed at its start."""
-    words = word_hashes(texts["text"])
-    keys, starts, lengths = zip(*(map(np.concatenate, zip(*rule.seeds(text))) for text in words))
-    counts = list(map(len, keys))
-    seeds = np.zeros(sum(counts), SEED)
-    seeds["doc_id"] = np.repeat(texts["doc_id"].to_numpy(), counts)
-    seeds["start"], seeds["length"] = np.concatenate(starts), np.concatenate(lengths)
-    places = np.repeat(offsets_of(list(map(len, words)))[:-1], counts) + seeds["start"]
-    tags = _tags(np.concatenate(words).astype(_MARK_TYPE), rule.seed_words)
-    seeds["key"] = np.concatenate(keys) & ~np.uint64(0xFFFF) | tags[places]
+    words, offsets = joined_word_hashes(texts["text"])
+    tags, kinds = _tags(words.astype(_MARK_TYPE), rule.seed_words), list(rule.seeds(words, offsets))
+    edges = offsets_of([len(places) for _, places, _ in kinds])
+    seeds = np.zeros(edges[-1], SEED)
+    for part, (keys, places, length) in zip(np.split(seeds, edges[1:-1]), kinds):
+        counts = np.diff(np.searchsorted(places, offsets))
+        part["key"] = keys & ~np.uint64(0xFFFF) | tags[places]
+        part["doc_id"] = np.repeat(texts["doc_id"].to_numpy(), counts)
+        part["start"], part["length"] = places - np.repeat(offsets[:-1], counts), length
     return seeds
 
 
@@ -228,23 +265,24 @@ def _chains(rule: PassageRule, matches: np.ndarray) -> pa.RecordBatch:
     """
     places = (np.unique(matches["doc_id"], return_inverse=True)[1] << 32) + matches["start"]
     crowded = np.flatnonzero(rule.crowded(places))
-    crowded = crowded[np.lexsort((matches["source_id"][crowded], matches["doc_id"][crowded]))]
-    pairs = np.stack([matches[name][crowded] for name in ("doc_id", "source_id")])
-    is_first = np.ones(len(crowded) + 1, bool)
-    is_first[1:-1] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
-    edges, seeds = np.flatnonzero(is_first), np.stack([matches[name][crowded] for name in Match._fields], axis=1)
-    is_lone = np.diff(edges) == 1
+    ids, source_ids = (matches[name][crowded] for name in ("doc_id", "source_id"))
+    leading, merged = merged_seeds(np.stack([matches[name][crowded] for name in Match._fields]), ids, source_ids)
+    is_first = np.ones(len(leading) + 1, bool)
+    is_first[1:-1] = (np.diff(ids[leading]) != 0) | (np.diff(source_ids[leading]) != 0)
+    edges = np.flatnonzero(is_first)
+    # Matches that all overlap in the source cannot follow each other.
+    earliest_end = np.minimum.reduceat(merged[:, 1] + merged[:, 2], edges[:-1])
+    is_lone = (np.diff(edges) == 1) | (np.maximum.reduceat(merged[:, 1], edges[:-1]) < earliest_end - OVERLAP)
     firsts, sizes, links = [], [], []
     for first, last in zip(edges[:-1][~is_lone].tolist(), edges[1:][~is_lone].tolist()):
-        merged = merged_matches(seeds[first:last].tolist())
-        for chain in chains(merged) if len(merged) > 1 else [merged]:
+        for chain in chains(list(map(Match._make, merged[first:last].tolist()))):
             firsts.append(first)
             sizes.append(len(chain))
             links += chain
-    lone = edges[:-1][is_lone]
-    owners = crowded[np.append(lone, np.array(firsts, int))]
+    lone = np.flatnonzero(np.repeat(is_lone, np.diff(edges)))
+    owners = crowded[leading[np.append(lone, np.array(firsts, int))]]
     bounds = offsets_of(np.append(np.ones_like(lone), np.array(sizes, int)))
-    starts, _, lengths = fields = np.concatenate([seeds[lone], np.array(links, np.int32).reshape(-1, 3)]).T.copy()
+    starts, _, lengths = fields = np.concatenate([merged[lone], np.array(links, np.int32).reshape(-1, 3)]).T.copy()
 
     short = np.flatnonzero(matches["length"] == rule.seed_words)
     short = short[np.argsort(places[short])]
@@ -291,8 +329,8 @@ def _promising(tagged: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFr
 
 
 def _packed_words(texts: pa.Array, kind: np.dtype = _WORD_TYPE) -> pa.Array:
-    words = word_hashes(texts)
-    return binaries(np.concatenate(words).astype(kind), offsets_of([len(found) for found in words]))
+    words, offsets = joined_word_hashes(texts)
+    return binaries(words.astype(kind), offsets)
 
 
 def _with_words(chained: DataFrame, words: DataFrame, margin: int | None = None) -> DataFrame:
@@ -318,14 +356,52 @@ def _around_chain(words: str, start: str, margin: int | None, kind: np.dtype = _
     }
 
 
-def _marked(row: dict, side: str) -> list[int]:
-    """The words of one side, with `MORE` for the outermost where the text goes on."""
-    words = np.frombuffer(row[side], _WORD_TYPE).tolist()
-    if words and row[f"{side}_skipped"]:
-        words[0] = MORE
-    if words and row[f"{side}_follow"]:
-        words[-1] = MORE
-    return words
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = buffers(column)
+    return data.view(_WORD_TYPE), offsets // _WORD_TYPE.itemsize
+
+
+def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A row of `Match` fields for every link of the chains, counted from the words at hand, and where chains part."""
+    sizes = batch["chain"].value_lengths().to_numpy()
+    links = np.stack([field.to_numpy() for field in batch["chain"].flatten().flatten()], axis=1)
+    for starts, side in zip(links.T, ("words", "source")):
+        starts -= np.repeat(batch[f"{side}_skipped"].to_numpy(), sizes)
+    return links, offsets_of(sizes)
+
+
+def _windows(batch: pa.RecordBatch, side: str, rule: PassageRule) -> Iterator[_Window]:
+    words, offsets = _words(batch[side])
+    runs = rolling_hashes(words, rule.min_words).view(np.int64)
+    margins = (batch[f"{side}_{name}"].to_pylist() for name in ("skipped", "follow"))
+    for (first, last), skipped, follow in zip(pairwise(offsets.tolist()), *margins):
+        marked = words[first:last].tolist()
+        if marked and skipped:
+            marked[0] = MORE
+        if marked and follow:
+            marked[-1] = MORE
+        yield _Window(skipped, marked, runs[first : max(0, last - rule.min_words + 1)])
+
+
+def _triaged(batch: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, list[list[Match]]]:
+    """Which rows surely need more words, which others may hold a passage, and the chains of those.
+
+    Lone matches are followed along their diagonals all at once. One that is a passage as it stands is grown to it.
+    """
+    links, bounds = _links(batch)
+    heads, sides = links[bounds[:-1]], []
+    for starts, side in zip(heads.T, ("words", "source")):
+        follow = batch[f"{side}_follow"].to_numpy(zero_copy_only=False)
+        sides.append(Windows(*_words(batch[side]), starts, batch[f"{side}_skipped"].to_numpy() > 0, follow))
+    behind, ahead, is_whole, is_open = follow_matches(*sides)
+    is_lone, lengths = np.diff(bounds) == 1, behind + ahead
+    is_open &= is_lone & (lengths >= rule.sure_words)
+    is_futile = is_lone & is_whole & (lengths < rule.min_words) & (heads[:, 2] < rule.long_seed_words)
+    is_passage = is_lone & is_whole & (lengths >= rule.min_words) & (heads[:, 2] <= ahead)
+    links[bounds[:-1][is_passage]] = np.column_stack([heads[:, :2] - behind[:, None], lengths])[is_passage]
+    rest = np.flatnonzero(~(is_open | is_futile))
+    spans = zip(bounds[rest].tolist(), bounds[rest + 1].tolist())
+    return is_open, rest, [list(map(Match._make, links[first:last].tolist())) for first, last in spans]
 
 
 def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
@@ -334,31 +410,32 @@ def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
     A chain that needs more words than it came with is returned as `open_chain` instead.
     """
 
-    def passages(row: dict) -> Iterator[tuple]:
-        ids = row["doc_id"], row["source_id"], row["text_hash"]
-        skipped, source_skipped = row["words_skipped"], row["source_skipped"]
-        words, source = (np.frombuffer(row[side], _WORD_TYPE) for side in ("words", "source"))
-        marked = _marked(row, "words"), _marked(row, "source")
-        chain = [Match(m["start"] - skipped, m["source_start"] - source_skipped, m["length"]) for m in row["chain"]]
-        try:
-            found = rule.aligned(chain, *marked)
-            doubtful = [*rule.left_over(chain, found), *(end for passage in found for end in rule.ends(passage))]
-            shifted = sorted({moved for match in doubtful for moved in rule.shifted(match, words, source)})
-            found += rule.aligned([*rule.left_over(shifted, found)], *marked)
-        except OutOfWords:
-            yield *ids, None, None, None, None, None, None, row["chain"]
-            return
+    def passages(chain: list[Match], own: _Window, source: _Window) -> Iterator[tuple]:
+        found = rule.aligned(chain, own.words, source.words)
+        if doubtful := [*rule.left_over(chain, found), *(end for passage in found for end in rule.ends(passage))]:
+            found += rule.aligned(rule.shifted(doubtful, found, own, source), own.words, source.words)
         for start, end, source_start, source_end, edits in found:
-            in_source = source_start + source_skipped, source_end + source_skipped
-            yield *ids, start + skipped, end + skipped, *in_source, edits, None, None
+            in_source = source_start + source.skipped, source_end + source.skipped
+            yield start + own.skipped, end + own.skipped, *in_source, edits, None, None
         for match in rule.left_over(chain, found):
-            start, runs = rule.runs_around(match, words)
-            yield *ids, start + skipped, None, None, None, None, runs, None
+            start, runs = rule.runs_around(match, own.runs)
+            yield start + own.skipped, None, None, None, None, runs, None
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [found for row in batch.to_pylist() for found in passages(row)]
-            yield from _as_batch(rows, _ALIGNED)
+        for batch in (whole[rows] for whole in batches for rows in slices(whole["words"], whole["source"])):
+            is_open, numbers, rest_chains = _triaged(batch, rule)
+            ids, rest, owners, rows = batch.select(_ALIGNED.names[:3]), batch.take(numbers), [], []
+            sides = _windows(rest, "words", rule), _windows(rest, "source", rule)
+            for number, *row in zip(numbers.tolist(), rest_chains, *sides):
+                try:
+                    rows += passages(*row)
+                except OutOfWords:
+                    is_open[number] = True
+                owners += [number] * (len(rows) - len(owners))
+            if rows:
+                yield pa.record_batch([*ids.take(owners).columns, *zip(*rows)], _ALIGNED)
+            blanks = [pa.nulls(len(batch), kind) for kind in _ALIGNED.types[3:-1]]
+            yield pa.record_batch([*ids.columns, *blanks, batch["chain"]], _ALIGNED).filter(is_open)
 
     return windows.mapInArrow(align, from_arrow_schema(_ALIGNED))
 
@@ -386,11 +463,6 @@ def _equal_runs(aligned: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _as_batch(rows: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema)
-
-
 def _without(text: str | None, word_ranges: list[list[int]]) -> tuple[str | None, list[tuple[int, int]]]:
     """The text less these ranges of words, and the ranges of code points that went."""
     if not word_ranges:

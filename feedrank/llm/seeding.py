@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedrank.llm.batches import text_slices
+from feedrank.llm.batches import offsets_of, text_slices
 from feedrank.llm.hashing import mixed
 from feedrank.llm.parcels import PARCELS, by_bucket, parcels
 from feedrank.sources.scratch import materialize_and_release
@@ -45,7 +45,7 @@ def by_document(
     def sent(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = seeds(batch)
-            yield _to_holders(found[(found["key"] >> np.uint64(16)) % np.uint64(_WAVES) == wave], buckets)
+            yield _to_holders(found.compress((found["key"] >> np.uint64(16)) % np.uint64(_WAVES) == wave), buckets)
 
     def matches(wave: int) -> DataFrame:
         held = texts.mapInArrow(partial(sent, wave), PARCELS)
@@ -71,8 +71,8 @@ def _to_teams(seeds: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Match seeds to the first at hand, which is the first of all unless they follow a team's."""
     firsts, _ = _firsts(seeds["key"], seeds["doc_id"], seeds["start"])
     wanted = (seeds["doc_id"][firsts] < seeds["doc_id"]) | (seeds["team"] > 0)
-    matches, sources = np.empty(wanted.sum(), MATCH), seeds[firsts[wanted]]
-    matches[list(SEED.names)] = seeds[wanted]
+    matches, sources = np.empty(wanted.sum(), MATCH), seeds.take(firsts[wanted])
+    matches[list(SEED.names)] = seeds.compress(wanted)
     matches["source_id"], matches["source_start"] = sources["doc_id"], sources["start"]
     matches["tag"] = matches["key"].astype(np.uint16)
     matches["key"][matches["team"] == 0] = 0
@@ -87,7 +87,7 @@ def _to_documents(matches: np.ndarray, buckets: int) -> pa.RecordBatch:
     for name in ("source_id", "source_start"):
         matches[name][teamed] = matches[name][teamed[firsts]]
     matches["key"] = matches["team"] = 0
-    matches = _in_order(matches[matches["source_id"] < matches["doc_id"]])
+    matches = _in_order(matches.compress(matches["source_id"] < matches["doc_id"]))
     return parcels(matches, matches["doc_id"], buckets)
 
 
@@ -98,12 +98,29 @@ def _in_order(matches: np.ndarray) -> np.ndarray:
 
 def _firsts(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key, the position of its holder with the least id and start, and its number of holders."""
-    slots = pa.array(np.ascontiguousarray(keys)).dictionary_encode().indices.to_numpy()
-    counts, firsts = np.bincount(slots)[slots], np.arange(len(keys))
-    shared = leading = np.flatnonzero(counts > 1)
-    for column in (ids, starts, firsts):
-        values, least = column[leading].astype(np.int64), np.full(len(keys), np.iinfo(np.int64).max)
-        np.minimum.at(least, slots[leading], values)
-        leading = leading[values == least[slots[leading]]]
-    firsts[shared] = least[slots[shared]]
+    shared, sizes = _shared(keys)
+    counts, firsts = np.ones(len(keys), np.int64), np.arange(len(keys))
+    edges, is_leading = offsets_of(sizes)[:-1], np.ones(len(shared), bool)
+    for column in (ids[shared], starts[shared], shared):
+        values = np.where(is_leading, column.astype(np.int64), np.iinfo(np.int64).max)
+        least = np.repeat(np.minimum.reduceat(values, edges), sizes)
+        is_leading &= values == least
+    firsts[shared], counts[shared] = least, np.repeat(sizes, sizes)
     return firsts, counts
+
+
+def _shared(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the keys that occur more than once, those of one key together, and how many each key has."""
+    keys, bits = np.ascontiguousarray(keys), np.uint64(len(keys).bit_length())
+    # Sorting numbers is far faster than finding their order, so each position rides in the low bits of a hash.
+    ranked = np.sort(mixed(keys) << bits | np.arange(len(keys), dtype=np.uint64))
+    hashes = ranked >> bits
+    order = (ranked - (hashes << bits)).view(np.int64)
+    repeats = np.diff(keys.take(order)) == 0
+    if (repeats != (hashes[1:] == hashes[:-1])).any():
+        order = np.argsort(keys)
+        repeats = np.diff(keys.take(order)) == 0
+    firsts, lasts = np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2).T
+    sizes = lasts - firsts + 1
+    offsets = offsets_of(sizes)
+    return order.take(np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], sizes)), sizes
