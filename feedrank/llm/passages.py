@@ -364,7 +364,7 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """A row of `Match` fields for every link of the chains, counted from the words at hand, and where chains part."""
     sizes = batch["chain"].value_lengths().to_numpy()
-    links = np.stack([field.to_numpy() for field in batch["chain"].flatten().flatten()], axis=1)
+    links = np.stack([batch["chain"].flatten().field(name).to_numpy() for name in Match._fields], axis=1)
     for starts, side in zip(links.T, ("words", "source")):
         starts -= np.repeat(batch[f"{side}_skipped"].to_numpy(), sizes)
     return links, offsets_of(sizes)
