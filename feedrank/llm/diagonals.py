@@ -14,13 +14,14 @@ _FIRST_STRIDE = 8
 
 
 class Windows(NamedTuple):
-    """Stretches of `words` that part at `offsets`, and the `starts` of their matches within them.
+    """Stretches of `words` from `firsts` up to `lasts`, which may overlap, and the `starts` of their matches in them.
 
     Where a text goes on before or after its stretch, the outermost word there stands for `MORE`.
     """
 
     words: np.ndarray
-    offsets: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
     starts: np.ndarray
     more_before: np.ndarray
     more_after: np.ndarray
@@ -62,9 +63,9 @@ def follow_matches(own: Windows, source: Windows) -> Runs:
 
 
 def _rays(side: Windows) -> tuple[_Rays, _Rays]:
-    words, origins = side.words if len(side.words) else np.zeros(1, np.uint32), side.offsets[:-1] + side.starts
+    words, origins = side.words if len(side.words) else np.zeros(1, np.uint32), side.firsts + side.starts
     backwards = _Rays(words, origins - 1, -1, side.starts, side.more_before)
-    return backwards, _Rays(words, origins, 1, side.offsets[1:] - origins, side.more_after)
+    return backwards, _Rays(words, origins, 1, side.lasts - origins, side.more_after)
 
 
 def _followed(own: _Rays, source: _Rays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

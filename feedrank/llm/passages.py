@@ -3,11 +3,12 @@
 1. Seeds are all word k-mers, with k so small that the edits of a passage cannot break them all.
 2. Every seed is joined to its first occurrence in the corpus, which makes one match per seed however
    many documents share it.
-3. The matches between a document and one source are chained in order, paying for gaps. A chain goes
-   no further if the two texts share fewer seeds around it than any passage keeps.
-4. The words around a chain are fetched from both texts and aligned, and the whole texts where those run
-   out. Text that repeats a few words matches at many shifts, so passages' ends and long matches outside
-   them are tried at the others too.
+3. The matches between a document and one source are chained in order, paying for gaps. Chains that
+   start near each other in both texts travel as one bundle, as text that repeats a few words has one at
+   every word. A bundle goes no further if the two texts share fewer seeds around it than any passage keeps.
+4. The words around a bundle are fetched from both texts and each chain is aligned, on the whole texts where
+   those run out. Text that repeats a few words matches at many shifts, so passages' ends and long matches
+   outside them are tried at the others too.
 5. A long match that is left over may still be part of a passage whose pieces all occurred before in
    other documents. The runs of words around such matches are therefore compared among themselves.
 """
@@ -16,7 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import islice, pairwise
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,10 +38,15 @@ _WORD = re.compile(r"[^ \t-\r]+")
 _WORD_TYPE = np.dtype("<u4")
 _MARK_TYPE = np.dtype("u1")
 _IDS = [("doc_id", pa.int64()), ("source_id", pa.int64())]
-_CHAINS = pa.schema([*_IDS, ("chain", pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields])))])
-_TAGGED_CHAINS = pa.schema([*_CHAINS, ("tags", pa.binary())])
+_CHAIN = pa.list_(pa.struct([(name, pa.int32()) for name in Match._fields]))
+# The columns that say where a bundle starts and ends, in the document's words and in the source's.
+_SIDES = {"words": ("start", "end"), "source": ("source_start", "source_end")}
+_EXTENT = [(name, pa.int32()) for names in _SIDES.values() for name in names]
+_BUNDLES = pa.schema([*_IDS, *_EXTENT, ("chains", pa.list_(_CHAIN))])
+_TAGGED_BUNDLES = pa.schema([*_BUNDLES, ("tags", pa.binary())])
 _PASSAGES = pa.schema([*_IDS, ("text_hash", pa.int64()), *[(name, pa.int32()) for name in Alignment._fields]])
-_ALIGNED = pa.schema([*_PASSAGES, ("open_runs", pa.list_(pa.int64())), ("open_chain", _CHAINS.field("chain").type)])
+_ALIGNED = pa.schema([*_PASSAGES, ("open_runs", pa.list_(pa.int64())), ("open_chain", _CHAIN)])
+_CHAINS_AT_ONCE = 4096
 
 
 class _Window(NamedTuple):
@@ -186,13 +192,13 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     within one id is not reported. Other columns are ignored.
     """
     texts = id_and_text(docs).dropna(subset="doc_id")
-    tagged = by_document(texts, partial(_seeds, rule), partial(_chains, rule), from_arrow_schema(_TAGGED_CHAINS))
-    chained = materialize_and_release(_promising(materialize_and_release(tagged), texts, rule))
-    involved = materialize(chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
+    tagged = by_document(texts, partial(_seeds, rule), partial(_bundles, rule), from_arrow_schema(_TAGGED_BUNDLES))
+    bundles = materialize_and_release(_promising(materialize_and_release(tagged), texts, rule))
+    involved = materialize(bundles.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
     wanted = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
     packed = sliced_udf(_packed_words, "binary")("text")
     words = materialize_and_release(wanted.select("doc_id", _text_hash(), packed.alias("words")).distinct())
-    aligned = materialize_and_release(_aligned(_with_words(chained, words, rule.core_words), rule))
+    aligned = materialize_and_release(_aligned(_with_words(bundles, words, rule.core_words), rule))
     unfinished = aligned.where(F.isnotnull("open_chain"))
     if not unfinished.isEmpty():
         matches = F.sort_array(F.flatten(F.collect_set("open_chain")))
@@ -257,14 +263,8 @@ def _tags(marks: np.ndarray, size: int) -> np.ndarray:
     return (tags >> np.uint32(16)).astype(np.uint16)
 
 
-def _chains(rule: PassageRule, matches: np.ndarray) -> pa.RecordBatch:
-    """One row per chain of these documents.
-
-    A chain that has too few seeds of its own for a passage comes with the `tags` of the document's shared short
-    seeds around it. No other seed can be in the source, which is an earlier document.
-    """
-    places = (np.unique(matches["doc_id"], return_inverse=True)[1] << 32) + matches["start"]
-    crowded = np.flatnonzero(rule.crowded(places))
+def _chains(matches: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """For each chain of the `crowded` matches, the position of a match between the same two texts, and the chain."""
     ids, source_ids = (matches[name][crowded] for name in ("doc_id", "source_id"))
     leading, merged = merged_seeds(np.stack([matches[name][crowded] for name in Match._fields]), ids, source_ids)
     is_first = np.ones(len(leading) + 1, bool)
@@ -280,30 +280,62 @@ def _chains(rule: PassageRule, matches: np.ndarray) -> pa.RecordBatch:
             sizes.append(len(chain))
             links += chain
     lone = np.flatnonzero(np.repeat(is_lone, np.diff(edges)))
-    owners = crowded[leading[np.append(lone, np.array(firsts, int))]]
     bounds = offsets_of(np.append(np.ones_like(lone), np.array(sizes, int)))
-    starts, _, lengths = fields = np.concatenate([merged[lone], np.array(links, np.int32).reshape(-1, 3)]).T.copy()
+    fields = np.concatenate([merged[lone], np.array(links, np.int32).reshape(-1, 3)]).T.copy()
+    listed = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(list(fields), Match._fields))
+    return crowded[leading[np.append(lone, np.array(firsts, int))]], listed
+
+
+def _bundles(rule: PassageRule, matches: np.ndarray) -> pa.RecordBatch:
+    """One row for all chains of these documents that start in the same `core_words` of both texts.
+
+    A bundle that has too few seeds of its own for a passage comes with the `tags` of the document's shared short
+    seeds around it. No other seed can be in the source, which is an earlier document.
+    """
+    places = (np.unique(matches["doc_id"], return_inverse=True)[1] << 32) + matches["start"]
+    owners, listed = _chains(matches, np.flatnonzero(rule.crowded(places)))
+    links, bounds = _flattened(listed)
+    starts, ends = _extents(links, bounds)
+    cells = starts.T // rule.core_words
+    # In the order of the text, neighbours have nearly the same tags, which then take little room.
+    keys = np.stack([cells[1], matches["source_id"][owners], cells[0], matches["doc_id"][owners]])
+    order, is_first = np.lexsort(keys), np.ones(len(owners) + 1, bool)
+    is_first[1:-1] = np.diff(keys[:, order]).any(axis=0)
+    edges = np.flatnonzero(is_first)
+    owners = owners[order[edges[:-1]]]
+    starts, ends = np.minimum.reduceat(starts[order], edges[:-1]).T, np.maximum.reduceat(ends[order], edges[:-1]).T
+    own_seeds = np.maximum.reduceat(links[:, 2], bounds[:-1]) - rule.seed_words + 1
+    is_sure = np.add.reduceat(own_seeds[order], edges[:-1]) >= rule.least_seeds
 
     short = np.flatnonzero(matches["length"] == rule.seed_words)
     short = short[np.argsort(places[short])]
     origins = places[owners] - matches["start"][owners]
-    reach = starts[bounds[:-1]] - rule.core_words, (starts + lengths)[bounds[1:] - 1] + rule.core_words
+    reach = starts[0] - rule.core_words, ends[0] + rule.core_words
     low, high = np.searchsorted(places[short], origins + np.stack(reach))
-    is_sure = np.maximum.reduceat(lengths, bounds[:-1]) - rule.seed_words + 1 >= rule.least_seeds
-    # In the order of the text, neighbours have nearly the same tags, which then take little room.
-    order = np.argsort(low)
-    counts = np.where(is_sure, 0, high - low)[order]
+    counts = np.where(is_sure, 0, high - low)
     offsets = offsets_of(counts)
-    tags = matches["tag"][short][np.arange(offsets[-1]) + np.repeat(low[order] - offsets[:-1], counts)]
-    listed = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(list(fields), Match._fields))
-    found = pa.record_batch([matches["doc_id"][owners], matches["source_id"][owners], listed], _CHAINS)
-    return found.take(order).append_column("tags", binaries(tags, offsets))
+    tags = matches["tag"][short][np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], counts)]
+    ids, bundled = (matches[name][owners] for name, _ in _IDS), pa.ListArray.from_arrays(edges, listed.take(order))
+    columns = [*ids, starts[0], ends[0], starts[1], ends[1], bundled, binaries(tags, offsets)]
+    return pa.record_batch(columns, _TAGGED_BUNDLES)
+
+
+def _flattened(listed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row of `Match` fields for every link of the chains, and where chains part."""
+    links = np.stack([listed.flatten().field(name).to_numpy() for name in Match._fields], axis=1)
+    return links, offsets_of(listed.value_lengths().to_numpy())
+
+
+def _extents(links: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each chain, a row with its start in the document and in the source, and one with its ends."""
+    heads, tails = links[bounds[:-1]], links[bounds[1:] - 1]
+    return heads[:, :2], tails[:, :2] + tails[:, 2:]
 
 
 def _promising(tagged: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The chains around which the source may hold as many of the document's seeds as a passage keeps.
+    """The bundles around which the source may hold as many of the document's seeds as a passage keeps.
 
-    Most chains are a stock phrase and no more. Tags show that without moving the words around each of them.
+    Most bundles are a stock phrase and no more. Tags show that without moving the words around each of them.
     """
 
     def marks(column: pa.Array) -> pa.Array:
@@ -319,13 +351,13 @@ def _promising(tagged: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFr
             asked = asking << 16 | tags.view(np.uint16)
             is_held = np.append(held, -1)[np.searchsorted(held, asked)] == asked
             is_promising = np.bincount(asking[is_held].astype(np.intp), minlength=len(batch)) >= rule.least_seeds
-            yield batch.select(_CHAINS.names).filter(is_promising)
+            yield batch.select(_BUNDLES.names).filter(is_promising)
 
     is_sure = F.length("tags") == 0
     sources = texts.select(F.col("doc_id").alias("source_id"), sliced_udf(marks, "binary")("text").alias("source"))
     doubtful = salted_join(tagged.where(~is_sure), sources, ["source_id"], probe=tagged)
-    windows = doubtful.withColumns(_around_chain("source", "source_start", rule.core_words, _MARK_TYPE))
-    return tagged.where(is_sure).drop("tags").union(windows.mapInArrow(screen, from_arrow_schema(_CHAINS)).distinct())
+    windows = doubtful.withColumns(_around_bundle("source", rule.core_words, _MARK_TYPE))
+    return tagged.where(is_sure).drop("tags").union(windows.mapInArrow(screen, from_arrow_schema(_BUNDLES)).distinct())
 
 
 def _packed_words(texts: pa.Array, kind: np.dtype = _WORD_TYPE) -> pa.Array:
@@ -334,20 +366,19 @@ def _packed_words(texts: pa.Array, kind: np.dtype = _WORD_TYPE) -> pa.Array:
 
 
 def _with_words(chained: DataFrame, words: DataFrame, margin: int | None = None) -> DataFrame:
-    """Add the `words` and the `source` within a margin around each chain, or all of them."""
-    own = chained.join(words, "doc_id").withColumns(_around_chain("words", "start", margin))
+    """Add the `words` and the `source` within a margin around each bundle, or all of them to each chain."""
+    own = chained.join(words, "doc_id").withColumns(_around_bundle("words", margin))
     sources = words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source"))
     both = salted_join(own, sources, ["source_id"], probe=chained)
-    return both.withColumns(_around_chain("source", "source_start", margin))
+    return both.withColumns(_around_bundle("source", margin))
 
 
-def _around_chain(words: str, start: str, margin: int | None, kind: np.dtype = _WORD_TYPE) -> dict[str, Column]:
-    """Narrow packed `words` to their side of the chain and a margin; add how many were `skipped` and if more follow."""
+def _around_bundle(words: str, margin: int | None, kind: np.dtype = _WORD_TYPE) -> dict[str, Column]:
+    """Narrow packed `words` to their side of a bundle and a margin; add how many were `skipped` and if more follow."""
     if margin is None:
         return {f"{words}_skipped": F.lit(0), f"{words}_follow": F.lit(False)}
-    first, last = F.element_at("chain", 1), F.element_at("chain", -1)
-    skipped = F.greatest(first[start] - margin, F.lit(0))
-    end = last[start] + last["length"] + margin
+    first, last = map(F.col, _SIDES[words])
+    skipped, end = F.greatest(first - margin, F.lit(0)), last + margin
     width = kind.itemsize
     return {
         f"{words}_skipped": skipped,
@@ -356,25 +387,51 @@ def _around_chain(words: str, start: str, margin: int | None, kind: np.dtype = _
     }
 
 
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of packed rows, or of rows that are views of shared words, and where each row's start and end."""
+    if pa.types.is_large_list_view(column.type):
+        firsts = column.offsets.to_numpy()
+        return column.values.to_numpy(), firsts, firsts + column.sizes.to_numpy()
     data, offsets = buffers(column)
-    return data.view(_WORD_TYPE), offsets // _WORD_TYPE.itemsize
+    offsets //= _WORD_TYPE.itemsize
+    return data.view(_WORD_TYPE), offsets[:-1], offsets[1:]
+
+
+def _by_chain(batches: Iterator[pa.RecordBatch], margin: int) -> Iterator[pa.RecordBatch]:
+    """Slices of bounded size with a row per chain, from rows that are chains or bundles."""
+    for batch in (whole[rows] for whole in batches for rows in slices(whole["words"], whole["source"])):
+        chained = _unbundled(batch, margin) if "chains" in batch.column_names else batch
+        yield from (chained.slice(first, _CHAINS_AT_ONCE) for first in range(0, len(chained), _CHAINS_AT_ONCE))
+
+
+def _unbundled(bundles: pa.RecordBatch, margin: int) -> pa.RecordBatch:
+    """A row per chain, with views of those of its bundle's words that lie within a margin around it."""
+    owners = np.repeat(np.arange(len(bundles)), bundles["chains"].value_lengths().to_numpy())
+    columns = {name: bundles[name].take(owners) for name in _ALIGNED.names[:3]} | {"chain": bundles["chains"].flatten()}
+    starts, ends = _extents(*_flattened(columns["chain"]))
+    for side, skipped, end in zip(_SIDES, np.maximum(starts - margin, 0).T, (ends + margin).T):
+        words, firsts, lasts = _words(bundles[side])
+        origins, stops = (firsts - bundles[f"{side}_skipped"].to_numpy())[owners], lasts[owners]
+        low, high = np.minimum(origins + skipped, stops), np.minimum(origins + end, stops)
+        columns[side] = pa.LargeListViewArray.from_arrays(low, high - low, pa.array(words))
+        columns[f"{side}_skipped"] = skipped
+        columns[f"{side}_follow"] = bundles[f"{side}_follow"].to_numpy(zero_copy_only=False)[owners] | (high < stops)
+    return pa.record_batch(columns)
 
 
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A row of `Match` fields for every link of the chains, counted from the words at hand, and where chains part."""
-    sizes = batch["chain"].value_lengths().to_numpy()
-    links = np.stack([batch["chain"].flatten().field(name).to_numpy() for name in Match._fields], axis=1)
-    for starts, side in zip(links.T, ("words", "source")):
-        starts -= np.repeat(batch[f"{side}_skipped"].to_numpy(), sizes)
-    return links, offsets_of(sizes)
+    """The `_flattened` chains, counted from the words at hand."""
+    links, bounds = _flattened(batch["chain"])
+    for starts, side in zip(links.T, _SIDES):
+        starts -= np.repeat(batch[f"{side}_skipped"].to_numpy(), np.diff(bounds))
+    return links, bounds
 
 
 def _windows(batch: pa.RecordBatch, side: str, rule: PassageRule) -> Iterator[_Window]:
-    words, offsets = _words(batch[side])
+    words, firsts, lasts = _words(batch[side])
     runs = rolling_hashes(words, rule.min_words).view(np.int64)
     margins = (batch[f"{side}_{name}"].to_pylist() for name in ("skipped", "follow"))
-    for (first, last), skipped, follow in zip(pairwise(offsets.tolist()), *margins):
+    for first, last, skipped, follow in zip(firsts.tolist(), lasts.tolist(), *margins):
         marked = words[first:last].tolist()
         if marked and skipped:
             marked[0] = MORE
@@ -390,7 +447,7 @@ def _triaged(batch: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarray, np.n
     """
     links, bounds = _links(batch)
     heads, sides = links[bounds[:-1]], []
-    for starts, side in zip(heads.T, ("words", "source")):
+    for starts, side in zip(heads.T, _SIDES):
         follow = batch[f"{side}_follow"].to_numpy(zero_copy_only=False)
         sides.append(Windows(*_words(batch[side]), starts, batch[f"{side}_skipped"].to_numpy() > 0, follow))
     behind, ahead, is_whole, is_open = follow_matches(*sides)
@@ -422,7 +479,7 @@ def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
             yield start + own.skipped, None, None, None, None, runs, None
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[rows] for whole in batches for rows in slices(whole["words"], whole["source"])):
+        for batch in _by_chain(batches, rule.core_words):
             is_open, numbers, rest_chains = _triaged(batch, rule)
             ids, rest, owners, rows = batch.select(_ALIGNED.names[:3]), batch.take(numbers), [], []
             sides = _windows(rest, "words", rule), _windows(rest, "source", rule)

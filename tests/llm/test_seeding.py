@@ -47,3 +47,14 @@ def test_no_words_are_fetched_for_stock_phrases_from_different_sources(spark, mo
     monkeypatch.setattr(passages, "_with_words", lambda rows, *more: fetched.append(rows) or with_words(rows, *more))
     found = passages.repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
     assert tuples(fetched[0].select("doc_id", "source_id")) == tuples(found.select("doc_id", "source_id")) == [(14, 13)]
+
+
+def test_words_are_fetched_once_for_all_shifts_of_a_repeated_word_pair(spark, monkeypatch):
+    pair = words(2, "pair")
+    texts = [words(30, 0) + pair * 40 + words(30, 1), *(words(30, number) + pair * 300 for number in range(2, 12))]
+    fetched, aligned = [], passages._aligned
+    monkeypatch.setattr(passages, "_aligned", lambda rows, rule: fetched.append(rows) or aligned(rows, rule))
+    result = passages.cut_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    kept = [" ".join(texts[0]), *(" ".join(text[:30]) + " " for text in texts[1:])]
+    assert sorted(tuples(result.select("doc_id", "text"))) == list(enumerate(kept))
+    assert fetched[0].count() <= 7 * len(texts[1:])
