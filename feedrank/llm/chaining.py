@@ -26,6 +26,8 @@ MORE = None
 # Matches on either side of an insertion can overlap, where the inserted words echo their neighbours.
 OVERLAP = 3
 
+_STRIDE = 10
+
 
 class OutOfWords(Exception):
     """An alignment has reached `MORE`."""
@@ -200,6 +202,10 @@ def _extend(words: list[int], source: list[int], start: int, source_start: int)
                 stop = size
             if not 0 <= end <= stop or end + diagonal < 0:
                 continue
+            while end + _STRIDE < stop and (word := words[end]) == source[end + diagonal] and word is not MORE:
+                if words[end : end + _STRIDE] != source[end + diagonal : end + diagonal + _STRIDE]:
+                    break
+                end += _STRIDE
             while end < stop:
                 word, other = words[end], source[end + diagonal]
                 if word is MORE or other is MORE:
@@ -209,7 +215,7 @@ def _extend(words: list[int], source: list[int], start: int, source_start: int)
                 end += 1
             score = end + diagonal / 2 - spent
             if end > first:
-                trail = (Match(first, first + diagonal, end - first), edits), trail
+                trail = first, end, diagonal, edits, trail
                 if end > furthest and (score >= best_score or end - first >= SURE_RUN):
                     furthest, longest = end, trail
                 if score > best_score:
@@ -225,19 +231,22 @@ def _extend(words: list[int], source: list[int], start: int, source_start: int)
                 if diagonal + 1 not in after_one_more or end > after_one_more[diagonal + 1][0]:
                     after_one_more[diagonal + 1] = end, trail
         front, edits = after_one_more, edits + 1
-    return _unwound(best), _unwound(longest)
+    path = _unwound(best)
+    return path, path if longest is best else _unwound(longest)
 
 
 def _part_for_good(words: list[int], source: list[int], start: int, source_start: int) -> bool:
     """Whether the texts share no word within `EDITS_REACH`."""
     ahead = set(words[start : start + EDITS_REACH])
-    source_ahead = set(source[source_start : source_start + EDITS_REACH])
-    return ahead.isdisjoint(source_ahead) and MORE not in ahead and MORE not in source_ahead
+    if MORE in ahead:
+        return False
+    ahead.add(MORE)
+    return ahead.isdisjoint(source[source_start : source_start + EDITS_REACH])
 
 
 def _unwound(trail: tuple | None) -> _Path:
     path = []
     while trail:
-        step, trail = trail
-        path.append(step)
+        first, end, diagonal, edits, trail = trail
+        path.append((Match(first, first + diagonal, end - first), edits))
     return path[::-1]

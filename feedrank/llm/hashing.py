@@ -13,6 +13,7 @@ from feedrank.llm.batches import offsets_of
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_POWERS_PER_ROW = 1024
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -87,4 +88,8 @@ def without_repeats(values: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
+    """The powers from the first on. A table of products is filled faster than one running product."""
+    row = np.cumprod(np.full(min(count, _POWERS_PER_ROW), base, np.uint64))
+    factors = np.full(-(-count // _POWERS_PER_ROW), row[-1])
+    factors[0] = 1
+    return np.outer(np.cumprod(factors), row).ravel()[:count]

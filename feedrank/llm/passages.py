@@ -13,7 +13,6 @@
    other documents. The runs of words around such matches are therefore compared among themselves.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -29,12 +28,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedrank.llm.batches import binaries, buffers, id_and_text, offsets_of, readable, sliced_udf, slices
 from feedrank.llm.chaining import MORE, OVERLAP, Alignment, Match, OutOfWords, align_chain, chains, merged_seeds
 from feedrank.llm.diagonals import Windows, follow_matches
-from feedrank.llm.hashing import joined_word_hashes, rolling_hashes, window_minima
+from feedrank.llm.hashing import code_points, joined_word_hashes, rolling_hashes, window_minima
 from feedrank.llm.seeding import SEED, by_document
 from feedrank.operators.joins import broadcast_if_small, salted_join
 from feedrank.sources.scratch import materialize, materialize_and_release
 
-_WORD = re.compile(r"[^ \t-\r]+")
 _WORD_TYPE = np.dtype("<u4")
 _MARK_TYPE = np.dtype("u1")
 _IDS = [("doc_id", pa.int64()), ("source_id", pa.int64())]
@@ -524,7 +522,9 @@ def _without(text: str | None, word_ranges: list[list[int]]) -> tuple[str | None
     """The text less these ranges of words, and the ranges of code points that went."""
     if not word_ranges:
         return None, []
-    starts = [*(word.start() for word in _WORD.finditer(text)), len(text)]
+    points = code_points(f" {text}")
+    is_space = (points == ord(" ")) | (points >= ord("\t")) & (points <= ord("\r"))
+    starts = [*np.flatnonzero(is_space[:-1] & ~is_space[1:]).tolist(), len(text)]
     spans: list[tuple[int, int]] = []
     for first, last in sorted(word_ranges):
         if spans and starts[first] <= spans[-1][1]:

@@ -63,6 +63,19 @@ def test_no_edits_are_tried_where_the_texts_go_on_without_a_common_word():
     assert len(reads) < 60
 
 
+def test_long_runs_of_equal_words_are_compared_many_at_a_time():
+    reads = []
+
+    class Watched(list):
+        def __getitem__(self, place):
+            reads.append(place)
+            return super().__getitem__(place)
+
+    copy = Watched([*range(497), -1, *range(498, 1000)])
+    assert align_chain([Match(0, 0, 4)], copy, [*range(1000)], edit_cost=5) == [(0, 1000, 0, 1000, 1)]
+    assert len(reads) < 400
+
+
 def test_edited_copy_is_traced_to_its_place_in_the_source(spark):
     passage = words(90, "passage")
     copy = [*passage[:22], "changed", *passage[23:45], *passage[46:68], "added", *passage[68:]]
