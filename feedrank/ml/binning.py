@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedrank.ml.folding import gathered
 from feedrank.operators.training_rows import Views
 from feedrank.sources.scratch import materialize
 
@@ -76,11 +78,13 @@ def binned(
 ) -> Iterator[Binned]:
     """Keep examples with a `label` and a `weight` on the executors, binned by `columns`.
 
-    `laid_out` has the same examples in the fixed partitions and order from which the quantiles are drawn.
+    `laid_out` has columns that tell the examples apart, in the fixed partitions and order from which the quantiles
+    are drawn. Blocks are smallest where the examples come user by user.
     """
-    count, weight = examples.log.agg(F.count("*"), F.sum(F.col("weight").cast("decimal(38, 18)"))).first()
-    share, weight = min(1.0, QUANTILE_EXAMPLES / count), float(weight)
-    drawn = examples.with_log(materialize(_drawn(laid_out, share, seed))).widened()
+    count, weight = _totals(examples.log)
+    share = min(1.0, QUANTILE_EXAMPLES / count)
+    keys = materialize(_drawn(laid_out, share, seed))
+    drawn = examples.with_log(materialize(examples.log.join(F.broadcast(keys), keys.columns, "left_semi"))).widened()
     rows = drawn.select([F.col(name).cast("double") for name in ("weight", *columns)]).collect()
     weights, *values = np.array(sorted(rows)).T
     cuts = {name: _quantiles(found, weights, share * weight, min(BINS, count)) for name, found in zip(columns, values)}
@@ -114,21 +118,25 @@ def _kept(examples: Views, count: int, of_user: Column, of_post: Column, *lots:
     posts = materialize(examples.posts.select("post_id", of_post.alias("post_bins")))
     cores = examples.log.sparkSession.sparkContext.defaultParallelism
     tasks = min(math.ceil(count / EXAMPLES_PER_BLOCK), cores * math.ceil(count / EXAMPLES_PER_TASK / cores))
-
-    def by_user(rows: DataFrame) -> DataFrame:
-        # Ranges keep a user's examples together, yet part a user who has too many for one task.
-        return rows.repartitionByRange(tasks, "user_id", "post_id").sortWithinPartitions("user_id")
-
     signed = F.when(F.col("label") == 1, F.col("weight")).otherwise(-F.col("weight")).alias("weight")
-    narrow = Views(examples.log, users, posts).widened_in(by_user).select("user_bins", "post_bins", signed, *lots)
-    packed = narrow.mapInArrow(_packed, "arrays array<struct<type: string, shape: array<int>, data: binary>>")
-    blocks = packed.rdd.map(lambda row: _block(row.arrays)).persist(StorageLevel.MEMORY_AND_DISK)
+    widened = Views(examples.log, users, posts).widened_in(lambda rows: rows)
+    narrow = widened.select("user_bins", "post_bins", signed, *lots)
+    packed = narrow.mapInArrow(_packed, "arrays array<struct<type: string, shape: array<int>, data: binary>>, turn int")
+    # Every partition deals its blocks out in turn, each beginning at another task.
+    dealt = packed.repartitionById(tasks, F.spark_partition_id() * math.ceil(tasks / cores) + F.col("turn"))
+    blocks = dealt.rdd.map(lambda row: _block(row.arrays)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield blocks
     finally:
         blocks.unpersist()
 
 
+def _totals(examples: DataFrame) -> tuple[int, float]:
+    """The number of examples and the exact sum of their weights, which follow from counts and so take few values."""
+    kinds = examples.groupBy("weight").count().select(F.col("weight").cast("decimal(38, 18)"), "count").collect()
+    return sum(count for _, count in kinds), float(sum(Fraction(weight) * count for weight, count in kinds))
+
+
 def _drawn(rows: DataFrame, share: float, seed: int) -> DataFrame:
     """The rows that Spark ML's trees draw with this seed, so that both learners give one model."""
     if share == 1:
@@ -174,12 +182,8 @@ def _as_bytes(codes: Mapping[str, Callable[[np.ndarray], np.ndarray]], kind: str
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block, with the different values of each column and the examples' places among them, then the lots."""
-    for batch in batches:
-        held, count = [batch], len(batch)
-        while count < EXAMPLES_PER_BLOCK and (more := next(batches, None)) is not None:
-            held.append(more)
-            count += len(more)
-        arrays, columns = [], pa.Table.from_batches(held).columns
+    for turn, block in enumerate(gathered(batches, EXAMPLES_PER_BLOCK)):
+        arrays, columns = [], block.columns
         for column in columns[:3]:
             coded = column.combine_chunks().dictionary_encode()
             values = coded.dictionary.to_numpy(zero_copy_only=False)
@@ -190,7 +194,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays += [lots.to_numpy().view(np.uint32) for lots in columns[3:]]
         described = [{"type": array.dtype.str, "shape": array.shape, "data": array.tobytes()} for array in arrays]
         fields = [("type", pa.string()), ("shape", pa.list_(pa.int32())), ("data", pa.binary())]
-        yield pa.record_batch({"arrays": pa.array([described], pa.list_(pa.struct(fields)))})
+        yield pa.record_batch({"arrays": pa.array([described], pa.list_(pa.struct(fields))), "turn": np.int32([turn])})
 
 
 def _block(described: Sequence[tuple]) -> Block:

@@ -75,10 +75,14 @@ def boost(
 
 
 def _grown(scored: RDD, inputs: list[int], depth: int, quantum: float) -> Tree:
-    """The next tree, with one Spark job per level."""
+    """The next tree, with one Spark job per level. The heavier child of a fork has what its sibling leaves."""
     tree: Tree = {}
+    above = None
     for level in range(depth):
         sums = summed(scored.map(partial(_histograms, dict(tree), level, quantum)))
+        for place in np.flatnonzero(_lighter(tree, level)):
+            sums[place ^ 1] = above[place // 2] - sums[place]
+        above = sums
         for number, histograms in enumerate(sums, 1 << level):
             if number == 1 or number in tree:
                 tree |= forked(number, histograms[:, inputs], inputs)
@@ -87,6 +91,15 @@ def _grown(scored: RDD, inputs: list[int], depth: int, quantum: float) -> Tree:
     return tree
 
 
+def _lighter(tree: Tree, level: int) -> np.ndarray:
+    """Which nodes of a level, from its left, are the lighter child of a fork. Of equal ones, that is the left."""
+    is_lighter = np.zeros(1 << level, bool)
+    for left in range(1 << level, 2 << level, 2):
+        if left in tree:
+            is_lighter[left - (1 << level) + (tree[left + 1].weight < tree[left].weight)] = True
+    return is_lighter
+
+
 def forked(number: int, histograms: np.ndarray, inputs: list[int]) -> Tree:
     """The node, with its children if some split lowers the variance of its residuals."""
     left = histograms.cumsum(axis=-1)
@@ -133,8 +146,13 @@ def _with_tree(tree: Tree, rate: float, scored: _Scored) -> _Scored:
 
 
 def _histograms(tree: Tree, level: int, quantum: float, scored: _Scored) -> np.ndarray:
-    """The `level_sums` of what the trees so far leave unexplained."""
+    """The `level_sums` of what the trees so far leave unexplained, for the root or for the `_lighter` nodes."""
     block, margins = scored
+    if level:
+        rows = np.flatnonzero(_lighter(tree, level).take(_reached(tree, level, block)))
+        sides = (side._replace(members=side.members.take(rows)) for side in (block.users, block.posts))
+        block = Block(*sides, block.weights, block.kinds.take(rows))
+        margins = None if margins is None else margins.take(rows)
     units, kinds = np.rint(block.weights / quantum), block.kinds.astype(np.intp)
     weights, residuals = np.abs(units).take(kinds), units.take(kinds)
     if margins is not None:

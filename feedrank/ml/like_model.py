@@ -23,6 +23,7 @@ from feedrank.ml.binning import binned, unbinned
 from feedrank.ml.boosting import boost, can_boost
 from feedrank.ml.encoders import code_column
 from feedrank.ml.features import MODEL_INPUTS, Features
+from feedrank.ml.folding import EXAMPLE_KEY, PLACE, folded, places
 from feedrank.ml.forest import can_grow, grow_forest
 from feedrank.ml.newton import can_solve, solve
 from feedrank.operators.joins import is_small
@@ -46,8 +47,6 @@ VIEWS_PER_PARTITION = 1_000_000
 # Fewer views than this fit in any executor's memory, so Spark ML learns from them itself.
 LEAST_BINNED_VIEWS = 1_000_000
 
-_EXAMPLE_KEY = ("user_id", "post_id", "label")
-
 _log = logging.getLogger(__name__)
 
 
@@ -127,10 +126,7 @@ class Trainer:
 
     def examples(self) -> DataFrame:
         """Repeated views folded into one example, with a `label` and a `weight` that balances the classes."""
-        weights = {label: max(self.class_rows.values()) / rows for label, rows in self.class_rows.items()}
-        class_weight = F.when(F.col("label") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
-        counted = self.train.log.groupBy("user_id", "post_id", _label()).count()
-        return counted.select(*_EXAMPLE_KEY, (F.col("count") * class_weight).alias("weight"))
+        return self.train.log.groupBy("user_id", "post_id", _label()).count().select(*EXAMPLE_KEY, self._weight())
 
     def encoded(self, log: DataFrame) -> DataFrame:
         """Other rows of the same users and posts, widened with their features."""
@@ -181,18 +177,24 @@ class Trainer:
             fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
         return LikeModel(self.features, PipelineModel([*stages, fitted]))
 
+    def _weight(self) -> Column:
+        weights = {label: max(self.class_rows.values()) / rows for label, rows in self.class_rows.items()}
+        class_weight = F.when(F.col("label") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
+        return (F.col("count") * class_weight).alias("weight")
+
     def _stored_examples(self) -> tuple[Views, DataFrame]:
-        """The examples beside their users and posts, and the same in their fixed layout."""
-        stored = materialize(self.examples())
-        examples, laid_out = self.train.with_log(stored), self._laid_out(stored)
+        """The `examples`, user by user, beside their users and posts, and their places in the fixed layout."""
+        views, partitions = self.train.log.select("user_id", "post_id", _label()), self._partitions()
+        counted = folded(views, sum(self.class_rows.values()), partitions)
+        stored = materialize(counted.select(*EXAMPLE_KEY, self._weight(), *PLACE))
+        examples = self.train.with_log(stored)
         if self.newcomer_share:
             # A user shown without statistics counts as a user of their own.
             shown = F.struct("user_id", _is_newcomer(self.newcomer_share).alias("is_new"))
             twins = _blanked(examples.users.withColumn("is_new", F.explode(F.lit([False, True]))), F.col("is_new"))
             users = materialize(twins.withColumn("user_id", F.struct("user_id", "is_new")))
             examples = Views(stored.withColumn("user_id", shown), users, examples.posts)
-            laid_out = laid_out.withColumn("user_id", shown)
-        return examples, laid_out
+        return examples, places(stored, partitions)
 
     def _trees(
         self, examples: Views, laid_out: DataFrame, fits: Sequence[tuple[Estimator, list[str]]], seed: int
@@ -208,9 +210,11 @@ class Trainer:
     def _model(self, fitted: Model, columns: Sequence[str]) -> LikeModel:
         return LikeModel(self.features, PipelineModel([_assembler(columns), fitted]))
 
+    def _partitions(self) -> int:
+        return max(LEAST_PARTITIONS, math.ceil(sum(self.class_rows.values()) / VIEWS_PER_PARTITION))
+
     def _laid_out(self, examples: DataFrame) -> DataFrame:
-        partitions = max(LEAST_PARTITIONS, math.ceil(sum(self.class_rows.values()) / VIEWS_PER_PARTITION))
-        return examples.repartition(partitions, F.xxhash64(*_EXAMPLE_KEY)).sortWithinPartitions(*_EXAMPLE_KEY)
+        return examples.repartition(self._partitions(), F.xxhash64(*EXAMPLE_KEY)).sortWithinPartitions(*EXAMPLE_KEY)
 
     def _laid_out_with_features(self) -> DataFrame:
         """The widened examples in their fixed layout. They are written down if hot keys must be counted."""
