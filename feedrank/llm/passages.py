@@ -44,6 +44,7 @@ _BUNDLES = pa.schema([*_IDS, *_EXTENT, ("chains", pa.list_(_CHAIN))])
 _TAGGED_BUNDLES = pa.schema([*_BUNDLES, ("tags", pa.binary())])
 _PASSAGES = pa.schema([*_IDS, ("text_hash", pa.int64()), *[(name, pa.int32()) for name in Alignment._fields]])
 _ALIGNED = pa.schema([*_PASSAGES, ("open_runs", pa.list_(pa.int64())), ("open_chain", _CHAIN)])
+_PAIR = _ALIGNED.names[:3]
 _CHAINS_AT_ONCE = 4096
 
 
@@ -199,8 +200,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     aligned = materialize_and_release(_aligned(_with_words(bundles, words, rule.core_words), rule))
     unfinished = aligned.where(F.isnotnull("open_chain"))
     if not unfinished.isEmpty():
-        matches = F.sort_array(F.flatten(F.collect_set("open_chain")))
-        reopened = materialize(unfinished.groupBy("doc_id", "source_id").agg(matches.alias("chain")))
+        reopened = materialize(_joined_chains(unfinished))
         aligned = aligned.where(F.isnull("open_chain")).union(materialize(_aligned(_with_words(reopened, words), rule)))
     passages = aligned.where(F.isnull("open_runs")).select(*_PASSAGES.names)
     return passages.unionByName(_equal_runs(aligned, rule)).distinct()
@@ -405,7 +405,7 @@ def _by_chain(batches: Iterator[pa.RecordBatch], margin: int) -> Iterator[pa.Rec
 def _unbundled(bundles: pa.RecordBatch, margin: int) -> pa.RecordBatch:
     """A row per chain, with views of those of its bundle's words that lie within a margin around it."""
     owners = np.repeat(np.arange(len(bundles)), bundles["chains"].value_lengths().to_numpy())
-    columns = {name: bundles[name].take(owners) for name in _ALIGNED.names[:3]} | {"chain": bundles["chains"].flatten()}
+    columns = {name: bundles[name].take(owners) for name in _PAIR} | {"chain": bundles["chains"].flatten()}
     starts, ends = _extents(*_flattened(columns["chain"]))
     for side, skipped, end in zip(_SIDES, np.maximum(starts - margin, 0).T, (ends + margin).T):
         words, firsts, lasts = _words(bundles[side])
@@ -462,39 +462,82 @@ def _triaged(batch: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarray, np.n
 def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """A row for each passage, and one with the `open_runs` from `start` on for each long match outside them.
 
-    A chain that needs more words than it came with is returned as `open_chain` instead.
+    The chains of two texts that need more words than they came with are returned together, as one `open_chain`.
     """
 
-    def passages(chain: list[Match], own: _Window, source: _Window) -> Iterator[tuple]:
+    def passages(chain: list[Match], own: _Window, source: _Window) -> tuple[list[tuple], list[tuple]]:
         found = rule.aligned(chain, own.words, source.words)
         if doubtful := [*rule.left_over(chain, found), *(end for passage in found for end in rule.ends(passage))]:
             found += rule.aligned(rule.shifted(doubtful, found, own, source), own.words, source.words)
-        for start, end, source_start, source_end, edits in found:
-            in_source = source_start + source.skipped, source_end + source.skipped
-            yield start + own.skipped, end + own.skipped, *in_source, edits, None, None
-        for match in rule.left_over(chain, found):
-            start, runs = rule.runs_around(match, own.runs)
-            yield start + own.skipped, None, None, None, None, runs, None
+        around = (rule.runs_around(match, own.runs) for match in rule.left_over(chain, found))
+        return found, [(start + own.skipped, runs) for start, runs in around]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _by_chain(batches, rule.core_words):
             is_open, numbers, rest_chains = _triaged(batch, rule)
-            ids, rest, owners, rows = batch.select(_ALIGNED.names[:3]), batch.take(numbers), [], []
+            rest, found, left_over = batch.take(numbers), [], []
             sides = _windows(rest, "words", rule), _windows(rest, "source", rule)
             for number, *row in zip(numbers.tolist(), rest_chains, *sides):
                 try:
-                    rows += passages(*row)
+                    for rows, more in zip((found, left_over), passages(*row)):
+                        rows += [(number, *fields) for fields in more]
                 except OutOfWords:
                     is_open[number] = True
-                owners += [number] * (len(rows) - len(owners))
-            if rows:
-                yield pa.record_batch([*ids.take(owners).columns, *zip(*rows)], _ALIGNED)
-            blanks = [pa.nulls(len(batch), kind) for kind in _ALIGNED.types[3:-1]]
-            yield pa.record_batch([*ids.columns, *blanks, batch["chain"]], _ALIGNED).filter(is_open)
+            ids = np.column_stack([batch[name].to_numpy() for name in _PAIR])
+            yield _passage_rows(batch, ids, np.array(found, np.int64).reshape(-1, 1 + len(Alignment._fields)))
+            yield _open_rows(ids[is_open], batch["chain"].filter(is_open))
+            if left_over:
+                owners, starts, runs = map(list, zip(*left_over))
+                yield _aligned_rows(ids[owners], start=starts, open_runs=runs)
 
     return windows.mapInArrow(align, from_arrow_schema(_ALIGNED))
 
 
+def _aligned_rows(ids: np.ndarray, **columns) -> pa.RecordBatch:
+    """A row of `_ALIGNED` for each row of `_PAIR` ids, with these columns and nulls in the others."""
+    columns |= zip(_PAIR, ids.T)
+    return pa.record_batch([columns.get(field.name, pa.nulls(len(ids), field.type)) for field in _ALIGNED], _ALIGNED)
+
+
+def _passage_rows(batch: pa.RecordBatch, ids: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+    """Each passage once, however many chains grew into it. A row of `found` is a chain's number and an `Alignment`."""
+    owners, fields = found[:, 0], found[:, 1:].copy()
+    fields[:, :4] += np.column_stack([batch[f"{side}_skipped"].to_numpy()[owners] for side in _SIDES]).repeat(2, axis=1)
+    pairs, fields = _distinct(ids[owners], fields)
+    return _aligned_rows(pairs, **dict(zip(Alignment._fields, fields.T)))
+
+
+def _open_rows(ids: np.ndarray, listed: pa.Array) -> pa.RecordBatch:
+    """One `open_chain` for each pair of texts, with the matches of all its chains."""
+    links, bounds = _flattened(listed)
+    pairs, links = _distinct(ids.repeat(np.diff(bounds), axis=0), links)
+    firsts, matches = _changes(pairs), pa.StructArray.from_arrays(list(links.T), Match._fields)
+    return _aligned_rows(pairs[firsts], open_chain=pa.ListArray.from_arrays(np.append(firsts, len(links)), matches))
+
+
+def _distinct(ids: np.ndarray, fields: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of two matrices side by side, in order."""
+    rows = np.hstack([ids, fields])
+    order = np.lexsort(rows.T[::-1])
+    kept = order[_changes(rows[order])]
+    return ids[kept], fields[kept]
+
+
+def _changes(rows: np.ndarray) -> np.ndarray:
+    """The positions of the rows that differ from the one before."""
+    is_fresh = np.ones(len(rows), bool)
+    is_fresh[1:] = (rows[1:] != rows[:-1]).any(axis=1)
+    return np.flatnonzero(is_fresh)
+
+
+def _joined_chains(unfinished: DataFrame) -> DataFrame:
+    """One `chain` with the open matches of each document and source. Texts that share an id repeat them."""
+    matches = F.sort_array(F.flatten(F.collect_list("open_chain")))
+    pairs = unfinished.groupBy("doc_id", "source_id").agg(matches.alias("matches"))
+    once = F.filter("matches", lambda match, place: ~match.eqNullSafe(F.get("matches", place - 1)))
+    return pairs.select("doc_id", "source_id", once.alias("chain"))
+
+
 def _equal_runs(aligned: DataFrame, rule: PassageRule) -> DataFrame:
     """The open runs that an earlier document has among its own, with neighbouring ones fused into a passage."""
     runs = aligned.select("doc_id", "text_hash", "start", F.posexplode("open_runs").alias("step", "key"))

@@ -58,3 +58,15 @@ def test_words_are_fetched_once_for_all_shifts_of_a_repeated_word_pair(spark, mo
     kept = [" ".join(texts[0]), *(" ".join(text[:30]) + " " for text in texts[1:])]
     assert sorted(tuples(result.select("doc_id", "text"))) == list(enumerate(kept))
     assert fetched[0].count() <= 7 * len(texts[1:])
+
+
+def test_shifts_of_a_repeated_word_pair_that_need_more_words_share_one_row(spark, monkeypatch):
+    pair = words(2, "pair")
+    texts = [words(30, number) + pair * 300 for number in range(12)]
+    made, aligned = [], passages._aligned
+    monkeypatch.setattr(passages, "_aligned", lambda rows, rule: made.append(aligned(rows, rule)) or made[-1])
+    result = passages.cut_repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    kept = [" ".join(texts[0]), *(" ".join(text[:30]) + " " for text in texts[1:])]
+    assert sorted(tuples(result.select("doc_id", "text"))) == list(enumerate(kept))
+    unfinished = made[0].where("open_chain IS NOT NULL").select("open_chain").collect()
+    assert len(unfinished) <= 7 * len(texts[1:]) and sum(len(chain) for (chain,) in unfinished) > 250 * len(texts[1:])
