@@ -16,8 +16,10 @@ GAP_COST = 0.25
 EDIT_COST = 2
 # An alignment ends where it has fallen behind its best score by the cost of so many edits.
 LONGEST_EDIT = 8
+# How many words in a row an alignment replaces before it ends.
+MOST_REPLACED = LONGEST_EDIT * EDIT_COST // (EDIT_COST - 1)
 # How far an alignment gets on edits alone, of which replacing costs least.
-EDITS_REACH = LONGEST_EDIT * EDIT_COST // (EDIT_COST - 1) + 2
+EDITS_REACH = MOST_REPLACED + 2
 # So many equal words near an alignment's end are not taken for chance.
 SURE_RUN = 3
 # Stands for the first or last of the words at hand where the text goes on beyond them.
@@ -55,6 +57,8 @@ class Alignment(NamedTuple):
     edits: int
 
 
+# A `Match`, or its bare fields.
+_Fields = Sequence[int]
 # The matches that an alignment passes through, each with a running count of the edits before it.
 _Path = list[tuple[Match, int]]
 
@@ -67,15 +71,17 @@ class PrefixMaxima:
         self._tree = [least] * (size + 1)
 
     def offer(self, position: int, entry) -> None:
-        position += 1
-        while position < len(self._tree):
-            self._tree[position] = max(self._tree[position], entry)
+        tree, position = self._tree, position + 1
+        # Each further node covers this one, so it holds no less.
+        while position < len(tree) and tree[position] < entry:
+            tree[position] = entry
             position += position & -position
 
     def before(self, position: int):
         best = self._least
         while position:
-            best = max(best, self._tree[position])
+            if best < (entry := self._tree[position]):
+                best = entry
             position -= position & -position
         return best
 
@@ -106,34 +112,34 @@ def merged_seeds(seeds: np.ndarray, *pairs: np.ndarray) -> tuple[np.ndarray, np.
     return leading[by_start], merged.T[by_start]
 
 
-def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
+def chain_scores(matches: Sequence[_Fields]) -> tuple[list[float], list[int]]:
     """For each of the sorted matches, the score of the best chain that ends in it and the match before it, or -1.
 
     The gap cost is a sum over both texts, so it splits into a term of the earlier match and one of the
     later. A sweep along the document offers each ended match to a Fenwick tree over source positions, where
     a later match finds its best predecessor with one query.
     """
-    ends = [(match.end - OVERLAP, match.source_start + match.length - OVERLAP) for match in matches]
+    ends = [(start + length - OVERLAP, source_start + length - OVERLAP) for start, source_start, length in matches]
     source_ends = sorted({source_end for _, source_end in ends})
     waiting = sorted(range(len(matches)), key=ends.__getitem__, reverse=True)
     tree = PrefixMaxima(len(source_ends), (float("-inf"), -1))
     scores, previous = [], []
-    for match in matches:
-        while waiting and waiting[-1] < len(scores) and ends[waiting[-1]][0] <= match.start:
-            ended = waiting.pop()
-            tree.offer(bisect_left(source_ends, ends[ended][1]), (scores[ended] + GAP_COST * sum(ends[ended]), ended))
-        offer, before = tree.before(bisect_right(source_ends, match.source_start))
-        gain = offer - GAP_COST * (match.start + match.source_start)
-        scores.append(match.length + max(gain, 0))
+    for number, (start, source_start, length) in enumerate(matches):
+        while waiting and (ended := waiting[-1]) < number and ends[ended][0] <= start:
+            end, source_end = ends[waiting.pop()]
+            tree.offer(bisect_left(source_ends, source_end), (scores[ended] + GAP_COST * (end + source_end), ended))
+        offer, before = tree.before(bisect_right(source_ends, source_start))
+        gain = offer - GAP_COST * (start + source_start)
+        scores.append(length + gain if gain > 0 else length)
         previous.append(before if gain > 0 else -1)
     return scores, previous
 
 
-def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
+def chains(matches: Sequence[_Fields]) -> Iterator[list[_Fields]]:
     """Disjoint chains, best first. Every match is in one, if only on its own."""
     scores, previous = chain_scores(matches)
     unused = set(range(len(matches)))
-    for link in sorted(unused, key=lambda index: (-scores[index], index)):
+    for link in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
         chain = []
         while link in unused:
             unused.remove(link)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from feedrank.llm.chaining import EDITS_REACH
+from feedrank.llm.chaining import EDITS_REACH, MOST_REPLACED
 
 _FIRST_STRIDE = 8
 
@@ -26,11 +26,15 @@ class Windows(NamedTuple):
     more_before: np.ndarray
     more_after: np.ndarray
 
+    def at(self, rows: np.ndarray, starts: np.ndarray) -> "Windows":
+        """Some of the stretches, with other `starts`."""
+        return Windows(self.words, *(column[rows] for column in self[1:]))._replace(starts=starts)
+
 
 class Runs(NamedTuple):
     """How many equal words lie `behind` each match's start and `ahead` of it, and what an alignment meets there.
 
-    It ends with a run that `is_whole`, and reaches `MORE` along one that `is_open`.
+    It ends with a run that `is_whole`, and reaches `MORE` along or just beyond one that `is_open`.
     """
 
     behind: np.ndarray
@@ -82,7 +86,9 @@ def _followed(own: _Rays, source: _Rays) -> tuple[np.ndarray, np.ndarray, np.nda
         is_word = np.arange(EDITS_REACH) < (rays.sizes - equal)[:, None]
         return np.where(is_word, rays.read(slice(None), equal, EDITS_REACH), np.int64(filler)).T.copy()
 
-    may_go_on = (beyond(own, -1)[:, None] == beyond(source, -2)).any(axis=(0, 1))
+    is_parted = ~(beyond(own, -1)[:, None] == beyond(source, -2)).any(axis=(0, 1))
+    # Between texts that share no word, an alignment replaces one word after the other until it gives up.
+    is_reached = room - equal <= np.where(is_parted, MOST_REPLACED, 0)
     for rays in (own, source):
-        may_go_on |= rays.more & (rays.sizes - equal <= EDITS_REACH)
-    return equal, ~may_go_on, (equal == room) & (equal < np.minimum(own.sizes, source.sizes))
+        is_parted &= ~rays.more | (rays.sizes - equal > EDITS_REACH)
+    return equal, is_parted, is_reached & (room < np.minimum(own.sizes, source.sizes))

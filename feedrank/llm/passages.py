@@ -16,7 +16,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import islice
+from itertools import compress, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ from feedrank.llm.chaining import MORE, OVERLAP, Alignment, Match, OutOfWords, a
 from feedrank.llm.diagonals import Windows, follow_matches
 from feedrank.llm.hashing import code_points, joined_word_hashes, rolling_hashes, window_minima
 from feedrank.llm.seeding import SEED, by_document
+from feedrank.llm.shifts import Settled, settle_exact
 from feedrank.operators.joins import broadcast_if_small, salted_join
 from feedrank.sources.scratch import materialize, materialize_and_release
 
@@ -273,7 +274,7 @@ def _chains(matches: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, pa.Ar
     is_lone = (np.diff(edges) == 1) | (np.maximum.reduceat(merged[:, 1], edges[:-1]) < earliest_end - OVERLAP)
     firsts, sizes, links = [], [], []
     for first, last in zip(edges[:-1][~is_lone].tolist(), edges[1:][~is_lone].tolist()):
-        for chain in chains(list(map(Match._make, merged[first:last].tolist()))):
+        for chain in chains(merged[first:last].tolist()):
             firsts.append(first)
             sizes.append(len(chain))
             links += chain
@@ -427,6 +428,10 @@ def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _windows(batch: pa.RecordBatch, side: str, rule: PassageRule) -> Iterator[_Window]:
     words, firsts, lasts = _words(batch[side])
+    offsets = offsets_of(lasts - firsts)
+    if offsets[-1] < len(words):
+        words = words.take(np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], lasts - firsts))
+        firsts, lasts = offsets[:-1], offsets[1:]
     runs = rolling_hashes(words, rule.min_words).view(np.int64)
     margins = (batch[f"{side}_{name}"].to_pylist() for name in ("skipped", "follow"))
     for first, last, skipped, follow in zip(firsts.tolist(), lasts.tolist(), *margins):
@@ -438,17 +443,21 @@ def _windows(batch: pa.RecordBatch, side: str, rule: PassageRule) -> Iterator[_W
         yield _Window(skipped, marked, runs[first : max(0, last - rule.min_words + 1)])
 
 
+def _stretches(batch: pa.RecordBatch, heads: np.ndarray) -> Iterator[Windows]:
+    """The words of the documents and then of the sources, given a row of `Match` fields for each."""
+    for starts, side in zip(heads.T, _SIDES):
+        follow = batch[f"{side}_follow"].to_numpy(zero_copy_only=False)
+        yield Windows(*_words(batch[side]), starts, batch[f"{side}_skipped"].to_numpy() > 0, follow)
+
+
 def _triaged(batch: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, list[list[Match]]]:
     """Which rows surely need more words, which others may hold a passage, and the chains of those.
 
     Lone matches are followed along their diagonals all at once. One that is a passage as it stands is grown to it.
     """
     links, bounds = _links(batch)
-    heads, sides = links[bounds[:-1]], []
-    for starts, side in zip(heads.T, _SIDES):
-        follow = batch[f"{side}_follow"].to_numpy(zero_copy_only=False)
-        sides.append(Windows(*_words(batch[side]), starts, batch[f"{side}_skipped"].to_numpy() > 0, follow))
-    behind, ahead, is_whole, is_open = follow_matches(*sides)
+    heads = links[bounds[:-1]]
+    behind, ahead, is_whole, is_open = follow_matches(*_stretches(batch, heads))
     is_lone, lengths = np.diff(bounds) == 1, behind + ahead
     is_open &= is_lone & (lengths >= rule.sure_words)
     is_futile = is_lone & is_whole & (lengths < rule.min_words) & (heads[:, 2] < rule.long_seed_words)
@@ -459,6 +468,13 @@ def _triaged(batch: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarray, np.n
     return is_open, rest, [list(map(Match._make, links[first:last].tolist())) for first, last in spans]
 
 
+def _exact(batch: pa.RecordBatch, chained: list[list[Match]], rule: PassageRule) -> Settled:
+    """What becomes of those chains that are one exact passage."""
+    heads = np.fromiter((field for chain in chained for field in chain[0]), np.int64).reshape(-1, len(Match._fields))
+    lengths = np.where(np.fromiter(map(len, chained), np.int64) == 1, heads[:, 2], 0)
+    return settle_exact(*_stretches(batch, heads), lengths, rule.min_words, rule.long_seed_words)
+
+
 def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """A row for each passage, and one with the `open_runs` from `start` on for each long match outside them.
 
@@ -475,16 +491,18 @@ def _aligned(windows: DataFrame, rule: PassageRule) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _by_chain(batches, rule.core_words):
             is_open, numbers, rest_chains = _triaged(batch, rule)
-            rest, found, left_over = batch.take(numbers), [], []
+            exact, is_open[numbers], is_left = _exact(batch.take(numbers), rest_chains, rule)
+            exact[:, 0] = numbers[exact[:, 0]]
+            rest, found, left_over = batch.take(numbers[is_left]), [], []
             sides = _windows(rest, "words", rule), _windows(rest, "source", rule)
-            for number, *row in zip(numbers.tolist(), rest_chains, *sides):
+            for number, *row in zip(numbers[is_left].tolist(), compress(rest_chains, is_left), *sides):
                 try:
                     for rows, more in zip((found, left_over), passages(*row)):
                         rows += [(number, *fields) for fields in more]
                 except OutOfWords:
                     is_open[number] = True
             ids = np.column_stack([batch[name].to_numpy() for name in _PAIR])
-            yield _passage_rows(batch, ids, np.array(found, np.int64).reshape(-1, 1 + len(Alignment._fields)))
+            yield _passage_rows(batch, ids, np.vstack([exact, found]) if found else exact)
             yield _open_rows(ids[is_open], batch["chain"].filter(is_open))
             if left_over:
                 owners, starts, runs = map(list, zip(*left_over))

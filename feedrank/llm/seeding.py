@@ -93,7 +93,7 @@ def _to_documents(matches: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 def _in_order(matches: np.ndarray) -> np.ndarray:
     """Neighbouring matches are alike, so they compress best in the order of their text."""
-    return matches.take(np.lexsort((matches["start"], matches["doc_id"])))
+    return matches.take(np.argsort((matches["doc_id"] << 20) + matches["start"], kind="stable"))
 
 
 def _firsts(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -42,6 +42,39 @@ def test_matches_followed_together_end_as_their_alignments_would():
         assert found == outcome([Match(*link)], *windows)
 
 
+def chant_pair(seed):
+    draw = random.Random(seed)
+    phrase, row, match = [*range(draw.randint(1, 3))], {}, {}
+    for side, start in (("words", "start"), ("source", "source_start")):
+        before, after = (draw.sample(range(1000, 9000), draw.choice([0, draw.randrange(22), 25])) for _ in range(2))
+        repeats = draw.randrange(12, 40) // len(phrase)
+        row[side] = np.array(before + phrase * repeats + after, "<u4").tobytes()
+        row[f"{side}_skipped"], row[f"{side}_follow"] = draw.choice([0, 0, 0, 5]), draw.random() < 0.25
+        match[start] = row[f"{side}_skipped"] + len(before) + draw.randrange(repeats - 2) * len(phrase)
+    return {**row, "chain": [{**match, "length": 3}]}
+
+
+def outcome_with_shifts(chain, own, source):
+    if not (found := outcome(chain, own, source)):
+        return found
+    ends = [end for passage in found for end in RULE.ends(passage)]
+    more = outcome(RULE.shifted(ends, found, own, source), own, source)
+    return None if more is None else found + more
+
+
+def test_shifts_of_a_repeated_phrase_are_settled_together_as_their_alignments_would_be():
+    batch = pa.RecordBatch.from_pylist([chant_pair(seed) for seed in range(6000)])
+    is_open, numbers, chains = passages._triaged(batch, RULE)
+    found, is_open[numbers], is_left = passages._exact(batch.take(numbers), chains, RULE)
+    at_other_shifts = len(found) - len(set(found[:, 0]))
+    assert at_other_shifts > 1000 and is_open[numbers].sum() > 30 and is_left.sum() < len(batch) / 5
+    sides = (passages._windows(batch, side, RULE) for side in ("words", "source"))
+    for number, (link, *windows) in enumerate(zip(passages._links(batch)[0].tolist(), *sides)):
+        if number not in numbers[is_left]:
+            settled = [*map(tuple, found[numbers[found[:, 0]] == number, 1:].tolist())]
+            assert (None if is_open[number] else settled) == outcome_with_shifts([Match(*link)], *windows)
+
+
 def test_seeds_of_a_text_do_not_depend_on_its_neighbours():
     texts = [" ".join(str(place % period) for place in range(size)) for period in (1, 3, 99) for size in range(30)]
     words, offsets = joined_word_hashes(pa.array(texts))
