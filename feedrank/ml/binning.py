@@ -34,10 +34,14 @@ _SUMS_AT_ONCE = 64
 
 
 class Side(NamedTuple):
-    """The different users, or posts, of a block: their `bins`, a row per input, and which one each example has."""
+    """The different users, or posts, of a block: their `bins`, a row per input, and which one each example has.
+
+    No input of any block has more than `bin_count` bins.
+    """
 
     bins: np.ndarray
     members: np.ndarray
+    bin_count: int = BINS
 
     def values(self) -> np.ndarray:
         """In an `unbinned` block, a row of inputs per user or post."""
@@ -91,7 +95,8 @@ def binned(
     of_users = {name: cuts[name] for name in columns if name in examples.users.columns}
     of_posts = {name: cuts[name] for name in columns if name not in of_users}
     lots = [F.hash(F.lit(seed), "user_id", "post_id", "label").alias("lot")] if with_lots else []
-    with _kept(examples, count, _bins(of_users), _bins(of_posts), *lots) as blocks:
+    bin_count = max(BINS, 1 + max(map(len, cuts.values())))
+    with _kept(examples, count, _bins(of_users), _bins(of_posts), *lots, bin_count=bin_count) as blocks:
         yield Binned(blocks, of_users | of_posts, weight)
 
 
@@ -112,7 +117,9 @@ def summed(parts: RDD) -> np.ndarray:
 
 
 @contextmanager
-def _kept(examples: Views, count: int, of_user: Column, of_post: Column, *lots: Column) -> Iterator[RDD]:
+def _kept(
+    examples: Views, count: int, of_user: Column, of_post: Column, *lots: Column, bin_count: int = BINS
+) -> Iterator[RDD]:
     """The `Block`s of so many examples, with these bytes for each user and each post."""
     users = materialize(examples.users.select("user_id", of_user.alias("user_bins")))
     posts = materialize(examples.posts.select("post_id", of_post.alias("post_bins")))
@@ -124,7 +131,7 @@ def _kept(examples: Views, count: int, of_user: Column, of_post: Column, *lots:
     packed = narrow.mapInArrow(_packed, "arrays array<struct<type: string, shape: array<int>, data: binary>>, turn int")
     # Every partition deals its blocks out in turn, each beginning at another task.
     dealt = packed.repartitionById(tasks, F.spark_partition_id() * math.ceil(tasks / cores) + F.col("turn"))
-    blocks = dealt.rdd.map(lambda row: _block(row.arrays)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = dealt.rdd.map(lambda row: _block(row.arrays, bin_count)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield blocks
     finally:
@@ -148,7 +155,10 @@ def _drawn(rows: DataFrame, share: float, seed: int) -> DataFrame:
 
 
 def _quantiles(values: np.ndarray, weights: np.ndarray, expected: float, bins: int) -> np.ndarray:
-    """Thresholds between bins of about equal weight. Zero takes what the other values leave of the `expected` one."""
+    """Thresholds between bins of about equal weight. Zero takes what the other values leave of the `expected` one.
+
+    As in Spark ML, values that weigh more than expected get more `bins`. Bins grow if a byte could not number them.
+    """
     values, weights = values[values != 0], weights[values != 0]
     if (rest := expected - weights.sum()) > 100 * len(values) * np.finfo(float).eps:
         values, weights = np.append(values, 0), np.append(weights, rest)
@@ -161,7 +171,7 @@ def _quantiles(values: np.ndarray, weights: np.ndarray, expected: float, bins: i
         if abs(below - target) < abs(with_next - target):
             chosen.append(threshold)
             target += expected / bins
-    return np.array(chosen)
+    return np.array(chosen) if len(chosen) <= 0xFF else _quantiles(values, weights, weights.sum(), bins)
 
 
 def _bins(thresholds: Mapping[str, np.ndarray]) -> Column:
@@ -197,6 +207,6 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"arrays": pa.array([described], pa.list_(pa.struct(fields))), "turn": np.int32([turn])})
 
 
-def _block(described: Sequence[tuple]) -> Block:
+def _block(described: Sequence[tuple], bin_count: int) -> Block:
     arrays = [np.frombuffer(data, kind).reshape(shape) for kind, shape, data in described]
-    return Block(Side(*arrays[:2]), Side(*arrays[2:4]), *arrays[4:])
+    return Block(Side(*arrays[:2], bin_count), Side(*arrays[2:4], bin_count), *arrays[4:])

@@ -19,7 +19,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import SparkSession
 
-from feedrank.ml.binning import BINS, Binned, Block, Side, summed
+from feedrank.ml.binning import Binned, Block, Side, summed
 from feedrank.ml.model_files import NODES, TREES, metadata, settings, written
 
 # The turns that a user or a post takes at all forks above this level fit in 64 bits.
@@ -107,7 +107,7 @@ def forked(number: int, histograms: np.ndarray, inputs: list[int]) -> Tree:
     with np.errstate(divide="ignore", invalid="ignore"):
         gains = left[0] * right[0] * ((left[1] / left[0] - right[1] / right[0]) / weight) ** 2
     gains[(left[0] == 0) | (right[0] == 0)] = 0
-    place, cut = divmod(int(gains.argmax()), BINS)
+    place, cut = divmod(int(gains.argmax()), gains.shape[-1])
     if gains[place, cut] <= 0:
         return {number: Node(weight, residual)}
     return {
@@ -164,7 +164,7 @@ def level_sums(tree: Tree, level: int, block: Block, weights: np.ndarray, residu
     """For each node of a level, the sums of weights and of weighted residuals by input and bin."""
     nodes = _reached(tree, level, block)
     sums = [found for side in block[:2] for found in _by_bin(side, nodes, 1 << level, [weights, residuals])]
-    return np.reshape(sums, (len(sums), 2, 1 << level, BINS)).transpose(2, 1, 0, 3)
+    return np.reshape(sums, (len(sums), 2, 1 << level, block.users.bin_count)).transpose(2, 1, 0, 3)
 
 
 def _by_bin(side: Side, nodes: np.ndarray, width: int, terms: list[np.ndarray]) -> list[list[np.ndarray]]:
@@ -176,8 +176,8 @@ def _by_bin(side: Side, nodes: np.ndarray, width: int, terms: list[np.ndarray])
         terms = [np.bincount(cells, term, width * size) for term in terms]
         filled = np.flatnonzero(terms[0])
         (nodes, members), terms = np.divmod(filled, size), [term[filled] for term in terms]
-    by_input = (nodes * BINS + bins.take(members) for bins in side.bins)
-    return [[np.bincount(cells, term, width * BINS) for term in terms] for cells in by_input]
+    by_input = (nodes * side.bin_count + bins.take(members) for bins in side.bins)
+    return [[np.bincount(cells, term, width * side.bin_count) for term in terms] for cells in by_input]
 
 
 def _figures(node: Node) -> tuple:

@@ -93,3 +93,21 @@ def test_logistic_regression_from_compact_examples_is_that_of_spark_ml(trainer,
     expected = trainer.fit_columns(logistic, inputs)
     monkeypatch.setattr(Trainer, "fit_columns", lambda *_: pytest.fail("Wide examples were kept"))
     assert scores(trainer, trainer.fit(logistic, inputs)) == pytest.approx(scores(trainer, expected), abs=1e-7)
+
+
+def test_a_draw_that_is_heavier_than_expected_gives_the_extra_bin_of_spark_ml(trainer):
+    examples, laid_out = trainer._stored_examples()
+    for seed in range(20):
+        with binned(examples, laid_out, INPUTS, seed) as held:
+            if has_extra_bin := max(map(len, held.thresholds.values())) >= binning.BINS:
+                break
+    assert has_extra_bin
+    found, expected = (fit(boosted_trees(4, 2).setSeed(seed), INPUTS) for fit in (trainer.fit, trainer.fit_columns))
+    assert scores(trainer, found) == pytest.approx(scores(trainer, expected), abs=1e-9)
+    forest = RandomForestClassifier(numTrees=2, maxDepth=2, weightCol="weight", seed=seed)
+    assert [tree.depth for tree in trainer.fit(forest, INPUTS).classifier.trees] == [2, 2]
+
+
+def test_bins_fit_in_a_byte_where_one_drawn_example_outweighs_all_others():
+    weights = np.append(1e6, np.ones(999))
+    assert 0 < len(binning._quantiles(np.arange(1.0, 1001), weights, 1000, binning.BINS)) <= 255
