@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.concurrency import together
@@ -12,7 +12,7 @@ from feedrank.ml.features import USER_INPUTS
 from feedrank.ml.like_model import LikeModel, numeric_columns
 from feedrank.ml.trees import TreeScorer, tree_scorer
 from feedrank.operators.joins import lookup_join
-from feedrank.operators.ranking import LIST_SIZE, best_unliked
+from feedrank.operators.ranking import LIST_SIZE, best_unliked_by_kind
 from feedrank.operators.requests import answerable, answers, longest_lists
 from feedrank.sources.scratch import materialize
 
@@ -38,11 +38,14 @@ class Recommender:
 
     def for_all_users(self, size: int = LIST_SIZE) -> DataFrame:
         """`user_id`, `rank`, `post_id` and `score` of every user's best posts not yet liked."""
-        return best_unliked(self.users, self.posts, self.likes, self.scorer, size)
+        return self._lists(self.users, self.likes, size)
 
     def for_requests(self, checked: DataFrame) -> DataFrame:
         """The same, with `request_id`, for each valid request. A user is ranked once for all of theirs."""
         requests = answerable(checked, self.posts.count())
         asking = materialize(self.users.join(longest_lists(requests), "user_id"))
         likes = lookup_join(self.likes, asking.select("user_id"), ["user_id"], "left_semi")
-        return answers(requests, best_unliked(asking, self.posts, likes, self.scorer, F.col("list_size")))
+        return answers(requests, self._lists(asking, likes, F.col("list_size")))
+
+    def _lists(self, users: DataFrame, likes: DataFrame, size: int | Column) -> DataFrame:
+        return best_unliked_by_kind(users, self.posts, likes, self.scorer, self.scorer.user_kind(), size)

@@ -83,11 +83,24 @@ class TreeScorer:
     groups: dict[frozenset[Threshold], list[Leaf]]
 
     def __call__(self, users: pd.DataFrame, posts: pd.DataFrame) -> np.ndarray:
-        user_passes, post_passes = _tester(users), _tester(posts)
-        membership = np.array([user_passes(tests) for tests in self.groups], dtype=np.float64)
+        membership, post_passes = self._membership(users).astype(np.float64), _tester(posts)
         gains = [sum(post_passes(leaf.tests) * leaf.log_odds for leaf in group) for group in self.groups.values()]
         return 1 / (1 + np.exp(-(membership.T @ np.array(gains))))
 
+    def user_kind(self) -> Column:
+        """Which `groups` an encoded user passes. Users of one kind have the same score for every post."""
+        columns = sorted({test.column for tests in self.groups for test in tests})
+
+        @F.pandas_udf("binary")
+        def kinds(users: pd.DataFrame) -> pd.Series:
+            return pd.Series(map(bytes, np.packbits(self._membership(users).T, axis=1)))
+
+        return kinds(F.struct(*columns)) if columns else F.lit(b"")
+
+    def _membership(self, users: pd.DataFrame) -> np.ndarray:
+        passes = _tester(users)
+        return np.array([passes(tests) for tests in self.groups])
+
 
 def tree_scorer(model: LikeModel, user_columns: Sequence[str]) -> TreeScorer:
     """The scorer of a model whose inputs are `user_columns` and columns of the post."""

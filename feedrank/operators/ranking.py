@@ -3,6 +3,9 @@
 Users are hashed into shards and posts into blocks. Spark brings one shard and one block together
 as a tile of bounded size, where the scorer fills a matrix and only each user's best cells become
 rows. No task holds a whole table, so both the audience and the catalogue may grow freely.
+
+Where a scorer knows only so many kinds of user, one user of each kind is scored for all of them.
+The work then grows with users plus posts, not with their product.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.numbers import look_up
-from feedrank.operators.likes import of_posts
+from feedrank.operators.joins import lookup_join
+from feedrank.operators.likes import PAIR, of_posts
 from feedrank.session import shuffle_partitions
+from feedrank.sources.scratch import materialize
 
 PairScorer = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
 """Takes some users and some posts and returns their finite scores, a row per user and a column per post."""
@@ -29,6 +34,7 @@ LIST_SIZE = 10
 _RANKED = "user_id bigint, rank int, post_id bigint, score double, _size bigint"
 _USERS_PER_MATRIX = 1024
 _MIN_USERS_PER_SHARD = 512
+_SPARE_POSTS_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -55,16 +61,42 @@ def best_unliked(
     sides, a user only meets the posts of their own segment.
     """
     grid = _Grid.covering(users, posts, F.col(segment) if segment else F.lit(0), tile)
-    user_tiles = grid.user_tiles(users.withColumn("_size", F.lit(size).cast("long")), of_posts(likes, posts))
-    ranked = user_tiles.cogroup(grid.post_tiles(posts)).applyInPandas(
-        lambda some_users, some_posts: _rank_tile(some_users, some_posts, scorer), _RANKED
-    )
+    ranked = grid.ranked(users.withColumn("_size", F.lit(size).cast("long")), posts, of_posts(likes, posts), scorer)
     if grid.blocks > 1:
-        across_blocks = Window.partitionBy("user_id").orderBy(F.desc("score"), "post_id")
-        ranked = ranked.withColumn("rank", F.row_number().over(across_blocks)).where(F.col("rank") <= F.col("_size"))
+        ranked = _reranked(ranked).where(F.col("rank") <= F.col("_size"))
     return ranked.drop("_size")
 
 
+def best_unliked_by_kind(
+    users: DataFrame,
+    posts: DataFrame,
+    likes: DataFrame,
+    scorer: PairScorer,
+    kind: Column,
+    size: int | Column = LIST_SIZE,
+    tile: TileSize = TileSize(),
+) -> DataFrame:
+    """`best_unliked` for a scorer that gives all users of one `kind`, which is never null, the same scores.
+
+    A catalogue of several blocks is ranked once per kind, so far down that no user's likes can use up the list.
+    """
+    if (catalogue_size := posts.count()) <= tile.posts:
+        return best_unliked(users, posts, likes, scorer, size, tile=tile)
+    likes = materialize(of_posts(likes, posts).select(*PAIR).distinct())
+    users = materialize(
+        users.join(likes.groupBy("user_id").agg(F.count("*").alias("_depth")), "user_id", "left")
+        .withColumns({"_kind": kind, "_size": F.lit(size).cast("long")})
+        .withColumn("_depth", F.least(F.try_add("_size", F.zeroifnull("_depth")), F.lit(catalogue_size)))
+        .where(F.col("_size") > 0)
+    )
+    deepest = F.max_by(F.struct(*users.columns), "_depth").alias("user")
+    leaders = materialize(users.groupBy("_kind").agg(deepest).select("user.*"))
+    lists = materialize(_deep_lists(leaders, posts, likes.limit(0), scorer, tile))
+    slots = users.select("user_id", "_size", "_kind", F.explode(F.sequence(F.lit(1), "_depth")).alias("rank"))
+    offered = lookup_join(slots, lists, ["_kind", "rank"]).join(likes, PAIR, "left_anti")
+    return _reranked(offered).where(F.col("rank") <= F.col("_size")).select("user_id", "rank", "post_id", "score")
+
+
 def stand_in_score(users: pd.DataFrame, posts: pd.DataFrame) -> np.ndarray:
     """A `PairScorer` for trying out ranking without a model. It differs by user and produces ties.
 
@@ -77,6 +109,32 @@ def stand_in_score(users: pd.DataFrame, posts: pd.DataFrame) -> np.ndarray:
     return (age * 37 + length + (user_id + 1) * post_id) % modulus / modulus
 
 
+def _reranked(lists: DataFrame) -> DataFrame:
+    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "post_id")
+    return lists.withColumn("rank", F.row_number().over(by_score))
+
+
+def _deep_lists(users: DataFrame, posts: DataFrame, likes: DataFrame, scorer: PairScorer, tile: TileSize) -> DataFrame:
+    """`_kind`, `rank`, `post_id` and `score` of the `_depth` best posts of users who are each of another kind.
+
+    Posts are hashed into blocks, so a block first hands in only about twice its share of a list. Where that may have
+    been too few, the user is ranked again, and each block hands in a whole list.
+    """
+    grid, depth = _Grid.covering(users, posts, F.lit(0), tile), F.col("_depth")
+
+    def lists(some: DataFrame, per_block: Column) -> DataFrame:
+        ranked = grid.ranked(some.withColumn("_size", per_block), posts, likes, scorer)
+        merged = _reranked(ranked.withColumn("_ends_block", F.col("rank") == F.col("_size")))
+        return merged.join(some.select("user_id", "_kind", depth), "user_id").where(F.col("rank") <= depth)
+
+    found = materialize(lists(users, F.least(depth, 2 * F.ceil(depth / grid.blocks) + _SPARE_POSTS_PER_BLOCK)))
+    doubtful = found.where(F.col("_ends_block") & (F.col("rank") < depth)).select("user_id")
+    if not doubtful.isEmpty():
+        again = lists(users.join(doubtful, "user_id", "left_semi"), depth)
+        found = found.join(doubtful, "user_id", "left_anti").unionByName(again)
+    return found.select("_kind", F.col("rank").cast("long"), "post_id", "score")
+
+
 @dataclass(frozen=True)
 class _Grid:
     """The tiles: for each segment, its number of user shards times the number of post blocks."""
@@ -95,6 +153,11 @@ class _Grid:
         blocks = math.ceil(posts.select("post_id").distinct().count() / tile.posts)
         return cls(segment, shards, max(blocks, 1))
 
+    def ranked(self, users: DataFrame, posts: DataFrame, likes: DataFrame, scorer: PairScorer) -> DataFrame:
+        """Each user's `_size` best posts of every block, ranked within it."""
+        tiles = self.user_tiles(users, likes).cogroup(self.post_tiles(posts))
+        return tiles.applyInPandas(lambda some_users, some_posts: _rank_tile(some_users, some_posts, scorer), _RANKED)
+
     def user_tiles(self, users: DataFrame, likes: DataFrame) -> GroupedData:
         """Each user once per block, with their likes in that block, which so cannot outgrow it."""
         liked = likes.groupBy("user_id", self._block().alias("_block")).agg(F.collect_set("post_id").alias("_liked"))
